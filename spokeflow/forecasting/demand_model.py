@@ -76,7 +76,6 @@ class DemandModel:
             stepSize=boosting.learning_rate,
             maxBins=boosting.max_bins,
             seed=boosting.seed,
-            checkpointInterval=5,
         )
         return cls(codes, learner.fit(pin(_with_vector(arranged))))
 

@@ -17,7 +17,8 @@ from spokeflow.schemas import all_text
 from spokeflow.session import temporary_settings
 from spokeflow.sources.landing import Landing
 
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+_MAX_FIELDS = 4096
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_MAX_FIELDS)}
 
 # Spark needs these to know EUC-KR and to replace undecodable bytes. It reads them when the decode
 # expression is resolved, so they need not stay set.
@@ -43,6 +44,12 @@ def field_count(line: str) -> Column:
     return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
 
+def _without_excess(line: str, fields: int) -> Column:
+    """The line, less its surplus fields if they could be more than the CSV parser accepts."""
+    wanted = F.regexp_extract(line, rf"\A(?:(?:{_QUOTED_FIELD})?+[^,]*+,?){{{fields}}}", 0)
+    return F.when(F.octet_length(line) < _MAX_FIELDS, F.col(line)).otherwise(wanted)
+
+
 def check_headers(
     landing: Landing, files: DataFrame, charset: str, header: Iterable[str]
 ) -> DataFrame:
@@ -76,7 +83,7 @@ def read_rows(
 
     Fields stay untrimmed text. Empty or missing fields are null, and surplus ones are dropped.
     """
-    fields = F.from_csv("line", all_text(columns), _CSV_OPTIONS)
+    fields = F.from_csv(_without_excess("line", len(columns)), all_text(columns), _CSV_OPTIONS)
     parsed = read_lines(landing, files, charset, skip).select("file_path", fields.alias("fields"))
     values = [F.nullif(F.col("fields")[name], F.lit("")).alias(name) for name in columns]
     return parsed.select("file_path", *values)

@@ -95,7 +95,8 @@ class LandingZone:
         names = files.select(self._path(F.col("file_path"))).collect()
         if not names:
             return files.select("file_path", F.lit(None).cast("binary").alias("line"))
-        text = self.spark.read.text([escape_glob(f"{root}/{name}") for (name,) in names], lineSep="\n")
+        paths = [escape_glob(f"{root}/{name}") for (name,) in names]
+        text = self.spark.read.text(paths, lineSep="\n")
         uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
         position = F.arrow_udf(file_tasks.positions_in_runs, "bigint").asNondeterministic()
         numbered = text.select(
@@ -119,8 +120,8 @@ class LandingZone:
         """The ``file_path`` of a file whose URI comes from one of Spark's readers."""
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         full = F.when(uri.contains("%"), decoded).otherwise(uri)
-        below_root = rf"(?s)\A[^/]*(?://[^/]*)?\Q{self.root.path.rstrip('/')}/\E(.*)"
-        return self._file_path(F.regexp_extract(full, below_root, 1))
+        root = str(self.root).partition(":")[2].strip("/") + "/"
+        return self._file_path(F.substr(full, F.instr(full, root) + len(root)))
 
     def _path(self, file_path: Column) -> Column:
         """Where below the root a file lies."""
@@ -155,7 +156,7 @@ class LandingZone:
 class WorkingCopy(LandingZone):
     """An archive unpacked into a new scratch folder. Only here can files be deleted.
 
-    Path segments that could lead out of the folder, or that storage cannot hold, are escaped.
+    Path segments that could lead out of the folder, or that Spark would not see, are escaped.
     """
 
     def __init__(self, archive: LandingArchive):
@@ -176,7 +177,7 @@ class WorkingCopy(LandingZone):
 
     def _path(self, file_path: Column) -> Column:
         escaped = F.regexp_replace(F.regexp_replace(file_path, "%", "%25"), ":", "%3A")
-        return F.regexp_replace(escaped, r"(?<=\A|/)(?=[./]|\z)", "%_")
+        return F.regexp_replace(escaped, r"(?<=\A|/)(?=[._/]|\z)", "%_")
 
     def _file_path(self, path: Column) -> Column:
         for escape, plain in (("%_", ""), ("%3A", ":"), ("%25", "%")):

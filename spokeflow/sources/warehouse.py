@@ -72,7 +72,7 @@ class Warehouse:
         for layer in set(layers) - self._layers:
             namespace, folder = f"`{self._prefix}{layer}`", self.location / layer
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
-            found = self.spark.catalog.getDatabase(namespace).locationUri
+            found = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
             if str(Location(self.spark, found)) != str(folder):
                 raise ValueError(f"namespace {namespace} lies at {found}; use another prefix")
             self._layers.add(layer)

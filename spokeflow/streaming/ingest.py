@@ -29,8 +29,8 @@ def ingest_period_files(
     """Load each newly landed period file into bronze once, or record why it was refused.
 
     The stream carries only the files' names. Their content is read like that of any other load,
-    so it gets the same header check and large files are split among tasks. A file of 0 bytes is
-    passed over; the report of missing periods shows it.
+    so it gets the same header check and large files are split among tasks. As in any file stream,
+    folders whose names start with a dot or an underscore are not watched.
     """
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
@@ -38,11 +38,12 @@ def ingest_period_files(
         .options(recursiveFileLookup=True, pathGlobFilter=period_file_name("[0-9]" * 6))
         .options(**arrival_options(files_per_batch))
         .load(escape_glob(str(landing.root)))
-        .select(landing.file_path_of(F.col("path")))
+        .select(landing.file_path_of(F.col("_metadata.file_path")))
     )
 
     def load(files: DataFrame, batch_id: int) -> None:
-        rows, refused = read_checked(landing, files, "period", OD_HEADER)
+        # Spark's file stream repeats a batch's files when their paths hold pattern characters.
+        rows, refused = read_checked(landing, files.distinct(), "period", OD_HEADER)
         rows = rows.withColumn("period", period_of(name_of("file_path")))
         warehouse.append(tables.OD_PERIODS, rows, batch_id=batch_id)
         warehouse.append(tables.REFUSED_PERIOD_FILES, refused, batch_id=batch_id)
