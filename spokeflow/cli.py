@@ -3,71 +3,223 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from spokeflow.operators.audits import row_counts
+from spokeflow.operators.rides import valid_rides
+from spokeflow.operators.shortages import rush_flows, worst_mornings
+from spokeflow.plans import bronze, history, refresh
 from spokeflow.plans.monthly import STEPS, run_monthly_batch
-from spokeflow.queries.catalog import all_queries
+from spokeflow.plans.training import read_runs
+from spokeflow.queries.catalog import Query, all_queries
 from spokeflow.session import build_session
+from spokeflow.sources import tables
+from spokeflow.sources.inputs import stream_deliveries
 from spokeflow.sources.landing import LandingZone
 from spokeflow.sources.warehouse import Warehouse
-from spokeflow.streaming.ingest import ingest_period_files
+from spokeflow.streaming import ingest, live_tables
+
+Args = argparse.Namespace
+
+# How the text of an option becomes a query's argument, by the argument's annotation.
+_OPTION_TYPES = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "Sequence[str]": lambda text: text.split(","),
+}
+_STREAMS_WITH_MASTER = {
+    "silver": ingest.enrich_deliveries,
+    "net-flow": live_tables.keep_net_flow_current,
+    "priorities": live_tables.keep_rush_priority_current,
+}
+_SHOWN_ROWS = 100
+
+
+def _warehouse(args: Args) -> Warehouse:
+    return Warehouse(build_session(args.master), args.tables, args.prefix)
+
+
+def _landing(args: Args) -> LandingZone:
+    return LandingZone(build_session(args.master), args.landing)
+
+
+def _source(args: Args) -> DataFrame:
+    return build_session(args.master).read.parquet(args.source)
+
+
+def _monthly(args: Args) -> None:
+    """Run the monthly batch, or carry on with a stopped one."""
+    run_monthly_batch(args.run_date, _landing(args), _warehouse(args), stop_after=args.stop_after)
+
+
+def _periods(args: Args) -> None:
+    """Load the period files that have landed since the last run."""
+    ingest.ingest_period_files(_landing(args), _warehouse(args), every=args.every)
+
+
+def _workbooks(args: Args) -> None:
+    """Replace the station-info table by the stations in XLSX workbooks."""
+    bronze.load_station_workbooks(_warehouse(args), args.source)
+
+
+def _stations(args: Args) -> None:
+    """Take in an edition of the station master and show how many stations it changes."""
+    refresh.take_in_master(_warehouse(args), _source(args)).groupBy("status").count().show()
+
+
+def _deliver(args: Args) -> None:
+    """Append OD rows to the history and bring the net flow up to date."""
+    warehouse = _warehouse(args)
+    master = warehouse.read(tables.STATION_MASTER)
+    refresh.take_in_delivery(warehouse, _source(args), master, args.load)
 
 
-def _places(args: argparse.Namespace) -> tuple[LandingZone, Warehouse]:
-    spark = build_session(args.master)
-    return LandingZone(spark, args.landing), Warehouse(spark, args.tables, args.prefix)
+def _reissue(args: Args) -> None:
+    """Replace re-delivered files in the history and bring the net flow up to date."""
+    warehouse = _warehouse(args)
+    refresh.take_in_reissue(warehouse, _source(args), warehouse.read(tables.STATION_MASTER))
 
 
-def _monthly(args: argparse.Namespace) -> None:
-    run_monthly_batch(args.run_date, *_places(args), stop_after=args.stop_after)
+def _merge(args: Args) -> None:
+    """Merge OD rows into the table of one row per OD key."""
+    refresh.merge_delivery(_warehouse(args), valid_rides(_source(args)))
 
 
-def _periods(args: argparse.Namespace) -> None:
-    ingest_period_files(*_places(args), every=args.every)
+def _expire(args: Args) -> None:
+    """Drop the periods before the retention cutoff from the history."""
+    history.drop_expired_periods(_warehouse(args), args.run_date).show(_SHOWN_ROWS, truncate=False)
 
 
-def _query(args: argparse.Namespace) -> None:
-    rows = all_queries()[args.name](build_session(args.master), args.data)
+def _stream(args: Args) -> None:
+    """Keep a table current with the Parquet files of OD rows that arrive in a folder."""
+    warehouse = _warehouse(args)
+    deliveries = stream_deliveries(warehouse.spark, args.source)
+    if args.job == "unique":
+        ingest.deduplicate_deliveries(deliveries, warehouse, every=args.every)
+    elif args.job == "alerts":
+        past_rides = valid_rides(warehouse.read(tables.OD_HISTORY))
+        live_tables.keep_demand_alerts_current(deliveries, past_rides, warehouse, every=args.every)
+    else:
+        master = warehouse.read(tables.STATION_MASTER)
+        _STREAMS_WITH_MASTER[args.job](deliveries, master, warehouse, every=args.every)
+
+
+def _priorities(args: Args) -> None:
+    """Show the worst morning shortages in the stored net flow."""
+    rush = rush_flows(_warehouse(args).read(tables.STATION_NET_FLOW))
+    worst_mornings(rush, args.count).show(args.count, truncate=40)
+
+
+def _counts(args: Args) -> None:
+    """Show the row count of every stored table."""
+    warehouse = _warehouse(args)
+    stored: dict[str, dict[str, DataFrame]] = {}
+    for table in filter(warehouse.holds, tables.all_tables()):
+        stored.setdefault(table.layer, {})[table.name] = warehouse.read(table)
+    if not stored:
+        raise SystemExit(f"there are no tables at {args.tables}")
+    row_counts(stored).show(_SHOWN_ROWS, truncate=False)
+
+
+def _runs(args: Args) -> None:
+    """Show the latest training runs with their errors."""
+    shown = ("run_id", "run_name", "logged_at", "total_rows", "mae", "rmse", "mean_rmse")
+    runs = read_runs(_warehouse(args)).select(*shown).orderBy("logged_at", ascending=False)
+    runs.show(_SHOWN_ROWS, truncate=False)
+
+
+def _query(args: Args) -> None:
+    """Run one query over a folder of input tables."""
+    query = all_queries()[args.name]
+    options = {option.name: getattr(args, option.name) for option in _options_of(query)}
+    rows = query(build_session(args.master), args.data, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
         rows.show(truncate=40)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Args) -> None:
+    """List the queries."""
     for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
+        print(f"{name}: {_summary(query)}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="Spark master, if spark-submit does not set one")
-    places = argparse.ArgumentParser(add_help=False, parents=[session])
-    places.add_argument("--landing", required=True, help="root of the landing folders")
-    places.add_argument("--tables", required=True, help="root of the warehouse")
-    places.add_argument("--prefix", default="", help="prefix of the three layers' namespaces")
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
 
-    parser = argparse.ArgumentParser(prog="spokeflow")
-    commands = parser.add_subparsers(required=True)
 
-    monthly = commands.add_parser("monthly", parents=[places], help="run or resume the batch")
-    monthly.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    monthly.add_argument("--stop-after", choices=STEPS)
-    monthly.set_defaults(run=_monthly)
+def _options_of(query: Query) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the data folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
 
-    periods = commands.add_parser("periods", parents=[places], help="load new period files")
-    periods.add_argument("--every", help='keep looking at this interval, such as "5 minutes"')
-    periods.set_defaults(run=_periods)
+def _option(flag: str, **details) -> argparse.ArgumentParser:
+    """An option that several commands can inherit."""
+    parent = argparse.ArgumentParser(add_help=False)
+    parent.add_argument(flag, **details)
+    return parent
 
-    query = commands.add_parser("query", parents=[session], help="run one query")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
-    query.set_defaults(run=_query)
 
-    commands.add_parser("list", help="list the queries").set_defaults(run=_list)
+def _add_queries(command: argparse.ArgumentParser, master: argparse.ArgumentParser) -> None:
+    data = _option("--data", required=True, help="folder of the input tables")
+    output = _option("--output", help="new folder for the result as Parquet; else it is shown")
+    names = command.add_subparsers(dest="name", metavar="name", required=True)
+    for name, query in all_queries().items():
+        one = names.add_parser(name, parents=[master, data, output], description=query.__doc__)
+        for option in _options_of(query):
+            one.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=_OPTION_TYPES[option.annotation],
+                default=option.default,
+                help="default: %(default)s",
+            )
+
+
+def _parser() -> argparse.ArgumentParser:
+    master = _option("--master", help="Spark master, if spark-submit does not set one")
+    warehouse = (
+        master,
+        _option("--tables", required=True, help="root of the warehouse"),
+        _option("--prefix", default="", help="prefix of the three layers' namespaces"),
+    )
+    landing = _option("--landing", required=True, help="root of the landing folders")
+    source = _option("--source", required=True, help="file or folder to read")
+    run_date = _option("--run-date", type=date.fromisoformat, default=date.today())
+    every = _option("--every", help='keep looking at this interval, such as "5 minutes"')
+    load = _option("--load", required=True, help="the delivery's name; repeating it is safe")
+    job = _option("job", choices=[*_STREAMS_WITH_MASTER, "unique", "alerts"])
+
+    parser = argparse.ArgumentParser(prog="spokeflow")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[[Args], None], *options: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=options, help=_summary(run))
+        added.set_defaults(run=run)
+        return added
+
+    stop_after = _option("--stop-after", choices=STEPS)
+    command("monthly", _monthly, *warehouse, landing, run_date, stop_after)
+    command("periods", _periods, *warehouse, landing, every)
+    command("workbooks", _workbooks, *warehouse, source)
+    command("stations", _stations, *warehouse, source)
+    command("deliver", _deliver, *warehouse, source, load)
+    command("reissue", _reissue, *warehouse, source)
+    command("merge", _merge, *warehouse, source)
+    command("expire", _expire, *warehouse, run_date)
+    command("stream", _stream, job, *warehouse, source, every)
+    command("priorities", _priorities, *warehouse, _option("--count", type=int, default=10))
+    command("counts", _counts, *warehouse)
+    command("runs", _runs, *warehouse)
+    command("list", _list)
+    _add_queries(command("query", _query), master)
     return parser
 
 

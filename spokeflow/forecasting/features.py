@@ -37,10 +37,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(right.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
 
 
+def with_station_code(stations: DataFrame) -> DataFrame:
+    """Add ``station_code`` to one row per id: its place from 0 in text order, a null id last."""
+    return number_rows(stations, ascending("station_id"), "station_code")
+
+
 def station_codes(features: DataFrame) -> DataFrame:
-    """(station_id, station_code): the ids numbered from 0 in text order, a null id last."""
-    ids = features.select("station_id").distinct()
-    return number_rows(ids, ascending("station_id"), "station_code")
+    """(station_id, station_code) for the ids that occur in the feature rows."""
+    return with_station_code(features.select("station_id").distinct())
 
 
 def day_part_code() -> Column:
@@ -55,7 +59,9 @@ def encode(features: DataFrame, codes: DataFrame) -> DataFrame:
     return coded.withColumn("day_part_code", day_part_code())
 
 
-def with_holdout(features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_holdout(
+    features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Mark rows as ``is_test`` by a hash of their key.
 
     A row's side depends on nothing else: not on its outflow, the other rows or the partitioning.

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.lookup import broadcast_if_small
 from spokeflow.functions.ranking import ascending
 from spokeflow.operators.flows import STATION_COLUMNS
 from spokeflow.session import pin_and_measure
@@ -39,7 +40,7 @@ def _threshold(multiplier: float) -> Column:
 
 
 def _station_means(features: DataFrame, multiplier: float) -> tuple[DataFrame, float | None]:
-    """Each id's rows, total and mean outflow, and the threshold, from one pass over the features."""
+    """Each id's rows, total and mean outflow, and the threshold, from a single pass."""
     totals = features.groupBy("station_id").agg(
         F.count("*").alias("feature_rows"), F.sum("outflow").alias("total_outflow")
     )
@@ -71,7 +72,8 @@ def remove_outliers(features: DataFrame, multiplier: float = MULTIPLIER) -> Trim
         F.zeroifnull(F.sum(F.when(ordinary, F.col("feature_rows")))),
     ).first()
     log.info("outlier threshold %s removes %d stations and leaves %d rows", *summary)
-    kept = features.join(stations.where(ordinary).select("station_id"), "station_id")
+    removed = broadcast_if_small(stations.where(~ordinary).select("station_id"))
+    kept = features.dropna(subset="station_id").join(removed, "station_id", "left_anti")
     return Trimmed(kept, *summary)
 
 

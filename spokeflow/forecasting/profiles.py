@@ -19,6 +19,7 @@ def daily_profiles(rides: DataFrame, min_traffic: int = 100) -> DataFrame:
     """Each busy enough station's ``traffic``, and its ``profile``: hourly net flow over traffic."""
     working = rides.where(is_working_day() & F.col("hour").between(HOURS[0], HOURS[-1]))
     hourly = [F.sum(F.when(F.col("hour") == hour, F.col("net_flow"))) for hour in HOURS]
+    shares = F.transform("profile", lambda net: F.zeroifnull(net) / F.col("traffic"))
     return (
         balance(working, ["hour"])
         .groupBy("station_id")
@@ -27,7 +28,7 @@ def daily_profiles(rides: DataFrame, min_traffic: int = 100) -> DataFrame:
             F.array(*hourly).alias("profile"),
         )
         .where(F.col("traffic") >= min_traffic)
-        .withColumn("profile", F.transform("profile", lambda net: F.zeroifnull(net) / F.col("traffic")))
+        .withColumn("profile", shares)
     )
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
+# A cube with more distinct positions than this is too crowded to pair them all.
+CROWD = 512
+_RADIUS_STEP = 3
 
 
 def is_located(lat: str = "lat", lon: str = "lon") -> Column:
@@ -41,6 +44,28 @@ def grid_cell(lat: str, lon: str, width_m: float, shift: float = 0.0) -> Column:
     return F.xxhash64(*_grid_position(lat, lon, width_m, shift))
 
 
+def _cube_width(radius_m: int) -> int:
+    return 2 * (radius_m + 1)
+
+
+def search_radii(points: DataFrame, radius_m: int, crowd: int = CROWD) -> list[int]:
+    """The radii in which to search ``points`` (lat, lon), growing to ``radius_m``.
+
+    That is only ``radius_m`` itself unless its cubes are crowded. Then the search starts with a
+    radius whose cubes are not, so that most of a crowd is done with before the circles widen.
+    """
+    positions = points.select("lat", "lon").distinct()
+
+    def is_crowded(radius: int) -> bool:
+        cubes = positions.groupBy(grid_cell("lat", "lon", _cube_width(radius))).count()
+        return not cubes.where(F.col("count") > crowd).isEmpty()
+
+    radii = [radius_m]
+    while radii[0] > 0 and is_crowded(radii[0]):
+        radii.insert(0, radii[0] // _RADIUS_STEP)
+    return radii
+
+
 def join_nearby(
     left: DataFrame,
     left_point: tuple[str, str],
@@ -54,7 +79,7 @@ def join_nearby(
     Cubes are a little wider than the search circle, so it fits in the eight cubes around the
     grid corner nearest to its centre. Only rows in those cubes are ever compared.
     """
-    width_m = 2 * (radius_m + 1)
+    width_m = _cube_width(radius_m)
     corner = dict(zip(("x", "y", "z"), _grid_position(*left_point, width_m, -0.5)))
     cubes = [
         F.xxhash64(*[F.col(axis) + step for axis, step in zip(corner, steps)])

@@ -1,4 +1,4 @@
-"""Left joins from rows with hot keys to a table that may or may not be small."""
+"""Joins from rows with hot keys to a table that may or may not be small."""
 
 from __future__ import annotations
 
@@ -12,6 +12,25 @@ SALTS = 64
 _FIELD_OVERHEAD_BYTES = 24
 
 
+def _pin_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """A table of flat columns, pinned, and the bytes that its rows take in a join."""
+    texts = [column for column, kind in table.dtypes if kind == "string"]
+    overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + overhead
+    pinned, measured = pin_and_measure(table, size=F.sum(row_bytes))
+    return pinned, measured["size"] or 0
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Compute one side of a join now, and mark it for broadcast if it is within ``limit`` bytes.
+
+    Spark takes a summary of a large table to be large too, and by the time adaptive execution
+    knows better it has shuffled the other side. Beyond the limit, that shuffle is the right plan.
+    """
+    pinned, size = _pin_with_size(table)
+    return F.broadcast(pinned) if size <= limit else pinned.hint("merge")
+
+
 class Lookup:
     """A table with one row per key, measured once and then joined as often as needed.
 
@@ -28,16 +47,13 @@ class Lookup:
         broadcast_limit: int = BROADCAST_LIMIT_BYTES,
         salts: int = SALTS,
     ):
-        texts = [column for column, kind in table.dtypes if kind == "string"]
-        overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)
-        row_bytes = F.octet_length(F.concat_ws("", *texts)) + overhead
-        self.table, measured = pin_and_measure(table, size=F.sum(row_bytes))
-        self.is_broadcast = (measured["size"] or 0) <= broadcast_limit
+        self.table, size = _pin_with_size(table)
+        self.is_broadcast = size <= broadcast_limit
         self._key = key
         self._salts = salts
 
     def attach(self, rows: DataFrame, on: str, **columns: str) -> DataFrame:
-        """Add the table's ``columns`` (new name = its name) by the key in ``on``; null if absent."""
+        """Add the table's ``columns`` (new name = its name) by the key ``on``; null if absent."""
         values = self.table.select(
             F.col(self._key).alias(on), *[F.col(old).alias(new) for new, old in columns.items()]
         )

@@ -19,6 +19,15 @@ def ascending(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
+def sort_hash(*keys: str) -> Column:
+    """A key to put before ``keys`` in windows and aggregates that find their groups by sorting.
+
+    Spark orders rows by the leading eight bytes of their keys and compares whole rows only on a
+    tie. Dates and ids tie there all the time; a hash of all the keys hardly ever does.
+    """
+    return F.xxhash64(*keys)
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task passes on only its own best."""
     best = rows.orderBy(*order).limit(count)
@@ -28,7 +37,7 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) ->
 def top_rows_per_group(
     rows: DataFrame, group: str, order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:
-    """Each group's first ``count`` rows, numbered from 1. Groups are trimmed before the shuffle."""
+    """Each group's first ``count`` rows, numbered from 1. Groups are cut before the shuffle."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.select(place.alias(rank), "*").where(F.col(rank) <= count)
 

@@ -12,7 +12,7 @@ from spokeflow.functions.file_names import period_of
 from spokeflow.functions.lookup import Lookup
 from spokeflow.functions.ranking import ascending
 from spokeflow.functions.readings import read_integer
-from spokeflow.operators.flows import STATION_HOUR, inflow
+from spokeflow.operators.flows import ARRIVAL_BASIS, DEPARTURE_BASIS, STATION_HOUR, inflow
 from spokeflow.operators.rides import with_coordinates, with_reject_reason
 from spokeflow.schemas import DELIVERY_COLUMNS
 
@@ -93,7 +93,8 @@ def flow_conservation(rides: DataFrame, net_flow: DataFrame) -> DataFrame:
     arrivals are *lost* if their station has no net-flow row in that hour.
     """
     arrivals = inflow(rides).withColumnRenamed("inflow", "trips")
-    stored = _station_hours(net_flow).withColumn("inflow", F.col("inflow") + F.col("doubled_inflow"))
+    under_all_names = F.col("inflow") + F.col("doubled_inflow")
+    stored = _station_hours(net_flow).withColumn("inflow", under_all_names)
     measures = ("trips", "outflow", "inflow", "doubled_inflow")
     trips, outflow, counted, doubled = (F.zeroifnull(F.sum(name)).alias(name) for name in measures)
     lost = F.col("station_id").isNull() | (F.col("outflow") == 0)
@@ -104,3 +105,20 @@ def flow_conservation(rides: DataFrame, net_flow: DataFrame) -> DataFrame:
         .groupBy("base_date")
         .agg(trips, outflow, counted, _sum_if(lost, F.col("trips")).alias("lost_inflow"), doubled)
     )
+
+
+def trips_by_basis(rides: DataFrame) -> DataFrame:
+    """Per date, the trips delivered by departure time, by arrival time and under any other basis.
+
+    Most rides come under both bases, and the gold tables add up all rows. ``inflation`` is the
+    factor by which they thus exceed the rides that departed; null without departures.
+    """
+    trips, basis = F.col("trips"), F.col("agg_basis")
+    departing = _sum_if(basis == DEPARTURE_BASIS, trips)
+    arriving = _sum_if(basis == ARRIVAL_BASIS, trips)
+    return rides.groupBy("base_date").agg(
+        departing.alias("departure_trips"),
+        arriving.alias("arrival_trips"),
+        (F.sum(trips) - departing - arriving).alias("other_trips"),
+        F.try_divide(F.sum(trips), departing).alias("inflation"),
+    )

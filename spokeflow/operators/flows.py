@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import with_calendar
+from spokeflow.functions.ranking import sort_hash
 
 STATION_HOUR = ("base_date", "hour")
 FLOWS = ("outflow", "inflow", "net_flow")
@@ -99,7 +100,8 @@ def net_flow(sums: DataFrame, positions: DataFrame, by: Sequence[str]) -> DataFr
     Times with arrivals only give no row. Each name of an id gets the id's whole inflow, and a
     null id gets none. Coordinates are joined last, to the sums and not to the rides.
     """
-    arrivals = F.sum("inflow").over(Window.partitionBy("station_id", *by))
+    cell = ("station_id", *by)
+    arrivals = F.sum("inflow").over(Window.partitionBy(sort_hash(*cell), *cell))
     own_arrivals = F.when(F.col("station_id").isNotNull(), arrivals).otherwise(0)
     departing = sums.withColumn("inflow", own_arrivals).where(F.col("outflow") > 0)
     placed = _with_net_flow(departing).join(positions, "station_id", "left")

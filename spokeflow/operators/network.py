@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from spokeflow.functions.clock import in_morning_rush
 from spokeflow.functions.lookup import Lookup
 from spokeflow.functions.ranking import top_rows_per_group
-from spokeflow.session import pin, pin_and_measure
+from spokeflow.operators.stations import station_districts, station_ids
+from spokeflow.session import pin, pin_and_measure, pin_as_table
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -36,8 +37,17 @@ def top_rush_destinations(rides: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
-def _station_ids(master: DataFrame) -> DataFrame:
-    return master.select("station_id").dropna().distinct()
+def district_flows(rides: DataFrame, info: DataFrame) -> DataFrame:
+    """The trips and the routes from each district to each other one, and within each.
+
+    Stations without a known district form the null district.
+    """
+    districts, routes = Lookup(station_districts(info), "station_id"), route_trips(rides)
+    routes = districts.attach(routes, "origin_id", origin_district="district")
+    routes = districts.attach(routes, "dest_id", dest_district="district")
+    return routes.groupBy("origin_district", "dest_district").agg(
+        F.sum("trips").alias("trips"), F.count("*").alias("routes")
+    )
 
 
 def _between(routes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -93,7 +103,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links, labels = pin(links), None
     for step in count():
-        roots = pin(_contract_partitions(links, step))
+        roots = pin_as_table(_contract_partitions(links, step))
         lowest = F.min(F.struct("draw", "root"))["root"]
         chosen = roots.groupBy("node").agg(lowest.alias("label"))
         if labels is None:
@@ -113,7 +123,7 @@ def service_areas(rides: DataFrame, master: DataFrame, min_trips: int = 20) -> D
 
     A link counts both directions. An area is named after its smallest station id.
     """
-    stations = _station_ids(master)
+    stations = station_ids(master)
     ends = ("origin_id", "dest_id")
     undirected = rides.where(F.col("origin_id") != F.col("dest_id")).withColumns(
         {"origin_id": F.least(*ends), "dest_id": F.greatest(*ends)}
@@ -122,7 +132,9 @@ def service_areas(rides: DataFrame, master: DataFrame, min_trips: int = 20) -> D
     labels = connected_components(_between(busy, stations).select(*ends))
     members = stations.join(labels, F.col("station_id") == F.col("node"), "left")
     members = pin(members.select("station_id", F.coalesce("label", "station_id").alias("label")))
-    areas = members.groupBy("label").agg(F.min("station_id").alias("id"), F.count("*").alias("size"))
+    areas = members.groupBy("label").agg(
+        F.min("station_id").alias("id"), F.count("*").alias("size")
+    )
     named = Lookup(areas, "label").attach(members, "label", area_id="id", area_size="size")
     return named.drop("label")
 
@@ -133,7 +145,7 @@ def fleet_drift(rides: DataFrame, master: DataFrame, steps: int = 20) -> DataFra
     In a step, each station passes its share on in proportion to the trips of its routes; one
     without departures keeps it. ``drift_ratio`` is the final share over the starting share.
     """
-    stations, counts = pin_and_measure(_station_ids(master), stations=F.count("*"))
+    stations, counts = pin_and_measure(station_ids(master), stations=F.count("*"))
     routes = _between(route_trips(rides), stations)
     staying = stations.select(
         F.col("station_id").alias("origin_id"),

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.lookup import broadcast_if_small
+from spokeflow.functions.ranking import sort_hash
+
 OD_KEY = ("base_date", "base_time", "agg_basis", "origin_id", "dest_id")
 MEASURES = ("trips", "ride_minutes", "meters")
 
@@ -18,9 +21,9 @@ _WINNER = [f"winner.{column}" for column in (*MEASURES, "source_file")]
 
 
 def deduplicate(rides: DataFrame) -> DataFrame:
-    """One row per OD key, from the latest file, with the number of ``copies`` that it stands for."""
+    """One row per OD key, from the latest file, with the number of ``copies`` it stands for."""
     winner = F.max(F.struct(*_PRECEDENCE)).alias("winner")
-    keyed = rides.groupBy(*OD_KEY).agg(winner, F.count("*").alias("copies"))
+    keyed = rides.groupBy(sort_hash(*OD_KEY), *OD_KEY).agg(winner, F.count("*").alias("copies"))
     return keyed.select(*OD_KEY, *_WINNER, "copies")
 
 
@@ -41,7 +44,7 @@ def upsert(history: DataFrame, delivery: DataFrame) -> DataFrame:
     )
     return (
         _stacked(history, delivery, *OD_KEY, *_PRECEDENCE)
-        .groupBy(*OD_KEY)
+        .groupBy(sort_hash(*OD_KEY), *OD_KEY)
         .agg(F.max(F.struct("delivered", *_PRECEDENCE)).alias("winner"), outcome.alias("outcome"))
         .select(*OD_KEY, *_WINNER, "outcome")
     )
@@ -50,11 +53,13 @@ def upsert(history: DataFrame, delivery: DataFrame) -> DataFrame:
 def overlap_by_date(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered date, the rows and trips whose OD key the history has already.
 
-    An overlapping row is *recounted* if no stored row of its key has the same measures.
+    An overlapping row is *recounted* if no stored row of its key has the same measures. Of the
+    history, only the delivered dates are shuffled.
     """
     delivered = F.col("delivered")
+    dates = broadcast_if_small(delivery.select("base_date").distinct())
     versions = (
-        _stacked(history, delivery, *OD_KEY, *MEASURES)
+        _stacked(history.join(dates, "base_date", "left_semi"), delivery, *OD_KEY, *MEASURES)
         .groupBy(*OD_KEY, *MEASURES)
         .agg(F.count_if(delivered).alias("copies"), F.bool_or(~delivered).alias("stored"))
     )

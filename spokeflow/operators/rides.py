@@ -46,7 +46,7 @@ def valid_rides(raw: DataFrame) -> DataFrame:
 
 
 def with_reject_reason(raw: DataFrame) -> DataFrame:
-    """The raw rows unchanged, with the ``reason`` why silver leaves them out; null if it doesn't."""
+    """The raw rows unchanged, with the ``reason`` why silver leaves them out, if it does."""
     require_columns(raw, OD_COLUMNS, "raw OD rows")
     readings = {
         "read_date": read_date("base_date"),

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import in_morning_rush, is_working_day, working_day_number
 from spokeflow.functions.ranking import ascending, top_rows, top_rows_per_group
-from spokeflow.functions.readings import read_number
 from spokeflow.operators.flows import FLOWS, STATION_COLUMNS, balance
-from spokeflow.operators.stations import first_listing
+from spokeflow.operators.stations import station_districts, station_docks
 from spokeflow.session import pin_and_measure
 
 
@@ -45,11 +44,10 @@ def district_shortage(rush: DataFrame, info: DataFrame) -> DataFrame:
 
     Stations without a known district form the null district.
     """
-    districts = first_listing(info, "district")
     net = F.col("rush_net_flow")
     summed = (
-        rush.join(districts, "station_id", "left")
-        .groupBy(F.nullif(F.trim("district"), F.lit("")).alias("district"))
+        rush.join(station_districts(info), "station_id", "left")
+        .groupBy("district")
         .agg(
             F.count_distinct("station_id").alias("stations"),
             F.sum(net).alias("rush_net_flow"),
@@ -73,10 +71,9 @@ def rush_balances(rides: DataFrame) -> DataFrame:
 
 def shortage_against_docks(balances: DataFrame, info: DataFrame) -> DataFrame:
     """How often and how far each station's morning shortage exceeds its number of docks."""
-    docks = first_listing(info, "docks").withColumn("docks", read_number("docks"))
     shortage = F.greatest(-F.col("balance"), F.lit(0))
     return (
-        balances.join(docks.where(F.col("docks") > 0), "station_id")
+        balances.join(station_docks(info), "station_id")
         .groupBy("station_id", "docks")
         .agg(
             F.count("*").alias("rush_days"),
@@ -103,25 +100,3 @@ def shortage_runs(balances: DataFrame, min_days: int = 5) -> DataFrame:
         .where(F.col("run_days") >= min_days)
         .drop("run")
     )
-
-
-def daily_drawdown(rides: DataFrame) -> DataFrame:
-    """The bikes and the free docks that each station needed at the start of each day.
-
-    They are the lowest and highest points of a stock that starts at 0. Rides are summed per slot
-    first, so the running total sees one row per slot however busy the station is.
-    """
-    day = ("station_id", "base_date")
-    so_far = Window.partitionBy(*day).orderBy("base_time").rowsBetween(Window.unboundedPreceding, 0)
-    stock = F.col("stock")
-    return (
-        balance(rides, ["base_date", "base_time"])
-        .withColumn("stock", F.sum("net_flow").over(so_far))
-        .groupBy(*day)
-        .agg(
-            F.greatest(-F.min(stock), F.lit(0)).alias("bikes_needed"),
-            F.greatest(F.max(stock), F.lit(0)).alias("docks_needed"),
-            F.min(F.when(stock < 0, F.struct(stock, "base_time")))["base_time"].alias("low_time"),
-            F.sum("net_flow").alias("day_net_flow"),
-        )
-    )

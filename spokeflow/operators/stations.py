@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.geo import distance_m, is_located
 from spokeflow.functions.readings import read_number
 from spokeflow.operators.flows import balance
 from spokeflow.schemas import MASTER_COLUMNS, SHEET_CELLS, require_columns
@@ -22,6 +23,13 @@ NUMBER_CELL = "c0"
 INFO_CELLS = {"station_name": "c1", "district": "c2", "lat": "c4", "lon": "c5", "docks": "c8"}
 ID_PREFIX = "ST-"
 
+POSITION_TOLERANCE_M = 50
+
+
+def station_ids(stations: DataFrame) -> DataFrame:
+    """The distinct non-null ids of a list."""
+    return stations.select("station_id").dropna().distinct()
+
 
 def _numeric_positions(stations: DataFrame) -> DataFrame:
     require_columns(stations, MASTER_COLUMNS, "station list")
@@ -57,12 +65,24 @@ def info_from_sheets(sheets: DataFrame) -> DataFrame:
     return info_from_cells(sheets.where(F.col("row_no") >= TITLE_ROWS))
 
 
-def first_listing(info: DataFrame, column: str) -> DataFrame:
+def _first_listing(info: DataFrame, column: str) -> DataFrame:
     """(station_id, ``column``) from each id's first row by workbook and row number."""
     first = F.min_by(column, F.struct("workbook", "row_no"))
     return info.groupBy("station_id").agg(first.alias(column))
 
 
+def station_districts(info: DataFrame) -> DataFrame:
+    """Each listed station's ``district`` without surrounding spaces; null if it is blank."""
+    district = F.nullif(F.trim("district"), F.lit(""))
+    return _first_listing(info, "district").withColumn("district", district)
+
+
+def station_docks(info: DataFrame) -> DataFrame:
+    """The number of ``docks`` of each station that is listed with any."""
+    docks = _first_listing(info, "docks").withColumn("docks", read_number("docks"))
+    return docks.where(F.col("docks") > 0)
+
+
 def _occurrences(**lists: DataFrame) -> DataFrame:
     """For each ``station_id``, null included, how many rows each of the lists has for it."""
     tagged = [rows.select("station_id", F.lit(name).alias("list")) for name, rows in lists.items()]
@@ -73,7 +93,8 @@ def _occurrences(**lists: DataFrame) -> DataFrame:
 def join_lists(master: DataFrame, info: DataFrame) -> DataFrame:
     """Every master row with the name and docks of each info row of its id, or with nulls."""
     details = info.select(F.col("station_id").alias("info_id"), "station_name", "docks")
-    return master.select("station_id").join(details, F.col("station_id") == F.col("info_id"), "left")
+    same_id = F.col("station_id") == F.col("info_id")
+    return master.select("station_id").join(details, same_id, "left")
 
 
 def match_rate(master: DataFrame, info: DataFrame) -> DataFrame:
@@ -99,7 +120,7 @@ def match_rate(master: DataFrame, info: DataFrame) -> DataFrame:
 
 def missing_from(rows: DataFrame, other_list: DataFrame) -> DataFrame:
     """The rows whose ``station_id`` the other list lacks."""
-    return rows.join(other_list.select("station_id").distinct(), "station_id", "left_anti")
+    return rows.join(station_ids(other_list), "station_id", "left_anti")
 
 
 def origin_coverage(raw: DataFrame, master: DataFrame, info: DataFrame) -> DataFrame:
@@ -136,7 +157,8 @@ def unlisted_stations(rides: DataFrame, master: DataFrame, info: DataFrame) -> D
 def repeated_ids(**lists: DataFrame) -> DataFrame:
     """Per named list, the ids with several rows, and at how many positions they are listed."""
     tagged = [
-        _numeric_positions(rows).withColumn("list_name", F.lit(name)) for name, rows in lists.items()
+        _numeric_positions(rows).withColumn("list_name", F.lit(name))
+        for name, rows in lists.items()
     ]
     return (
         reduce(DataFrame.unionByName, tagged)
@@ -149,6 +171,27 @@ def repeated_ids(**lists: DataFrame) -> DataFrame:
     )
 
 
+def compare_positions(
+    master: DataFrame, info: DataFrame, tolerance_m: int = POSITION_TOLERANCE_M
+) -> DataFrame:
+    """How far apart the two lists place each id that both of them locate.
+
+    Beyond ``tolerance_m`` it is a conflict: one list is out of date, or they mean different
+    stations by the id.
+    """
+
+    def located(stations: DataFrame, name: str) -> DataFrame:
+        positions = station_positions(stations).where(is_located())
+        return positions.withColumnsRenamed({"lat": f"{name}_lat", "lon": f"{name}_lon"})
+
+    return (
+        located(master, "master")
+        .join(located(info, "info"), "station_id")
+        .withColumn("distance_m", distance_m("master_lat", "master_lon", "info_lat", "info_lon"))
+        .withColumn("is_conflict", F.col("distance_m") > tolerance_m)
+    )
+
+
 def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two editions of the master: each id is added, removed, moved or the same."""
 

@@ -1,7 +1,8 @@
 """Where the trucks can fetch the bikes that stations lack in the morning.
 
 Both jobs search between *sites*, the distinct positions, so any number of stations listed at the
-same coordinates adds no pairs. A site is known by its smallest station id.
+same coordinates adds no pairs. A site is known by its smallest station id. Where many sites crowd
+together, the search starts in small circles and widens only for the stations that are still open.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import grid_cell, is_located, join_nearby
+from spokeflow.functions.geo import CROWD, grid_cell, is_located, join_nearby, search_radii
+from spokeflow.functions.ranking import sort_hash
 from spokeflow.operators import transfer_tasks
-from spokeflow.session import pin, pin_and_measure
+from spokeflow.operators.flows import balance
+from spokeflow.session import pin, pin_and_measure, pin_as_table
 
 cloudpickle.register_pickle_by_value(transfer_tasks)
 
@@ -27,6 +30,7 @@ TILE_RADII = 32
 _TILE_SHIFTS = (0.0, 0.5, 0.25, 0.75)
 _MIN_TILE_RADII = len(_TILE_SHIFTS)
 
+_STATION_DAY = ["station_id", "base_date"]
 _FROM = ("from_lat", "from_lon")
 _TO = ("to_lat", "to_lon")
 
@@ -37,13 +41,24 @@ def _located(balances: DataFrame, positions: DataFrame) -> DataFrame:
     return pin(unbalanced.join(positions.where(is_located()), "station_id"))
 
 
-def nearest_donors(balances: DataFrame, positions: DataFrame, radius_m: int = RADIUS_M) -> DataFrame:
+def _with_nearest(short: DataFrame, donors: DataFrame, radius_m: int) -> DataFrame:
+    """Add the ``nearest`` donor within the radius, or null."""
+    nearest = (
+        join_nearby(short, ("lat", "lon"), donors, _FROM, "base_date", radius_m)
+        .groupBy(sort_hash(*_STATION_DAY), *_STATION_DAY)
+        .agg(F.min(F.struct("distance_m", "donor_id", "donor_surplus")).alias("nearest"))
+    )
+    return short.join(nearest.select(*_STATION_DAY, "nearest"), _STATION_DAY, "left")
+
+
+def nearest_donors(
+    balances: DataFrame, positions: DataFrame, radius_m: int = RADIUS_M, crowd: int = CROWD
+) -> DataFrame:
     """For each shortage, the nearest station within ``radius_m`` with a surplus on that date.
 
     Ties go to the smaller id. Without such a station, the donor's columns are null.
     """
     stations = _located(balances, positions)
-    short = stations.where(F.col("balance") < 0)
     donors = (
         stations.where(F.col("balance") > 0)
         .groupBy("base_date", F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon"))
@@ -52,14 +67,13 @@ def nearest_donors(balances: DataFrame, positions: DataFrame, radius_m: int = RA
             F.min_by("balance", "station_id").alias("donor_surplus"),
         )
     )
-    key = ["station_id", "base_date"]
-    nearest = (
-        join_nearby(short, ("lat", "lon"), donors, _FROM, "base_date", radius_m)
-        .groupBy(*key)
-        .agg(F.min(F.struct("distance_m", "donor_id", "donor_surplus")).alias("nearest"))
-    )
-    return short.join(nearest, key, "left").select(
-        *key,
+    searching, done = stations.where(F.col("balance") < 0), []
+    for radius in search_radii(stations, radius_m, crowd)[:-1]:
+        searched = pin_as_table(_with_nearest(searching, donors, radius))
+        done.append(searched.where(F.col("nearest").isNotNull()))
+        searching = searched.where(F.col("nearest").isNull()).drop("nearest")
+    return reduce(DataFrame.unionByName, done, _with_nearest(searching, donors, radius_m)).select(
+        *_STATION_DAY,
         (-F.col("balance")).alias("shortage"),
         "nearest.donor_id",
         "nearest.donor_surplus",
@@ -72,17 +86,39 @@ def plan_transfers(
     positions: DataFrame,
     radius_m: int = RADIUS_M,
     tile_radii: int = TILE_RADII,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Each date's moves from surplus to shortage stations at most ``radius_m`` apart.
 
     The plan is exactly what comes of serving all routes one by one, by distance, then ``from_id``,
-    then ``to_id``, each moving as many bikes as it still can. It is computed in passes over map
-    tiles ``tile_radii`` radii wide: a tile settles all that does not depend on other tiles, and
-    the stations left at the borders meet in the next pass, whose tiles are shifted.
+    then ``to_id``, each moving as many bikes as it still can. So the plan for a smaller radius is
+    the beginning of this one, and only the stations that it leaves open need a wider search.
     """
     if tile_radii < _MIN_TILE_RADII:
         raise ValueError(f"tiles must be at least {_MIN_TILE_RADII} radii wide")
-    stations = _located(balances, positions)
+    stations, plans = _located(balances, positions), []
+    for radius in search_radii(stations, radius_m, crowd):
+        if plans:
+            stations = _open_after(stations, plans[-1])
+        plans.append(_plan_within(stations, radius, tile_radii))
+    return reduce(DataFrame.unionByName, plans)
+
+
+def _open_after(stations: DataFrame, moves: DataFrame) -> DataFrame:
+    """The stations that still have a surplus or shortage once the moves are made."""
+    as_rides = {"from_id": "origin_id", "to_id": "dest_id", "bikes": "trips"}
+    moved = balance(moves.withColumnsRenamed(as_rides), ["base_date"])
+    after = stations.join(moved, _STATION_DAY, "left")
+    after = after.withColumn("balance", F.col("balance") + F.zeroifnull("net_flow"))
+    return pin_as_table(after.where(F.col("balance") != 0).select(*stations.columns))
+
+
+def _plan_within(stations: DataFrame, radius_m: int, tile_radii: int) -> DataFrame:
+    """The moves up to one radius, computed in passes over map tiles ``tile_radii`` radii wide.
+
+    A tile settles all that does not depend on other tiles, and the stations left at the borders
+    meet in the next pass, whose tiles are shifted.
+    """
     is_move = F.col("to_id").isNotNull()
     moves = []
     for shift in cycle(_TILE_SHIFTS):
@@ -95,8 +131,8 @@ def plan_transfers(
             F.col("from_id").alias("station_id"), "base_date", "bikes"
         )
         still_open = F.signum("balance").cast("bigint") * F.col("bikes")
-        stations = stations.join(left, ["station_id", "base_date"])
-        stations = pin(stations.withColumn("balance", still_open).drop("bikes"))
+        stations = stations.join(left, _STATION_DAY)
+        stations = pin_as_table(stations.withColumn("balance", still_open).drop("bikes"))
     return reduce(DataFrame.unionByName, moves)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.file_names import KIND_CHARSETS
 from spokeflow.operators.landing_reports import inventory, newest_snapshots, of_kind
-from spokeflow.operators.stations import TITLE_ROWS, info_from_cells
+from spokeflow.operators.stations import TITLE_ROWS, info_from_cells, info_from_sheets
 from spokeflow.schemas import MASTER_HEADER, OD_HEADER, SHEET_CELLS
 from spokeflow.session import pin_and_measure
 from spokeflow.sources import tables
 from spokeflow.sources.csv_files import check_headers, read_rows
 from spokeflow.sources.landing import Landing
 from spokeflow.sources.warehouse import Warehouse
+from spokeflow.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -66,5 +68,12 @@ def load_station_info(warehouse: Warehouse, landing: Landing) -> int:
     return warehouse.replace(tables.STATION_INFO, info_from_cells(cells)).rows
 
 
+def load_station_workbooks(warehouse: Warehouse, path: str | os.PathLike) -> int:
+    """Replace the station-info table by the rows of the XLSX workbooks at or below ``path``."""
+    info = info_from_sheets(read_workbooks(warehouse.spark, path))
+    rows = info.withColumnRenamed("workbook", "file_path").drop("row_no")
+    return warehouse.replace(tables.STATION_INFO, rows).rows
+
+
 def _report_refused(warehouse: Warehouse, refused: DataFrame, load: str) -> None:
     warehouse.append(tables.REFUSED_FILES, refused, load=load)

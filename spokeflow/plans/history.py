@@ -40,7 +40,8 @@ def append_delivery(warehouse: Warehouse, delivery: DataFrame, load: str) -> int
 
 def delivered_file_keys(delivery: DataFrame) -> set[str]:
     """The partitions of the history that a delivery's files belong to."""
-    return {key for (key,) in delivery.select("source_file").distinct().select(file_key()).collect()}
+    keys = delivery.select("source_file").distinct().select(file_key())
+    return {key for (key,) in keys.collect()}
 
 
 def replace_files(warehouse: Warehouse, reissue: DataFrame) -> int:

@@ -36,7 +36,8 @@ def expire_period_files(
     expired = F.coalesce(F.col("period") < cutoff, F.lit(False))
     files = inventory(landing).select("file_path", "period", expired.alias("expired"))
     if isinstance(landing, WorkingCopy):
-        log.info("deleted %d period files before %s", landing.delete(files.where("expired")), cutoff)
+        deleted = landing.delete(files.where("expired"))
+        log.info("deleted %d period files before %s", deleted, cutoff)
         return files.withColumn("deleted", F.col("expired"))
     log.info("%d period files before %s can be deleted", files.where("expired").count(), cutoff)
     return files.withColumn("deleted", F.lit(False))

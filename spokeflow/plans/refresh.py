@@ -45,6 +45,11 @@ def _refresh_net_flow(
     warehouse: Warehouse, master: DataFrame, superseded: Column, delivery: DataFrame
 ) -> set[int]:
     """Rewrite net flow as if ``delivery`` had replaced the ``superseded`` history partitions."""
+    if warehouse.holds(tables.OD_LANDED):
+        raise ValueError(
+            f"the monthly batch builds {tables.STATION_NET_FLOW} here, from rows that "
+            f"{tables.OD_HISTORY} lacks; take deliveries into a warehouse of their own"
+        )
     leaving = warehouse.read(tables.OD_HISTORY, superseded)
     months = _months_of(valid_rides(leaving.unionByName(delivery)))
     current = warehouse.read(tables.OD_HISTORY, ~superseded).unionByName(delivery)
@@ -87,7 +92,11 @@ def take_in_master(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
     usage = (
         rows_per_station(silver, "month")
         .groupBy("station_id")
-        .agg(F.sum("od_rows").alias("silver_rows"), F.min("month").alias("first"), F.max("month").alias("last"))
+        .agg(
+            F.sum("od_rows").alias("silver_rows"),
+            F.min("month").alias("first"),
+            F.max("month").alias("last"),
+        )
     )
     changed = F.col("status") != "same"
     changes = edition_changes(warehouse.read(tables.STATION_MASTER), edition)

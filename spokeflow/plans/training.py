@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import date, datetime, timezone
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.forecasting.demand_model import Boosting, DemandModel
@@ -107,6 +107,10 @@ def train_without_outliers(
     )
 
 
+def _as_map(values: Mapping[str, object]) -> Column:
+    return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
+
+
 def log_run(warehouse: Warehouse, run: Run, run_id: str | None = None) -> str:
     """Save a run's model and append its record to the log. Returns the record's ``run_id``.
 
@@ -117,15 +121,15 @@ def log_run(warehouse: Warehouse, run: Run, run_id: str | None = None) -> str:
     model_path = str(warehouse.location / "models" / unique_name(run.name))
     run.model.save(model_path)
     record = {
-        "run_id": run_id,
-        "run_name": run.name,
-        "logged_at": datetime.now(timezone.utc),
-        "params": {name: str(value) for name, value in run.params.items()},
-        **run.counts,
-        "metrics": run.metrics,
-        "model_path": model_path,
+        "run_id": F.lit(run_id),
+        "run_name": F.lit(run.name),
+        "logged_at": F.current_timestamp(),
+        "params": _as_map({name: str(value) for name, value in run.params.items()}),
+        **{name: F.lit(count) for name, count in run.counts.items()},
+        "metrics": _as_map(run.metrics),
+        "model_path": F.lit(model_path),
     }
-    row = warehouse.spark.createDataFrame([record], tables.MODEL_RUNS.schema)
+    row = warehouse.spark.range(1, numPartitions=1).withColumns(record).drop("id")
     warehouse.append(tables.MODEL_RUNS, row, run_id=run_id)
     return run_id
 
@@ -157,7 +161,7 @@ def publish_forecast(
     boosting: Boosting = Boosting(),
     run_id: str | None = None,
 ) -> int:
-    """Retrain on all stations, replace the forecast table and log the run. Returns the row count."""
+    """Retrain on all stations, replace the forecast table, log the run; give the row count."""
     run = train_all_stations(split_features(features), boosting)
     rows = run.forecast().withColumn("predicted_outflow", whole_trips("predicted_outflow"))
     written = warehouse.replace(tables.DEMAND_FORECAST, rows)
@@ -169,8 +173,9 @@ def score_new_days(warehouse: Warehouse, features: DataFrame, first_day: date) -
     """Forecast the rows from ``first_day`` on with the latest saved model, and store them."""
     new_rows = features.where(F.col("base_date") >= first_day).select(*DEMAND_COLUMNS)
     predicted = F.when(F.col("known_station"), whole_trips("prediction"))
-    scored = load_latest_model(warehouse).predict(new_rows).withColumn("predicted_outflow", predicted)
-    return warehouse.replace(tables.NEW_DAYS_FORECAST, scored.drop("prediction")).rows
+    scored = load_latest_model(warehouse).predict(new_rows)
+    rows = scored.withColumn("predicted_outflow", predicted).drop("prediction")
+    return warehouse.replace(tables.NEW_DAYS_FORECAST, rows).rows
 
 
 def compare_runs(
@@ -211,7 +216,9 @@ def backtest_months(
         model = DemandModel.train(earlier.withColumn("is_test", F.lit(False)), boosting)
         train_rows, training_mean = earlier.agg(F.count("*"), F.avg("outflow")).first()
         return _test(model, features.where(month_of() == int(month)), training_mean).select(
-            F.lit(month).alias("test_month"), F.lit(train_rows).cast("bigint").alias("train_rows"), "*"
+            F.lit(month).alias("test_month"),
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
+            "*",
         )
 
     results = run_together(features.sparkSession, *[partial(backtest, month) for month in months])

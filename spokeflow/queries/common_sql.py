@@ -11,7 +11,8 @@ def number(text: str) -> str:
     """SQL that reads text as a finite number."""
     value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    readable = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
 def day(text: str) -> str:
@@ -31,6 +32,13 @@ def half_up(value: str, places: int) -> str:
     return f"coalesce({rounded}, {value})"
 
 
+def metres_between(a: str, b: str) -> str:
+    """SQL for the great-circle distance between the ``lat`` and ``lon`` of two tables."""
+    return f"""round(2 * 6371000 * asin(sqrt(least(1, sin(radians({b}.lat - {a}.lat) / 2) ^ 2
+        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ^ 2
+    ))))::INTEGER"""
+
+
 def judged(raw: str) -> str:
     """SQL for raw rows with the ``reason`` why they are not valid, if any."""
     return f"""
@@ -67,7 +75,8 @@ def positions(master: str) -> str:
     SELECT * FROM (
         SELECT station_id, {number("m.lat")} AS lat, {number("m.lon")} AS lon
         FROM {master} m WHERE station_id IS NOT NULL)
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY lat NULLS LAST, lon NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY station_id ORDER BY lat NULLS LAST, lon NULLS LAST) = 1"""
 
 
 def layers(raw: str = "od_raw") -> str:
@@ -118,3 +127,7 @@ balances AS (
 
 
 LAYERS = layers()
+
+FIRST_LISTING = """
+first_listing AS (
+    FROM info QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY workbook, row_no) = 1)"""

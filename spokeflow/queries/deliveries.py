@@ -37,7 +37,7 @@ def bronze_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history, let a re-delivered file replace its first delivery, and return all rows."""
+    """Store the history, let a re-delivered file replace its first delivery; return all rows."""
     warehouse = _warehouse_with_history(spark, data_dir)
     history.replace_files(warehouse, _delivery(spark, data_dir, "od_reissue"))
     return warehouse.read(tables.OD_HISTORY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.forecasting import outliers
 from spokeflow.forecasting.features import encode, station_codes, with_holdout
+from spokeflow.functions.lookup import broadcast_if_small
 from spokeflow.plans import layers
 from spokeflow.queries.common import read_demand, read_net_flow, read_positions
 from spokeflow.session import pin
@@ -25,7 +26,7 @@ def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ml_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows with station and day part as the numbers that the model takes."""
     features = pin(read_demand(spark, data_dir))
-    return encode(features, station_codes(features))
+    return encode(features, broadcast_if_small(station_codes(features)))
 
 
 def ml_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ QUALIFY step = max(step) OVER (PARTITION BY station_id)"""
 STATION_MEAN_COMPARE = f"""{LAYERS}
 SELECT unnest(['전체 평균', 'ST-1718']) AS label,
     unnest([{half_up("overall", 1)}, {half_up("own", 1)}]) AS mean_outflow
-FROM (SELECT avg(outflow) AS overall, avg(outflow) FILTER (station_id = 'ST-1718') AS own FROM net)"""
+FROM (SELECT avg(outflow) AS overall, avg(outflow) FILTER (station_id = 'ST-1718') AS own
+      FROM net)"""
 
 STATION_LOOKUP = f"""{LAYERS}
 SELECT station_id, min(station_name) AS station_name, lat, lon

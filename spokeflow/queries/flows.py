@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.functions.clock import in_morning_rush
 from spokeflow.operators import flows, network, trade, usage
 from spokeflow.plans import layers
-from spokeflow.queries.common import read_master, read_positions, read_raw, read_rides
+from spokeflow.queries.common import read_info, read_master, read_positions, read_raw, read_rides
 from spokeflow.sources import tables
 from spokeflow.sources.inputs import read_input
 from spokeflow.sources.warehouse import ScratchWarehouse
@@ -52,6 +53,12 @@ def rush_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.top_rush_destinations(read_rides(spark, data_dir))
 
 
+def district_rush_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The morning-rush trips between districts, which the trucks have to drive the other way."""
+    rush_rides = read_rides(spark, data_dir).where(in_morning_rush())
+    return network.district_flows(rush_rides, read_info(spark, data_dir))
+
+
 def station_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas of stations that exchange bikes regularly, and so can be rebalanced on their own."""
     return network.service_areas(read_rides(spark, data_dir), read_master(spark, data_dir))

@@ -1,6 +1,6 @@
 """The exactly stated results of :mod:`spokeflow.queries.flows` in DuckDB SQL."""
 
-from spokeflow.queries.common_sql import LAYERS
+from spokeflow.queries.common_sql import FIRST_LISTING, LAYERS
 
 STATION_NET_FLOW = f"{LAYERS} SELECT * FROM net"
 
@@ -35,7 +35,8 @@ sent AS (SELECT s_nationkey AS nation_key, ship_date, sum(units)::BIGINT AS outf
          FROM shipped GROUP BY ALL),
 received AS (SELECT c_nationkey AS nation_key, ship_date, sum(units)::BIGINT AS n
              FROM shipped GROUP BY ALL)
-SELECT nation_key, ship_date, outflow, coalesce(n, 0) AS inflow, coalesce(n, 0) - outflow AS net_flow
+SELECT nation_key, ship_date, outflow,
+    coalesce(n, 0) AS inflow, coalesce(n, 0) - outflow AS net_flow
 FROM sent LEFT JOIN received USING (nation_key, ship_date)"""
 
 DAY_PART_USAGE = f"""{LAYERS}
@@ -53,6 +54,14 @@ FROM (SELECT origin_id, dest_id, sum(trips)::BIGINT AS trips FROM rides
       WHERE hour BETWEEN 7 AND 9 AND origin_id <> dest_id GROUP BY ALL)
 QUALIFY dest_rank <= 3"""
 
+DISTRICT_RUSH_FLOWS = f"""{LAYERS}, {FIRST_LISTING}
+SELECT nullif(trim(a.district, ' '), '') AS origin_district,
+    nullif(trim(b.district, ' '), '') AS dest_district,
+    sum(trips)::BIGINT AS trips, count(DISTINCT (origin_id, dest_id)) AS routes
+FROM rides LEFT JOIN first_listing a ON origin_id = a.station_id
+           LEFT JOIN first_listing b ON dest_id = b.station_id
+WHERE hour BETWEEN 7 AND 9 AND origin_id IS NOT NULL AND dest_id IS NOT NULL GROUP BY 1, 2"""
+
 _ROUTES = """
 routes AS (
     SELECT origin_id, dest_id, sum(trips) AS trips FROM rides
@@ -62,7 +71,8 @@ routes AS (
 
 STATION_SERVICE_AREAS = f"""{LAYERS}, {_ROUTES},
 links AS MATERIALIZED (
-    SELECT origin_id, dest_id FROM (FROM routes UNION ALL SELECT dest_id, origin_id, trips FROM routes)
+    SELECT origin_id, dest_id
+    FROM (FROM routes UNION ALL SELECT dest_id, origin_id, trips FROM routes)
     WHERE origin_id <> dest_id GROUP BY ALL HAVING sum(trips) >= 20),
 reach AS (
     SELECT station_id, station_id AS reached FROM positions
@@ -79,7 +89,8 @@ fleet AS (
     UNION ALL
     SELECT step + 1, dest_id, sum(held * chance) FROM fleet JOIN chances ON station_id = origin_id
     WHERE step < 20 GROUP BY step, dest_id)
-SELECT station_id, coalesce(held, 0) AS fleet_share, coalesce(held, 0) * count(*) OVER () AS drift_ratio
+SELECT station_id, coalesce(held, 0) AS fleet_share,
+    coalesce(held, 0) * count(*) OVER () AS drift_ratio
 FROM positions LEFT JOIN (FROM fleet WHERE step = 20) USING (station_id)"""
 
 APPROX_BUSIEST_ORIGINS = f"""{LAYERS}

@@ -61,7 +61,7 @@ def bronze_master_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_info_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the station-info exports, without their title lines and with ids in the OD rows' form."""
+    """Load the station-info exports, without title lines and with ids in the OD rows' form."""
     warehouse = ScratchWarehouse(spark)
     bronze.load_station_info(warehouse, read_archive(spark, data_dir))
     return warehouse.read(tables.STATION_INFO)

@@ -34,7 +34,8 @@ newest AS (
 SELECT folder, file_path AS source_path,
     regexp_replace(file_path, '[^/]+$', 'od_202605.csv') AS target_path,
     size_bytes, sha256(file_bytes) AS sha256,
-    file_path IS NOT NULL AND folder IN (SELECT folder FROM files WHERE period = '202605') AS replaced
+    file_path IS NOT NULL AND folder IN (SELECT folder FROM files WHERE period = '202605')
+        AS replaced
 FROM (SELECT DISTINCT folder FROM files) LEFT JOIN newest USING (folder)"""
 
 LANDING_CLEAN_UP = f"""{_FILES}

@@ -1,6 +1,6 @@
 """The results of :mod:`spokeflow.queries.rebalancing`, but for the transfer plan, in DuckDB SQL."""
 
-from spokeflow.queries.common_sql import LAYERS, number
+from spokeflow.queries.common_sql import FIRST_LISTING, LAYERS, metres_between, number
 from spokeflow.queries.flows_sql import NET_FLOW_BY_HOUR
 
 RUSH_HOUR_REBALANCING = f"{LAYERS} SELECT * FROM rush"
@@ -27,11 +27,7 @@ SELECT row_number() OVER (ORDER BY net_flow, station_id, base_date, hour, statio
     AS priority, *
 FROM net QUALIFY priority <= 5"""
 
-_FIRST_LISTING = """
-first_listing AS (
-    FROM info QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY workbook, row_no) = 1)"""
-
-DISTRICT_RUSH_SHORTAGE = f"""{LAYERS}, {_FIRST_LISTING}
+DISTRICT_RUSH_SHORTAGE = f"""{LAYERS}, {FIRST_LISTING}
 SELECT *, shortage_bikes / nullif(sum(shortage_bikes) OVER (), 0) AS shortage_share
 FROM (SELECT nullif(trim(f.district, ' '), '') AS district, count(DISTINCT station_id) AS stations,
         sum(r.rush_net_flow)::BIGINT AS rush_net_flow,
@@ -39,7 +35,7 @@ FROM (SELECT nullif(trim(f.district, ' '), '') AS district, count(DISTINCT stati
         sum(greatest(-r.rush_net_flow, 0))::BIGINT AS shortage_bikes
       FROM rush r LEFT JOIN first_listing f USING (station_id) GROUP BY 1)"""
 
-RUSH_SHORTAGE_VS_DOCKS = f"""{LAYERS}, {_FIRST_LISTING}
+RUSH_SHORTAGE_VS_DOCKS = f"""{LAYERS}, {FIRST_LISTING}
 SELECT station_id, docks, count(*) AS rush_days,
     count(*) FILTER (-balance > docks) AS days_over_docks,
     greatest(max(-balance), 0) AS worst_shortage, greatest(max(-balance), 0) / docks AS worst_ratio
@@ -53,7 +49,8 @@ short AS (
         IS DISTINCT FROM lag(base_date) OVER (PARTITION BY station_id ORDER BY base_date) AS opens
     FROM balances WHERE balance < 0 AND isodow(base_date) <= 5),
 runs AS (
-    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY station_id ORDER BY base_date) AS run FROM short)
+    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY station_id ORDER BY base_date) AS run
+    FROM short)
 SELECT station_id, min(base_date) AS first_date, max(base_date) AS last_date,
     count(*) AS run_days, -sum(balance)::BIGINT AS shortage_bikes
 FROM runs GROUP BY station_id, run HAVING count(*) >= 5"""
@@ -69,6 +66,25 @@ SELECT station_id, base_date, greatest(-min(stock), 0) AS bikes_needed,
     arg_max(stock, base_time) AS day_net_flow
 FROM stocks GROUP BY station_id, base_date"""
 
+STATION_TARGET_STOCK = f"""{LAYERS}, {FIRST_LISTING},
+targets AS (
+    SELECT station_id, isodow(base_date) <= 5 AS working_day, count(*) AS ride_days,
+        list(bikes_needed ORDER BY bikes_needed)[(9 * count(*) + 9) // 10] AS target_bikes,
+        list(docks_needed ORDER BY docks_needed)[(9 * count(*) + 9) // 10] AS target_free_docks
+    FROM ({STATION_DAILY_DRAWDOWN}) GROUP BY 1, 2),
+capacity AS (SELECT station_id, {number("f.docks")} AS docks FROM first_listing f)
+SELECT *, target_bikes + target_free_docks <= docks AS fits_docks
+FROM targets LEFT JOIN (FROM capacity WHERE docks > 0) USING (station_id)"""
+
+RUSH_SAME_DAY_RETURNS = f"""{LAYERS},
+later AS (
+    SELECT station_id, base_date, sum(arriving - leaving) AS gain
+    FROM legs WHERE hour > 9 GROUP BY ALL)
+SELECT station_id, count(*) AS shortage_days, -sum(balance)::BIGINT AS shortage_bikes,
+    sum(least(greatest(coalesce(gain, 0), 0), -balance))::BIGINT AS returned_bikes,
+    returned_bikes / shortage_bikes AS returned_share
+FROM balances LEFT JOIN later USING (station_id, base_date) WHERE balance < 0 GROUP BY station_id"""
+
 LOCATED_PAIRS = f"""{LAYERS},
 located AS (
     FROM balances JOIN positions USING (station_id)
@@ -77,9 +93,7 @@ pairs AS (
     SELECT * FROM (
         SELECT base_date, a.station_id AS from_id, b.station_id AS to_id,
             a.balance AS surplus, -b.balance AS shortage,
-            round(2 * 6371000 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ^ 2
-                + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2
-            ))))::INTEGER AS distance_m
+            {metres_between("a", "b")} AS distance_m
         FROM located a JOIN located b USING (base_date) WHERE a.balance > 0 AND b.balance < 0)
     WHERE distance_m <= 1000)"""
 

@@ -68,3 +68,8 @@ def flow_conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-hours whose inflow is counted more than once because the id has several names."""
     return audits.name_conflicts(read_net_flow(spark, data_dir))
+
+
+def basis_double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how far the gold flows are inflated by rides delivered under both bases."""
+    return audits.trips_by_basis(read_rides(spark, data_dir))

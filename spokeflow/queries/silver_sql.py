@@ -28,7 +28,8 @@ loaded AS (
     SELECT source_file, count(*) AS n, sum(trips) AS trips,
         count(*) FILTER (strftime(base_date, '%Y%m') < {period("source_file")}) AS late
     FROM rides GROUP BY source_file)
-SELECT source_file, raw_rows, coalesce(l.n, 0) AS valid_rows, raw_rows - valid_rows AS rejected_rows,
+SELECT source_file, raw_rows, coalesce(l.n, 0) AS valid_rows,
+    raw_rows - valid_rows AS rejected_rows,
     coalesce(l.trips, 0)::BIGINT AS valid_trips, raw_rows - d.n AS repeated_rows,
     coalesce(l.late, 0) AS late_rows
 FROM delivered JOIN different d USING (source_file) LEFT JOIN loaded l USING (source_file)"""
@@ -68,3 +69,12 @@ SELECT base_date, trips, outflow, inflow,
     coalesce(lost.n, 0) AS lost_inflow, coalesce(doubled.n, 0) AS doubled_inflow
 FROM ridden JOIN flows USING (base_date)
 LEFT JOIN lost USING (base_date) LEFT JOIN doubled USING (base_date)"""
+
+BASIS_DOUBLE_COUNT_AUDIT = f"""{LAYERS}
+SELECT base_date,
+    coalesce(sum(trips) FILTER (agg_basis = '출발시간'), 0)::BIGINT AS departure_trips,
+    coalesce(sum(trips) FILTER (agg_basis = '도착시간'), 0)::BIGINT AS arrival_trips,
+    coalesce(sum(trips) FILTER (coalesce(agg_basis, '') NOT IN ('출발시간', '도착시간')), 0)::BIGINT
+        AS other_trips,
+    sum(trips) / nullif(departure_trips, 0) AS inflation
+FROM rides GROUP BY base_date"""

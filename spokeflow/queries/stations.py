@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.operators import stations
+from spokeflow.operators import station_history, stations
 from spokeflow.queries.common import read_info, read_master, read_raw, read_rides
 
+LAST_HISTORY_DAY = date(2026, 5, 31)
+
 
 def station_info_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheets' stations, with ids in the form that the OD rows use."""
@@ -51,3 +55,24 @@ def repeated_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that a list has more than once, and that would multiply the rows of a plain join."""
     master, info = read_master(spark, data_dir), read_info(spark, data_dir)
     return stations.repeated_ids(master=master, info=info)
+
+
+def station_position_check(
+    spark: SparkSession, data_dir: str, tolerance_m: int = stations.POSITION_TOLERANCE_M
+) -> DataFrame:
+    """How far apart the two lists place each station, to see whether equal ids mean the same."""
+    master, info = read_master(spark, data_dir), read_info(spark, data_dir)
+    return stations.compare_positions(master, info, tolerance_m)
+
+
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each station has had and its usual one, to settle name conflicts."""
+    return station_history.name_history(read_rides(spark, data_dir))
+
+
+def station_activity(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_HISTORY_DAY
+) -> DataFrame:
+    """Which of the master's stations are active, dormant or unused, and so need no truck."""
+    rides, master = read_rides(spark, data_dir), read_master(spark, data_dir)
+    return station_history.activity(rides, master, as_of)

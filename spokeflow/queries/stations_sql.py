@@ -1,6 +1,6 @@
 """The results of :mod:`spokeflow.queries.stations` in DuckDB SQL."""
 
-from spokeflow.queries.common_sql import LAYERS, number
+from spokeflow.queries.common_sql import LAYERS, metres_between, number, positions
 
 STATION_INFO_KEYS = f"{LAYERS} SELECT * FROM info"
 
@@ -42,3 +42,28 @@ SELECT list_name, station_id, sum(n)::BIGINT AS row_count, count(*) AS positions
 FROM (SELECT list_name, station_id, count(*) AS n FROM listed WHERE station_id IS NOT NULL
       GROUP BY list_name, station_id, {number("lat")}, {number("lon")})
 GROUP BY list_name, station_id HAVING sum(n) > 1"""
+
+_LOCATED = "abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)"
+
+STATION_POSITION_CHECK = f"""{LAYERS}
+SELECT station_id, a.lat AS master_lat, a.lon AS master_lon, b.lat AS info_lat, b.lon AS info_lon,
+    {metres_between("a", "b")} AS distance_m, distance_m > 50 AS is_conflict
+FROM (FROM positions WHERE {_LOCATED}) a
+JOIN (FROM ({positions("info")}) WHERE {_LOCATED}) b USING (station_id)"""
+
+STATION_NAME_HISTORY = f"""{LAYERS},
+named AS (
+    SELECT station_id, CASE WHEN leaving > 0 THEN origin_name ELSE dest_name END AS station_name,
+        min(base_date) AS first_date, max(base_date) AS last_date, sum(trips)::BIGINT AS trips
+    FROM legs WHERE station_name IS NOT NULL GROUP BY 1, 2)
+SELECT *,
+    row_number() OVER (PARTITION BY station_id ORDER BY trips DESC, station_name) = 1 AS is_usual
+FROM named"""
+
+STATION_ACTIVITY = f"""{LAYERS}
+SELECT station_id, min(base_date) AS first_date, max(base_date) AS last_date,
+    count(DISTINCT base_date) AS active_days,
+    CASE WHEN last_date IS NULL THEN 'unused'
+         WHEN last_date <= DATE '2026-05-17' THEN 'dormant' ELSE 'active' END AS status
+FROM positions LEFT JOIN (FROM legs WHERE base_date <= DATE '2026-05-31') USING (station_id)
+GROUP BY station_id"""

@@ -14,14 +14,25 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from spokeflow.sources.storage import escape_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Results are the same without these; they are for speed and housekeeping.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stored OD row takes about ten bytes but much parsing, so small splits are worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A task writes to a few months at a time, which needs no sort by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Boosting makes thousands of tiny broadcasts, each of which allocates a whole block.
+    "spark.broadcast.blockSize": "512k",
+    # Without this, the checkpoints of a stream that runs for weeks would pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 T = TypeVar("T")
@@ -92,6 +103,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin`, but as Parquet files, for rows that feed the next turn of a loop of joins.
+
+    A checkpoint inherits its plan's size estimate, and a join multiplies those of its sides. In a
+    loop the estimate's digits would double each turn, until planning cost more than the work.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`pin` rows and take aggregates of them in the same pass."""
     observation = Observation()

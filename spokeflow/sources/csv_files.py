@@ -60,7 +60,8 @@ def check_headers(
     line = F.col("line")
     marked = F.substring(line, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
     after_mark = F.substring(line, len(_BYTE_ORDER_MARK) + 1, F.octet_length(line))
-    heads = landing.first_lines(files).withColumn("line", F.when(marked, after_mark).otherwise(line))
+    unmarked = F.when(marked, after_mark).otherwise(line)
+    heads = landing.first_lines(files).withColumn("line", unmarked)
     fields = ",".join(rf' *(?:\Q{name}\E|" *\Q{name}\E *") *' for name in header)
     status = (
         F.when(line.isNull(), "empty")

@@ -16,7 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.session import pin, pin_and_measure, shared_folder
+from spokeflow.functions.lookup import broadcast_if_small
+from spokeflow.session import pin, pin_and_measure, shared_folder, temporary_settings
 from spokeflow.sources import file_tasks
 from spokeflow.sources.storage import Location, escape_glob
 
@@ -24,6 +25,8 @@ cloudpickle.register_pickle_by_value(file_tasks)
 
 # A charset with one character per byte, in which bytes can be split as text and come back intact.
 _BYTES_AS_TEXT = "ISO-8859-1"
+# How many tasks look up the files of a scan. By default each named file would get its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Landing(Protocol):
@@ -61,7 +64,8 @@ class LandingArchive:
         return numbered.where(F.col("no") >= skip).select("file_path", line.alias("line"))
 
     def _only(self, files: DataFrame) -> DataFrame:
-        return self.contents.join(files.select("file_path"), "file_path", "left_semi")
+        wanted = broadcast_if_small(files.select("file_path"))
+        return self.contents.join(wanted, "file_path", "left_semi")
 
 
 class LandingZone:
@@ -96,7 +100,9 @@ class LandingZone:
         if not names:
             return files.select("file_path", F.lit(None).cast("binary").alias("line"))
         paths = [escape_glob(f"{root}/{name}") for (name,) in names]
-        text = self.spark.read.text(paths, lineSep="\n")
+        cores = self.spark.sparkContext.defaultParallelism
+        with temporary_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            text = self.spark.read.text(paths, lineSep="\n")
         uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
         position = F.arrow_udf(file_tasks.positions_in_runs, "bigint").asNondeterministic()
         numbered = text.select(
@@ -109,7 +115,7 @@ class LandingZone:
         return kept.select(self.file_path_of(F.col("uri")), "line")
 
     def copy(self, copies: DataFrame) -> DataFrame:
-        """Copy each ``source_path`` to its ``target_path`` now; add ``size_bytes`` and ``sha256``."""
+        """Copy each ``source_path`` to its ``target_path``; add ``size_bytes`` and ``sha256``."""
         paths = {end: self._path(F.col(f"{end}_path")) for end in ("source", "target")}
         tasks = self._spread(copies.withColumns(paths), "target")
         schema = f"{tasks.schema.toDDL()}, size_bytes bigint, sha256 string"

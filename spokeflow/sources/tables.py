@@ -24,6 +24,11 @@ class Partition:
     derive: Callable[[], Column] | None = None
 
 
+# Spark empties an unpartitioned table before it computes the new rows, but replaces a partition
+# only once they are all written. So a table that needs no partitions gets this constant one.
+WHOLE = Partition("part", "int", lambda: F.lit(0))
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. ``schema`` lists the columns that readers see, as DDL."""
@@ -31,7 +36,7 @@ class Table:
     layer: str
     name: str
     schema: str
-    partitions: tuple[Partition, ...] = ()
+    partitions: tuple[Partition, ...] = (WHOLE,)
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -149,3 +154,8 @@ OUTFLOW_LEDGER = Table("silver", "outflow_ledger", _OUTFLOW, (MONTH, BATCH))
 LIVE_NET_FLOW = Table("gold", "live_net_flow", _NET_FLOW, (MONTH,))
 LIVE_RUSH_PRIORITY = Table("gold", "live_rush_priority", f"priority int, {_RUSH}", (MONTH,))
 DEMAND_ALERTS = Table("gold", "demand_alerts", f"{_OUTFLOW}, usual_outflow double", (MONTH,))
+
+
+def all_tables() -> list[Table]:
+    """Every table above, in that order."""
+    return [value for value in globals().values() if isinstance(value, Table)]

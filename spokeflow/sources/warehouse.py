@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 PartitionValues = dict[str, str]
 
+# An empty file in the folder of a partition that is no longer part of its table.
+DROPPED_MARK = "_DROPPED"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -42,12 +45,17 @@ def _partition_clause(values: PartitionValues) -> str:
     return f"PARTITION ({', '.join(f'{key} = {_literal(values[key])}' for key in values)})"
 
 
+def _partition_values(path: str) -> PartitionValues:
+    return {key: unquote(value) for key, value in (part.split("=") for part in path.split("/"))}
+
+
 class Warehouse:
     """Tables under ``location``, in the namespaces ``<prefix>bronze``, ``silver`` and ``gold``.
 
     Namespaces and tables are created on first use, and tables found at the location are taken
-    over, so a new session carries on where the last one stopped even without a metastore. The
-    tables are external: dropping a partition takes it out of the table but leaves its files to
+    over, so a new session carries on where the last one stopped even without a metastore. A write
+    that fails while computing its rows leaves the table as it was. The tables are external:
+    dropping a partition takes it out of the table and marks its folder, but leaves the files to
     whoever owns the location. Each table takes one writer at a time.
     """
 
@@ -87,6 +95,10 @@ class Warehouse:
             self._tables.add(table)
         return name
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has ever been used here. Asking does not create it."""
+        return self._folder(table).exists()
+
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The stored rows. ``where`` may use the partition columns, to read only some folders."""
         name = self.name(table)
@@ -142,45 +154,53 @@ class Warehouse:
 
     def partitions(self, table: Table) -> list[PartitionValues]:
         """The table's partitions according to the catalog, with their values as text."""
-        if not table.partitions:
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return [
-            {key: unquote(value) for key, value in (part.split("=") for part in path.split("/"))}
-            for (path,) in listed
-        ]
+        return list(self._partition_folders(self.name(table)).values())
 
     def drop_partitions(self, table: Table, partitions: Iterable[PartitionValues]) -> None:
         """Take partitions out of a table without reading or writing any row."""
+        name, partitions = self.name(table), list(partitions)
+        for path, values in self._partition_folders(name).items():
+            if values in partitions:
+                (self._folder(table) / f"{path}/{DROPPED_MARK}").touch()
+        self._unregister(name, partitions)
+
+    def _folder(self, table: Table) -> Location:
+        return self.location / f"{table.layer}/{table.name}"
+
+    def _partition_folders(self, name: str) -> dict[str, PartitionValues]:
+        """Each partition's folder, relative to the table's, and the values that it stands for."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        return {path: _partition_values(path) for (path,) in listed}
+
+    def _unregister(self, name: str, partitions: Iterable[PartitionValues]) -> None:
         if clauses := ", ".join(map(_partition_clause, partitions)):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {clauses}")
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clauses}")
 
     def _create(self, table: Table, name: str) -> None:
-        folder = self.location / table.layer / table.name
-        found_partitions = table.partitions and folder.exists()
+        folder, is_stored = self._folder(table), self.holds(table)
         fields = ", ".join(f"{column} {kind}" for column, kind in table.stored_columns.items())
-        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING {self._file_format}"]
-        if table.partitions:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({', '.join(key.name for key in table.partitions)})")
-        if not self.owns_files:
-            clauses.append(f"LOCATION {_literal(folder)}")
-        self.spark.sql(" ".join(clauses))
-        if found_partitions:
+        keys = ", ".join(key.name for key in table.partitions)
+        location = "" if self.owns_files else f"LOCATION {_literal(folder)}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING {self._file_format} "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({keys}) {location}"
+        )
+        if is_stored:
             self.spark.catalog.recoverPartitions(name)
+            found = self._partition_folders(name)
+            dropped = [path for path in found if (folder / f"{path}/{DROPPED_MARK}").exists()]
+            self._unregister(name, map(found.get, dropped))
 
     def _overwrite(self, table: Table, rows: DataFrame) -> Written:
         """Write rows, counting them and noting their partitions in the same pass."""
-        measures = [F.count(F.lit(1)).alias("rows")]
-        if table.partitions:
-            values = F.struct(*[key.name for key in table.partitions])
-            measures.append(F.collect_set(values).alias("partitions"))
+        keys = F.struct(*[key.name for key in table.partitions])
+        measures = (F.count(F.lit(1)).alias("rows"), F.collect_set(keys).alias("partitions"))
         observation = Observation()
         rows.observe(observation, *measures).write.insertInto(self.name(table), overwrite=True)
         seen = observation.get
         partitions = [
             {key: str(value) for key, value in values.asDict().items()}
-            for values in seen.get("partitions", [])
+            for values in seen["partitions"]
         ]
         return Written(seen["rows"], partitions)
 

@@ -76,7 +76,8 @@ def deduplicate_deliveries(
 
     def append_unseen(raw: DataFrame, batch_id: int) -> None:
         months = raw.select("base_date").distinct().select(tables.text_month()).distinct().collect()
-        earlier = F.col("month").isin([month for (month,) in months]) & (F.col("batch_id") < batch_id)
+        mentioned = F.col("month").isin([month for (month,) in months])
+        earlier = mentioned & (F.col("batch_id") < batch_id)
         seen = warehouse.read(tables.OD_UNIQUE, earlier).withColumn("is_new", F.lit(False))
         lines = raw.select(*OD_COLUMNS, F.lit(True).alias("is_new")).unionByName(seen)
         distinct = lines.groupBy(*OD_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))

@@ -33,7 +33,8 @@ ODD_VALUES = {
     "origin_name": [None, "", "역 앞", unicodedata.normalize("NFD", "역 앞"), 'a, "b"'],
     "trips": [None, "0", "-1", "1.0", " 2 ", "+3", "4294967295", "\\N", "000000000004"],
     "ride_minutes": [None, "0", "-5", "NaN", "1e400", ".5", "7.", "1e-3"],
-    "meters": [None, "-10", "-0", "NaN", "Infinity", "1,250", "1.25e3", "1005", "2675", "5d", "1e999"],
+    "meters": [None, "-10", "-0", "NaN", "Infinity", "1,250", "1.25e3", "1005", "2675", "5d",
+               "1e999"],
 }
 ODD_FILES = ["", "OD_202603.CSV", "od_202603.csv\n", "a/b=c%20.csv", "od_000000.csv", "3월.csv"]
 

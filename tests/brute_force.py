@@ -45,7 +45,7 @@ def padded(fields, width):
 
 
 def named(files, pattern):
-    return {path: data for path, data in files.items() if re.fullmatch(pattern, path.split("/")[-1])}
+    return {path: files[path] for path in files if re.fullmatch(pattern, path.split("/")[-1])}
 
 
 def has_header(lines, header):
@@ -97,5 +97,6 @@ def header_report(files):
         if not has_header(lines, OD_HEADER):
             report[path, "bad_header" if content else "empty", 0, 0] += 1
         else:
-            report[path, "ok" if widths else "no_rows", len(widths), len(widths) - widths.count(10)] += 1
+            ragged = len(widths) - widths.count(10)
+            report[path, "ok" if widths else "no_rows", len(widths), ragged] += 1
     return report

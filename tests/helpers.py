@@ -88,7 +88,9 @@ def assert_same_rows(actual, expected):
         assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-15, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-9, atol=1e-15, err_msg=name
+        )
 
 
 def root_mean_square(errors):

@@ -71,7 +71,8 @@ def test_a_reissue_rewrites_only_its_months_and_can_empty_one(spark, loaded, mas
     before = data_files(loaded, tables.STATION_NET_FLOW)
     assert refresh.take_in_reissue(loaded, raw_frame(spark, REISSUE), master) == {202602, 202604}
     assert outflow_by_month(loaded) == [(3, 1), (4, 15), (5, 1)]
-    assert partitions_of(before & data_files(loaded, tables.STATION_NET_FLOW)) == {"202603", "202605"}
+    untouched = before & data_files(loaded, tables.STATION_NET_FLOW)
+    assert partitions_of(untouched) == {"202603", "202605"}
 
 
 @pytest.mark.parametrize("table", [tables.STATION_NET_FLOW, tables.OD_HISTORY], ids=str)
@@ -108,7 +109,8 @@ def test_a_merge_stopped_while_publishing_loses_no_row(spark, warehouse, monkeyp
 def test_a_new_master_moves_the_stored_silver_rows(spark, warehouse):
     old = master_frame(spark, [("A", "1", "2"), ("B", "3", "4"), ("C", "5", "6")])
     new = master_frame(spark, [("A", "1.0", " 2"), ("B", "3", "9"), ("D", "7", "8")])
-    raw = raw_frame(spark, [od("A", "A"), od("B", "C", day="20260401"), od("A", "D", day="20260501")])
+    rows = [od("A", "A"), od("B", "C", day="20260401"), od("A", "D", day="20260501")]
+    raw = raw_frame(spark, rows)
     refresh.store_master(warehouse, old)
     layers.build_enriched(warehouse, raw, old)
     before = data_files(warehouse, tables.OD_ENRICHED)

@@ -6,11 +6,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from spokeflow.forecasting.demand_model import MODEL_INPUTS, Boosting, DemandModel
-from spokeflow.forecasting.features import FEATURE_KEY, encode
+from spokeflow.forecasting.features import FEATURE_KEY, demand_rows, encode
 from spokeflow.plans import training
 from spokeflow.queries.common import read_demand
 from spokeflow.sources import tables
-from tests.helpers import assert_same_rows, bag, records
+from tests.helpers import assert_same_rows, bag, od, records, rides_frame
 
 SMALL = Boosting(n_estimators=3, max_depth=3)
 
@@ -39,7 +39,8 @@ def test_training_on_weighted_cells_equals_training_on_rows(split, run):
 
 
 def test_held_out_outflows_never_reach_the_model(split, run):
-    spoiled = split.withColumn("outflow", F.when(F.col("is_test"), 10**6).otherwise(F.col("outflow")))
+    absurd = F.when(F.col("is_test"), 10**6).otherwise(F.col("outflow"))
+    spoiled = split.withColumn("outflow", absurd)
     other = DemandModel.train(spoiled, SMALL)
     assert_same_rows(predictions(other.predict(split)), predictions(run.model.predict(split)))
 
@@ -51,6 +52,17 @@ def test_more_stations_than_bins_share_bins_with_their_neighbours(split):
     assert model.predict(split).where("prediction IS NULL").isEmpty()
 
 
+def test_a_hub_of_the_training_rows_gets_a_bin_of_its_own(spark):
+    outflows = dict.fromkeys(range(200), 1) | {77: 500}
+    rows = [od(f"ST-{number:03d}", trips=trips) for number, trips in outflows.items()]
+    held_out_peak = od("ST-120", trips=10**6, day="20260309")
+    features = demand_rows(rides_frame(spark, [*rows, held_out_peak]))
+    features = features.withColumn("is_test", F.col("outflow") == 10**6)
+    model = DemandModel.train(features, Boosting(n_estimators=1, max_depth=2, max_bins=4))
+    assert bag(model.codes, "binned_code") == {(0,): 1, (1,): 76, (77,): 1, (78,): 122}
+    assert bag(model.predict(features), "prediction") == {(1.0,): 200, (500.0,): 1}
+
+
 def test_the_log_keeps_earlier_runs_and_leads_to_the_saved_model(split, run, warehouse):
     with pytest.raises(LookupError):
         training.load_latest_model(warehouse)

@@ -30,7 +30,8 @@ GROUP BY ALL"""
 @ALL_DATA
 def test_coverage_is_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    found = {row.pop("source_file"): row for row in records(approx_station_coverage(spark, data_dir))}
+    estimates = records(approx_station_coverage(spark, data_dir))
+    found = {row.pop("source_file"): row for row in estimates}
     exact = {row.pop("source_file"): row for row in run_sql(data_dir, EXACT_COVERAGE).to_pylist()}
     assert found.keys() == exact.keys()
     for name, row in exact.items():
@@ -39,7 +40,8 @@ def test_coverage_is_within_five_percent(spark, request, data):
 
 
 def test_repeats_and_order_change_no_estimate_of_large_counts(spark):
-    ids = spark.range(0, 60_000, numPartitions=1).select(F.col("id").cast("string").alias("station_id"))
+    numbers = spark.range(0, 60_000, numPartitions=1)
+    ids = numbers.select(F.col("id").cast("string").alias("station_id"))
     raw = ids.selectExpr("'file' AS source_file", "station_id AS origin_id", "'' AS dest_id")
     once = bag(sketched_coverage(raw, ids).drop("od_rows"))
     twice = sketched_coverage(raw.union(raw).repartition(7), ids.union(ids))

@@ -51,10 +51,8 @@ def test_a_fifth_of_every_group_is_held_out(spark, sample_dir):
 def test_the_split_depends_on_key_and_seed_only(spark, awkward_dir):
     features = read_demand(spark, awkward_dir)
     shuffled = features.repartition(5, "outflow").withColumn("outflow", F.lit(1))
-    first, again, other_seed = (
-        bag(split, *FEATURE_KEY, "is_test")
-        for split in (with_holdout(features), with_holdout(shuffled), with_holdout(features, seed=1))
-    )
+    splits = (with_holdout(features), with_holdout(shuffled), with_holdout(features, seed=1))
+    first, again, other_seed = (bag(split, *FEATURE_KEY, "is_test") for split in splits)
     assert first == again != other_seed
 
 
@@ -78,7 +76,8 @@ def test_a_mean_exactly_at_the_threshold_is_no_outlier(spark):
 def test_repeating_the_rule_exposes_masked_hubs(spark):
     features = hourly(spark, {"huge": 1000, "big": 100, "busy": 10} | dict.fromkeys("ABCDEFG", 1))
     peeled = {row["station_id"]: row for row in records(outliers.peel_outliers(features))}
-    assert [peeled[name]["removed_in_round"] for name in ("huge", "big", "busy", "A")] == [1, 2, 3, None]
+    removals = [peeled[name]["removed_in_round"] for name in ("huge", "big", "busy", "A")]
+    assert removals == [1, 2, 3, None]
     assert (peeled["busy"]["threshold"], peeled["A"]["threshold"]) == (3 * 17 / 8, 3.0)
 
 

@@ -69,7 +69,8 @@ def test_missing_input_columns_are_named(spark):
 
 
 def test_of_a_repeated_id_the_smallest_position_counts_as_numbers(spark):
-    master = master_frame(spark, [("A", "10", "1"), ("A", "9", None), ("A", "9", "5"), ("A", "x", "0")])
+    rows = [("A", "10", "1"), ("A", "9", None), ("A", "9", "5"), ("A", "x", "0")]
+    master = master_frame(spark, rows)
     assert bag(station_positions(master)) == {("A", 9.0, 5.0): 1}
 
 
@@ -86,7 +87,8 @@ def test_net_flow_is_anchored_on_departures_and_gives_each_name_the_whole_inflow
         ("A", 5, 7, 2): 1,
         ("B", 0, 2, 2): 1,
     }
-    assert bag(audits.flow_conservation(rides, net_flow)) == {(date(2026, 3, 2), 12, 12, 14, 5, 7): 1}
+    audit = audits.flow_conservation(rides, net_flow)
+    assert bag(audit) == {(date(2026, 3, 2), 12, 12, 14, 5, 7): 1}
 
 
 def test_sums_outgrow_32_bits(spark, master):

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import clock, file_names, periods
 from spokeflow.functions.geo import join_nearby
-from spokeflow.functions.lookup import Lookup
+from spokeflow.functions.lookup import Lookup, broadcast_if_small
 from spokeflow.functions.ranking import ascending, number_rows
 from spokeflow.functions.readings import read_date, read_integer, read_number
-from spokeflow.session import temporary_settings
+from spokeflow.session import pin_as_table, temporary_settings
 from tests.brute_force import metres_between
 from tests.helpers import bag, final_plan, frame
 
@@ -29,7 +29,8 @@ def evaluate(spark, values, kind, expression):
         (
             read_date,
             {" 20240229 ": date(2024, 2, 29), "00010101": date.min, "15821010": date(1582, 10, 10)},
-            ["20260229", "20261301", "00000101", "2026-03-02", "2026032", "202603021", "20260302\n"],
+            ["20260229", "20261301", "00000101", "2026-03-02", "2026032", "202603021",
+             "20260302\n"],
         ),
         (
             read_integer,
@@ -88,8 +89,8 @@ def test_periods_follow_the_run_date(run_date, previous, cutoff):
 
 
 def test_only_the_whole_name_makes_a_period_file(spark):
-    look_alikes = ["od_2025.csv", "OD_202509.CSV", "od_202510.csv.bak", "od_202509.csv\n", "20250930.csv"]
-    expected = {"od_209913.csv": "209913"} | dict.fromkeys(look_alikes)
+    look_alikes = ["od_2025.csv", "OD_202509.CSV", "od_202510.csv.bak", "od_202509.csv\n"]
+    expected = {"od_209913.csv": "209913"} | dict.fromkeys([*look_alikes, "20250930.csv"])
     assert evaluate(spark, expected, "string", file_names.period_of("value")) == expected
 
 
@@ -116,17 +117,33 @@ def test_a_lookup_beyond_its_limit_spreads_the_hot_key_instead_of_broadcasting(s
     assert bag(salted, "found") == {(1,): 3000, (2,): 1, (None,): 2}
 
 
+@pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, limit, join):
+    side = frame(spark, [("x" * 1000,)], "id string")
+    rows = frame(spark, [("x" * 1000,), ("y",)], "id string")
+    joined = rows.join(broadcast_if_small(side, limit), "id", "left_anti")
+    assert join in final_plan(joined) and bag(joined) == {("y",): 1}
+
+
+def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = pin_as_table(rows.join(rows, "id"))
+    assert rows.count() == 100
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 10**6
+
+
 @pytest.mark.parametrize("lat, lon", [(37.5, 127.0), (0.0, 180.0), (89.99, 0.0), (-70.0, -45.0)])
 def test_the_grid_finds_exactly_the_nearby_pairs_anywhere_on_earth(spark, lat, lon):
     rng = random.Random(1)
     spread = 0.02 / math.cos(math.radians(lat))
-    points = [
-        (min(lat + rng.uniform(-0.02, 0.02), 90), (lon + rng.uniform(-spread, spread) + 180) % 360 - 180)
-        for _ in range(150)
-    ]
+    offsets = [(rng.uniform(-0.02, 0.02), rng.uniform(-spread, spread)) for _ in range(150)]
+    points = [(min(lat + north, 90), (lon + east + 180) % 360 - 180) for north, east in offsets]
     rows = [(1, number, float(a), b) for number, (a, b) in enumerate(points)]
     left = frame(spark, rows, "day int, a int, a_lat double, a_lon double")
     right = left.toDF("day", "b", "b_lat", "b_lon")
     pairs = join_nearby(left, ("a_lat", "a_lon"), right, ("b_lat", "b_lon"), "day", 1000)
-    distances = [(a, b, metres_between(p, q)) for a, p in enumerate(points) for b, q in enumerate(points)]
+    distances = [
+        (a, b, metres_between(p, q)) for a, p in enumerate(points) for b, q in enumerate(points)
+    ]
     assert bag(pairs, "a", "b", "distance_m") == {pair: 1 for pair in distances if pair[2] <= 1000}

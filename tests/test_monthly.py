@@ -1,18 +1,15 @@
-"""The order, restarts and repeats of the monthly batch, and the command line."""
+"""The order, restarts and repeats of the monthly batch."""
 
 from datetime import date
 
 import pytest
 
-from spokeflow.cli import main
 from spokeflow.forecasting.demand_model import Boosting
 from spokeflow.plans.monthly import STEPS, flows_with_forecast, run_monthly_batch
-from spokeflow.queries.catalog import all_queries
-from spokeflow.session import unique_name
 from spokeflow.sources import tables
 from spokeflow.sources.landing import LandingArchive, WorkingCopy
 from tests.awkward_data import LANDING_FILES, landing_table
-from tests.helpers import Stopped, bag, stop_at_write, write_files
+from tests.helpers import Stopped, bag, stop_at_write
 
 RUN_DATE = date(2026, 6, 11)
 SMALL = Boosting(n_estimators=2, max_depth=2)
@@ -44,22 +41,3 @@ def test_failures_stop_the_batch_and_restarts_double_nothing(spark, warehouse, m
     assert start() == list(STEPS)
     assert bag(flows_with_forecast(warehouse)) == flows
     assert warehouse.read(tables.MODEL_RUNS).count() == 2
-
-
-def test_the_command_line_builds_tables_from_plain_folders(spark, tmp_path):
-    prefix = f"{unique_name('test')}_"
-    landing = write_files(tmp_path / "landing", FILES)
-    places = ["--landing", str(landing), "--tables", str(tmp_path / "tables"), "--prefix", prefix]
-    main(["monthly", *places, "--run-date", "2026-06-11", "--stop-after", "gold"])
-    main(["periods", *places])
-    rush = spark.table(f"{prefix}gold.rush_hour_rebalancing")
-    assert set(bag(rush, "station_id", "rush_net_flow")) == {("ST-1", -6), ("ST-2", 6), ("ST-3", -8)}
-    periods = bag(spark.table(f"{prefix}bronze.od_periods"), "period")
-    assert periods == {("000001",): 1, ("202511",): 10, ("202605",): 10}
-
-
-def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
-    main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
-    main(["query", "rebalancing_top10", "--data", awkward_dir, "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 10

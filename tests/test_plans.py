@@ -32,6 +32,11 @@ def test_net_flow_reads_and_parses_only_what_it_needs_and_only_once(spark, awkwa
     assert "partial_sum" in plan and "Python" not in plan
 
 
+def test_rush_reports_drop_the_other_hours_before_reading_dates(spark, awkward_dir):
+    plan = final_plan(rebalancing.rebalancing_top10(spark, awkward_dir))
+    assert plan.index("RLIKE(base_date#") < plan.index(">= 7") < plan.index("RLIKE(base_time#")
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
     assert "TakeOrderedAndProject" in final_plan(rebalancing.rebalancing_top10(spark, awkward_dir))
     daily = final_plan(rebalancing.rebalancing_daily_top10(spark, awkward_dir))

@@ -1,10 +1,12 @@
 """Every query that has SQL beside it gives the same rows as DuckDB, on three sets of tables."""
 
+from functools import partial
 from importlib import import_module, util
 
 import pytest
 
 from spokeflow.queries.catalog import all_queries
+from spokeflow.session import run_together
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -16,10 +18,13 @@ def sql_of(query):
 WITH_SQL = [name for name, query in all_queries().items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir, query = request.getfixturevalue(tables), all_queries()[name]
-    expected = run_sql(data_dir, sql_of(query))
-    assert expected.num_rows or tables == "empty_dir"
-    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    query = all_queries()[name]
+
+    def compare(data_dir):
+        expected = run_sql(data_dir, sql_of(query))
+        assert expected.num_rows or data_dir == empty_dir
+        assert_same_rows(query(spark, data_dir).toArrow(), expected)
+
+    run_together(spark, *[partial(compare, data) for data in (sample_dir, awkward_dir, empty_dir)])

@@ -55,7 +55,10 @@ def replay(spark, awkward_dir, tmp_path, warehouse, monkeypatch):
 
 @pytest.fixture
 def assert_stored(warehouse, awkward_dir):
-    return lambda table, sql: assert_same_rows(warehouse.read(table).toArrow(), run_sql(awkward_dir, sql))
+    def check(table, sql):
+        assert_same_rows(warehouse.read(table).toArrow(), run_sql(awkward_dir, sql))
+
+    return check
 
 
 @pytest.fixture
@@ -122,7 +125,8 @@ def test_a_station_leaves_the_priority_list_and_returns(spark, tmp_path, warehou
 
 
 def test_each_period_file_is_loaded_once(spark, tmp_path, warehouse, monkeypatch):
-    files = {path: data for path, data in LANDING_FILES.items() if ".." not in path and "/_" not in path}
+    watched = [path for path in LANDING_FILES if ".." not in path and "/_" not in path]
+    files = {path: LANDING_FILES[path] for path in watched}
     late = {"raw/e/od_200001.csv": files["raw/a/od_202511.csv"]}
     landing = LandingZone(spark, write_files(tmp_path, files))
     stop_at_write(monkeypatch, warehouse, tables.OD_PERIODS, after=True)

@@ -151,7 +151,8 @@ def test_the_worst_errors_are_those_of_the_forecast(results):
 def test_new_days_are_scored_by_the_model_of_the_history(results, sample_dir):
     scored, history = results["forecast_new_days"], results["demand_forecast"]
     expected = f"{layers('od_snapshot')} FROM departures WHERE base_date >= '2026-06-01'"
-    assert_same_rows(scored.drop(["known_station", "predicted_outflow"]), run_sql(sample_dir, expected))
+    features = scored.drop(["known_station", "predicted_outflow"])
+    assert_same_rows(features, run_sql(sample_dir, expected))
     earlier = by_slot(history)
     assert all(earlier.get(slot, value) == value for slot, value in by_slot(scored).items())
 
@@ -173,10 +174,12 @@ def test_the_backtest_trains_on_earlier_months_only(results):
         start, end = date(2026, month, 1), date(2026, month + 1, 1)
         training = [f for f in features if f["base_date"] < start]
         stations = {f["station_id"] for f in training}
-        tests = [f for f in features if start <= f["base_date"] < end and f["station_id"] in stations]
+        in_month = [f for f in features if start <= f["base_date"] < end]
+        tests = [f for f in in_month if f["station_id"] in stations]
         mean = fmean(f["outflow"] for f in training)
         assert (row["train_rows"], row["test_rows"]) == (len(training), len(tests))
-        assert row["mean_rmse"] == pytest.approx(root_mean_square(f["outflow"] - mean for f in tests))
+        mean_errors = [f["outflow"] - mean for f in tests]
+        assert row["mean_rmse"] == pytest.approx(root_mean_square(mean_errors))
         assert 0 <= row["mae"] <= row["rmse"] < row["mean_rmse"]
 
 
@@ -208,8 +211,8 @@ def test_a_twice_stopped_batch_stores_what_an_unbroken_one_does(results, landed_
 
 def test_empty_tables_give_empty_forecasts_and_null_metrics(spark, empty_dir):
     results = run_all(spark, empty_dir)
-    summaries = {"forecast_run_log": 1, "forecast_run_comparison": 3, "forecast_monthly_backtest": 2}
-    for name, rows in summaries.items():
+    sizes = {"forecast_run_log": 1, "forecast_run_comparison": 3, "forecast_monthly_backtest": 2}
+    for name, rows in sizes.items():
         summary = results.pop(name)
         assert summary["test_rows"].to_pylist() == [0] * rows
         assert summary["rmse"].to_pylist() == [None] * rows

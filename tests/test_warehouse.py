@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from spokeflow.session import CHECKPOINT_SETTING, shared_folder, unique_name
 from spokeflow.schemas import SchemaError
+from spokeflow.session import CHECKPOINT_SETTING, shared_folder, unique_name
 from spokeflow.sources.tables import LOAD, Table
 from spokeflow.sources.warehouse import Warehouse
 from tests.helpers import bag, frame
@@ -66,6 +66,16 @@ def test_dropping_a_partition_at_the_callers_location_leaves_its_files(spark, tm
     assert list(tmp_path.rglob("part-*"))
 
 
+def test_a_dropped_partition_stays_dropped_until_it_is_written_again(spark, tmp_path):
+    first, load = open_warehouse(spark, tmp_path), "a/b=c%20"
+    first.append(NOTES, notes(spark, ("a", "b")), load=load)
+    first.drop_partitions(NOTES, [{"load": load}])
+    second = open_warehouse(spark, tmp_path)
+    assert second.read(NOTES).isEmpty()
+    second.append(NOTES, notes(spark, ("c", "d")), load=load)
+    assert bag(open_warehouse(spark, tmp_path).read(NOTES)) == {("c", "d"): 1}
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, and the checkpoint folders that get set on it."""
     chosen = []
