@@ -34,8 +34,9 @@ def daily_profiles(rides: DataFrame, min_traffic: int = 100) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -> DataFrame:
     """Group profiles by k-means, and give each its distance from its cluster's mean profile."""
-    profiles, counts = pin_and_measure(profiles, stations=F.count("*"))
-    if counts["stations"] < 2:
+    profiles, found = pin_and_measure(profiles, varied=F.min("profile") != F.max("profile"))
+    if not found["varied"]:
+        # MLlib's k-means fails unless there are two different points.
         members = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))

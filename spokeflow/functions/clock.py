@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +39,11 @@ def day_part_of(
     hour: str = "hour", parts: Mapping[str, Iterable[int]] = DAY_PART_HOURS, other: str = OFF_PEAK
 ) -> Column:
     """The label of the first of ``parts`` that covers the hour, else ``other``."""
-    return reduce(
-        lambda later, label: F.when(F.col(hour).isin(*parts[label]), label).otherwise(later),
-        reversed(list(parts)),
-        F.lit(other),
-    )
+    labels = [
+        F.when(F.expr(f"{hour} IN ({', '.join(map(str, hours))})"), label)
+        for label, hours in parts.items()
+    ]
+    return F.coalesce(*labels, F.lit(other))
 
 
 def in_morning_rush(hour: str = "hour") -> Column:

@@ -19,7 +19,7 @@ def ascending(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def sort_hash(*keys: str) -> Column:
+def sort_hash(*keys: Column | str) -> Column:
     """A key to put before ``keys`` in windows and aggregates that find their groups by sorting.
 
     Spark orders rows by the leading eight bytes of their keys and compares whole rows only on a

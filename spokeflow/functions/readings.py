@@ -6,8 +6,6 @@ alone are too lenient for that (they accept tabs, ``NaN`` or ``5d``), so a patte
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,26 +14,32 @@ _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
-def _matches(column: str, pattern: str) -> Column:
-    return F.col(column).rlike(rf"\A *+{pattern} *+\z")
+def _if_matches(column: str, pattern: str, value: str) -> str:
+    return rf"CASE WHEN {column} RLIKE r'\A *+{pattern} *+\z' THEN {value} END"
 
 
 def read_date(column: str) -> Column:
     """A real day written as yyyyMMdd."""
-    digits = F.trim(column)
-    dashed = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(_matches(column, _DATE), dashed.try_cast("date"))
+    dashed = f"overlay(overlay(trim({column}), '-', 5, 0), '-', 8, 0)"
+    return F.expr(_if_matches(column, _DATE, f"try_cast({dashed} AS date)"))
 
 
 def read_integer(column: str) -> Column:
     """Optionally signed digits that fit 32 bits."""
-    return F.when(_matches(column, _INTEGER), F.col(column).try_cast("int"))
+    return F.expr(_if_matches(column, _INTEGER, f"try_cast({column} AS int)"))
 
 
 def read_number(column: str) -> Column:
     """A finite decimal number, with optional sign, point and exponent."""
-    value = F.when(_matches(column, _NUMBER), F.col(column).try_cast("double"))
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    value = _if_matches(column, _NUMBER, f"try_cast({column} AS double)")
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
+
+
+def to_hundredths(value: Column) -> Column:
+    """The same as ``round(value, 2)``, which is slow and so left to the values near a tie."""
+    nearest = F.floor(value * 100 + 0.5)
+    is_clear = (F.abs(value) < 1e9) & (F.abs(value * 100 - nearest) < 0.499)
+    return F.when(is_clear, nearest / 100).otherwise(F.round(value, 2))
 
 
 def with_readings(rows: DataFrame, **readings: Column) -> DataFrame:

@@ -100,7 +100,8 @@ def net_flow(sums: DataFrame, positions: DataFrame, by: Sequence[str]) -> DataFr
     Times with arrivals only give no row. Each name of an id gets the id's whole inflow, and a
     null id gets none. Coordinates are joined last, to the sums and not to the rides.
     """
-    cell = ("station_id", *by)
+    # The null id can have the names of all stations, and they need not meet in one task.
+    cell = ("station_id", F.when(F.isnull("station_id"), F.col("station_name")), *by)
     arrivals = F.sum("inflow").over(Window.partitionBy(sort_hash(*cell), *cell))
     own_arrivals = F.when(F.col("station_id").isNotNull(), arrivals).otherwise(0)
     departing = sums.withColumn("inflow", own_arrivals).where(F.col("outflow") > 0)

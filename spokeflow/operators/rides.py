@@ -11,19 +11,25 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import hour_of, with_calendar
 from spokeflow.functions.lookup import Lookup
-from spokeflow.functions.readings import read_date, read_integer, read_number, with_readings
+from spokeflow.functions.readings import (
+    read_date,
+    read_integer,
+    read_number,
+    to_hundredths,
+    with_readings,
+)
 from spokeflow.schemas import OD_COLUMNS, require_columns
 
 
-def _reject_reason(day: Column, time: Column, trips: Column, meters: Column) -> Column:
-    """The first rule that the typed values break; null if they are valid."""
-    return (
-        F.when(day.isNull(), "bad_date")
-        .when(time.isNull(), "bad_time")
-        .when(trips.isNull(), "bad_trips")
-        .when(trips <= 0, "no_trips")
-        .when(meters.isNull(), "bad_meters")
-        .when(meters < 0, "negative_meters")
+def _reject_reason(day: str, time: str, trips: str, meters: str) -> Column:
+    """The first rule that the named typed columns break; null if they are valid."""
+    return F.expr(
+        f"""CASE WHEN {day} IS NULL THEN 'bad_date'
+                 WHEN {time} IS NULL THEN 'bad_time'
+                 WHEN {trips} IS NULL THEN 'bad_trips'
+                 WHEN {trips} <= 0 THEN 'no_trips'
+                 WHEN {meters} IS NULL THEN 'bad_meters'
+                 WHEN {meters} < 0 THEN 'negative_meters' END"""
     )
 
 
@@ -40,7 +46,7 @@ def valid_rides(raw: DataFrame) -> DataFrame:
         trips=read_integer("trips"),
         meters=read_number("meters"),
     )
-    reason = _reject_reason(*map(F.col, ("base_date", "base_time", "trips", "meters")))
+    reason = _reject_reason("base_date", "base_time", "trips", "meters")
     derived = {"ride_minutes": read_number("ride_minutes"), "hour": hour_of()}
     return with_calendar(typed.where(reason.isNull()).withColumns(derived))
 
@@ -54,7 +60,7 @@ def with_reject_reason(raw: DataFrame) -> DataFrame:
         "read_trips": read_integer("trips"),
         "read_meters": read_number("meters"),
     }
-    reason = _reject_reason(*map(F.col, readings))
+    reason = _reject_reason(*readings)
     return with_readings(raw, **readings).select(*raw.columns, reason.alias("reason"))
 
 
@@ -81,7 +87,7 @@ def enrich(rides: DataFrame, positions: Lookup) -> DataFrame:
     meters = F.col("meters")
     return with_coordinates(rides.drop("source_file"), positions).withColumns(
         {
-            "km": F.round(meters / 1000, 2),
-            "avg_kmh": F.round(speed_kmh(meters, F.col("ride_minutes")), 2),
+            "km": to_hundredths(meters / 1000),
+            "avg_kmh": to_hundredths(speed_kmh(meters, F.col("ride_minutes"))),
         }
     )

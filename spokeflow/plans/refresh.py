@@ -1,31 +1,27 @@
 """Taking deliveries into stored tables by rewriting only the months that they touch.
 
-Each job changes its input table last. If it stops before that, it finds the same months when it is
-started again, and so it can simply be repeated.
+A job that stops halfway finds the same months when it is started again, and so it can simply be
+repeated.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import month_of
 from spokeflow.operators.recounts import deduplicate, upsert
-from spokeflow.operators.rides import valid_rides, with_coordinates
+from spokeflow.operators.rides import with_coordinates
 from spokeflow.operators.stations import edition_changes, rows_per_station
-from spokeflow.plans import history
+from spokeflow.plans import flow_ledger, history
 from spokeflow.plans.journal import Journal
-from spokeflow.plans.layers import net_flow_rows, position_lookup
+from spokeflow.plans.layers import position_lookup
 from spokeflow.session import pin_and_measure
 from spokeflow.sources import tables
 from spokeflow.sources.warehouse import Warehouse
 
 _MERGE_JOB = "od_keyed_merge"
 _STAGED = "staged"
-_MAX_PUSHED_MONTHS = 48
 
 
 def _months_of(rides: DataFrame) -> set[int]:
@@ -33,35 +29,9 @@ def _months_of(rides: DataFrame) -> set[int]:
     return {month for (month,) in rides.select(month_of()).distinct().collect()}
 
 
-def _rides_of_months(raw: DataFrame, months: set[int]) -> DataFrame:
-    """The valid rides of some months. A test on the date's text lets Parquet skip row groups."""
-    if 0 < len(months) <= _MAX_PUSHED_MONTHS:
-        mentions = [F.col("base_date").contains(f"{month:06d}") for month in sorted(months)]
-        raw = raw.where(reduce(operator.or_, mentions))
-    return valid_rides(raw).where(month_of().isin(*months))
-
-
-def _refresh_net_flow(
-    warehouse: Warehouse, master: DataFrame, superseded: Column, delivery: DataFrame
-) -> set[int]:
-    """Rewrite net flow as if ``delivery`` had replaced the ``superseded`` history partitions."""
-    if warehouse.holds(tables.OD_LANDED):
-        raise ValueError(
-            f"the monthly batch builds {tables.STATION_NET_FLOW} here, from rows that "
-            f"{tables.OD_HISTORY} lacks; take deliveries into a warehouse of their own"
-        )
-    leaving = warehouse.read(tables.OD_HISTORY, superseded)
-    months = _months_of(valid_rides(leaving.unionByName(delivery)))
-    current = warehouse.read(tables.OD_HISTORY, ~superseded).unionByName(delivery)
-    rows = net_flow_rows(_rides_of_months(current, months), master)
-    warehouse.replace_months(tables.STATION_NET_FLOW, rows, months)
-    return months
-
-
 def take_in_reissue(warehouse: Warehouse, reissue: DataFrame, master: DataFrame) -> set[int]:
     """Replace re-delivered files in history and net flow. Returns the rewritten months."""
-    superseded = F.col("file_key").isin(*history.delivered_file_keys(reissue))
-    months = _refresh_net_flow(warehouse, master, superseded, reissue)
+    months = flow_ledger.replace_files(warehouse, reissue, master)
     history.replace_files(warehouse, reissue)
     return months
 
@@ -70,8 +40,7 @@ def take_in_delivery(
     warehouse: Warehouse, delivery: DataFrame, master: DataFrame, load: str
 ) -> set[int]:
     """Append rows to history and net flow under a ``load`` name. Returns the rewritten months."""
-    history.check_load_name(load)
-    months = _refresh_net_flow(warehouse, master, F.col("load") == load, delivery)
+    months = flow_ledger.append_delivery(warehouse, delivery, master, load)
     history.append_delivery(warehouse, delivery, load)
     return months
 

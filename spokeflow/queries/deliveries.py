@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators.recounts import deduplicate
-from spokeflow.plans import history, layers, refresh
+from spokeflow.plans import flow_ledger, history, layers, refresh
 from spokeflow.queries.common import read_master, read_raw, read_rides
-from spokeflow.session import run_together
 from spokeflow.sources import tables
 from spokeflow.sources.inputs import read_input
 from spokeflow.sources.warehouse import ScratchWarehouse, Warehouse
@@ -66,14 +65,10 @@ def od_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_flow_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the net flow, then update it for a re-delivered month and for the daily deliveries."""
     warehouse, master = ScratchWarehouse(spark), read_master(spark, data_dir)
-    run_together(
-        spark,
-        lambda: history.store_history(warehouse, read_raw(spark, data_dir)),
-        lambda: layers.build_net_flow(warehouse, read_rides(spark, data_dir), master),
-    )
     reissue, daily = (_delivery(spark, data_dir, name) for name in ("od_reissue", "od_snapshot"))
-    refresh.take_in_reissue(warehouse, reissue, master)
-    refresh.take_in_delivery(warehouse, daily, master, DAILY_LOAD)
+    flow_ledger.replace_files(warehouse, read_raw(spark, data_dir), master)
+    flow_ledger.replace_files(warehouse, reissue, master)
+    flow_ledger.append_delivery(warehouse, daily, master, DAILY_LOAD)
     return warehouse.read(tables.STATION_NET_FLOW)
 
 

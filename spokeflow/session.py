@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,49 +18,82 @@ from spokeflow.sources.storage import escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results are the same without these; they are for speed and housekeeping.
-DEFAULT_SETTINGS = {
+# Results are the same without any of these settings; they are for speed and housekeeping.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A stored OD row takes about ten bytes but much parsing, so small splits are worth a task.
-    "spark.sql.files.openCostInBytes": "512k",
-    # A task writes to a few months at a time, which needs no sort by month.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Boosting makes thousands of tiny broadcasts, each of which allocates a whole block.
     "spark.broadcast.blockSize": "512k",
     # Without this, the checkpoints of a stream that runs for weeks would pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stored OD row takes about ten bytes, so a split of the usual size would overfill a task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Most landing files are tiny, and each task that reads some writes files of its own.
+    "spark.sql.files.openCostInBytes": "128k",
+    # A task's rows fall in a few partitions. With a file open for each, they need not be sorted.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Otherwise a scan of named files starts one task for each, only to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
 T = TypeVar("T")
-_settings_lock = threading.RLock()
+_settings_lock = threading.Lock()
+_settings_in_use: dict[tuple, tuple[dict[str, str | None], int]] = {}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""
+    """Start or reuse a session. The master and SQL settings of ``spark-submit`` are respected."""
     builder = SparkSession.builder.appName("spokeflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _apply(spark, _own_or_default(spark))
+    return spark
+
+
+def tuned(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which any session has the :data:`SQL_DEFAULTS` that it does not set itself."""
+    return temporary_settings(spark, _own_or_default(spark))
 
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block and put the caller's own back afterwards."""
+    """Apply SQL settings inside a block and put the caller's own back afterwards.
+
+    Threads may overlap in such blocks with the same settings; the last to leave restores them.
+    """
+    use = (spark, *settings.items())
     with _settings_lock:
-        before = {key: spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
+        current = {key: spark.conf.get(key, None) for key in settings}
+        before, users = _settings_in_use.get(use, (current, 0))
+        _apply(spark, settings)
+        _settings_in_use[use] = before, users + 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _, users = _settings_in_use.pop(use)
+            if users > 1:
+                _settings_in_use[use] = before, users - 1
+            else:
+                _apply(spark, before)
+
+
+def _own_or_default(spark: SparkSession) -> dict[str, str]:
+    return {key: spark.conf.get(key, default) for key, default in SQL_DEFAULTS.items()}
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @functools.cache
@@ -100,7 +133,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def pin_as_table(rows: DataFrame) -> DataFrame:

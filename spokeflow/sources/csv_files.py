@@ -41,7 +41,9 @@ def _decoded(lines: DataFrame, charset: str) -> DataFrame:
 
 def field_count(line: str) -> Column:
     """The number of fields in a line. Commas inside quotes don't separate."""
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
+    text = F.col(line)
+    bare = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def _without_excess(line: str, fields: int) -> Column:

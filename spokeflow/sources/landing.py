@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.lookup import broadcast_if_small
-from spokeflow.session import pin, pin_and_measure, shared_folder, temporary_settings
+from spokeflow.session import pin, pin_and_measure, shared_folder, tuned
 from spokeflow.sources import file_tasks
 from spokeflow.sources.storage import Location, escape_glob
 
@@ -25,8 +25,6 @@ cloudpickle.register_pickle_by_value(file_tasks)
 
 # A charset with one character per byte, in which bytes can be split as text and come back intact.
 _BYTES_AS_TEXT = "ISO-8859-1"
-# How many tasks look up the files of a scan. By default each named file would get its own.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Landing(Protocol):
@@ -100,8 +98,7 @@ class LandingZone:
         if not names:
             return files.select("file_path", F.lit(None).cast("binary").alias("line"))
         paths = [escape_glob(f"{root}/{name}") for (name,) in names]
-        cores = self.spark.sparkContext.defaultParallelism
-        with temporary_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+        with tuned(self.spark):
             text = self.spark.read.text(paths, lineSep="\n")
         uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
         position = F.arrow_udf(file_tasks.positions_in_runs, "bigint").asNondeterministic()

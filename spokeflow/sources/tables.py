@@ -134,6 +134,9 @@ MODEL_RUNS = Table(
 
 # Tables that are kept up delivery by delivery.
 OD_HISTORY = Table("bronze", "od_history", _DELIVERY, (FILE, LOAD))
+FILE_FLOW_LEDGER = Table(
+    "silver", "file_flow_ledger", f"{_FLOW_SUMS}, source_file string", (MONTH, FILE, LOAD)
+)
 OD_KEYED = Table("silver", "od_keyed", _KEYED, (MONTH,))
 OD_KEYED_STAGED = Table("silver", "od_keyed_staged", _KEYED)
 NEW_DAYS_FORECAST = Table(

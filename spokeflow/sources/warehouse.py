@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.schemas import require_columns
-from spokeflow.session import scratch_path, unique_name
+from spokeflow.session import scratch_path, tuned, unique_name
 from spokeflow.sources.storage import Location
 from spokeflow.sources.tables import LAYERS, Table
 
@@ -31,10 +31,10 @@ class Written:
     rows: int
     partitions: list[PartitionValues]
 
-    @property
-    def months(self) -> set[int]:
-        """The months (yyyyMM) that got rows, in a table kept by month."""
-        return {int(values["month"]) for values in self.partitions}
+
+def months_of(partitions: Iterable[PartitionValues]) -> set[int]:
+    """The months (yyyyMM) of some partitions of a table kept by month."""
+    return {int(values["month"]) for values in partitions}
 
 
 def _literal(value: object) -> str:
@@ -196,7 +196,8 @@ class Warehouse:
         keys = F.struct(*[key.name for key in table.partitions])
         measures = (F.count(F.lit(1)).alias("rows"), F.collect_set(keys).alias("partitions"))
         observation = Observation()
-        rows.observe(observation, *measures).write.insertInto(self.name(table), overwrite=True)
+        with tuned(rows.sparkSession):
+            rows.observe(observation, *measures).write.insertInto(self.name(table), overwrite=True)
         seen = observation.get
         partitions = [
             {key: str(value) for key, value in values.asDict().items()}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.file_names import name_of, period_file_name, period_of
+from spokeflow.operators.landing_reports import inventory, of_kind
 from spokeflow.operators.rides import enrich, rejected_rows, valid_rides
 from spokeflow.plans.bronze import read_checked
 from spokeflow.plans.layers import position_lookup
@@ -46,11 +47,19 @@ def ingest_period_files(
         rows, refused = read_checked(landing, files.distinct(), "period", OD_HEADER)
         rows = rows.withColumn("period", period_of(name_of("file_path")))
         warehouse.append(tables.OD_PERIODS, rows, batch_id=batch_id)
+        refused = refused.unionByName(_new_empty_files(landing, warehouse, batch_id))
         warehouse.append(tables.REFUSED_PERIOD_FILES, refused, batch_id=batch_id)
 
     run_stream(arrivals, warehouse, tables.OD_PERIODS, load, every)
 
 
+def _new_empty_files(landing: LandingZone, warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """The period files of 0 bytes that no earlier batch has refused. Spark's scans skip them."""
+    empty = of_kind(inventory(landing), "period").where(F.col("size_bytes") == 0)
+    reported = warehouse.read(tables.REFUSED_PERIOD_FILES, F.col("batch_id") < batch_id)
+    return empty.select("file_path", F.lit("empty").alias("status")).subtract(reported)
+
+
 def enrich_deliveries(
     deliveries: DataFrame, master: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> None:
@@ -75,9 +84,10 @@ def deduplicate_deliveries(
     """
 
     def append_unseen(raw: DataFrame, batch_id: int) -> None:
-        months = raw.select("base_date").distinct().select(tables.text_month()).distinct().collect()
-        mentioned = F.col("month").isin([month for (month,) in months])
-        earlier = mentioned & (F.col("batch_id") < batch_id)
+        months = raw.select("base_date").distinct().select(tables.text_month()).distinct()
+        mentioned = months.collect() if warehouse.partitions(tables.OD_UNIQUE) else []
+        comparable = F.col("month").isin([month for (month,) in mentioned])
+        earlier = comparable & (F.col("batch_id") < batch_id)
         seen = warehouse.read(tables.OD_UNIQUE, earlier).withColumn("is_new", F.lit(False))
         lines = raw.select(*OD_COLUMNS, F.lit(True).alias("is_new")).unionByName(seen)
         distinct = lines.groupBy(*OD_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))

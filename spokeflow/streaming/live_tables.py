@@ -20,7 +20,7 @@ from spokeflow.operators.shortages import daily_priorities, rush_flows
 from spokeflow.operators.stations import station_positions
 from spokeflow.session import pin
 from spokeflow.sources import tables
-from spokeflow.sources.warehouse import Warehouse
+from spokeflow.sources.warehouse import Warehouse, months_of
 from spokeflow.streaming.runner import run_stream
 
 Step = Callable[[DataFrame], DataFrame]
@@ -37,7 +37,8 @@ def _keep_current(
     target: tables.Table,
 ) -> None:
     def update(raw: DataFrame, batch_id: int) -> None:
-        months = warehouse.append(ledger, summarise(valid_rides(raw)), batch_id=batch_id).months
+        written = warehouse.append(ledger, summarise(valid_rides(raw)), batch_id=batch_id)
+        months = months_of(written.partitions)
         entries = warehouse.read(ledger, F.col("month").isin(*months))
         warehouse.replace_months(target, derive(entries), months)
 

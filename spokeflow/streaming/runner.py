@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from spokeflow.session import tuned
 from spokeflow.sources.tables import Table
 from spokeflow.sources.warehouse import Warehouse
 
@@ -30,8 +31,9 @@ def run_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = warehouse.location / "streams" / str(target)
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", str(checkpoint)).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with tuned(stream.sparkSession):
+        query = writer.option("checkpointLocation", str(checkpoint)).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

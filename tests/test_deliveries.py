@@ -35,8 +35,7 @@ def master(spark):
 
 @pytest.fixture
 def loaded(spark, warehouse, master):
-    history.store_history(warehouse, raw_frame(spark, HISTORY))
-    layers.build_net_flow(warehouse, rides_frame(spark, HISTORY), master)
+    refresh.take_in_reissue(warehouse, raw_frame(spark, HISTORY), master)
     return warehouse
 
 
@@ -75,7 +74,23 @@ def test_a_reissue_rewrites_only_its_months_and_can_empty_one(spark, loaded, mas
     assert partitions_of(untouched) == {"202603", "202605"}
 
 
-@pytest.mark.parametrize("table", [tables.STATION_NET_FLOW, tables.OD_HISTORY], ids=str)
+def test_a_late_row_adds_to_a_month_whose_raw_rows_have_expired(spark, loaded, master):
+    history.drop_expired_periods(loaded, date(2026, 10, 1))
+    late = raw_frame(spark, [od(day="20260302", trips=2, source_file="snapshot_20261001.csv")])
+    assert refresh.take_in_delivery(loaded, late, master, "late") == {202603}
+    assert outflow_by_month(loaded) == [(2, 1), (3, 3), (4, 11), (5, 1)]
+
+
+def test_a_net_flow_that_was_built_whole_is_not_refreshed(spark, warehouse, master):
+    layers.build_net_flow(warehouse, rides_frame(spark, HISTORY), master)
+    with pytest.raises(ValueError, match="built whole"):
+        refresh.take_in_reissue(warehouse, raw_frame(spark, REISSUE), master)
+    assert outflow_by_month(warehouse) == [(2, 1), (3, 1), (4, 11), (5, 1)]
+
+
+@pytest.mark.parametrize(
+    "table", [tables.OD_HISTORY, tables.FILE_FLOW_LEDGER, tables.STATION_NET_FLOW], ids=str
+)
 def test_a_stopped_refresh_can_be_repeated(spark, loaded, master, monkeypatch, table):
     daily = raw_frame(spark, [od(day="20260501", trips=2, source_file="snapshot_20260601.csv")])
     for job in (

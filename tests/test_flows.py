@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from spokeflow.operators import audits, flows, shortages
+from spokeflow.operators import audits, flows, shortages, stock
 from spokeflow.operators.alerts import demand_alerts, hourly_outflow, usual_outflow
 from spokeflow.operators.rides import enrich, rejected_rows, valid_rides
 from spokeflow.operators.stations import station_positions
@@ -123,7 +123,7 @@ def test_the_stock_changes_once_per_slot(spark):
         od("A", "B", 7, time=1000),
         od("C", "C", 4),
     ]
-    needs = shortages.daily_drawdown(rides_frame(spark, rows)).drop("base_date")
+    needs = stock.daily_drawdown(rides_frame(spark, rows)).drop("base_date")
     assert set(bag(needs)) == {("A", 3, 4, 800, -3), ("B", 4, 3, 900, 3), ("C", 0, 0, None, 0)}
 
 

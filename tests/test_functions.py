@@ -1,5 +1,6 @@
 import math
 import random
+from contextlib import ExitStack
 from datetime import date, timedelta
 
 import pytest
@@ -9,8 +10,8 @@ from spokeflow.functions import clock, file_names, periods
 from spokeflow.functions.geo import join_nearby
 from spokeflow.functions.lookup import Lookup, broadcast_if_small
 from spokeflow.functions.ranking import ascending, number_rows
-from spokeflow.functions.readings import read_date, read_integer, read_number
-from spokeflow.session import pin_as_table, temporary_settings
+from spokeflow.functions.readings import read_date, read_integer, read_number, to_hundredths
+from spokeflow.session import SQL_DEFAULTS, pin_as_table, temporary_settings, tuned
 from tests.brute_force import metres_between
 from tests.helpers import bag, final_plan, frame
 
@@ -50,6 +51,37 @@ def test_text_is_read_strictly(spark, ansi, read, readable, unreadable):
         assert evaluate(spark, expected, "string", read("value")) == expected
 
 
+def test_hundredths_are_exactly_those_of_half_up_rounding(spark):
+    number = F.col("id")
+    scattered = F.hash(number) / 2**31 * 10 ** (number % 20 - 3)
+    ordinary = spark.range(-100_000, 100_000).select(
+        F.explode(F.array(number / 1000, number / 1000 + 999_999_000, scattered)).alias("x")
+    )
+    extreme = frame(spark, [(x,) for x in (-0.0, 1.7e308, math.inf, math.nan, None)], "x double")
+    fast, slow = to_hundredths(F.col("x")).cast("string"), F.round("x", 2).cast("string")
+    assert ordinary.union(extreme).where(~fast.eqNullSafe(slow)).isEmpty()
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
+    key = "spark.sql.legacy.javaCharsets"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(temporary_settings(spark, {key: "true"}))
+    first.close()
+    assert spark.conf.get(key) == "true"
+    second.close()
+    assert spark.conf.get(key) == "false"
+
+
+def test_tuning_yields_to_a_sessions_own_settings_and_leaves_no_trace(spark):
+    plain, own = spark.newSession(), {"spark.sql.files.maxPartitionBytes": "1g"}
+    with temporary_settings(plain, own):
+        before = plain.conf.getAll
+        with tuned(plain):
+            assert {key: plain.conf.get(key) for key in SQL_DEFAULTS} == SQL_DEFAULTS | own
+        assert plain.conf.getAll == before
+
+
 def test_day_parts_change_at_the_right_hours(spark):
     labels = evaluate(spark, range(-1, 26), "bigint", clock.day_part_of("value"))
     hours = {part: [hour for hour in labels if labels[hour] == part] for part in clock.DAY_PARTS}
