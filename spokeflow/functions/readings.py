@@ -35,13 +35,6 @@ def read_number(column: str) -> Column:
     return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
-def to_hundredths(value: Column) -> Column:
-    """The same as ``round(value, 2)``, which is slow and so left to the values near a tie."""
-    nearest = F.floor(value * 100 + 0.5)
-    is_clear = (F.abs(value) < 1e9) & (F.abs(value * 100 - nearest) < 0.499)
-    return F.when(is_clear, nearest / 100).otherwise(F.round(value, 2))
-
-
 def with_readings(rows: DataFrame, **readings: Column) -> DataFrame:
     """Like ``withColumns``, but later filters reuse the values instead of parsing again.
 

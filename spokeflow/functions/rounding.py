@@ -1,0 +1,17 @@
+"""Rounding that is cheap enough for every ride."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Below this size, the error of multiplying by 100 is far smaller than the margin around a tie.
+_EXACT_BELOW = 1e9
+_TIE_MARGIN = 0.001
+
+
+def to_hundredths(value: Column) -> Column:
+    """The same as ``round(value, 2)``, which goes through text and so is left to the near ties."""
+    nearest = F.floor(value * 100 + 0.5)
+    is_clear = (F.abs(value) < _EXACT_BELOW) & (F.abs(value * 100 - nearest) < 0.5 - _TIE_MARGIN)
+    return F.when(is_clear, nearest / 100).otherwise(F.round(value, 2))

@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import hour_of, with_calendar
 from spokeflow.functions.lookup import Lookup
-from spokeflow.functions.readings import (
-    read_date,
-    read_integer,
-    read_number,
-    to_hundredths,
-    with_readings,
-)
+from spokeflow.functions.readings import read_date, read_integer, read_number, with_readings
+from spokeflow.functions.rounding import to_hundredths
 from spokeflow.schemas import OD_COLUMNS, require_columns
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from spokeflow.functions.lookup import Lookup
 from spokeflow.operators.flows import balance
 
+# A customer has about ten orders, so many more copies would outweigh the orders themselves.
+_CUSTOMER_SALTS = 8
+
 
 def shipments(
     lineitem: DataFrame, orders: DataFrame, customer: DataFrame, supplier: DataFrame
@@ -15,6 +18,7 @@ def shipments(
     """Order lines as OD rows: whole units (``trips``) from the supplier's to the buyer's nation.
 
     Lines without both nations, a ship date, or a quantity from 1 up that fits 32 bits are dropped.
+    An order's lines are summed per nation and day first, so that a huge order joins as few rows.
     """
     quantity = F.col("l_quantity")
     lines = lineitem.where((quantity >= 1) & (quantity < 2**31)).select(
@@ -23,13 +27,16 @@ def shipments(
         F.to_date("l_shipdate").alias("ship_date"),
         F.floor(quantity).alias("trips"),
     )
-    buyers = orders.join(customer, F.col("o_custkey") == F.col("c_custkey"))
-    sent = Lookup(supplier, "s_suppkey").attach(lines, "l_suppkey", origin_id="s_nationkey")
-    return (
-        sent.join(buyers, "o_orderkey")
-        .select("origin_id", F.col("c_nationkey").alias("dest_id"), "ship_date", "trips")
-        .dropna()
+    sent = (
+        Lookup(supplier, "s_suppkey")
+        .attach(lines, "l_suppkey", origin_id="s_nationkey")
+        .groupBy("o_orderkey", "origin_id", "ship_date")
+        .agg(F.sum("trips").alias("trips"))
     )
+    customers = Lookup(customer, "c_custkey", salts=_CUSTOMER_SALTS)
+    buyers = customers.attach(orders, "o_custkey", dest_id="c_nationkey")
+    shipped = sent.join(buyers, "o_orderkey")
+    return shipped.select("origin_id", "dest_id", "ship_date", "trips").dropna()
 
 
 def nation_net_flow(shipped: DataFrame) -> DataFrame:

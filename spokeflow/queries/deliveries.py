@@ -29,14 +29,20 @@ def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def bronze_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history, append the daily deliveries to it, and return all stored rows."""
+    """Store the history, append the daily deliveries to it, and return all stored rows.
+
+    The history's files are not rewritten. A delivery with other columns is refused.
+    """
     warehouse = _warehouse_with_history(spark, data_dir)
     history.append_delivery(warehouse, _delivery(spark, data_dir, "od_snapshot"), DAILY_LOAD)
     return warehouse.read(tables.OD_HISTORY)
 
 
 def bronze_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history, let a re-delivered file replace its first delivery; return all rows."""
+    """Store the history, let a re-delivered file replace its first delivery; return all rows.
+
+    A row belongs to the file that brought it, whatever its date. Other files are not rewritten.
+    """
     warehouse = _warehouse_with_history(spark, data_dir)
     history.replace_files(warehouse, _delivery(spark, data_dir, "od_reissue"))
     return warehouse.read(tables.OD_HISTORY)
@@ -45,17 +51,26 @@ def bronze_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_retention(
     spark: SparkSession, data_dir: str, run_date: date = RETENTION_RUN_DATE
 ) -> DataFrame:
-    """Store the history, drop its expired periods, and count each file's rows before and after."""
+    """Store the history, drop its expired periods, and count each file's rows before and after.
+
+    Period files are kept for about six months. They go as whole partitions, without a rewrite.
+    """
     return history.drop_expired_periods(_warehouse_with_history(spark, data_dir), run_date)
 
 
 def od_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per OD key, so that copies and recounts don't inflate the flows."""
+    """One row per OD key, so that copies and recounts don't inflate the flows.
+
+    The key is date, time, basis, origin and destination. The row from the latest file wins.
+    """
     return deduplicate(read_rides(spark, data_dir))
 
 
 def od_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history by OD key, merge the daily deliveries into it, and return all rows."""
+    """Store the history by OD key, merge the daily deliveries into it, and return all rows.
+
+    A delivered row replaces the stored one of its key; ``outcome`` tells what happened to each.
+    """
     warehouse = ScratchWarehouse(spark)
     refresh.store_keyed_history(warehouse, read_rides(spark, data_dir))
     refresh.merge_delivery(warehouse, read_rides(spark, data_dir, "od_snapshot"))
@@ -63,7 +78,10 @@ def od_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_flow_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the net flow, then update it for a re-delivered month and for the daily deliveries."""
+    """Store the net flow, then update it for a re-delivered month and for the daily deliveries.
+
+    The result is that of a full rebuild, but a delivery rewrites only the months that it touches.
+    """
     warehouse, master = ScratchWarehouse(spark), read_master(spark, data_dir)
     reissue, daily = (_delivery(spark, data_dir, name) for name in ("od_reissue", "od_snapshot"))
     flow_ledger.replace_files(warehouse, read_raw(spark, data_dir), master)
@@ -73,7 +91,10 @@ def net_flow_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def station_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store master and silver, take in the master's next edition, and report what it changes."""
+    """Store master and silver, take in the master's next edition, and report what it changes.
+
+    One row per station of either edition. The stored silver rows get the new coordinates.
+    """
     warehouse, master = ScratchWarehouse(spark), read_master(spark, data_dir)
     refresh.store_master(warehouse, master)
     layers.build_enriched(warehouse, read_raw(spark, data_dir), master)

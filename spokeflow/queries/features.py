@@ -24,27 +24,39 @@ def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ml_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows with station and day part as the numbers that the model takes."""
+    """The feature rows with station and day part as the numbers that the model takes.
+
+    Station codes follow the ids' text order, so they don't depend on the order of the rows.
+    """
     features = pin(read_demand(spark, data_dir))
     return encode(features, broadcast_if_small(station_codes(features)))
 
 
 def ml_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows split 80/20 into training and test rows, the same way every time."""
+    """The feature rows split 80/20 into training and test rows, the same way every time.
+
+    A row's side comes from a hash of its key, so all runs can be compared on the same rows.
+    """
     return with_holdout(read_demand(spark, data_dir))
 
 
 def outlier_stations(
     spark: SparkSession, data_dir: str, multiplier: float = outliers.MULTIPLIER
 ) -> DataFrame:
-    """Each station's mean hourly outflow, flagged if above a multiple of the overall mean."""
+    """Each station's mean hourly outflow, flagged if above a multiple of the overall mean.
+
+    A few such hubs cause the model's largest errors.
+    """
     return outliers.flag_outliers(read_demand(spark, data_dir), multiplier)
 
 
 def features_without_outliers(
     spark: SparkSession, data_dir: str, multiplier: float = outliers.MULTIPLIER
 ) -> DataFrame:
-    """The feature rows of the ordinary stations, as a training set."""
+    """The feature rows of the ordinary stations, as a training set.
+
+    Stations are kept or removed whole. The threshold and the counts go to the log.
+    """
     return outliers.remove_outliers(pin(read_demand(spark, data_dir)), multiplier).features
 
 
@@ -58,14 +70,20 @@ def outlier_stations_iterated(
 def station_mean_compare(
     spark: SparkSession, data_dir: str, station_id: str = SUSPECT_STATION
 ) -> DataFrame:
-    """One station's mean outflow beside the overall mean."""
+    """One station's mean outflow beside the overall mean.
+
+    It is the first thing to check for a station that the model keeps missing.
+    """
     return outliers.compare_station_mean(read_demand(spark, data_dir), station_id)
 
 
 def station_lookup(
     spark: SparkSession, data_dir: str, station_id: str = SUSPECT_STATION
 ) -> DataFrame:
-    """One station's name and position in the feature table."""
+    """One station's name and position in the feature table.
+
+    Of several names, the first in text order is shown.
+    """
     positions = read_positions(spark, data_dir)
     features = read_demand(spark, data_dir).join(positions, "station_id", "left")
     return outliers.look_up_station(features, station_id)

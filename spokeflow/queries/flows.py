@@ -14,42 +14,63 @@ from spokeflow.sources.warehouse import ScratchWarehouse
 
 
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store outflow, inflow and net flow per station, date and hour with departures."""
+    """Store outflow, inflow and net flow per station, date and hour with departures.
+
+    This is the gold table behind rebalancing and forecasts. Below zero, a station loses bikes.
+    """
     warehouse = ScratchWarehouse(spark)
     layers.build_net_flow(warehouse, read_rides(spark, data_dir), read_master(spark, data_dir))
     return warehouse.read(tables.STATION_NET_FLOW)
 
 
 def net_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's flows per hour of the day, over all dates."""
+    """Each station's flows per hour of the day, over all dates.
+
+    It shows a station's daily rhythm. As in the gold table, only hours with departures have a row.
+    """
     sums = flows.flow_sums(read_rides(spark, data_dir), ["hour"])
     return flows.net_flow(sums, read_positions(spark, data_dir), ["hour"])
 
 
 def net_flow_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole balance per station-hour, including hours with arrivals only."""
+    """The whole balance per station-hour, including hours with arrivals only.
+
+    Unlike the gold table it ignores names, so no arrival at a known id is dropped or doubled.
+    """
     return flows.balance(read_rides(spark, data_dir))
 
 
 def net_flow_by_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance per station-hour, with outflow by departure time and inflow by arrival time."""
+    """The balance per station-hour, with outflow by departure time and inflow by arrival time.
+
+    Most rides are delivered under both bases; here each counts once per side.
+    """
     return flows.balance_by_basis(read_rides(spark, data_dir))
 
 
 def trade_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same balance for goods: units sent and received per nation and day."""
+    """The same balance for goods: units sent and received per nation and day.
+
+    Order lines stand in for rides, from the supplier's nation to the customer's.
+    """
     names = ("lineitem", "orders", "customer", "supplier")
     inputs = [read_input(spark, data_dir, name) for name in names]
     return trade.nation_net_flow(trade.shipments(*inputs))
 
 
 def day_part_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides, distance and speed by weekday and day part."""
+    """Rides, distance and speed by weekday and day part.
+
+    It sets commuting against leisure use. Speed is total distance over total time.
+    """
     return usage.usage_by_day_part(read_rides(spark, data_dir))
 
 
 def rush_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three stations that most of each station's bikes go to in the morning rush."""
+    """The three stations that most of each station's bikes go to in the morning rush.
+
+    They are the first places to look for bikes to bring back.
+    """
     return network.top_rush_destinations(read_rides(spark, data_dir))
 
 
@@ -60,25 +81,41 @@ def district_rush_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Areas of stations that exchange bikes regularly, and so can be rebalanced on their own."""
+    """Areas of stations that exchange bikes regularly, and so can be rebalanced on their own.
+
+    Twenty trips link two stations, and an area holds all that chains of links connect.
+    """
     return network.service_areas(read_rides(spark, data_dir), read_master(spark, data_dir))
 
 
 def bike_drift_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the fleet piles up after twenty rides per bike if no truck intervenes."""
+    """Where the fleet piles up after twenty rides per bike if no truck intervenes.
+
+    The fleet starts evenly spread, so a ``drift_ratio`` above 1 marks a station that gathers bikes.
+    """
     return network.fleet_drift(read_rides(spark, data_dir), read_master(spark, data_dir))
 
 
 def approx_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched counts of distinct origins, listed origins and routes, per file and overall."""
+    """Sketched counts of distinct origins, listed origins and routes, per file and overall.
+
+    A cheap check that no file lacks part of the network. The overall row has a null
+    ``source_file``.
+    """
     return usage.sketched_coverage(read_raw(spark, data_dir), read_master(spark, data_dir))
 
 
 def approx_ride_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme speeds and ride lengths per day part."""
+    """Typical and extreme speeds and ride lengths per day part.
+
+    The estimated median, 90th and 99th percentile show where implausible rides begin.
+    """
     return usage.ride_quantiles(read_rides(spark, data_dir))
 
 
 def approx_busiest_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations with at least 1% of a day part's departures."""
+    """The stations with at least 1% of a day part's departures.
+
+    These hubs weigh most in rebalancing and in forecast errors.
+    """
     return usage.busiest_origins(read_rides(spark, data_dir))

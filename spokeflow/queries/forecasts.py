@@ -24,32 +24,48 @@ TRIAL_STATION = "ST-1645"
 def baseline_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
-    """Outflow forecast by the station's past mean for the weekday and hour, as a yardstick."""
+    """Outflow forecast by the station's past mean for the weekday and hour, as a yardstick.
+
+    It learns from the rows before ``first_day`` and forecasts all later ones.
+    """
     return seasonal.weekly_mean_forecast(read_demand(spark, data_dir), first_day)
 
 
 def baseline_error_metrics(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
-    """The yardstick's MAE and RMSE, overall and by day part."""
+    """The yardstick's MAE and RMSE, overall and by day part.
+
+    A trained model is worth its cost only if it does better.
+    """
     forecast = baseline_forecast(spark, data_dir, first_day)
     return errors.errors_by_day_part(forecast, "expected_outflow")
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on all stations, log the run, and store a whole-number forecast for every row."""
+    """Train on all stations, log the run, and store a whole-number forecast for every row.
+
+    Boosted trees predict hourly outflow from station, weekday, hour and day part. The rows marked
+    ``is_test`` are held out of training and give the logged errors.
+    """
     warehouse = ScratchWarehouse(spark)
     training.publish_forecast(warehouse, read_demand(spark, data_dir))
     return warehouse.read(tables.DEMAND_FORECAST)
 
 
 def forecast_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten morning-rush hours that the all-stations model misses by most."""
+    """The ten morning-rush hours that the all-stations model misses by most.
+
+    They point to the stations that deserve a closer look.
+    """
     return errors.worst_rush_errors(demand_forecast(spark, data_dir), 10)
 
 
 def forecast_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on all stations, and read the run's parameters and metrics back from the log."""
+    """Train on all stations, and read the run's parameters and metrics back from the log.
+
+    ``mean_rmse`` is the error of always predicting the mean, which ``rmse`` has to beat.
+    """
     warehouse = ScratchWarehouse(spark)
     run = training.train_all_stations(training.split_features(read_demand(spark, data_dir)))
     record = training.read_runs(warehouse, [training.log_run(warehouse, run)])
@@ -58,7 +74,11 @@ def forecast_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the ordinary stations only, log the run, and return its unrounded forecast."""
+    """Train on the ordinary stations only, log the run, and return its unrounded forecast.
+
+    Without the hubs, the trees spend their splits on typical stations. The stored forecast is not
+    touched.
+    """
     run = training.train_without_outliers(training.split_features(read_demand(spark, data_dir)))
     training.log_run(ScratchWarehouse(spark), run)
     return run.forecast().fillna(0.0, "predicted_outflow")
@@ -67,7 +87,10 @@ def forecast_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_single_station(
     spark: SparkSession, data_dir: str, station_id: str = TRIAL_STATION
 ) -> DataFrame:
-    """Train on one station alone, log the run, and return its unrounded forecast."""
+    """Train on one station alone, log the run, and return its unrounded forecast.
+
+    It shows how much of one station's demand weekday and hour can explain at best.
+    """
     own = read_demand(spark, data_dir).where(F.col("station_id") == station_id)
     run = training.train_single_station(training.split_features(own), station_id)
     training.log_run(ScratchWarehouse(spark), run)
@@ -77,14 +100,21 @@ def forecast_single_station(
 def forecast_run_comparison(
     spark: SparkSession, data_dir: str, station_id: str = TRIAL_STATION
 ) -> DataFrame:
-    """The single-station, all-stations and outlier-free runs side by side."""
+    """The single-station, all-stations and outlier-free runs side by side.
+
+    Each run has test rows of its own; ``common_rmse`` measures the two large ones on the same rows.
+    """
     return training.compare_runs(ScratchWarehouse(spark), read_demand(spark, data_dir), station_id)
 
 
 def forecast_new_days(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_NEW_DAY
 ) -> DataFrame:
-    """Train on the history and save the model; then score the newly delivered days with it."""
+    """Train on the history and save the model; then score the newly delivered days with it.
+
+    Nothing is retrained for the new days, so a station that the model has never seen gets no
+    forecast.
+    """
     warehouse = ScratchWarehouse(spark)
     run = training.train_all_stations(training.split_features(read_demand(spark, data_dir)))
     training.log_run(warehouse, run)
@@ -95,17 +125,26 @@ def forecast_new_days(
 def forecast_monthly_backtest(
     spark: SparkSession, data_dir: str, months: Sequence[str] = BACKTEST_MONTHS
 ) -> DataFrame:
-    """The errors of monthly retraining: each month forecast by a model of the months before."""
+    """The errors of monthly retraining: each month forecast by a model of the months before.
+
+    Unlike a random split, this never lets a model see days later than those it is tested on.
+    """
     return training.backtest_months(read_demand(spark, data_dir), months)
 
 
 def forecast_rush_shortage(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
-    """The stations ranked by their predicted shortage on each of the next fourteen mornings."""
+    """The stations ranked by their predicted shortage on each of the next fourteen mornings.
+
+    It lets the trucks be planned ahead. Only days before ``first_day`` enter the predictions.
+    """
     return seasonal.rush_balance_forecast(rush_balances(read_rides(spark, data_dir)), first_day, 14)
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of stations with a like working-day rhythm of losing and gaining bikes."""
+    """Four groups of stations with a like working-day rhythm of losing and gaining bikes.
+
+    The groups tell residential from workplace stations, which need bikes at opposite times.
+    """
     return profiles.cluster_profiles(profiles.daily_profiles(read_rides(spark, data_dir)))

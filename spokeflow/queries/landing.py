@@ -17,36 +17,55 @@ from spokeflow.sources.warehouse import ScratchWarehouse
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landing file with its kind, period, size and time."""
+    """Every landing file with its kind, period, size and time.
+
+    Only a file's whole name decides its kind, so backups and look-alikes show up as ``other``.
+    """
     return inventory(read_archive(spark, data_dir))
 
 
 def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each OD file can be loaded, and how many of its lines lack or exceed ten fields."""
+    """Whether each OD file can be loaded, and how many of its lines lack or exceed ten fields.
+
+    Run it before a load to catch uploads that are empty, in the wrong charset or of another layout.
+    """
     return check_od_files(read_archive(spark, data_dir))
 
 
 def landing_missing_periods(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The monthly uploads within the retention window that are absent or empty."""
+    """The monthly uploads within the retention window that are absent or empty.
+
+    One row per folder and month to ask for again. Snapshots and merged files don't stand in.
+    """
     return missing_periods(inventory(read_archive(spark, data_dir)), retained_periods(run_date))
 
 
 def collect_previous_month(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Stage each folder's newest snapshot as last month's period file, in a working copy."""
+    """Stage each folder's newest snapshot as last month's period file, in a working copy.
+
+    One row per folder, with the size and digest of the copy, or nulls if it has no snapshot.
+    """
     return stage_previous_month(WorkingCopy(read_archive(spark, data_dir)), run_date)
 
 
 def landing_clean_up(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Delete the period files older than about six months, in a working copy."""
+    """Delete the period files older than about six months, in a working copy.
+
+    One row per file that was there before. The month in the name counts, not the time of upload.
+    """
     return expire_period_files(WorkingCopy(read_archive(spark, data_dir)), run_date).drop("expired")
 
 
 def bronze_od_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each folder's newest snapshot (EUC-KR) and merged file (UTF-8) as untouched text."""
+    """Load each folder's newest snapshot (EUC-KR) and merged file (UTF-8) as untouched text.
+
+    Nothing is cast or removed, so that silver can always be rebuilt from it. A file with a foreign
+    header gives no rows and is recorded as refused.
+    """
     warehouse, landing = ScratchWarehouse(spark), read_archive(spark, data_dir)
     bronze.load_snapshots(warehouse, landing)
     bronze.append_merged(warehouse, landing)
@@ -54,14 +73,20 @@ def bronze_od_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_master_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the station master files as untouched text."""
+    """Load the station master files as untouched text.
+
+    They give the rides their coordinates. Repeated and missing ids stay, for the audits to find.
+    """
     warehouse = ScratchWarehouse(spark)
     bronze.load_station_master(warehouse, read_archive(spark, data_dir))
     return warehouse.read(tables.STATION_MASTER)
 
 
 def bronze_info_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the station-info exports, without title lines and with ids in the OD rows' form."""
+    """Load the station-info exports, without title lines and with ids in the OD rows' form.
+
+    The exports have no usable header, so their columns are picked by position.
+    """
     warehouse = ScratchWarehouse(spark)
     bronze.load_station_info(warehouse, read_archive(spark, data_dir))
     return warehouse.read(tables.STATION_INFO)

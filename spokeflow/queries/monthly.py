@@ -29,7 +29,11 @@ COUNTED_TABLES = {
 
 
 def monthly_batch(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Run the batch from landing files to forecast; returns the stored flows with predictions."""
+    """Run the batch from landing files to forecast; returns the stored flows with predictions.
+
+    It stages last month's file, loads bronze, builds silver and gold, retrains the model and
+    expires old files, and stops at the first step that fails.
+    """
     warehouse = ScratchWarehouse(spark)
     run_monthly_batch(run_date, WorkingCopy(read_archive(spark, data_dir)), warehouse)
     return flows_with_forecast(warehouse)

@@ -21,49 +21,76 @@ def _balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rush_hour_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each station's morning-rush flows per date."""
+    """Store each station's morning-rush flows per date.
+
+    They sum the net flow's hours 7 to 9, and are what the priority lists rank.
+    """
     warehouse = ScratchWarehouse(spark)
     layers.build_rush(warehouse, read_net_flow(spark, data_dir))
     return warehouse.read(tables.RUSH_HOUR_REBALANCING)
 
 
 def rush_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's morning-rush flows over the whole history."""
+    """Each station's morning-rush flows over the whole history.
+
+    It separates stations that lose bikes habitually from those that had one bad morning.
+    """
     return shortages.rush_flows(net_flow_by_hour(spark, data_dir), by=())
 
 
 def rebalancing_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten worst morning shortages: where the trucks should bring bikes first."""
+    """The ten worst morning shortages: where the trucks should bring bikes first.
+
+    A station can appear for several dates. Ties go by station, date and name.
+    """
     return shortages.worst_mornings(_rush(spark, data_dir), 10)
 
 
 def rebalancing_daily_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten worst morning shortages of every date."""
+    """The ten worst morning shortages of every date.
+
+    These are the trucks' daily lists, so rows without a station id or a shortage are left out.
+    """
     return shortages.daily_priorities(_rush(spark, data_dir), 10)
 
 
 def net_flow_worst5(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five station-hours that lose the most bikes, at any time of day."""
+    """The five station-hours that lose the most bikes, at any time of day.
+
+    It shows whether the sharpest losses lie outside the morning rush.
+    """
     return shortages.worst_hours(read_net_flow(spark, data_dir), 5)
 
 
 def district_rush_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which districts the morning loss of bikes is concentrated."""
+    """In which districts the morning loss of bikes is concentrated.
+
+    Use it to share out the trucks. Stations without a known district form the null district.
+    """
     return shortages.district_shortage(_rush(spark, data_dir), read_info(spark, data_dir))
 
 
 def rush_shortage_vs_docks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the morning rush would empty a station even if every dock were filled."""
+    """How often the morning rush would empty a station even if every dock were filled.
+
+    Such stations need more docks, or a refill during the rush.
+    """
     return shortages.shortage_against_docks(_balances(spark, data_dir), read_info(spark, data_dir))
 
 
 def chronic_shortage_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations that run short on five or more working mornings in a row."""
+    """Stations that run short on five or more working mornings in a row.
+
+    One row per unbroken run. These stations belong on a standing truck route.
+    """
     return shortages.shortage_runs(_balances(spark, data_dir))
 
 
 def station_daily_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bikes and free docks that each station needed at the start of each day."""
+    """The bikes and free docks that each station needed at the start of each day.
+
+    It follows the stock slot by slot, and so sees dips that hourly or daily sums hide.
+    """
     return stock.daily_drawdown(read_rides(spark, data_dir))
 
 
@@ -81,10 +108,16 @@ def rush_same_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_surplus_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each morning shortage, the nearest station within a kilometre with bikes to spare."""
+    """For each morning shortage, the nearest station within a kilometre with bikes to spare.
+
+    A donor can be named for many stations; the transfer plan shares out its bikes.
+    """
     return transfers.nearest_donors(_balances(spark, data_dir), read_positions(spark, data_dir))
 
 
 def rebalancing_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each morning's moves of bikes from surplus to shortage stations, shortest first."""
+    """Each morning's moves of bikes from surplus to shortage stations, shortest first.
+
+    No move is longer than a kilometre, and no station gives or gets more than its balance.
+    """
     return transfers.plan_transfers(_balances(spark, data_dir), read_positions(spark, data_dir))

@@ -16,14 +16,20 @@ from spokeflow.sources.warehouse import ScratchWarehouse
 
 
 def silver_od_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the valid OD rows typed, with coordinates, calendar columns, distance and speed."""
+    """Store the valid OD rows typed, with coordinates, calendar columns, distance and speed.
+
+    One row per valid input row, repeats included. The other rows go to the quarantine.
+    """
     warehouse = ScratchWarehouse(spark)
     layers.build_silver(warehouse, read_raw(spark, data_dir), read_master(spark, data_dir))
     return warehouse.read(tables.OD_ENRICHED)
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the OD rows that silver leaves out, each with the first rule that it breaks."""
+    """Store the OD rows that silver leaves out, each with the first rule that it breaks.
+
+    The rows are kept as delivered, so that they can be sent back or repaired.
+    """
     warehouse = ScratchWarehouse(spark)
     layers.build_quarantine(warehouse, read_raw(spark, data_dir))
     return warehouse.read(tables.OD_REJECTS)
@@ -36,7 +42,10 @@ def silver_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows of each bronze, silver and gold table."""
+    """The number of rows of each bronze, silver and gold table.
+
+    Silver and its rejects must add up to the raw rows, and the features must equal the net flow.
+    """
     raw, master = read_raw(spark, data_dir), read_master(spark, data_dir)
     rides = valid_rides(raw)
     net_flow = layers.net_flow_rows(rides, master)
@@ -56,7 +65,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, what a plain append of the daily deliveries would count twice."""
+    """Per date, what a plain append of the daily deliveries would count twice.
+
+    It tells whether the deliveries can be appended or have to be merged.
+    """
     return overlap_by_date(read_rides(spark, data_dir), read_rides(spark, data_dir, "od_snapshot"))
 
 
@@ -71,5 +83,8 @@ def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basis_double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, how far the gold flows are inflated by rides delivered under both bases."""
+    """Per date, how far the gold flows are inflated by rides delivered under both bases.
+
+    A factor far from 2 also shows a day on which one of the two bases was not delivered whole.
+    """
     return audits.trips_by_basis(read_rides(spark, data_dir))

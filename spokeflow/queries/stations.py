@@ -13,28 +13,43 @@ LAST_HISTORY_DAY = date(2026, 5, 31)
 
 
 def station_info_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spreadsheets' stations, with ids in the form that the OD rows use."""
+    """The spreadsheets' stations, with ids in the form that the OD rows use.
+
+    Title rows and rows without a number are dropped; ``102`` and ``102.0`` both become ``ST-102``.
+    """
     return read_info(spark, data_dir)
 
 
 def station_list_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each master station with its name and docks from the info list."""
+    """Each master station with its name and docks from the info list.
+
+    An id that either list repeats gives several rows, as it would in any plain join.
+    """
     return stations.join_lists(read_master(spark, data_dir), read_info(spark, data_dir))
 
 
 def station_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many master rows find a partner in the info list."""
+    """How many master rows find a partner in the info list.
+
+    A large unmatched share means that the lists are of different ages and should not be combined.
+    """
     return stations.match_rate(read_master(spark, data_dir), read_info(spark, data_dir))
 
 
 def info_only_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The info rows whose station the master lacks."""
+    """The info rows whose station the master lacks.
+
+    They have been retired since the spreadsheets were made, or their numbers are misspelled.
+    """
     info = read_info(spark, data_dir).select("station_id", "station_name", "district")
     return stations.missing_from(info, read_master(spark, data_dir))
 
 
 def master_only_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master rows whose station the info list lacks."""
+    """The master rows whose station the info list lacks.
+
+    These stations have no district and no dock count in any report.
+    """
     master = read_master(spark, data_dir).select("station_id")
     return stations.missing_from(master, read_info(spark, data_dir))
 

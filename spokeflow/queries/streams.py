@@ -13,42 +13,60 @@ from spokeflow.streaming import ingest, live_tables
 
 
 def stream_period_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each period file in the landing folders into bronze exactly once."""
+    """Load each period file in the landing folders into bronze exactly once.
+
+    Files may land in any order. Empty ones and those with a foreign header are recorded as refused.
+    """
     warehouse = ScratchWarehouse(spark)
     ingest.ingest_period_files(WorkingCopy(read_archive(spark, data_dir)), warehouse)
     return warehouse.read(tables.OD_PERIODS)
 
 
 def stream_od_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the re-sent lines from the history and the daily deliveries before they reach bronze."""
+    """Drop the re-sent lines from the history and the daily deliveries before they reach bronze.
+
+    Only exact copies go, however long after the first they come. Recounts and invalid rows stay.
+    """
     warehouse = ScratchWarehouse(spark)
     ingest.deduplicate_deliveries(stream_input(spark, data_dir, "od_raw", "od_snapshot"), warehouse)
     return warehouse.read(tables.OD_UNIQUE)
 
 
 def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and enrich the daily deliveries as they arrive."""
+    """Validate and enrich the daily deliveries as they arrive.
+
+    The rules are those of the batch, and the rows that break them go to a quarantine.
+    """
     warehouse, deliveries = ScratchWarehouse(spark), stream_input(spark, data_dir, "od_snapshot")
     ingest.enrich_deliveries(deliveries, read_master(spark, data_dir), warehouse)
     return warehouse.read(tables.LIVE_OD_ENRICHED)
 
 
 def stream_station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the net flow current while the history streams in."""
+    """Keep the net flow current while the history streams in.
+
+    Rows count at their own date however late they come, so the table ends up as the batch's would.
+    """
     warehouse, deliveries = ScratchWarehouse(spark), stream_input(spark, data_dir, "od_raw")
     live_tables.keep_net_flow_current(deliveries, read_master(spark, data_dir), warehouse)
     return warehouse.read(tables.LIVE_NET_FLOW)
 
 
 def stream_rush_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each date's ten worst morning shortages current as the daily deliveries arrive."""
+    """Keep each date's ten worst morning shortages current as the daily deliveries arrive.
+
+    A station leaves a list when late arrivals erase its shortage, and can return to it.
+    """
     warehouse, deliveries = ScratchWarehouse(spark), stream_input(spark, data_dir, "od_snapshot")
     live_tables.keep_rush_priority_current(deliveries, read_master(spark, data_dir), warehouse)
     return warehouse.read(tables.LIVE_RUSH_PRIORITY)
 
 
 def stream_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the delivered station-hours with over three times the outflow that history suggests."""
+    """Flag the delivered station-hours with over three times the outflow that history suggests.
+
+    The usual level is the station's past mean for that weekday and hour.
+    """
     warehouse, deliveries = ScratchWarehouse(spark), stream_input(spark, data_dir, "od_snapshot")
     live_tables.keep_demand_alerts_current(deliveries, read_rides(spark, data_dir), warehouse)
     return warehouse.read(tables.DEMAND_ALERTS)

@@ -10,7 +10,8 @@ from spokeflow.functions import clock, file_names, periods
 from spokeflow.functions.geo import join_nearby
 from spokeflow.functions.lookup import Lookup, broadcast_if_small
 from spokeflow.functions.ranking import ascending, number_rows
-from spokeflow.functions.readings import read_date, read_integer, read_number, to_hundredths
+from spokeflow.functions.readings import read_date, read_integer, read_number
+from spokeflow.functions.rounding import to_hundredths
 from spokeflow.session import SQL_DEFAULTS, pin_as_table, temporary_settings, tuned
 from tests.brute_force import metres_between
 from tests.helpers import bag, final_plan, frame
