@@ -40,7 +40,7 @@ def day_part_of(
 ) -> Column:
     """The label of the first of ``parts`` that covers the hour, else ``other``."""
     labels = [
-        F.when(F.expr(f"{hour} IN ({', '.join(map(str, hours))})"), label)
+        F.when(F.expr(f"`{hour}` IN ({', '.join(map(str, hours))})"), label)
         for label, hours in parts.items()
     ]
     return F.coalesce(*labels, F.lit(other))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,23 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(pinned) if size <= limit else pinned.hint("merge")
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], limit: int = BROADCAST_LIMIT_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in ``others``, and those whose keys surely don't.
+
+    Null equals null. Only the first part has to be shuffled to meet ``others``, which for a small
+    delivery spares nearly all of a stored table. The keys' hashes are broadcast to tell the parts
+    apart; if they exceed ``limit`` bytes, all rows are in the first part.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes, size = _pin_with_size(others.select(key_hash.alias("key_hash")).distinct())
+    if size > limit:
+        return rows, rows.where(F.lit(False))
+    known, same = F.broadcast(hashes), key_hash == F.col("key_hash")
+    return rows.join(known, same, "left_semi"), rows.join(known, same, "left_anti")
+
+
 class Lookup:
     """A table with one row per key, measured once and then joined as often as needed.
 

@@ -15,23 +15,23 @@ _NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def _if_matches(column: str, pattern: str, value: str) -> str:
-    return rf"CASE WHEN {column} RLIKE r'\A *+{pattern} *+\z' THEN {value} END"
+    return rf"CASE WHEN `{column}` RLIKE r'\A *+{pattern} *+\z' THEN {value} END"
 
 
 def read_date(column: str) -> Column:
     """A real day written as yyyyMMdd."""
-    dashed = f"overlay(overlay(trim({column}), '-', 5, 0), '-', 8, 0)"
+    dashed = f"overlay(overlay(trim(`{column}`), '-', 5, 0), '-', 8, 0)"
     return F.expr(_if_matches(column, _DATE, f"try_cast({dashed} AS date)"))
 
 
 def read_integer(column: str) -> Column:
     """Optionally signed digits that fit 32 bits."""
-    return F.expr(_if_matches(column, _INTEGER, f"try_cast({column} AS int)"))
+    return F.expr(_if_matches(column, _INTEGER, f"try_cast(`{column}` AS int)"))
 
 
 def read_number(column: str) -> Column:
     """A finite decimal number, with optional sign, point and exponent."""
-    value = _if_matches(column, _NUMBER, f"try_cast({column} AS double)")
+    value = _if_matches(column, _NUMBER, f"try_cast(`{column}` AS double)")
     return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 

@@ -1,6 +1,6 @@
 """Rows that are delivered more than once, as exact copies or as recounts of the same OD key.
 
-Everything here is an aggregation, in which null equals null and each task reduces its own copies
+Keys are matched by aggregation, in which null equals null and each task reduces its own copies
 before the shuffle. So a key that is repeated without end costs one row per task.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.lookup import broadcast_if_small
+from spokeflow.functions.lookup import split_by_keys
 from spokeflow.functions.ranking import sort_hash
 
 OD_KEY = ("base_date", "base_time", "agg_basis", "origin_id", "dest_id")
@@ -33,7 +33,7 @@ def _stacked(history: DataFrame, delivery: DataFrame, *columns: str) -> DataFram
 
 
 def upsert(history: DataFrame, delivery: DataFrame) -> DataFrame:
-    """One row per OD key of either input; a delivered row always replaces a stored one.
+    """Merge rides into a history of one row per OD key; they always replace a stored row.
 
     ``outcome`` tells whether the delivery ``inserted``, ``updated`` or ``kept`` the key.
     """
@@ -42,24 +42,26 @@ def upsert(history: DataFrame, delivery: DataFrame) -> DataFrame:
         .when(F.bool_or("delivered"), "updated")
         .otherwise("kept")
     )
-    return (
-        _stacked(history, delivery, *OD_KEY, *_PRECEDENCE)
+    touched, untouched = split_by_keys(history, delivery, OD_KEY)
+    merged = (
+        _stacked(touched, delivery, *OD_KEY, *_PRECEDENCE)
         .groupBy(sort_hash(*OD_KEY), *OD_KEY)
         .agg(F.max(F.struct("delivered", *_PRECEDENCE)).alias("winner"), outcome.alias("outcome"))
         .select(*OD_KEY, *_WINNER, "outcome")
     )
+    kept = untouched.withColumn("outcome", F.lit("kept"))
+    return kept.select(*merged.columns).unionByName(merged)
 
 
 def overlap_by_date(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered date, the rows and trips whose OD key the history has already.
 
-    An overlapping row is *recounted* if no stored row of its key has the same measures. Of the
-    history, only the delivered dates are shuffled.
+    An overlapping row is *recounted* if no stored row of its key has the same measures.
     """
     delivered = F.col("delivered")
-    dates = broadcast_if_small(delivery.select("base_date").distinct())
+    touched, _ = split_by_keys(history, delivery, OD_KEY)
     versions = (
-        _stacked(history.join(dates, "base_date", "left_semi"), delivery, *OD_KEY, *MEASURES)
+        _stacked(touched, delivery, *OD_KEY, *MEASURES)
         .groupBy(*OD_KEY, *MEASURES)
         .agg(F.count_if(delivered).alias("copies"), F.bool_or(~delivered).alias("stored"))
     )

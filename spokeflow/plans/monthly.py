@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ from spokeflow.plans.landing_upkeep import expire_period_files, stage_previous_m
 from spokeflow.plans.training import publish_forecast
 from spokeflow.session import run_together
 from spokeflow.sources import tables
-from spokeflow.sources.landing import LandingZone
+from spokeflow.sources.landing import LandingZone, Listed
 from spokeflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,22 +32,27 @@ class _Batch:
     boosting: Boosting
     run_id: str
 
+    @cached_property
+    def listed(self) -> Listed:
+        """The landing files as the first load finds them."""
+        return Listed(self.landing)
+
 
 def _collect(batch: _Batch) -> None:
     stage_previous_month(batch.landing, batch.run_date)
 
 
 def _bronze_snapshots(batch: _Batch) -> None:
-    bronze.load_snapshots(batch.warehouse, batch.landing)
+    bronze.load_snapshots(batch.warehouse, batch.listed)
 
 
 def _bronze(batch: _Batch) -> None:
     run_together(
         batch.warehouse.spark,
-        lambda: bronze.append_merged(batch.warehouse, batch.landing),
-        lambda: bronze.load_station_info(batch.warehouse, batch.landing),
+        lambda: bronze.append_merged(batch.warehouse, batch.listed),
+        lambda: bronze.load_station_info(batch.warehouse, batch.listed),
     )
-    bronze.load_station_master(batch.warehouse, batch.landing)
+    bronze.load_station_master(batch.warehouse, batch.listed)
 
 
 def _silver(batch: _Batch) -> None:

@@ -16,7 +16,7 @@ from spokeflow.operators.stations import edition_changes, rows_per_station
 from spokeflow.plans import flow_ledger, history
 from spokeflow.plans.journal import Journal
 from spokeflow.plans.layers import position_lookup
-from spokeflow.session import pin_and_measure
+from spokeflow.session import pin, pin_and_measure
 from spokeflow.sources import tables
 from spokeflow.sources.warehouse import Warehouse
 
@@ -98,8 +98,9 @@ def merge_delivery(warehouse: Warehouse, rides: DataFrame) -> None:
     finished before the next begins. A row's ``outcome`` is that of its month's latest merge.
     """
     finish_merge(warehouse)
-    stored = warehouse.read(tables.OD_KEYED, F.col("month").isin(*_months_of(rides)))
-    warehouse.replace(tables.OD_KEYED_STAGED, upsert(stored, rides))
+    delivered = pin(deduplicate(rides))
+    stored = warehouse.read(tables.OD_KEYED, F.col("month").isin(*_months_of(delivered)))
+    warehouse.replace(tables.OD_KEYED_STAGED, upsert(stored, delivered))
     Journal(warehouse, _MERGE_JOB).mark(_STAGED)
     finish_merge(warehouse)
 

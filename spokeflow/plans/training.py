@@ -69,12 +69,14 @@ def _test(model: DemandModel, rows: DataFrame, training_mean: float | None) -> D
 
 
 def _train(name: str, split: DataFrame, boosting: Boosting, **params: object) -> Run:
-    model = DemandModel.train(split, boosting)
-    total_rows, stations, training_mean = split.agg(
+    summary = split.agg(
         F.count("*"),
         F.count_distinct("station_id"),
         F.avg(F.when(~F.col("is_test"), F.col("outflow"))),
-    ).first()
+    )
+    model, (total_rows, stations, training_mean) = run_together(
+        split.sparkSession, partial(DemandModel.train, split, boosting), summary.first
+    )
     metrics = _test(model, split.where("is_test"), training_mean).first().asDict()
     counts = {"total_rows": total_rows, "stations": stations, "test_rows": metrics.pop("test_rows")}
     log.info("run %s: %s, %s", name, counts, metrics)

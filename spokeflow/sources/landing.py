@@ -156,6 +156,18 @@ class LandingZone:
         return self.spark.createDataFrame(pa.table({"folder": opened + level, "deep": deep}))
 
 
+class Listed:
+    """The files that a landing has now, listed once for several loads."""
+
+    def __init__(self, landing: Landing):
+        self._files = landing.files()
+        self.first_lines = landing.first_lines
+        self.lines = landing.lines
+
+    def files(self) -> DataFrame:
+        return self._files
+
+
 class WorkingCopy(LandingZone):
     """An archive unpacked into a new scratch folder. Only here can files be deleted.
 

@@ -54,9 +54,9 @@ class Table:
 
 
 def file_key() -> Column:
-    """A folder name for each ``source_file``: itself where that is safe, else its digest."""
+    """A folder name for any ``source_file``, even null: itself where safe, else its digest."""
     name = F.col("source_file")
-    digest = F.concat(F.lit("sha-"), F.sha2(name, 256))
+    digest = F.concat_ws("", F.lit("sha-"), F.sha2(name, 256))
     return F.when(name.rlike(r"\A[a-z0-9_.]{1,64}\z"), name).otherwise(digest)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.file_names import name_of, period_file_name, period_of
+from spokeflow.functions.lookup import split_by_keys
 from spokeflow.operators.landing_reports import inventory, of_kind
 from spokeflow.operators.rides import enrich, rejected_rows, valid_rides
 from spokeflow.plans.bronze import read_checked
 from spokeflow.plans.layers import position_lookup
 from spokeflow.schemas import OD_COLUMNS, OD_HEADER
+from spokeflow.session import run_together
 from spokeflow.sources import tables
 from spokeflow.sources.inputs import FILES_PER_BATCH, arrival_options
 from spokeflow.sources.landing import LandingZone
@@ -67,9 +69,12 @@ def enrich_deliveries(
     positions = position_lookup(master)
 
     def divide(raw: DataFrame, batch_id: int) -> None:
-        enriched = enrich(valid_rides(raw), positions)
-        warehouse.append(tables.LIVE_OD_ENRICHED, enriched, batch_id=batch_id)
-        warehouse.append(tables.LIVE_OD_REJECTS, rejected_rows(raw), batch_id=batch_id)
+        enriched, rejected = enrich(valid_rides(raw), positions), rejected_rows(raw)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.append(tables.LIVE_OD_ENRICHED, enriched, batch_id=batch_id),
+            lambda: warehouse.append(tables.LIVE_OD_REJECTS, rejected, batch_id=batch_id),
+        )
 
     run_stream(deliveries, warehouse, tables.LIVE_OD_ENRICHED, divide, every)
 
@@ -84,14 +89,20 @@ def deduplicate_deliveries(
     """
 
     def append_unseen(raw: DataFrame, batch_id: int) -> None:
-        months = raw.select("base_date").distinct().select(tables.text_month()).distinct()
-        mentioned = months.collect() if warehouse.partitions(tables.OD_UNIQUE) else []
-        comparable = F.col("month").isin([month for (month,) in mentioned])
-        earlier = comparable & (F.col("batch_id") < batch_id)
-        seen = warehouse.read(tables.OD_UNIQUE, earlier).withColumn("is_new", F.lit(False))
+        seen = _possible_copies(warehouse, raw, batch_id).withColumn("is_new", F.lit(False))
         lines = raw.select(*OD_COLUMNS, F.lit(True).alias("is_new")).unionByName(seen)
         distinct = lines.groupBy(*OD_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
         unseen = distinct.where("is_new").drop("is_new")
         warehouse.append(tables.OD_UNIQUE, unseen, batch_id=batch_id)
 
     run_stream(deliveries, warehouse, tables.OD_UNIQUE, append_unseen, every)
+
+
+def _possible_copies(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> DataFrame:
+    """The lines of earlier batches that could equal one of this batch's."""
+    if not warehouse.partitions(tables.OD_UNIQUE):
+        return warehouse.read(tables.OD_UNIQUE, F.lit(False))
+    months = raw.select("base_date").distinct().select(tables.text_month()).distinct().collect()
+    mentioned = F.col("month").isin([month for (month,) in months])
+    earlier = warehouse.read(tables.OD_UNIQUE, mentioned & (F.col("batch_id") < batch_id))
+    return split_by_keys(earlier, raw, OD_COLUMNS)[0]

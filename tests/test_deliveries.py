@@ -59,6 +59,12 @@ def test_appends_and_reissues_leave_the_other_files_unwritten(spark, loaded):
     assert bag(loaded.read(tables.OD_HISTORY)) == bag(raw_frame(spark, expected))
 
 
+def test_rows_without_a_source_file_survive_a_repeated_append(spark, warehouse):
+    for _ in range(2):
+        history.append_delivery(warehouse, raw_frame(spark, [od(source_file=None)]), "manual")
+    assert bag(warehouse.read(tables.OD_HISTORY), "source_file") == {(None,): 1}
+
+
 def test_retention_removes_the_expired_files_only(loaded):
     before = data_files(loaded, tables.OD_HISTORY)
     history.drop_expired_periods(loaded, date(2026, 10, 1))

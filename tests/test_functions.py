@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import clock, file_names, periods
 from spokeflow.functions.geo import join_nearby
-from spokeflow.functions.lookup import Lookup, broadcast_if_small
+from spokeflow.functions.lookup import Lookup, broadcast_if_small, split_by_keys
 from spokeflow.functions.ranking import ascending, number_rows
 from spokeflow.functions.readings import read_date, read_integer, read_number
 from spokeflow.functions.rounding import to_hundredths
@@ -158,6 +158,15 @@ def test_a_side_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, limit
     assert join in final_plan(joined) and bag(joined) == {("y",): 1}
 
 
+def test_a_split_by_keys_never_sets_a_matching_row_aside(spark):
+    rows = frame(spark, [("a", None), ("a", None), ("a", 1), ("b", 1)], "id string, no int")
+    others = frame(spark, [("a", None), ("a", None), ("c", 1)], "id string, no int")
+    possible, apart = map(bag, split_by_keys(rows, others, ["id", "no"]))
+    assert (possible, apart) == ({("a", None): 2}, {("a", 1): 1, ("b", 1): 1})
+    possible, apart = map(bag, split_by_keys(rows, others, ["id", "no"], limit=1))
+    assert possible == bag(rows) and not apart
+
+
 def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
     rows = spark.range(100)
     for _ in range(4):

@@ -2,11 +2,12 @@
 
 import re
 
+from spokeflow.operators.recounts import deduplicate, upsert
 from spokeflow.operators.rides import enrich
 from spokeflow.plans.layers import position_lookup
 from spokeflow.queries import features, flows, rebalancing, stations
 from spokeflow.queries.common import read_master, read_net_flow, read_rides
-from spokeflow.session import temporary_settings
+from spokeflow.session import pin, temporary_settings
 from tests.helpers import final_plan
 
 
@@ -48,6 +49,12 @@ def test_shares_reuse_the_sums_that_they_divide(spark, awkward_dir):
         assert len(od_scans(final_plan(query(spark, awkward_dir)))) == 1
 
 
+def test_a_small_delivery_leaves_the_other_stored_rows_unshuffled(spark, awkward_dir):
+    stored = pin(deduplicate(read_rides(spark, awkward_dir)))
+    plan = final_plan(upsert(stored, read_rides(spark, awkward_dir, "od_snapshot")))
+    assert "Exchange" not in plan[: plan.index("LeftAnti")]
+
+
 def test_list_audits_never_multiply_rows(spark, awkward_dir):
     for query in (stations.od_station_coverage, stations.station_match_rate):
         assert not re.search("Join|Expand", final_plan(query(spark, awkward_dir)))
