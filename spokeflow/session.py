@@ -22,8 +22,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Boosting makes thousands of tiny broadcasts, each of which allocates a whole block.
-    "spark.broadcast.blockSize": "512k",
     # Without this, the checkpoints of a stream that runs for weeks would pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

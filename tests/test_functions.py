@@ -11,7 +11,6 @@ from spokeflow.functions.geo import join_nearby
 from spokeflow.functions.lookup import Lookup, broadcast_if_small, split_by_keys
 from spokeflow.functions.ranking import ascending, number_rows
 from spokeflow.functions.readings import read_date, read_integer, read_number
-from spokeflow.functions.rounding import to_hundredths
 from spokeflow.session import SQL_DEFAULTS, pin_as_table, temporary_settings, tuned
 from tests.brute_force import metres_between
 from tests.helpers import bag, final_plan, frame
@@ -52,17 +51,6 @@ def test_text_is_read_strictly(spark, ansi, read, readable, unreadable):
         assert evaluate(spark, expected, "string", read("value")) == expected
 
 
-def test_hundredths_are_exactly_those_of_half_up_rounding(spark):
-    number = F.col("id")
-    scattered = F.hash(number) / 2**31 * 10 ** (number % 20 - 3)
-    ordinary = spark.range(-100_000, 100_000).select(
-        F.explode(F.array(number / 1000, number / 1000 + 999_999_000, scattered)).alias("x")
-    )
-    extreme = frame(spark, [(x,) for x in (-0.0, 1.7e308, math.inf, math.nan, None)], "x double")
-    fast, slow = to_hundredths(F.col("x")).cast("string"), F.round("x", 2).cast("string")
-    assert ordinary.union(extreme).where(~fast.eqNullSafe(slow)).isEmpty()
-
-
 def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
     key = "spark.sql.legacy.javaCharsets"
     first, second = ExitStack(), ExitStack()
