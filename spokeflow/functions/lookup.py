@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from spokeflow.session import pin_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTS = 64
+SALTS = 256
+MAX_HOT_KEYS = 1000
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 10
 _FIELD_OVERHEAD_BYTES = 24
 
 
 def _pin_with_size(table: DataFrame) -> tuple[DataFrame, int]:
     """A table of flat columns, pinned, and the bytes that its rows take in a join."""
-    texts = [column for column, kind in table.dtypes if kind == "string"]
+    texts = [column for column, kind in table.dtypes if kind in ("string", "binary")]
     overhead = _FIELD_OVERHEAD_BYTES * len(table.columns)
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + overhead
     pinned, measured = pin_and_measure(table, size=F.sum(row_bytes))
@@ -50,26 +53,26 @@ def split_by_keys(
     return rows.join(known, same, "left_semi"), rows.join(known, same, "left_anti")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent keys, judged by a sample. Missing one costs time, never a row."""
+    seen = rows.select(F.col(key).alias("key")).dropna().sample(_SAMPLED_SHARE, seed=0)
+    frequent = seen.groupBy("key").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    return [row.key for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
 class Lookup:
     """A table with one row per key, measured once and then joined as often as needed.
 
     Within ``broadcast_limit`` bytes it is broadcast, so the other side is not shuffled at all.
-    Beyond that it is repeated ``salts`` times and the other side spreads over the copies, so that
-    a hot key occupies many tasks. Exact copies of a row share a salt; adaptive execution splits
-    what skew they leave.
+    Beyond that both sides are shuffled. The entries of the other side's hot keys, and only those,
+    are then repeated ``SALTS`` times, so that each such key occupies many tasks. Exact copies of a
+    row share a salt; adaptive execution splits what skew they leave.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        key: str,
-        broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-        salts: int = SALTS,
-    ):
+    def __init__(self, table: DataFrame, key: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
         self.table, size = _pin_with_size(table)
         self.is_broadcast = size <= broadcast_limit
         self._key = key
-        self._salts = salts
 
     def attach(self, rows: DataFrame, on: str, **columns: str) -> DataFrame:
         """Add the table's ``columns`` (new name = its name) by the key ``on``; null if absent."""
@@ -78,6 +81,8 @@ class Lookup:
         )
         if self.is_broadcast:
             return rows.join(F.broadcast(values), on, "left")
-        copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        spread = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(self._salts)))
+        is_hot = F.col(on).isNull() | F.col(on).isin(_hot_keys(rows, on))
+        salts = F.when(is_hot, SALTS).otherwise(1)
+        copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        spread = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
         return spread.join(copies.hint("merge"), [on, "salt"], "left").drop("salt")

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import in_morning_rush
+from spokeflow.functions.graph import connected_components
 from spokeflow.functions.lookup import Lookup
 from spokeflow.functions.ranking import top_rows_per_group
 from spokeflow.operators.stations import station_districts, station_ids
-from spokeflow.session import pin, pin_and_measure, pin_as_table
+from spokeflow.session import pin, pin_and_measure
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -60,64 +56,6 @@ def _between(routes: DataFrame, stations: DataFrame) -> DataFrame:
     return routes
 
 
-def _contract_partitions(links: DataFrame, seed: int) -> DataFrame:
-    """(node, root, draw): within each partition, link every node to the root of its component.
-
-    The root is the member with the lowest pseudo-random ``draw``.
-    """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, draws = {}, {}
-
-        def root_of(node: str) -> str:
-            if node not in parents:
-                parents[node] = node
-                digest = hashlib.blake2b(f"{seed} {node}".encode(), digest_size=7).digest()
-                draws[node] = int.from_bytes(digest)
-            while parents[node] != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root_of, ends), key=draws.get)
-                parents[high] = low
-        roots = [root_of(node) for node in parents]
-        if roots:
-            yield pa.record_batch(
-                {"node": list(parents), "root": roots, "draw": [draws[root] for root in roots]}
-            )
-
-    ranges = links.repartitionByRange(*links.columns)
-    return ranges.mapInArrow(contract, "node string, root string, draw bigint")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, label) for both ends of two-column ``links``; connected nodes share a label.
-
-    Each task contracts its own links. Where tasks gave a node different roots, those roots are
-    linked, and the smaller graph is contracted in turn. With roots drawn at random, the number of
-    steps grows with the logarithm of the graph's size, however long its chains. Links are
-    partitioned by range of both ends, which spreads those of a hub over several tasks.
-    """
-    links, labels = pin(links), None
-    for step in count():
-        roots = pin_as_table(_contract_partitions(links, step))
-        lowest = F.min(F.struct("draw", "root"))["root"]
-        chosen = roots.groupBy("node").agg(lowest.alias("label"))
-        if labels is None:
-            labels = chosen
-        else:
-            merged = Lookup(chosen, "node").attach(labels, "label", merged="label")
-            labels = pin(merged.select("node", F.coalesce("merged", "label").alias("label")))
-        apart = roots.join(chosen, "node").where(F.col("root") != F.col("label"))
-        links, counts = pin_and_measure(apart.select("label", "root").distinct(), left=F.count("*"))
-        if counts["left"] == 0:
-            break
-    return labels
-
-
 def service_areas(rides: DataFrame, master: DataFrame, min_trips: int = 20) -> DataFrame:
     """Group the master's stations into areas connected by links of at least ``min_trips`` trips.
 
@@ -131,12 +69,11 @@ def service_areas(rides: DataFrame, master: DataFrame, min_trips: int = 20) -> D
     busy = route_trips(undirected).where(F.col("trips") >= min_trips)
     labels = connected_components(_between(busy, stations).select(*ends))
     members = stations.join(labels, F.col("station_id") == F.col("node"), "left")
-    members = pin(members.select("station_id", F.coalesce("label", "station_id").alias("label")))
-    areas = members.groupBy("label").agg(
-        F.min("station_id").alias("id"), F.count("*").alias("size")
-    )
-    named = Lookup(areas, "label").attach(members, "label", area_id="id", area_size="size")
-    return named.drop("label")
+    area = F.coalesce("label", "station_id").alias("area_id")
+    members = pin(members.select("station_id", area))
+    sizes = Lookup(members.groupBy("area_id").count(), "area_id")
+    sized = sizes.attach(members, "area_id", area_size="count")
+    return sized.select("station_id", "area_id", "area_size")
 
 
 def fleet_drift(rides: DataFrame, master: DataFrame, steps: int = 20) -> DataFrame:

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from spokeflow.functions.lookup import Lookup
 from spokeflow.operators.flows import balance
 
-# A customer has about ten orders, so many more copies would outweigh the orders themselves.
-_CUSTOMER_SALTS = 8
-
 
 def shipments(
     lineitem: DataFrame, orders: DataFrame, customer: DataFrame, supplier: DataFrame
@@ -33,8 +30,7 @@ def shipments(
         .groupBy("o_orderkey", "origin_id", "ship_date")
         .agg(F.sum("trips").alias("trips"))
     )
-    customers = Lookup(customer, "c_custkey", salts=_CUSTOMER_SALTS)
-    buyers = customers.attach(orders, "o_custkey", dest_id="c_nationkey")
+    buyers = Lookup(customer, "c_custkey").attach(orders, "o_custkey", dest_id="c_nationkey")
     shipped = sent.join(buyers, "o_orderkey")
     return shipped.select("origin_id", "dest_id", "ship_date", "trips").dropna()
 

@@ -136,6 +136,7 @@ def test_a_lookup_beyond_its_limit_spreads_the_hot_key_instead_of_broadcasting(s
         assert max(bag(salted.select(F.spark_partition_id())).values()) < len(keys) / 3
     assert bag(salted) == bag(small.attach(rows, "id", found="value"))
     assert bag(salted, "found") == {(1,): 3000, (2,): 1, (None,): 2}
+    assert "hot" in final_plan(salted) and "cold" not in final_plan(salted)
 
 
 @pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin")])

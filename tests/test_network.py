@@ -3,8 +3,8 @@ from collections import defaultdict
 
 import pytest
 
-from spokeflow.operators.network import connected_components, fleet_drift, service_areas
-from spokeflow.session import temporary_settings
+from spokeflow.functions.graph import connected_components
+from spokeflow.operators.network import fleet_drift, service_areas
 from tests.helpers import bag, frame, master_frame, od, rides_frame
 
 
@@ -20,16 +20,13 @@ def test_components_are_joined_across_partitions(spark):
     }
     links = [(f"{name}-{a}", f"{name}-{b}") for name, pairs in groups.items() for a, b in pairs]
     random.Random(2).shuffle(links)
-    small_partitions = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    }
-    with temporary_settings(spark, small_partitions):
-        labels = bag(connected_components(frame(spark, links, "a string, b string")))
+    links = frame(spark, links, "a string, b string")
+    labels = bag(connected_components(links, links_per_task=100))
     members = defaultdict(list)
     for node, label in labels.elements():
         members[label].append(node.split("-")[0])
     assert sorted(members.values()) == [["chain"] * 2001, ["hub"] * 1500, ["pair"] * 2]
+    assert sorted(members) == ["chain-0", "hub-0", "pair-0"]
 
 
 def test_a_link_counts_both_directions_and_only_listed_stations(spark):
