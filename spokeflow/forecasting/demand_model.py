@@ -8,18 +8,16 @@ from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.forecasting.features import SEED, encode, with_station_code
+from spokeflow.forecasting.features import SEED, encode, station_codes
 from spokeflow.functions.lookup import broadcast_if_small
 from spokeflow.session import pin, pin_and_measure
 from spokeflow.sources.storage import Location, escape_glob
 
-MODEL_INPUTS = ("binned_code", "dow", "hour", "day_part_code")
+MODEL_INPUTS = ("station_code", "dow", "hour", "day_part_code")
 
-# One in this many station bins starts at an evenly spaced code, whatever the demand.
-_EVEN_BIN_RATIO = 4
 _CELLS_PER_TASK = 8_000
 # Every task carries the trees since the last checkpoint, and each tree takes a job per level.
 _TREES_PER_CHECKPOINT = 4
@@ -32,7 +30,7 @@ class Boosting:
     n_estimators: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
-    max_bins: int = 256
+    max_bins: int = 1024
     seed: int = SEED
 
 
@@ -41,35 +39,6 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return assembler.transform(rows)
 
 
-def _training_sums(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per ``keys``, the number of training rows as ``weight`` and their outflow as ``total``."""
-    return rows.groupBy(*keys).agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-
-
-def _training_mean() -> Column:
-    return F.try_divide("total", "weight")
-
-
-def _binned_codes(slots: DataFrame, max_bins: int) -> DataFrame:
-    """Station codes, each with the first code of its bin. Up to ``max_bins`` stations, its own.
-
-    With more stations, a hub in a bin of quiet neighbours could never be told from them. So those
-    that add most to the variance of the training rows' outflow get bins of their own.
-    """
-    stations = with_station_code(_training_sums(slots, "station_id"))
-    count, mean = stations.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("weight"))).first()
-    code = F.col("station_code")
-    variance = F.col("weight") * (_training_mean() - F.lit(mean)) ** 2
-    standing_out = stations.orderBy(variance.desc_nulls_last(), code).limit(max_bins).select(code)
-
-    spacing = math.ceil(count * _EVEN_BIN_RATIO / max_bins) or 1
-    own = [edge for (first,) in standing_out.collect() for edge in (first, first + 1)]
-    wanted = dict.fromkeys([0, *range(0, count, spacing), *(edge for edge in own if edge < count)])
-    starts = F.expr(f"array({', '.join(f'{start}L' for start in list(wanted)[:max_bins])})")
-    binned = F.array_max(F.filter(starts, lambda start: start <= code))
-    return stations.select("station_id", code, binned.alias("binned_code"))
-
-
 @dataclass(frozen=True)
 class DemandModel:
     """The station codes and the trees over them. Without training rows there are no trees."""
@@ -81,21 +50,26 @@ class DemandModel:
     def train(cls, features: DataFrame, boosting: Boosting = Boosting()) -> DemandModel:
         """Give all stations of ``features`` a code and learn from the rows that aren't ``is_test``.
 
-        Trees can tell rows apart only by their bins, and under squared error the rows of one
-        combination of bins act like their mean, weighted by their number. So the rows are reduced
-        to such cells in one pass, and the boosting costs the same for any amount of history.
+        Under squared error, the rows of one station, weekday and hour act like their mean, weighted
+        by their number. So the rows are reduced to such cells in one pass. The cells and the tasks
+        that boost over them grow with the stations, but not with the length of the history.
         """
-        weight = (~F.col("is_test")).cast("int")
-        weighted = features.withColumns({"weight": weight, "total": weight * F.col("outflow")})
-        slots = pin(_training_sums(weighted, "station_id", "dow", "hour", "day_part"))
-        codes = _binned_codes(slots, boosting.max_bins)
-        cells = _training_sums(encode(slots.where(F.col("weight") > 0), codes), *MODEL_INPUTS)
+        known = F.when(~F.col("is_test"), F.col("outflow"))
+        slots = pin(
+            features.groupBy("station_id", "dow", "hour", "day_part").agg(
+                F.count(known).alias("weight"), F.sum(known).alias("total")
+            )
+        )
+        codes = station_codes(slots)
+        cells = encode(slots.where(F.col("weight") > 0), codes).select(
+            *MODEL_INPUTS, "weight", (F.col("total") / F.col("weight")).alias("label")
+        )
         cells, counts = pin_and_measure(cells, cells=F.count("*"))
         if counts["cells"] == 0:
             return cls(codes, None)
         tasks = math.ceil(counts["cells"] / _CELLS_PER_TASK)
         arranged = cells.repartition(tasks, *MODEL_INPUTS).sortWithinPartitions(*MODEL_INPUTS)
-        examples = pin(_with_vector(arranged).withColumn("label", _training_mean()))
+        examples = pin(_with_vector(arranged))
         learner = GBTRegressor(
             lossType="squared",
             weightCol="weight",

@@ -37,14 +37,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     return left.join(right.withColumnsRenamed(renamed), same, "left").drop(*renamed.values())
 
 
-def with_station_code(stations: DataFrame) -> DataFrame:
-    """Add ``station_code`` to one row per id: its place from 0 in text order, a null id last."""
-    return number_rows(stations, ascending("station_id"), "station_code")
-
-
 def station_codes(features: DataFrame) -> DataFrame:
-    """(station_id, station_code) for the ids that occur in the feature rows."""
-    return with_station_code(features.select("station_id").distinct())
+    """Each id of the feature rows and its ``station_code``: its place in text order, null last."""
+    stations = features.select("station_id").distinct()
+    return number_rows(stations, ascending("station_id"), "station_code")
 
 
 def day_part_code() -> Column:

@@ -45,22 +45,15 @@ def test_held_out_outflows_never_reach_the_model(split, run):
     assert_same_rows(predictions(other.predict(split)), predictions(run.model.predict(split)))
 
 
-def test_more_stations_than_bins_share_bins_with_their_neighbours(split):
-    model = DemandModel.train(split, Boosting(n_estimators=1, max_depth=2, max_bins=4))
-    bins = [row["binned_code"] for row in records(model.codes.orderBy("station_code"))]
-    assert bins == sorted(bins) and len(set(bins)) == 4 < len(bins)
-    assert model.predict(split).where("prediction IS NULL").isEmpty()
-
-
-def test_a_hub_of_the_training_rows_gets_a_bin_of_its_own(spark):
-    outflows = dict.fromkeys(range(200), 1) | {77: 500}
+def test_the_model_is_given_every_stations_own_code(spark):
+    outflows = dict.fromkeys(range(700), 1) | {477: 500}
     rows = [od(f"ST-{number:03d}", trips=trips) for number, trips in outflows.items()]
-    held_out_peak = od("ST-120", trips=10**6, day="20260309")
-    features = demand_rows(rides_frame(spark, [*rows, held_out_peak]))
-    features = features.withColumn("is_test", F.col("outflow") == 10**6)
-    model = DemandModel.train(features, Boosting(n_estimators=1, max_depth=2, max_bins=4))
-    assert bag(model.codes, "binned_code") == {(0,): 1, (1,): 76, (77,): 1, (78,): 122}
-    assert bag(model.predict(features), "prediction") == {(1.0,): 200, (500.0,): 1}
+    features = demand_rows(rides_frame(spark, rows)).withColumn("is_test", F.lit(False))
+    model = DemandModel.train(features, Boosting(n_estimators=1, max_depth=2))
+    assert MODEL_INPUTS == ("station_code", "dow", "hour", "day_part_code")
+    assert bag(model.codes) == {(f"ST-{number:03d}", number): 1 for number in outflows}
+    assert "feature 0 <= 476.5" in model.trees.toDebugString
+    assert bag(model.predict(features), "outflow", "prediction") == {(1, 1.0): 699, (500, 500.0): 1}
 
 
 def test_the_log_keeps_earlier_runs_and_leads_to_the_saved_model(split, run, warehouse):
