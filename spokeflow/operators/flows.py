@@ -68,17 +68,22 @@ def balance(rides: DataFrame, by: Sequence[str] = STATION_HOUR) -> DataFrame:
     return _with_net_flow(_summed(legs, "station_id", *by))
 
 
-def balance_by_basis(rides: DataFrame, by: Sequence[str] = STATION_HOUR) -> DataFrame:
-    """:func:`balance` with outflow by departure time and inflow by arrival time.
+def once_per_side(rides: DataFrame) -> DataFrame:
+    """Rides that leave a station only by departure time, and reach one only by arrival time.
 
-    Most rides are delivered under both bases, so this counts each of them once per side.
+    Most rides are delivered under both bases, so sums of these count real bikes.
     """
     basis = F.col("agg_basis")
     own_side = {
         "origin_id": F.when(basis == DEPARTURE_BASIS, F.col("origin_id")),
         "dest_id": F.when(basis == ARRIVAL_BASIS, F.col("dest_id")),
     }
-    return balance(rides.withColumns(own_side), by)
+    return rides.withColumns(own_side)
+
+
+def balance_by_basis(rides: DataFrame, by: Sequence[str] = STATION_HOUR) -> DataFrame:
+    """:func:`balance` with outflow by departure time and inflow by arrival time."""
+    return balance(once_per_side(rides), by)
 
 
 def flow_sums(rides: DataFrame, by: Sequence[str] = STATION_HOUR) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,20 +43,27 @@ def daily_drawdown(rides: DataFrame) -> DataFrame:
 def target_stock(
     drawdown: DataFrame, info: DataFrame, service_level: float = SERVICE_LEVEL
 ) -> DataFrame:
-    """The fewest starting bikes and free docks that would have lasted on a share of the days.
+    """The smallest pair of starting bikes and free docks that both lasted on a share of the days.
 
-    Working days and weekends get a target each, from the station's days with rides.
-    ``fits_docks`` tells whether there are docks enough for both; null if their number is unknown.
+    Of pairs with the same sum, that with fewer bikes wins. Working days and weekends get a target
+    each, from the station's days with rides, whose number the calendar bounds. ``fits_docks`` tells
+    whether there are docks enough for both; null if their number is unknown.
     """
+    by_docks = F.sort_array(F.collect_list(F.struct("docks_needed", "bikes_needed")))
+    kinds = drawdown.groupBy("station_id", is_working_day().alias("working_day")).agg(
+        F.count("*").alias("ride_days"), by_docks.alias("days")
+    )
+    wanted = F.greatest(F.ceil(F.col("ride_days") * Decimal(str(service_level))), F.lit(1))
 
-    def enough(needed: str) -> Column:
-        quantile = f"percentile_disc({float(service_level)}D) WITHIN GROUP (ORDER BY {needed})"
-        return F.expr(quantile).cast("bigint")
+    def pair_with(bikes: Column) -> Column:
+        served = F.filter("days", lambda day: day["bikes_needed"] <= bikes)
+        docks = F.try_element_at(served, wanted.cast("int"))["docks_needed"]
+        pair = bikes.alias("target_bikes"), docks.alias("target_free_docks")
+        return F.when(docks.isNotNull(), F.struct(bikes + docks, *pair))
 
-    targets = drawdown.groupBy("station_id", is_working_day().alias("working_day")).agg(
-        F.count("*").alias("ride_days"),
-        enough("bikes_needed").alias("target_bikes"),
-        enough("docks_needed").alias("target_free_docks"),
+    best = F.array_min(F.transform(F.array_distinct("days.bikes_needed"), pair_with))
+    targets = kinds.withColumn("best", best).select(
+        "station_id", "working_day", "ride_days", "best.target_bikes", "best.target_free_docks"
     )
     fits = F.col("target_bikes") + F.col("target_free_docks") <= F.col("docks")
     return targets.join(station_docks(info), "station_id", "left").withColumn("fits_docks", fits)

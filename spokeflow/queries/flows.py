@@ -75,8 +75,12 @@ def rush_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_rush_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The morning-rush trips between districts, which the trucks have to drive the other way."""
-    rush_rides = read_rides(spark, data_dir).where(in_morning_rush())
+    """The morning-rush trips between districts, which the trucks have to drive the other way.
+
+    Each ride counts once, by its time of departure.
+    """
+    rides = read_rides(spark, data_dir)
+    rush_rides = rides.where(in_morning_rush() & (rides.agg_basis == flows.DEPARTURE_BASIS))
     return network.district_flows(rush_rides, read_info(spark, data_dir))
 
 

@@ -60,7 +60,8 @@ SELECT nullif(trim(a.district, ' '), '') AS origin_district,
     sum(trips)::BIGINT AS trips, count(DISTINCT (origin_id, dest_id)) AS routes
 FROM rides LEFT JOIN first_listing a ON origin_id = a.station_id
            LEFT JOIN first_listing b ON dest_id = b.station_id
-WHERE hour BETWEEN 7 AND 9 AND origin_id IS NOT NULL AND dest_id IS NOT NULL GROUP BY 1, 2"""
+WHERE hour BETWEEN 7 AND 9 AND agg_basis = '출발시간' AND origin_id IS NOT NULL AND dest_id IS NOT NULL
+GROUP BY 1, 2"""
 
 _ROUTES = """
 routes AS (

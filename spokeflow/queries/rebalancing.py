@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators import shortages, stock, transfers
+from spokeflow.operators.flows import once_per_side
 from spokeflow.plans import layers
 from spokeflow.queries.common import read_info, read_net_flow, read_positions, read_rides
 from spokeflow.queries.flows import net_flow_by_hour
@@ -97,14 +98,20 @@ def station_daily_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_target_stock(
     spark: SparkSession, data_dir: str, service_level: float = stock.SERVICE_LEVEL
 ) -> DataFrame:
-    """The bikes and free docks to start each station's day with, to last on nine days in ten."""
-    drawdown = station_daily_drawdown(spark, data_dir)
+    """The bikes and free docks to start each station's day with, to last on nine days in ten.
+
+    Both last on the same nine days. Each ride counts once per side, since docks hold real bikes.
+    """
+    drawdown = stock.daily_drawdown(once_per_side(read_rides(spark, data_dir)))
     return stock.target_stock(drawdown, read_info(spark, data_dir), service_level)
 
 
 def rush_same_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each station's morning shortages riders bring back the same day."""
-    return stock.same_day_returns(read_rides(spark, data_dir))
+    """How much of each station's morning shortages riders bring back the same day.
+
+    Each ride counts once per side.
+    """
+    return stock.same_day_returns(once_per_side(read_rides(spark, data_dir)))
 
 
 def nearest_surplus_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,35 +55,48 @@ SELECT station_id, min(base_date) AS first_date, max(base_date) AS last_date,
     count(*) AS run_days, -sum(balance)::BIGINT AS shortage_bikes
 FROM runs GROUP BY station_id, run HAVING count(*) >= 5"""
 
-STATION_DAILY_DRAWDOWN = f"""{LAYERS},
-stocks AS (
+_OWN_SIDE = "agg_basis = CASE WHEN leaving > 0 THEN '출발시간' ELSE '도착시간' END"
+
+_DRAWDOWN = """
+WITH stocks AS (
     SELECT station_id, base_date, base_time, sum(arriving - leaving)
         OVER (PARTITION BY station_id, base_date ORDER BY base_time)::BIGINT AS stock
-    FROM legs)
+    FROM legs WHERE {counted})
 SELECT station_id, base_date, greatest(-min(stock), 0) AS bikes_needed,
     greatest(max(stock), 0) AS docks_needed,
     CASE WHEN min(stock) < 0 THEN first(base_time ORDER BY stock, base_time) END AS low_time,
     arg_max(stock, base_time) AS day_net_flow
 FROM stocks GROUP BY station_id, base_date"""
 
+STATION_DAILY_DRAWDOWN = f"{LAYERS} FROM ({_DRAWDOWN.format(counted='true')})"
+
 STATION_TARGET_STOCK = f"""{LAYERS}, {FIRST_LISTING},
+days AS (SELECT *, isodow(base_date) <= 5 AS working_day
+         FROM ({_DRAWDOWN.format(counted=_OWN_SIDE)})),
+pairs AS (
+    SELECT DISTINCT station_id, working_day,
+        a.bikes_needed AS target_bikes, b.docks_needed AS target_free_docks
+    FROM days a JOIN days b USING (station_id, working_day)),
 targets AS (
-    SELECT station_id, isodow(base_date) <= 5 AS working_day, count(*) AS ride_days,
-        list(bikes_needed ORDER BY bikes_needed)[(9 * count(*) + 9) // 10] AS target_bikes,
-        list(docks_needed ORDER BY docks_needed)[(9 * count(*) + 9) // 10] AS target_free_docks
-    FROM ({STATION_DAILY_DRAWDOWN}) GROUP BY 1, 2),
+    SELECT station_id, working_day, count(*) AS ride_days, target_bikes, target_free_docks
+    FROM pairs JOIN days USING (station_id, working_day) GROUP BY 1, 2, 4, 5
+    HAVING 10 * count_if(bikes_needed <= target_bikes AND docks_needed <= target_free_docks)
+        >= 9 * count(*)
+    QUALIFY row_number() OVER (PARTITION BY station_id, working_day
+        ORDER BY target_bikes + target_free_docks, target_bikes) = 1),
 capacity AS (SELECT station_id, {number("f.docks")} AS docks FROM first_listing f)
 SELECT *, target_bikes + target_free_docks <= docks AS fits_docks
 FROM targets LEFT JOIN (FROM capacity WHERE docks > 0) USING (station_id)"""
 
 RUSH_SAME_DAY_RETURNS = f"""{LAYERS},
-later AS (
-    SELECT station_id, base_date, sum(arriving - leaving) AS gain
-    FROM legs WHERE hour > 9 GROUP BY ALL)
+days AS (
+    SELECT station_id, base_date, sum(arriving - leaving) FILTER (hour BETWEEN 7 AND 9) AS balance,
+        sum(arriving - leaving) FILTER (hour > 9) AS gain
+    FROM legs WHERE {_OWN_SIDE} GROUP BY ALL)
 SELECT station_id, count(*) AS shortage_days, -sum(balance)::BIGINT AS shortage_bikes,
     sum(least(greatest(coalesce(gain, 0), 0), -balance))::BIGINT AS returned_bikes,
     returned_bikes / shortage_bikes AS returned_share
-FROM balances LEFT JOIN later USING (station_id, base_date) WHERE balance < 0 GROUP BY station_id"""
+FROM days WHERE balance < 0 GROUP BY station_id"""
 
 LOCATED_PAIRS = f"""{LAYERS},
 located AS (
