@@ -6,15 +6,19 @@ or the date line, and its cells are as wide in one city as in any other.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 # A cube with more distinct positions than this is too crowded to pair them all.
 CROWD = 512
-_RADIUS_STEP = 3
+# A power of two, so that the cubes of one width lie exactly within those of the one before.
+_WIDTH_STEP = 4
+_POSITIONS_PER_CUBE = 16
 
 
 def is_located(lat: str = "lat", lon: str = "lon") -> Column:
@@ -44,26 +48,35 @@ def grid_cell(lat: str, lon: str, width_m: float, shift: float = 0.0) -> Column:
     return F.xxhash64(*_grid_position(lat, lon, width_m, shift))
 
 
+def cells_in_reach(lat: str, lon: str, width_m: float, shift: float, radius_m: int) -> Column:
+    """The ids of the wide cubes that come within ``radius_m`` of a point, its own among them."""
+    reach = (radius_m + 1) / width_m
+    ends = zip(*[_grid_position(lat, lon, width_m, shift + way * reach) for way in (-1, 1)])
+    return F.array_distinct(F.array(*[F.xxhash64(*corner) for corner in product(*ends)]))
+
+
 def _cube_width(radius_m: int) -> int:
     return 2 * (radius_m + 1)
 
 
-def search_radii(points: DataFrame, radius_m: int, crowd: int = CROWD) -> list[int]:
-    """The radii in which to search ``points`` (lat, lon), growing to ``radius_m``.
+def cube_widths(points: DataFrame, radius_m: int, crowd: int = CROWD) -> list[float]:
+    """The shrinking widths of the cubes through which a search closes in on ``points`` (lat, lon).
 
-    That is only ``radius_m`` itself unless its cubes are crowded. Then the search starts with a
-    radius whose cubes are not, so that most of a crowd is done with before the circles widen.
+    There are none unless the points are crowded. The last cubes hold few positions, or are too
+    small for distances in whole metres to tell their positions apart.
     """
-    positions = points.select("lat", "lon").distinct()
+    positions = points.toDF("lat", "lon").distinct()
 
-    def is_crowded(radius: int) -> bool:
-        cubes = positions.groupBy(grid_cell("lat", "lon", _cube_width(radius))).count()
-        return not cubes.where(F.col("count") > crowd).isEmpty()
+    def is_crowded(width: float, most: int) -> bool:
+        cubes = positions.groupBy(grid_cell("lat", "lon", width)).count()
+        return not cubes.where(F.col("count") > most).isEmpty()
 
-    radii = [radius_m]
-    while radii[0] > 0 and is_crowded(radii[0]):
-        radii.insert(0, radii[0] // _RADIUS_STEP)
-    return radii
+    if not is_crowded(_cube_width(radius_m), crowd):
+        return []
+    widths = [_cube_width(radius_m) / _WIDTH_STEP]
+    while widths[-1] > 1 and is_crowded(widths[-1], _POSITIONS_PER_CUBE):
+        widths.append(widths[-1] / _WIDTH_STEP)
+    return widths
 
 
 def join_nearby(
@@ -93,3 +106,45 @@ def join_nearby(
         .withColumn("distance_m", distance_m(*left_point, *right_point))
         .where(F.col("distance_m") <= radius_m)
     )
+
+
+def join_nearest_candidates(
+    left: DataFrame,
+    left_point: tuple[str, str],
+    right: DataFrame,
+    right_point: tuple[str, str],
+    on: str,
+    radius_m: int,
+    widths: Sequence[float],
+) -> DataFrame:
+    """Some pairs of :func:`join_nearby`, among them all the nearest of each distinct left row.
+
+    One right row stands for each cube of the first of ``widths``. A cube is opened, into those of
+    the next width and at last into its rows, only if it could hold a row as near as the nearest
+    seen so far. So two crowds are never paired out.
+    """
+    if not widths:
+        return join_nearby(left, left_point, right, right_point, on, radius_m)
+
+    def in_cubes(rows: DataFrame, name: str, width: float) -> DataFrame:
+        return rows.withColumn(name, grid_cell(*right_point, width))
+
+    def one_per_cube(width: float) -> DataFrame:
+        cubes = in_cubes(right, "inner", width).groupBy(on, "inner")
+        return cubes.agg(F.min(F.struct(*right_point)).alias("at")).select(on, "inner", "at.*")
+
+    def margin(width: float) -> int:
+        """A cube's diagonal, and a metre for the rounding of two distances."""
+        return math.ceil(width * math.sqrt(3)) + 1
+
+    distance, reach = F.col("distance_m"), radius_m + margin(widths[0])
+    nearest = F.least(F.min(distance).over(Window.partitionBy(*left.columns)), F.lit(radius_m))
+    pairs = join_nearby(left, left_point, one_per_cube(widths[0]), right_point, on, reach)
+    for width, contents in zip(widths, [*map(one_per_cube, widths[1:]), right]):
+        opened = pairs.withColumn("opens", distance - margin(width) <= nearest).where("opens")
+        pairs = (
+            opened.select(*left.columns, F.col("inner").alias("outer"))
+            .join(in_cubes(contents, "outer", width), [on, "outer"])
+            .withColumn("distance_m", distance_m(*left_point, *right_point))
+        )
+    return pairs.where(distance <= radius_m).drop("outer")

@@ -1,90 +1,147 @@
 """The part of transfer planning that runs inside a task: one map tile on one date at a time.
 
-The module imports nothing from the package, so that it can travel to the executors with the tasks.
+Serving routes shortest first moves the same bikes as serving, in any order, a route that is the
+shortest open one of both its ends. Such a route is found by going from nearest partner to nearest
+partner, so no list of routes is ever made. The module imports nothing from the package, so that it
+can travel to the executors with the tasks.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 
-OUTCOME = pa.schema(
-    [
-        ("day", pa.int32()),
-        ("from_id", pa.string()),
-        ("to_id", pa.string()),
-        ("bikes", pa.int64()),
-        ("distance_m", pa.int32()),
-    ]
+OUTCOME = pa.struct(
+    {
+        "base_date": pa.date32(),
+        "from_id": pa.string(),
+        "to_id": pa.string(),
+        "bikes": pa.int64(),
+        "distance_m": pa.int32(),
+    }
 )
-_BATCH_ROWS = 10_000
-
-
-class Tile:
-    """The sites of one tile. Each is a queue of [station id, bikes to give or take], by id."""
-
-    def __init__(self):
-        self.queues: dict[str, deque[list]] = defaultdict(deque)
-        self.waiting: set[str] = set()
-
-    def serve(self, routes: list[tuple[str, str]]) -> Iterator[tuple[str, str, int]]:
-        """Move bikes along equally long routes between sites, in the order of the stations' ids.
-
-        What a route to another tile moves is unknown here. Its site waits from then on, and so
-        does every site whose turn comes to trade with a waiting one.
-        """
-        turns = sorted((route, route) for route in routes)
-        while turns:
-            stations, route = heapq.heappop(turns)
-            givers, takers = map(self.queues.get, route)
-            if any(queue is not None and not queue for queue in (givers, takers)):
-                continue
-            if givers is None or takers is None or not self.waiting.isdisjoint(route):
-                self.waiting.update(route)
-                continue
-            if stations == (givers[0][0], takers[0][0]):
-                bikes = min(givers[0][1], takers[0][1])
-                yield *stations, bikes
-                for queue in (givers, takers):
-                    queue[0][1] -= bikes
-                    if queue[0][1] == 0:
-                        queue.popleft()
-            if givers and takers:
-                heapq.heappush(turns, ((givers[0][0], takers[0][0]), route))
-
-    def unsettled(self) -> Iterator[list]:
-        """The stations of the waiting sites, with the bikes they still have to give or take."""
-        for site in self.waiting:
-            yield from self.queues.get(site, ())
-
-
-def _settle(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for (day, _), tile_rows in groupby(rows, key=itemgetter(0, 1)):
-        tile = Tile()
-        for distance_m, level in groupby(tile_rows, key=itemgetter(2)):
-            if distance_m is None:
-                for *_, site, station_id, bikes in level:
-                    tile.queues[site].append([station_id, bikes])
-            else:
-                for move in tile.serve([row[3:5] for row in level]):
-                    yield day, *move, distance_m
-        for station_id, bikes in tile.unsettled():
-            yield day, station_id, None, bikes, None
-
-
-def settle_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn sorted rows of (day, tile, distance_m, site, other, bikes) into moves and leftovers.
-
-    In each tile the stations come first: they have no distance, and ``other`` is their id. Then
-    the routes from ``site`` to the site ``other`` stream past, shortest first, and are not kept.
-    In the outcome, a row without ``to_id`` is a station that is left for the next pass.
+_SITES_PER_CLUSTER = 512
+
+
+@dataclass(eq=False)
+class Site:
+    """The givers, or the takers, at one position: a queue of [station id, bikes], by id.
+
+    A site of another tile *waits*, since what becomes of it is unknown here. So does any site whose
+    nearest open partner waits.
     """
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    outcome = _settle(rows)
-    while chunk := list(islice(outcome, _BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=OUTCOME)
+
+    queue: deque[list] = field(default_factory=deque)
+    gives: bool = False
+    is_own: bool = False
+    waits: bool = False
+    point: np.ndarray | None = None
+
+
+def _clusters(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve some of the points along their widest axis until each part is small."""
+    if len(members) > _SITES_PER_CLUSTER:
+        along = points[members, np.ptp(points[members], axis=0).argmax()]
+        for half in np.array_split(members[np.argsort(along)], 2):
+            yield from _clusters(points, half)
+    elif len(members):
+        yield members
+
+
+class OpenSites:
+    """One side's sites in compact clusters, of which a search opens only the nearest."""
+
+    def __init__(self, sites: list[Site], earth_m: float):
+        self._earth_m, points = earth_m, np.array([site.point for site in sites]).reshape(-1, 3)
+        clusters = list(_clusters(points, np.arange(len(sites))))
+        self._sites = [[sites[member] for member in members] for members in clusters]
+        self._points = [points[members] for members in clusters]
+        self._places = {
+            site: (cluster, place)
+            for cluster, members in enumerate(self._sites)
+            for place, site in enumerate(members)
+        }
+        self._open = np.array([len(members) for members in clusters])
+        self._centres = np.array([near.mean(axis=0) for near in self._points]).reshape(-1, 3)
+        self._radii = [self._metres(*both).max() for both in zip(self._points, self._centres)]
+
+    def nearest(self, point: np.ndarray, radius_m: int) -> tuple[int, Site] | None:
+        """The nearest open site in whole metres; of several, that whose next id is smallest."""
+        bounds, found = self._metres(self._centres, point) - self._radii, []
+        order = np.argsort(bounds)
+        for cluster in order[self._open[order] > 0]:
+            if bounds[cluster] > radius_m + 1:
+                break
+            metres = np.floor(self._metres(self._points[cluster], point) + 0.5)
+            if (least := np.fmin.reduce(metres)) < radius_m:
+                radius_m, found = int(least), []
+            found += [self._sites[cluster][place] for place in np.flatnonzero(metres == radius_m)]
+        return (radius_m, min(found, key=lambda site: site.queue[0][0])) if found else None
+
+    def close(self, site: Site) -> None:
+        """Leave a site that has nothing left out of all further searches."""
+        cluster, place = self._places[site]
+        self._points[cluster][place] = np.nan
+        self._open[cluster] -= 1
+
+    def _metres(self, points: np.ndarray, point: np.ndarray) -> np.ndarray:
+        offsets = points - point
+        return 2 * self._earth_m * np.arcsin(np.sqrt(np.einsum("ij,ij->i", offsets, offsets)) / 2)
+
+
+def _sites_of(stations: pa.Table) -> list[Site]:
+    sites = defaultdict(Site)
+    for row in stations.drop_columns("base_date").sort_by("station_id").to_pylist():
+        site = sites[row["balance"] > 0, row["lat"], row["lon"]]
+        site.queue.append([row["station_id"], abs(row["balance"])])
+        site.is_own = row["home"] == row["tile"]
+    for (gives, *degrees), site in sites.items():
+        lat, lon = map(math.radians, degrees)
+        ring = math.cos(lat)
+        site.point = np.array([ring * math.cos(lon), ring * math.sin(lon), math.sin(lat)])
+        site.gives, site.waits = gives, not site.is_own
+    return list(sites.values())
+
+
+def _serve(start: Site, sides: dict[bool, OpenSites], radius_m: int) -> Iterator[tuple]:
+    """Make moves until a site has nothing left, has no partner, or has to wait."""
+    chain = []
+    while start.queue and not start.waits:
+        chain = chain or [start]
+        found = sides[not chain[-1].gives].nearest(chain[-1].point, radius_m)
+        if found is None:
+            return
+        metres, partner = found
+        if partner.waits:
+            for site in chain:
+                site.waits = True
+        elif chain[-2:-1] != [partner]:
+            chain.append(partner)
+        else:
+            taker, giver = sorted((chain.pop(), chain.pop()), key=lambda site: site.gives)
+            bikes = min(giver.queue[0][1], taker.queue[0][1])
+            yield giver.queue[0][0], taker.queue[0][0], bikes, metres
+            for site in (giver, taker):
+                site.queue[0][1] -= bikes
+                if site.queue[0][1] == 0:
+                    site.queue.popleft()
+                if not site.queue:
+                    sides[site.gives].close(site)
+
+
+def settle_tile(stations: pa.Table, radius_m: int, earth_m: float) -> pa.Table:
+    """A tile's moves. A row without ``to_id`` is a station that is left for the next pass."""
+    sites, day = _sites_of(stations), stations["base_date"][0].as_py()
+    sides = {
+        gives: OpenSites([site for site in sites if site.gives == gives], earth_m)
+        for gives in (True, False)
+    }
+    rows = [(day, *move) for site in sites for move in _serve(site, sides, radius_m)]
+    unsettled = (entry for site in sites if site.is_own and site.waits for entry in site.queue)
+    rows += [(day, station_id, None, bikes, None) for station_id, bikes in unsettled]
+    return pa.Table.from_struct_array(pa.array(rows, OUTCOME))

@@ -1,8 +1,8 @@
 """Where the trucks can fetch the bikes that stations lack in the morning.
 
-Both jobs search between *sites*, the distinct positions, so any number of stations listed at the
-same coordinates adds no pairs. A site is known by its smallest station id. Where many sites crowd
-together, the search starts in small circles and widens only for the stations that are still open.
+Neither job pairs out a crowd of stations. The search for donors closes in through ever smaller
+cubes of space. The plan sends each map tile just its stations and those around its border, and the
+tile looks up a station's nearest open partner only when it needs one.
 """
 
 from __future__ import annotations
@@ -14,10 +14,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geo import CROWD, grid_cell, is_located, join_nearby, search_radii
+from spokeflow.functions.geo import (
+    CROWD,
+    EARTH_RADIUS_M,
+    cells_in_reach,
+    cube_widths,
+    grid_cell,
+    is_located,
+    join_nearest_candidates,
+)
 from spokeflow.functions.ranking import sort_hash
 from spokeflow.operators import transfer_tasks
-from spokeflow.operators.flows import balance
 from spokeflow.session import pin, pin_and_measure, pin_as_table
 
 cloudpickle.register_pickle_by_value(transfer_tasks)
@@ -32,7 +39,6 @@ _MIN_TILE_RADII = len(_TILE_SHIFTS)
 
 _STATION_DAY = ["station_id", "base_date"]
 _FROM = ("from_lat", "from_lon")
-_TO = ("to_lat", "to_lon")
 
 
 def _located(balances: DataFrame, positions: DataFrame) -> DataFrame:
@@ -41,16 +47,6 @@ def _located(balances: DataFrame, positions: DataFrame) -> DataFrame:
     return pin(unbalanced.join(positions.where(is_located()), "station_id"))
 
 
-def _with_nearest(short: DataFrame, donors: DataFrame, radius_m: int) -> DataFrame:
-    """Add the ``nearest`` donor within the radius, or null."""
-    nearest = (
-        join_nearby(short, ("lat", "lon"), donors, _FROM, "base_date", radius_m)
-        .groupBy(sort_hash(*_STATION_DAY), *_STATION_DAY)
-        .agg(F.min(F.struct("distance_m", "donor_id", "donor_surplus")).alias("nearest"))
-    )
-    return short.join(nearest.select(*_STATION_DAY, "nearest"), _STATION_DAY, "left")
-
-
 def nearest_donors(
     balances: DataFrame, positions: DataFrame, radius_m: int = RADIUS_M, crowd: int = CROWD
 ) -> DataFrame:
@@ -67,12 +63,14 @@ def nearest_donors(
             F.min_by("balance", "station_id").alias("donor_surplus"),
         )
     )
-    searching, done = stations.where(F.col("balance") < 0), []
-    for radius in search_radii(stations, radius_m, crowd)[:-1]:
-        searched = pin_as_table(_with_nearest(searching, donors, radius))
-        done.append(searched.where(F.col("nearest").isNotNull()))
-        searching = searched.where(F.col("nearest").isNull()).drop("nearest")
-    return reduce(DataFrame.unionByName, done, _with_nearest(searching, donors, radius_m)).select(
+    short = stations.where(F.col("balance") < 0)
+    widths = cube_widths(donors.select(*_FROM), radius_m, crowd)
+    nearest = (
+        join_nearest_candidates(short, ("lat", "lon"), donors, _FROM, "base_date", radius_m, widths)
+        .groupBy(sort_hash(*_STATION_DAY), *_STATION_DAY)
+        .agg(F.min(F.struct("distance_m", "donor_id", "donor_surplus")).alias("nearest"))
+    )
+    return short.join(nearest.select(*_STATION_DAY, "nearest"), _STATION_DAY, "left").select(
         *_STATION_DAY,
         (-F.col("balance")).alias("shortage"),
         "nearest.donor_id",
@@ -86,39 +84,17 @@ def plan_transfers(
     positions: DataFrame,
     radius_m: int = RADIUS_M,
     tile_radii: int = TILE_RADII,
-    crowd: int = CROWD,
 ) -> DataFrame:
     """Each date's moves from surplus to shortage stations at most ``radius_m`` apart.
 
     The plan is exactly what comes of serving all routes one by one, by distance, then ``from_id``,
-    then ``to_id``, each moving as many bikes as it still can. So the plan for a smaller radius is
-    the beginning of this one, and only the stations that it leaves open need a wider search.
+    then ``to_id``, each moving as many bikes as it still can. It is computed in passes over map
+    tiles ``tile_radii`` radii wide. A tile settles all that does not depend on other tiles, and the
+    stations left at the borders meet in the next pass, whose tiles are shifted.
     """
     if tile_radii < _MIN_TILE_RADII:
         raise ValueError(f"tiles must be at least {_MIN_TILE_RADII} radii wide")
-    stations, plans = _located(balances, positions), []
-    for radius in search_radii(stations, radius_m, crowd):
-        if plans:
-            stations = _open_after(stations, plans[-1])
-        plans.append(_plan_within(stations, radius, tile_radii))
-    return reduce(DataFrame.unionByName, plans)
-
-
-def _open_after(stations: DataFrame, moves: DataFrame) -> DataFrame:
-    """The stations that still have a surplus or shortage once the moves are made."""
-    as_rides = {"from_id": "origin_id", "to_id": "dest_id", "bikes": "trips"}
-    moved = balance(moves.withColumnsRenamed(as_rides), ["base_date"])
-    after = stations.join(moved, _STATION_DAY, "left")
-    after = after.withColumn("balance", F.col("balance") + F.zeroifnull("net_flow"))
-    return pin_as_table(after.where(F.col("balance") != 0).select(*stations.columns))
-
-
-def _plan_within(stations: DataFrame, radius_m: int, tile_radii: int) -> DataFrame:
-    """The moves up to one radius, computed in passes over map tiles ``tile_radii`` radii wide.
-
-    A tile settles all that does not depend on other tiles, and the stations left at the borders
-    meet in the next pass, whose tiles are shifted.
-    """
+    stations = _located(balances, positions)
     is_move = F.col("to_id").isNotNull()
     moves = []
     for shift in cycle(_TILE_SHIFTS):
@@ -137,43 +113,11 @@ def _plan_within(stations: DataFrame, radius_m: int, tile_radii: int) -> DataFra
 
 
 def _settle_tiles(stations: DataFrame, radius_m: int, tile_m: int, shift: float) -> DataFrame:
-    """One pass: send each tile its stations and every route that touches them, sorted."""
-    place = ["base_date", "lat", "lon", "gives"]
-    stations = stations.withColumn("gives", F.col("balance") > 0)
-    sites = stations.groupBy(*place).agg(F.min("station_id").alias("site"))
-    sites = sites.withColumn("tile", grid_cell("lat", "lon", tile_m, shift))
-
-    def ends(gives: bool, end: str) -> DataFrame:
-        columns = [F.col(name).alias(f"{end}_{name}") for name in ("site", "tile", "lat", "lon")]
-        return sites.where(F.col("gives") == gives).select("base_date", *columns)
-
-    members = stations.join(sites, place).select(
-        "base_date",
-        "tile",
-        F.lit(None).cast("int").alias("distance_m"),
-        "site",
-        F.col("station_id").alias("other"),
-        F.abs("balance").alias("bikes"),
-    )
-    nearby = join_nearby(ends(True, "from"), _FROM, ends(False, "to"), _TO, "base_date", radius_m)
-    routes = nearby.select(
-        "base_date",
-        F.explode(F.array_distinct(F.array("from_tile", "to_tile"))).alias("tile"),
-        "distance_m",
-        F.col("from_site").alias("site"),
-        F.col("to_site").alias("other"),
-        F.lit(0).alias("bikes"),
-    )
-    details = ["distance_m", "site", "other", "bikes"]
-    return (
-        members.unionByName(routes)
-        .select(F.unix_date("base_date").alias("day"), "tile", *details)
-        .repartition("day", "tile")
-        .sortWithinPartitions("day", "tile", *details)
-        .mapInArrow(
-            transfer_tasks.settle_tiles,
-            "day int, from_id string, to_id string, bikes bigint, distance_m int",
-        )
-        .withColumn("day", F.date_from_unix_date("day"))
-        .withColumnRenamed("day", "base_date")
+    """One pass: send each tile its own stations and those that lie within reach of it."""
+    placed = stations.withColumn("home", grid_cell("lat", "lon", tile_m, shift))
+    tiles = F.explode(cells_in_reach("lat", "lon", tile_m, shift, radius_m))
+    by_tile = placed.withColumn("tile", tiles).groupBy("base_date", "tile")
+    return by_tile.applyInArrow(
+        lambda tile: transfer_tasks.settle_tile(tile, radius_m, EARTH_RADIUS_M),
+        "base_date date, from_id string, to_id string, bikes bigint, distance_m int",
     )
