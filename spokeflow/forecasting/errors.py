@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.forecasting.seasonal import slot_mean_forecast
 from spokeflow.functions.clock import MORNING_RUSH
 from spokeflow.functions.ranking import ascending, top_rows
+from spokeflow.session import pin
+
+MIN_TEST_ROWS = 10
+STANDARD_ERRORS = 2
 
 
 def whole_trips(prediction: Column | str) -> Column:
@@ -51,3 +56,58 @@ def worst_rush_errors(forecast: DataFrame, count: int = 10) -> DataFrame:
     )
     order = [F.desc("abs_error"), *ascending("station_id", "base_date", "hour", "station_name")]
     return top_rows(misses.drop("is_test"), order, count, "error_rank")
+
+
+def station_bias(forecast: DataFrame) -> DataFrame:
+    """Each station's mean error on its held-out rows, and whether that is more than chance.
+
+    The ``verdict`` is ``over`` or ``under`` beyond two standard errors, ``neither`` within them,
+    and ``too_few`` with fewer than ten held-out rows.
+    """
+    outflow, predicted = (
+        F.when(F.col("is_test"), F.col(name)) for name in ("outflow", "predicted_outflow")
+    )
+    error, tests = predicted - outflow, F.count_if("is_test")
+    stations = forecast.dropna(subset="station_id").groupBy("station_id")
+    measured = stations.agg(
+        F.count("*").alias("feature_rows"),
+        tests.alias("test_rows"),
+        F.avg(outflow).alias("mean_outflow"),
+        F.avg(predicted).alias("mean_predicted"),
+        F.avg(error).alias("bias"),
+        mae(predicted).alias("mae"),
+        F.try_divide(F.stddev_samp(error), F.sqrt(tests)).alias("standard_error"),
+    )
+    bias, chance = F.col("bias"), STANDARD_ERRORS * F.col("standard_error")
+    verdict = (
+        F.when(F.col("test_rows") < MIN_TEST_ROWS, "too_few")
+        .when(bias > chance, "over")
+        .when(bias < -chance, "under")
+        .otherwise("neither")
+    )
+    return measured.withColumn("verdict", verdict)
+
+
+def model_skill(forecast: DataFrame) -> DataFrame:
+    """A forecast's held-out errors beside those of the training mean per station, weekday and hour.
+
+    There is a row per day part, and one for ``all``. ``skill`` is the share of the baseline's RMSE
+    that the model saves; below zero, the plain mean does better.
+    """
+    parts = forecast.groupBy(F.col("day_part").alias("segment")).count()
+    whole = forecast.agg(F.lit("all").alias("segment"), F.count("*"))
+    sizes = parts.union(whole).toDF("segment", "feature_rows")
+    tests = pin(slot_mean_forecast(forecast, ~F.col("is_test")))
+
+    def errors(prediction: str, name: str) -> DataFrame:
+        found = errors_by_day_part(tests.dropna(subset="expected_outflow"), prediction)
+        return found.drop("test_rows").toDF("segment", f"{name}_mae", f"{name}_rmse")
+
+    counts = errors_by_day_part(tests, "outflow").select("segment", "test_rows")
+    return (
+        sizes.join(counts, "segment", "left")
+        .fillna(0, "test_rows")
+        .join(errors("predicted_outflow", "model"), "segment", "left")
+        .join(errors("expected_outflow", "baseline"), "segment", "left")
+        .withColumn("skill", 1 - F.try_divide("model_rmse", "baseline_rmse"))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.forecasting.features import join_null_safe
@@ -15,24 +15,28 @@ from spokeflow.session import pin, pin_and_measure
 PRIOR_WEEKS = 12
 
 
-def weekly_mean_forecast(features: DataFrame, first_day: date) -> DataFrame:
-    """Forecast the rows from ``first_day`` on by the earlier mean of their station, dow and hour.
+def slot_mean_forecast(features: DataFrame, is_known: Column) -> DataFrame:
+    """The other rows, with the known rows' mean for their station, dow and hour as expected.
 
-    Where there is none, the mean of all earlier rows stands in and ``used_fallback`` is true.
+    Where there is none, the mean of all known rows stands in and ``used_fallback`` is true.
     """
-    earlier = F.col("base_date") < first_day
-    features, overall = pin_and_measure(features, mean=F.avg(F.when(earlier, F.col("outflow"))))
+    features, overall = pin_and_measure(features, mean=F.avg(F.when(is_known, F.col("outflow"))))
     slot = ("station_id", "dow", "hour")
-    means = features.where(earlier).groupBy(*slot).agg(F.avg("outflow").alias("own_mean"))
-    expected = F.coalesce("own_mean", F.lit(overall["mean"]))
-    return join_null_safe(features.where(~earlier), means, *slot).select(
+    means = features.where(is_known).groupBy(*slot).agg(F.avg("outflow").alias("own_mean"))
+    return join_null_safe(features.where(~is_known), means, *slot).select(
         *features.columns,
-        expected.alias("expected_outflow"),
-        F.rint(expected).cast("bigint").alias("predicted_outflow"),
+        F.coalesce("own_mean", F.lit(overall["mean"])).alias("expected_outflow"),
         F.isnull("own_mean").alias("used_fallback"),
     )
 
 
+def weekly_mean_forecast(features: DataFrame, first_day: date) -> DataFrame:
+    """:func:`slot_mean_forecast` of the rows from ``first_day`` on, also in whole trips."""
+    forecast = slot_mean_forecast(features, F.col("base_date") < first_day)
+    whole = F.rint("expected_outflow").cast("bigint").alias("predicted_outflow")
+    return forecast.select(*features.columns, "expected_outflow", whole, "used_fallback")
+
+
 def _weekday_balances(past: DataFrame, first_day: date, prior_weeks: float) -> DataFrame:
     """(station_id, ahead, predicted_balance) for the weekday 0 to 6 days after ``first_day``."""
     age = F.datediff(F.lit(first_day), "base_date")

@@ -8,14 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.forecasting import errors, profiles, seasonal
+from spokeflow.forecasting import day_ahead, errors, profiles, seasonal
 from spokeflow.operators.shortages import rush_balances
 from spokeflow.plans import training
 from spokeflow.queries.common import read_demand, read_rides
 from spokeflow.sources import tables
 from spokeflow.sources.warehouse import ScratchWarehouse
 
+FIRST_HISTORY_DAY = date(2026, 3, 1)
 FIRST_FORECAST_DAY = date(2026, 5, 18)
+LAST_FORECAST_DAY = date(2026, 5, 31)
 FIRST_NEW_DAY = date(2026, 6, 1)
 BACKTEST_MONTHS = ("202604", "202605")
 TRIAL_STATION = "ST-1645"
@@ -61,6 +63,37 @@ def forecast_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.worst_rush_errors(demand_forecast(spark, data_dir), 10)
 
 
+def forecast_station_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that the all-stations model over- or underestimates throughout.
+
+    A bias counts if it exceeds two standard errors on at least ten held-out rows.
+    """
+    return errors.station_bias(demand_forecast(spark, data_dir))
+
+
+def forecast_model_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-stations model against each station's plain weekday-and-hour mean.
+
+    Both learn from the same rows and are tested on the same held-out ones, overall and by day part.
+    """
+    return errors.model_skill(demand_forecast(spark, data_dir))
+
+
+def forecast_day_ahead(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_FORECAST_DAY,
+    last_day: date = LAST_FORECAST_DAY,
+    history_from: date = FIRST_HISTORY_DAY,
+) -> DataFrame:
+    """Every station's outflow for each hour of each day, forecast the night before.
+
+    Idle hours count too. No ride on or after a day has any part in that day's forecast.
+    """
+    rides = read_rides(spark, data_dir)
+    return day_ahead.forecast_day_ahead(rides, history_from, first_day, last_day)
+
+
 def forecast_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all stations, and read the run's parameters and metrics back from the log.
 
