@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.clock import in_morning_rush
 from spokeflow.functions.file_names import period_of
 from spokeflow.functions.lookup import Lookup
 from spokeflow.functions.ranking import ascending
@@ -41,6 +42,30 @@ def row_counts(layers: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def derived_row_counts(raw: DataFrame, net_flow: DataFrame) -> DataFrame:
+    """:func:`row_counts` of the raw rows and the tables derived from them, in one pass each."""
+
+    def counted(rows: DataFrame, *counts: tuple[str, str, Column]) -> DataFrame:
+        entries = [F.struct(F.lit(layer), F.lit(name), count) for layer, name, count in counts]
+        return rows.agg(F.array(*entries).alias("counts")).select(F.inline("counts"))
+
+    rows, rejects = F.count("*"), F.count("reason")
+    mornings = F.when(in_morning_rush(), F.struct("station_id", "station_name", "base_date"))
+    lower = counted(
+        with_reject_reason(raw),
+        ("bronze", "od_raw", rows),
+        ("silver", "silver_od_enriched", rows - rejects),
+        ("silver", "silver_rejects", rejects),
+    )
+    gold = counted(
+        net_flow,
+        ("gold", "station_net_flow", rows),
+        ("gold", "rush_hour_rebalancing", F.count_distinct(mornings)),
+        ("gold", "ml_features", rows),
+    )
+    return lower.union(gold).toDF("layer", "table_name", "row_count")
+
+
 def preview(rides: DataFrame, positions: Lookup, count: int = 5) -> DataFrame:
     """The earliest rides with their coordinates, the same ones whatever the order of the input."""
     order = ascending(*_PREVIEW_ORDER)

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.forecasting.features import feature_table
 from spokeflow.operators import audits
 from spokeflow.operators.recounts import overlap_by_date
-from spokeflow.operators.rides import rejected_rows, valid_rides
-from spokeflow.operators.shortages import rush_flows
 from spokeflow.plans import layers
 from spokeflow.queries.common import read_info, read_master, read_net_flow, read_raw, read_rides
 from spokeflow.sources import tables
@@ -46,17 +43,12 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Silver and its rejects must add up to the raw rows, and the features must equal the net flow.
     """
-    raw, master = read_raw(spark, data_dir), read_master(spark, data_dir)
-    rides = valid_rides(raw)
-    net_flow = layers.net_flow_rows(rides, master)
-    bronze = {"od_raw": raw, "station_master": master, "station_info": read_info(spark, data_dir)}
-    silver = {"silver_od_enriched": rides, "silver_rejects": rejected_rows(raw)}
-    gold = {
-        "station_net_flow": net_flow,
-        "rush_hour_rebalancing": rush_flows(net_flow),
-        "ml_features": feature_table(net_flow),
+    lists = {
+        "station_master": read_master(spark, data_dir),
+        "station_info": read_info(spark, data_dir),
     }
-    return audits.row_counts({"bronze": bronze, "silver": silver, "gold": gold})
+    derived = audits.derived_row_counts(read_raw(spark, data_dir), read_net_flow(spark, data_dir))
+    return audits.row_counts({"bronze": lists}).union(derived)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
