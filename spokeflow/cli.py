@@ -9,11 +9,15 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokeflow.operators.audits import row_counts
+from spokeflow.forecasting import errors
+from spokeflow.forecasting.demand_model import Boosting
+from spokeflow.forecasting.outliers import MULTIPLIER
 from spokeflow.operators.rides import valid_rides
 from spokeflow.operators.shortages import rush_flows, worst_mornings
-from spokeflow.plans import bronze, history, refresh
+from spokeflow.plans import bronze, history, periods, refresh, reviews
+from spokeflow.plans.landing_upkeep import merge_recent_months
 from spokeflow.plans.monthly import STEPS, run_monthly_batch
 from spokeflow.plans.training import read_runs
 from spokeflow.queries.catalog import Query, all_queries
@@ -22,6 +26,7 @@ from spokeflow.sources import tables
 from spokeflow.sources.inputs import stream_deliveries
 from spokeflow.sources.landing import LandingZone
 from spokeflow.sources.warehouse import Warehouse
+from spokeflow.sources.workbooks import workbook_files
 from spokeflow.streaming import ingest, live_tables
 
 Args = argparse.Namespace
@@ -54,19 +59,46 @@ def _source(args: Args) -> DataFrame:
     return build_session(args.master).read.parquet(args.source)
 
 
+def _boosting(args: Args) -> Boosting:
+    return Boosting(n_estimators=args.trees)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
 def _monthly(args: Args) -> None:
     """Run the monthly batch, or carry on with a stopped one."""
-    run_monthly_batch(args.run_date, _landing(args), _warehouse(args), stop_after=args.stop_after)
+    places = _landing(args), _warehouse(args)
+    run_monthly_batch(args.run_date, *places, boosting=_boosting(args), stop_after=args.stop_after)
 
 
 def _periods(args: Args) -> None:
-    """Load the period files that have landed since the last run."""
+    """Load the period files that have landed since the last run into bronze."""
     ingest.ingest_period_files(_landing(args), _warehouse(args), every=args.every)
 
 
+def _periods_to_gold(args: Args) -> None:
+    """Take the master and the newly landed period files all the way to the net flow."""
+    periods.bring_periods_to_gold(_landing(args), _warehouse(args))
+    _counts(args)
+
+
+def _purge(args: Args) -> None:
+    """Show what the expired periods take up; with --apply, drop them from bronze."""
+    places = _landing(args), _warehouse(args)
+    _show(periods.purge_periods(*places, args.run_date, apply=args.apply).orderBy("period"))
+
+
+def _merge_files(args: Args) -> None:
+    """Build each folder's three-month file from its period files."""
+    _show(merge_recent_months(_landing(args), args.run_date).orderBy("source_files", "folder"))
+
+
 def _workbooks(args: Args) -> None:
-    """Replace the station-info table by the stations in XLSX workbooks."""
-    bronze.load_station_workbooks(_warehouse(args), args.source)
+    """Replace the workbooks' station list by the stations in XLSX files."""
+    warehouse = _warehouse(args)
+    bronze.load_station_workbooks(warehouse, workbook_files(warehouse.spark, args.source))
 
 
 def _stations(args: Args) -> None:
@@ -94,7 +126,7 @@ def _merge(args: Args) -> None:
 
 def _expire(args: Args) -> None:
     """Drop the periods before the retention cutoff from the history."""
-    history.drop_expired_periods(_warehouse(args), args.run_date).show(_SHOWN_ROWS, truncate=False)
+    _show(history.drop_expired_periods(_warehouse(args), args.run_date))
 
 
 def _stream(args: Args) -> None:
@@ -119,20 +151,36 @@ def _priorities(args: Args) -> None:
 
 def _counts(args: Args) -> None:
     """Show the row count of every stored table."""
-    warehouse = _warehouse(args)
-    stored: dict[str, dict[str, DataFrame]] = {}
-    for table in filter(warehouse.holds, tables.all_tables()):
-        stored.setdefault(table.layer, {})[table.name] = warehouse.read(table)
-    if not stored:
-        raise SystemExit(f"there are no tables at {args.tables}")
-    row_counts(stored).show(_SHOWN_ROWS, truncate=False)
+    _show(reviews.stored_row_counts(_warehouse(args)))
+
+
+def _audit(args: Args) -> None:
+    """Show how well the stored station lists cover the rides, and the busiest unlisted origins."""
+    ids = reviews.audit_stations(_warehouse(args))
+    totals = F.count("*").alias("ids"), F.sum("od_rows").alias("od_rows")
+    _show(ids.groupBy("listed_in").agg(*totals))
+    _show(ids.where("master_rows = 0 AND od_rows > 0").orderBy(F.desc("od_rows"), "station_id"))
+
+
+def _errors(args: Args) -> None:
+    """Show the stored forecast's worst morning misses, biased stations and skill."""
+    forecast = _warehouse(args).read(tables.DEMAND_FORECAST)
+    _show(errors.worst_rush_errors(forecast, args.count))
+    biased = errors.station_bias(forecast).where(F.col("verdict").isin("over", "under"))
+    _show(biased.orderBy(F.abs("bias").desc(), "station_id").limit(args.count))
+    _show(errors.model_skill(forecast).orderBy("segment"))
+
+
+def _review(args: Args) -> None:
+    """Retrain on the stored features without outliers, and compare the stations' errors."""
+    review = reviews.review_outliers(_warehouse(args), args.multiplier, _boosting(args))
+    _show(review.orderBy(F.desc("mean_outflow"), "station_id"))
 
 
 def _runs(args: Args) -> None:
     """Show the latest training runs with their errors."""
     shown = ("run_id", "run_name", "logged_at", "total_rows", "mae", "rmse", "mean_rmse")
-    runs = read_runs(_warehouse(args)).select(*shown).orderBy("logged_at", ascending=False)
-    runs.show(_SHOWN_ROWS, truncate=False)
+    _show(read_runs(_warehouse(args)).select(*shown).orderBy("logged_at", ascending=False))
 
 
 def _query(args: Args) -> None:
@@ -206,8 +254,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     stop_after = _option("--stop-after", choices=STEPS)
-    command("monthly", _monthly, *warehouse, landing, run_date, stop_after)
+    trees = _option("--trees", type=int, default=Boosting.n_estimators, help="trees per model")
+    count = _option("--count", type=int, default=10)
+    multiplier = _option("--multiplier", type=float, default=MULTIPLIER)
+    apply = _option("--apply", action="store_true", help="do it; by default it is only shown")
+    command("monthly", _monthly, *warehouse, landing, run_date, stop_after, trees)
+    command("merge-files", _merge_files, master, landing, run_date)
     command("periods", _periods, *warehouse, landing, every)
+    command("periods-to-gold", _periods_to_gold, *warehouse, landing)
+    command("purge", _purge, *warehouse, landing, run_date, apply)
     command("workbooks", _workbooks, *warehouse, source)
     command("stations", _stations, *warehouse, source)
     command("deliver", _deliver, *warehouse, source, load)
@@ -215,7 +270,10 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, *warehouse, source)
     command("expire", _expire, *warehouse, run_date)
     command("stream", _stream, job, *warehouse, source, every)
-    command("priorities", _priorities, *warehouse, _option("--count", type=int, default=10))
+    command("priorities", _priorities, *warehouse, count)
+    command("audit", _audit, *warehouse)
+    command("errors", _errors, *warehouse, count)
+    command("review", _review, *warehouse, multiplier, trees)
     command("counts", _counts, *warehouse)
     command("runs", _runs, *warehouse)
     command("list", _list)

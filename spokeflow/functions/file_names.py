@@ -21,6 +21,9 @@ KIND_CHARSETS = {
     "info": "UTF-8",
 }
 OD_KINDS = ("period", "snapshot", "merged")
+MERGED_MONTHS = 3
+MERGED_FILE_NAME = "od_merged_3months.csv"
+WORKBOOK_NAME = "station_info.xlsx"
 
 
 def _whole(kind: str) -> str:

@@ -17,6 +17,12 @@ def previous_period(run_date: date) -> str:
     return _period_before(run_date, 1)
 
 
+def previous_periods(run_date: date, count: int) -> list[str]:
+    """So many months before the run month, the oldest first."""
+    run_month = run_date.year * 12 + run_date.month - 1
+    return [f"{month // 12:04}{month % 12 + 1:02}" for month in range(run_month - count, run_month)]
+
+
 def retention_cutoff(run_date: date, retention_days: int = RETENTION_DAYS) -> str:
     """The oldest period that is still kept."""
     return _period_before(run_date, retention_days)

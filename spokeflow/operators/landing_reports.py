@@ -76,9 +76,12 @@ def missing_periods(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     return periods.select("folder", "period", problem.alias("problem")).dropna(subset="problem")
 
 
-def check_od_files(landing: Landing) -> DataFrame:
-    """Each OD file's status (empty, bad_header, no_rows or ok), data lines and ragged lines."""
-    files = inventory(landing)
+def check_od_files(landing: Landing, files: DataFrame | None = None) -> DataFrame:
+    """Each OD file's status (empty, bad_header, no_rows or ok), data lines and ragged lines.
+
+    ``files`` may name a part of the inventory to check.
+    """
+    files = inventory(landing) if files is None else files
     charsets = sorted({KIND_CHARSETS[kind] for kind in OD_KINDS})
     reports = []
     for charset in charsets:

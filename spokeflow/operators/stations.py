@@ -137,6 +137,15 @@ def origin_coverage(raw: DataFrame, master: DataFrame, info: DataFrame) -> DataF
     )
 
 
+def id_usage(raw: DataFrame, master: DataFrame, info: DataFrame) -> DataFrame:
+    """How many rows each non-null id has in the two lists and as an origin, and who lists it."""
+    origins = raw.select(F.col("origin_id").alias("station_id"))
+    in_master, in_info = F.col("master_rows") > 0, F.col("info_rows") > 0
+    listed = F.when(in_master & in_info, "both").when(in_master, "master").when(in_info, "info")
+    counts = _occurrences(master_rows=master, info_rows=info, od_rows=origins)
+    return counts.dropna(subset="station_id").withColumn("listed_in", listed.otherwise("neither"))
+
+
 def unlisted_stations(rides: DataFrame, master: DataFrame, info: DataFrame) -> DataFrame:
     """Ids that carry rides but are not in the master, with their traffic and dates."""
     used = (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -53,12 +52,17 @@ def append_merged(warehouse: Warehouse, landing: Landing) -> int:
     return warehouse.append(tables.OD_LANDED, rows, load="merged").rows
 
 
-def load_station_master(warehouse: Warehouse, landing: Landing) -> int:
-    """Replace the master table by the rows of all master files."""
+def read_station_master(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """The rows of all master files. Those with a foreign header are recorded as refused."""
     files = of_kind(inventory(landing), "master")
     rows, refused = read_checked(landing, files, "master", MASTER_HEADER)
     _report_refused(warehouse, refused, "master")
-    return warehouse.replace(tables.STATION_MASTER, rows).rows
+    return rows
+
+
+def load_station_master(warehouse: Warehouse, landing: Landing) -> int:
+    """Replace the master table by the rows of all master files."""
+    return warehouse.replace(tables.STATION_MASTER, read_station_master(warehouse, landing)).rows
 
 
 def load_station_info(warehouse: Warehouse, landing: Landing) -> int:
@@ -68,11 +72,18 @@ def load_station_info(warehouse: Warehouse, landing: Landing) -> int:
     return warehouse.replace(tables.STATION_INFO, info_from_cells(cells)).rows
 
 
-def load_station_workbooks(warehouse: Warehouse, path: str | os.PathLike) -> int:
-    """Replace the station-info table by the rows of the XLSX workbooks at or below ``path``."""
-    info = info_from_sheets(read_workbooks(warehouse.spark, path))
-    rows = info.withColumnRenamed("workbook", "file_path").drop("row_no")
-    return warehouse.replace(tables.STATION_INFO, rows).rows
+def load_station_workbooks(warehouse: Warehouse, files: DataFrame) -> int:
+    """Replace the workbooks' station list, a table of its own, by the rows of some XLSX files."""
+    unreadable = F.col("row_no").isNull()
+    sheets, counts = pin_and_measure(
+        read_workbooks(files).withColumnRenamed("workbook", "file_path"),
+        refused=F.count_if(unreadable),
+    )
+    if counts["refused"]:
+        log.warning("refused %d files that are no readable workbooks", counts["refused"])
+    refused = sheets.where(unreadable).select("file_path", F.lit("unreadable").alias("status"))
+    _report_refused(warehouse, refused, "workbook")
+    return warehouse.replace(tables.WORKBOOK_INFO, info_from_sheets(sheets)).rows
 
 
 def _report_refused(warehouse: Warehouse, refused: DataFrame, load: str) -> None:

@@ -1,32 +1,50 @@
-"""Keeping the net-flow table up with deliveries, without reading any raw row twice.
+"""Keeping the net-flow table, and the rush table if there is one, up with deliveries.
 
 A *ledger* table holds the flow sums of each delivered file by month. A delivery first puts its own
-sums there, and the months that it touches are then derived again from all their sums. A withdrawn
-file leaves empty partitions behind, so a stopped job finds the same months when it is repeated.
+sums there, and the months that it touches are then derived again from all their sums. Months whose
+sums are withdrawn go into a journal first, so a stopped job finds them again when it is repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.operators.flows import STATION_HOUR, add_flow_sums, flow_sums, hourly_net_flow
 from spokeflow.operators.rides import valid_rides
+from spokeflow.operators.shortages import rush_flows
 from spokeflow.operators.stations import station_positions
-from spokeflow.plans.history import WHOLE_FILES, check_load_name, delivered_file_keys
-from spokeflow.sources.tables import FILE_FLOW_LEDGER, OD_LANDED, STATION_NET_FLOW
+from spokeflow.plans.history import WHOLE_FILES, check_load_name
+from spokeflow.plans.journal import Journal
+from spokeflow.plans.rewrites import finish_rewrites
+from spokeflow.sources.tables import (
+    FILE_FLOW_LEDGER,
+    OD_LANDED,
+    RUSH_HOUR_REBALANCING,
+    STATION_NET_FLOW,
+    file_key,
+)
 from spokeflow.sources.warehouse import PartitionValues, Warehouse, months_of
 
+_JOB = "withdrawn_months"
+
 
 def replace_files(warehouse: Warehouse, files: DataFrame, master: DataFrame) -> set[int]:
     """Count whole files in place of all that was counted under their ``source_file`` before.
 
     Returns the rewritten months.
     """
-    keys = delivered_file_keys(files)
-    return _take_in(warehouse, files, master, WHOLE_FILES, lambda entry: entry["file_key"] in keys)
+
+    @cache
+    def keys() -> set[str]:
+        """Looked for only if there is a ledger already. A file without valid rows counts too."""
+        names = files.select("source_file").distinct()
+        return {key for (key,) in names.select(file_key()).collect()}
+
+    return _take_in(warehouse, files, master, WHOLE_FILES, lambda sums: sums["file_key"] in keys())
 
 
 def append_delivery(
@@ -47,17 +65,28 @@ def _take_in(
     load: str,
     supersedes: Callable[[PartitionValues], bool],
 ) -> set[int]:
-    entries = warehouse.partitions(FILE_FLOW_LEDGER)
-    unaccounted = months_of(warehouse.partitions(STATION_NET_FLOW)) - months_of(entries)
+    finish_rewrites(warehouse)
+    journal, entries = Journal(warehouse, _JOB), warehouse.partitions(FILE_FLOW_LEDGER)
+    pending = set(map(int, journal.steps()))
+    unaccounted = months_of(warehouse.partitions(STATION_NET_FLOW)) - months_of(entries) - pending
     if unaccounted or warehouse.holds(OD_LANDED):
         raise ValueError(
             f"{STATION_NET_FLOW} is built whole here, from rows that a refresh would lose; "
             "take deliveries into a warehouse of their own"
         )
+    withdrawn = months_of(filter(supersedes, entries))
+    for month in withdrawn:
+        journal.mark(str(month))
     sums = flow_sums(valid_rides(raw), ("source_file", *STATION_HOUR))
     written = warehouse.replace_partitions(FILE_FLOW_LEDGER, sums, supersedes, load=load)
-    months = months_of([*written.partitions, *filter(supersedes, entries)])
-    totals = add_flow_sums(warehouse.read(FILE_FLOW_LEDGER, F.col("month").isin(*months)))
+    months = months_of(written.partitions) | withdrawn | pending
+    touched = F.col("month").isin(*months)
+    totals = add_flow_sums(warehouse.read(FILE_FLOW_LEDGER, touched))
     rows = hourly_net_flow(totals, station_positions(master))
     warehouse.replace_months(STATION_NET_FLOW, rows, months)
+    if warehouse.holds(RUSH_HOUR_REBALANCING):
+        rush = rush_flows(warehouse.read(STATION_NET_FLOW, touched))
+        warehouse.replace_months(RUSH_HOUR_REBALANCING, rush, months)
+    if withdrawn or pending:
+        journal.close()
     return months

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.file_names import KIND_PATTERNS, period_of
 from spokeflow.functions.periods import RETENTION_DAYS, retention_cutoff
 from spokeflow.session import pin
-from spokeflow.sources.tables import OD_HISTORY, file_key
+from spokeflow.sources.tables import OD_HISTORY
 from spokeflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,18 +38,13 @@ def append_delivery(warehouse: Warehouse, delivery: DataFrame, load: str) -> int
     return warehouse.append(OD_HISTORY, delivery, load=load).rows
 
 
-def delivered_file_keys(delivery: DataFrame) -> set[str]:
-    """The partitions of the history that a delivery's files belong to."""
-    keys = delivery.select("source_file").distinct().select(file_key())
-    return {key for (key,) in keys.collect()}
-
-
 def replace_files(warehouse: Warehouse, reissue: DataFrame) -> int:
     """Let each re-delivered file replace all stored rows of that ``source_file``, and no others."""
-    keys = delivered_file_keys(reissue)
-    return warehouse.replace_partitions(
-        OD_HISTORY, reissue, lambda values: values["file_key"] in keys, load=WHOLE_FILES
-    ).rows
+    written = warehouse.replace_partitions(OD_HISTORY, reissue, load=WHOLE_FILES)
+    keys = {values["file_key"] for values in written.partitions}
+    others = written.left_out(warehouse.partitions(OD_HISTORY))
+    warehouse.drop_partitions(OD_HISTORY, [load for load in others if load["file_key"] in keys])
+    return written.rows
 
 
 def drop_expired_periods(

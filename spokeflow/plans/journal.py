@@ -24,6 +24,10 @@ class Journal:
         """Whether this run has finished the step."""
         return (self._folder / step).exists()
 
+    def steps(self) -> list[str]:
+        """All steps that this run has marked."""
+        return self._folder.names()
+
     def mark(self, step: str) -> None:
         """Record that the step is finished."""
         (self._folder / step).touch()

@@ -1,15 +1,27 @@
-"""Staging and expiring the period files in the landing folders."""
+"""Staging, merging and expiring the period files in the landing folders."""
 
 from __future__ import annotations
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.periods import RETENTION_DAYS, previous_period, retention_cutoff
-from spokeflow.operators.landing_reports import inventory, staging_plan
+from spokeflow.functions.file_names import (
+    KIND_CHARSETS,
+    MERGED_FILE_NAME,
+    MERGED_MONTHS,
+    sibling_of,
+)
+from spokeflow.functions.periods import (
+    RETENTION_DAYS,
+    previous_period,
+    previous_periods,
+    retention_cutoff,
+)
+from spokeflow.operators.landing_reports import check_od_files, inventory, staging_plan
+from spokeflow.schemas import OD_HEADER
 from spokeflow.sources.landing import LandingZone, WorkingCopy
 
 log = logging.getLogger(__name__)
@@ -24,6 +36,36 @@ def stage_previous_month(landing: LandingZone, run_date: date) -> DataFrame:
     return staged.select("folder", "source_path", "target_path", "size_bytes", "sha256", "replaced")
 
 
+def merge_recent_months(landing: LandingZone, run_date: date) -> DataFrame:
+    """Merge each folder's loadable period files of the last three months into one UTF-8 file.
+
+    Returns one row per folder: its sources and their lines, the size and SHA-256 of the merged
+    file, and its ``missing_periods`` and ``refused_periods``. Without sources it stays untouched.
+    """
+    periods, files = previous_periods(run_date, MERGED_MONTHS), inventory(landing)
+    checked = check_od_files(landing, files.where(F.col("period").isin(periods)))
+    is_source = F.col("status") == "ok"
+
+    def sorted_list(condition: Column, column: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col(column))))
+
+    present = sorted_list(F.col("status").isNotNull(), "period")
+    folders = files.join(checked, "file_path", "left").groupBy("folder")
+    merges = folders.agg(
+        sorted_list(is_source, "file_path").alias("source_paths"),
+        sibling_of(F.min("file_path"), MERGED_FILE_NAME).alias("target_path"),
+        F.count_if(is_source).alias("source_files"),
+        F.zeroifnull(F.sum("data_rows")).alias("data_rows"),
+        F.array_except(F.lit(periods), present).alias("missing_periods"),
+        sorted_list(~is_source, "period").alias("refused_periods"),
+    )
+    merged = landing.merge(merges, KIND_CHARSETS["period"], ",".join(OD_HEADER))
+    problems = ("missing_periods", "refused_periods")
+    counts = merged.agg(*[F.zeroifnull(F.sum(F.size(problem))) for problem in problems]).first()
+    log.info("merged all folders but for %d missing and %d refused months", *counts)
+    return merged.select("folder", "source_files", "data_rows", "size_bytes", "sha256", *problems)
+
+
 def expire_period_files(
     landing: LandingZone, run_date: date, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:

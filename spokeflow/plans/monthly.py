@@ -15,6 +15,7 @@ from spokeflow.forecasting.features import FEATURE_KEY, join_null_safe
 from spokeflow.plans import bronze, layers
 from spokeflow.plans.journal import Journal
 from spokeflow.plans.landing_upkeep import expire_period_files, stage_previous_month
+from spokeflow.plans.rewrites import finish_rewrites
 from spokeflow.plans.training import publish_forecast
 from spokeflow.session import run_together
 from spokeflow.sources import tables
@@ -115,6 +116,7 @@ def run_monthly_batch(
     journal = Journal(warehouse, job)
     batch = _Batch(run_date, landing, warehouse, boosting, f"{job}_{journal.number}")
     warehouse.create_namespaces()
+    finish_rewrites(warehouse)
     executed = []
     for name, step in STEPS.items():
         if not journal.has(name):

@@ -10,19 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import month_of
+from spokeflow.functions.lookup import Lookup
 from spokeflow.operators.recounts import deduplicate, upsert
 from spokeflow.operators.rides import with_coordinates
 from spokeflow.operators.stations import edition_changes, rows_per_station
 from spokeflow.plans import flow_ledger, history
-from spokeflow.plans.journal import Journal
 from spokeflow.plans.layers import position_lookup
-from spokeflow.session import pin, pin_and_measure
+from spokeflow.plans.rewrites import finish_rewrites, rewrite, with_labels
+from spokeflow.session import pin
 from spokeflow.sources import tables
 from spokeflow.sources.warehouse import Warehouse
 
-_MERGE_JOB = "od_keyed_merge"
-_STAGED = "staged"
-
 
 def _months_of(rides: DataFrame) -> set[int]:
     """The months (yyyyMM) that occur in some rides. The calendar bounds their number."""
@@ -52,63 +50,57 @@ def store_master(warehouse: Warehouse, master: DataFrame) -> int:
     return warehouse.replace(tables.STATION_MASTER, master).rows
 
 
+def _with_positions(rows: DataFrame, positions: Lookup) -> DataFrame:
+    if "station_id" in rows.columns:
+        return positions.attach(rows.drop("lat", "lon"), "station_id", lat="lat", lon="lon")
+    return with_coordinates(rows, positions)
+
+
+def move_stations(warehouse: Warehouse, edition: DataFrame) -> None:
+    """Give all stored silver and gold rows an edition's coordinates, and then store the edition.
+
+    Only months with a row that differs are rewritten, each by way of a staged copy.
+    """
+    finish_rewrites(warehouse)
+    positions = position_lookup(edition)
+    for table in tables.all_tables():
+        columns = [name for name in table.columns if name.endswith(("lat", "lon"))]
+        if table.layer == "bronze" or not columns or not warehouse.holds(table):
+            continue
+        stored = warehouse.read(with_labels(table)).withColumn("before", F.struct(*columns))
+        stale = _with_positions(stored, positions).where(F.col("before") != F.struct(*columns))
+        if months := _months_of(stale):
+            touched = F.col("month").isin(*months) if tables.MONTH in table.partitions else None
+            rows = warehouse.read(with_labels(table), touched)
+            rewrite(warehouse, table, _with_positions(rows, positions))
+    store_master(warehouse, edition)
+
+
 def take_in_master(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
-    """Replace the stored master, and give the stored silver rows the new coordinates.
+    """:func:`move_stations` to a new edition of the master, and report what that changes.
 
     Returns each station's old and new position, its ``status``, and its ``silver_rows``.
     """
-    silver = warehouse.read(tables.OD_ENRICHED).withColumn("month", month_of())
-    usage = (
-        rows_per_station(silver, "month")
-        .groupBy("station_id")
-        .agg(
-            F.sum("od_rows").alias("silver_rows"),
-            F.min("month").alias("first"),
-            F.max("month").alias("last"),
-        )
-    )
-    changed = F.col("status") != "same"
-    changes = edition_changes(warehouse.read(tables.STATION_MASTER), edition)
-    report, touched = pin_and_measure(
-        changes.join(usage, "station_id", "left"),
-        first=F.min(F.when(changed, F.col("first"))),
-        last=F.max(F.when(changed, F.col("last"))),
-    )
-    if touched["first"] is not None:
-        months = range(touched["first"], touched["last"] + 1)
-        stale = warehouse.read(tables.OD_ENRICHED, F.col("month").between(months[0], months[-1]))
-        fresh = with_coordinates(stale, position_lookup(edition))
-        warehouse.replace_months(tables.OD_ENRICHED, fresh, months)
-    store_master(warehouse, edition)
-    return report.select(*changes.columns, F.zeroifnull("silver_rows").alias("silver_rows"))
+    changes = pin(edition_changes(warehouse.read(tables.STATION_MASTER), edition))
+    move_stations(warehouse, edition)
+    usage = rows_per_station(warehouse.read(tables.OD_ENRICHED))
+    report = changes.join(usage, "station_id", "left")
+    return pin(report.select(*changes.columns, F.zeroifnull("od_rows").alias("silver_rows")))
 
 
 def store_keyed_history(warehouse: Warehouse, rides: DataFrame) -> int:
-    """Start the table of one row per OD key afresh, giving up any unfinished merge."""
-    Journal(warehouse, _MERGE_JOB).close()
+    """Start the table of one row per OD key afresh."""
+    finish_rewrites(warehouse)
     rows = deduplicate(rides).drop("copies").withColumn("outcome", F.lit("kept"))
     return warehouse.replace(tables.OD_KEYED, rows).rows
 
 
 def merge_delivery(warehouse: Warehouse, rides: DataFrame) -> None:
-    """Upsert delivered rides into the keyed history.
+    """Upsert delivered rides into the keyed history, by way of a staged copy of their months.
 
-    The touched months are merged into a staging table, and only then copied over the stored ones.
-    So at any moment one of the two tables holds them whole, and a merge that stopped halfway is
-    finished before the next begins. A row's ``outcome`` is that of its month's latest merge.
+    A row's ``outcome`` is that of its month's latest merge.
     """
-    finish_merge(warehouse)
+    finish_rewrites(warehouse)
     delivered = pin(deduplicate(rides))
     stored = warehouse.read(tables.OD_KEYED, F.col("month").isin(*_months_of(delivered)))
-    warehouse.replace(tables.OD_KEYED_STAGED, upsert(stored, delivered))
-    Journal(warehouse, _MERGE_JOB).mark(_STAGED)
-    finish_merge(warehouse)
-
-
-def finish_merge(warehouse: Warehouse) -> None:
-    """Copy a fully staged merge into the keyed history, if there is one."""
-    journal = Journal(warehouse, _MERGE_JOB)
-    if journal.has(_STAGED):
-        staged = warehouse.read(tables.OD_KEYED_STAGED)
-        warehouse.replace_partitions(tables.OD_KEYED, staged, covers=lambda _: False)
-        journal.close()
+    rewrite(warehouse, tables.OD_KEYED, upsert(stored, delivered))

@@ -18,6 +18,7 @@ from spokeflow.queries import (
     silver,
     stations,
     streams,
+    warehouse,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -33,6 +34,7 @@ MODULES = (
     features,
     forecasts,
     streams,
+    warehouse,
 )
 
 

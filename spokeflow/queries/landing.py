@@ -6,12 +6,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.functions.file_names import WORKBOOK_NAME, name_of
 from spokeflow.functions.periods import retained_periods
 from spokeflow.operators.landing_reports import check_od_files, inventory, missing_periods
 from spokeflow.plans import bronze
-from spokeflow.plans.landing_upkeep import expire_period_files, stage_previous_month
+from spokeflow.plans.landing_upkeep import (
+    expire_period_files,
+    merge_recent_months,
+    stage_previous_month,
+)
 from spokeflow.queries.common import RUN_DATE, read_archive
 from spokeflow.sources import tables
+from spokeflow.sources.inputs import read_input
 from spokeflow.sources.landing import WorkingCopy
 from spokeflow.sources.warehouse import ScratchWarehouse
 
@@ -52,6 +58,15 @@ def collect_previous_month(
     return stage_previous_month(WorkingCopy(read_archive(spark, data_dir)), run_date)
 
 
+def merge_monthly_files(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Build each folder's UTF-8 three-month file from its EUC-KR uploads, in a working copy.
+
+    One row per folder, with the size and digest of the file, or nulls if no upload can be loaded.
+    """
+    merged = merge_recent_months(WorkingCopy(read_archive(spark, data_dir)), run_date)
+    return merged.drop("missing_periods", "refused_periods")
+
+
 def landing_clean_up(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Delete the period files older than about six months, in a working copy.
 
@@ -90,3 +105,13 @@ def bronze_info_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = ScratchWarehouse(spark)
     bronze.load_station_info(warehouse, read_archive(spark, data_dir))
     return warehouse.read(tables.STATION_INFO)
+
+
+def bronze_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the station-info list from the uploaded XLSX workbooks, below their title rows.
+
+    Cells give their stored values. A workbook that cannot be read is recorded as refused.
+    """
+    warehouse, uploads = ScratchWarehouse(spark), read_input(spark, data_dir, "landing_workbooks")
+    bronze.load_station_workbooks(warehouse, uploads.where(name_of("file_path") == WORKBOOK_NAME))
+    return warehouse.read(tables.WORKBOOK_INFO)

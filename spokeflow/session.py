@@ -59,6 +59,12 @@ def tuned(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, _own_or_default(spark))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one task should read."""
+    size = _own_or_default(spark)["spark.sql.files.maxPartitionBytes"]
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the caller's own back afterwards.

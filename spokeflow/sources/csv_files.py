@@ -27,6 +27,8 @@ _DECODE_SETTINGS = {
     "spark.sql.legacy.codingErrorAction": "true",
 }
 
+# from_csv ends a line at this character. It passes through as an LF, which no line can hold.
+_PARSER_LINE_END = "\uffff"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _QUOTED_FIELD = r'(?<=\A|,)"(?:[^"]++|"")*+"'
 
@@ -86,7 +88,13 @@ def read_rows(
 
     Fields stay untrimmed text. Empty or missing fields are null, and surplus ones are dropped.
     """
-    fields = F.from_csv(_without_excess("line", len(columns)), all_text(columns), _CSV_OPTIONS)
+    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
+    line = F.replace(_without_excess("line", len(columns)), line_end, stand_in)
+    fields = F.from_csv(line, all_text(columns), _CSV_OPTIONS)
     parsed = read_lines(landing, files, charset, skip).select("file_path", fields.alias("fields"))
-    values = [F.nullif(F.col("fields")[name], F.lit("")).alias(name) for name in columns]
-    return parsed.select("file_path", *values)
+
+    def value(name: str) -> Column:
+        field = F.col("fields")[name]
+        return F.when(field != "", F.replace(field, stand_in, line_end)).alias(name)
+
+    return parsed.select("file_path", *map(value, columns))

@@ -1,26 +1,27 @@
 """File operations that run inside Spark tasks, on batches of paths relative to a root URI.
 
-Spark has no call to list empty files or to copy, unpack or remove single files, so these use
-Arrow's file systems. Each can be repeated after a lost executor with the same outcome. The module
-imports nothing from the package, so that it can travel to the executors with the tasks.
+Spark has no call to list empty files, to read files named in a table, or to copy, unpack or remove
+single files, so these use Arrow's file systems. Each can be repeated after a lost executor with the
+same outcome. The module imports nothing from the package, so that it can travel with the tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
 STAGING_FOLDER = ".staging"
 _COPY_CHUNK_BYTES = 8 * 1024 * 1024
 _HEAD_CHUNK_BYTES = 16 * 1024
+_LINES_PER_BATCH = 20_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,6 +44,10 @@ class Folder:
             while chunk := stream.read(size):
                 yield chunk
 
+    def open(self, path: str, buffer_bytes: int = _HEAD_CHUNK_BYTES) -> io.BufferedReader:
+        """A file, to read by lines or from any offset."""
+        return io.BufferedReader(self._files.open_input_file(self._prefix + path), buffer_bytes)
+
     def write(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         """Write a file aside and move it into place when whole. Returns its size and SHA-256."""
         target = self._prefix + path
@@ -97,13 +102,9 @@ def list_files(root: Folder, folders: Batches) -> Batches:
 
 
 def _first_line(root: Folder, path: str) -> bytes | None:
-    pieces = []
-    for chunk in root.chunks(path, _HEAD_CHUNK_BYTES):
-        piece, line_end, _ = chunk.partition(b"\n")
-        pieces.append(piece)
-        if line_end:
-            break
-    return b"".join(pieces) if pieces else None
+    with root.open(path) as file:
+        line = file.readline()
+    return line.removesuffix(b"\n") if line else None
 
 
 def read_first_lines(root: Folder, files: Batches) -> Batches:
@@ -113,6 +114,45 @@ def read_first_lines(root: Folder, files: Batches) -> Batches:
         yield batch.append_column("line", pa.array(lines, pa.binary()))
 
 
+def find_bodies(root: Folder, skip: int, files: Batches) -> Batches:
+    """(path) to (path, start, size): where the lines after the first ``skip`` start and end."""
+
+    def body(path: str) -> dict:
+        with root.open(path) as file:
+            start = sum(len(file.readline()) for _ in range(skip))
+            return {"path": path, "start": start, "size": file.seek(0, io.SEEK_END)}
+
+    for batch in files:
+        yield pa.RecordBatch.from_pylist([body(path) for path in batch["path"].to_pylist()])
+
+
+def lines_in_range(file: io.BufferedReader, start: int, stop: int) -> list[bytes]:
+    """The lines that begin from byte ``start`` up to ``stop``, whole but for their LF."""
+    if start:
+        file.seek(start - 1)
+        file.readline(stop - start + 1)
+    if file.tell() >= stop:
+        return []
+    content = file.read(stop - file.tell() - 1) + file.readline()
+    return content.removesuffix(b"\n").split(b"\n")
+
+
+def read_ranges(root: Folder, ranges: Batches) -> Batches:
+    """(path, start, stop) to (path, lines) for runs of the lines that begin in each range."""
+    for row in _rows(ranges):
+        with root.open(row["path"]) as file:
+            lines = lines_in_range(file, row["start"], row["stop"])
+        for first in range(0, len(lines), _LINES_PER_BATCH):
+            run = pa.array([lines[first : first + _LINES_PER_BATCH]], pa.list_(pa.binary()))
+            yield pa.record_batch({"path": [row["path"]], "lines": run})
+
+
+def _with_written(batch: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
+    sizes = pa.array([size for size, _ in results], pa.int64())
+    digests = pa.array([digest for _, digest in results], pa.string())
+    return batch.append_column("size_bytes", sizes).append_column("sha256", digests)
+
+
 def copy_files(root: Folder, copies: Batches) -> Batches:
     """Copy ``source`` to ``target`` where a row names them, and add (size_bytes, sha256)."""
     for batch in copies:
@@ -120,9 +160,28 @@ def copy_files(root: Folder, copies: Batches) -> Batches:
             root.write(target, root.chunks(source, _COPY_CHUNK_BYTES)) if source else (None, None)
             for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist())
         ]
-        sizes = pa.array([size for size, _ in results], pa.int64())
-        digests = pa.array([digest for _, digest in results], pa.string())
-        yield batch.append_column("size_bytes", sizes).append_column("sha256", digests)
+        yield _with_written(batch, results)
+
+
+def merge_files(root: Folder, charset: str, header: str, merges: Batches) -> Batches:
+    """Write the data lines of a row's ``sources`` to its ``target``; add (size_bytes, sha256)."""
+
+    def content(sources: list[str]) -> Iterator[bytes]:
+        yield f"{header}\n".encode()
+        for source in sources:
+            with root.open(source, _COPY_CHUNK_BYTES) as file:
+                file.readline()
+                while lines := file.readlines(_COPY_CHUNK_BYTES):
+                    bare = (line.removesuffix(b"\n").removesuffix(b"\r") for line in lines)
+                    texts = (line.decode(charset, "replace") for line in bare if line)
+                    yield "".join(f"{text}\n" for text in texts).encode()
+
+    for batch in merges:
+        results = [
+            root.write(target, content(sources)) if sources else (None, None)
+            for sources, target in zip(batch["sources"].to_pylist(), batch["target"].to_pylist())
+        ]
+        yield _with_written(batch, results)
 
 
 def write_files(root: NewFolder, files: Batches) -> Batches:
@@ -139,16 +198,3 @@ def remove_files(root: NewFolder, files: Batches) -> Batches:
         for path in batch["path"].to_pylist():
             root.remove(path)
         yield batch
-
-
-def positions_in_runs(keys: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Number the values of each run of equal keys from 0, across the batches of a task."""
-    last_key, carried = None, 0
-    for batch in keys:
-        values = batch.to_numpy()
-        index = np.arange(len(values))
-        if len(values):
-            starts = np.concatenate(([values[0] != last_key], values[1:] != values[:-1]))
-            index -= np.maximum.accumulate(np.where(starts, index, -carried))
-            last_key, carried = values[-1], index[-1] + 1
-        yield pa.array(index, pa.int64())

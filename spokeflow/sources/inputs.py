@@ -21,6 +21,7 @@ REQUIRED_COLUMNS = {
     "station_master_next": MASTER_COLUMNS,
     "station_sheet": ("workbook", "row_no", *SHEET_CELLS),
     "landing_files": ("file_path", "modified_at", "file_bytes"),
+    "landing_workbooks": ("file_path", "file_bytes"),
     "lineitem": ("l_orderkey", "l_suppkey", "l_quantity", "l_shipdate"),
     "orders": ("o_orderkey", "o_custkey"),
     "customer": ("c_custkey", "c_nationkey"),

@@ -6,6 +6,7 @@ are bytes, split at LF; :mod:`spokeflow.sources.csv_files` turns them into text
 
 from __future__ import annotations
 
+import math
 import os
 from functools import partial
 from typing import Protocol
@@ -17,14 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.lookup import broadcast_if_small
-from spokeflow.session import pin, pin_and_measure, shared_folder, tuned
+from spokeflow.session import pin, pin_and_measure, shared_folder, task_bytes
 from spokeflow.sources import file_tasks
-from spokeflow.sources.storage import Location, escape_glob
+from spokeflow.sources.storage import Location
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
 # A charset with one character per byte, in which bytes can be split as text and come back intact.
 _BYTES_AS_TEXT = "ISO-8859-1"
+_MIN_TASK_BYTES = 256 * 1024
+_MAX_RANGE_BYTES = 8 * 1024 * 1024
 
 
 class Landing(Protocol):
@@ -89,35 +92,43 @@ class LandingZone:
         return heads.select(self._file_path(F.col("path")), "line")
 
     def lines(self, files: DataFrame, skip: int) -> DataFrame:
-        """Large files are read in splits, in one pass and without a shuffle.
-
-        The files' names are collected, since Spark plans any scan from a list of names.
-        """
-        root = str(self.root)
-        names = files.select(self._path(F.col("file_path"))).collect()
-        if not names:
-            return files.select("file_path", F.lit(None).cast("binary").alias("line"))
-        paths = [escape_glob(f"{root}/{name}") for (name,) in names]
-        with tuned(self.spark):
-            text = self.spark.read.text(paths, lineSep="\n")
-        uri, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        position = F.arrow_udf(file_tasks.positions_in_runs, "bigint").asNondeterministic()
-        numbered = text.select(
-            uri.alias("uri"),
-            offset.alias("offset"),
-            position(F.xxhash64(uri, offset)).alias("no"),
-            F.col("value").cast("binary").alias("line"),
+        """Tasks read the files in byte ranges. Neither lines nor names gather in one place."""
+        bodies = self._paths(files).mapInArrow(
+            partial(file_tasks.find_bodies, self._folder, skip),
+            "path string, start bigint, size bigint",
+        )
+        start, size = F.col("start"), F.col("size")
+        bodies, measured = pin_and_measure(bodies.where(start < size), bytes=F.sum(size - start))
+        total, cores = measured["bytes"] or 1, self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(total / task_bytes(self.spark)), min(cores, total // _MIN_TASK_BYTES))
+        step = min(math.ceil(total / tasks), _MAX_RANGE_BYTES)
+        ranges = bodies.withColumn("start", F.explode(F.sequence(start, size - 1, F.lit(step))))
+        runs = (
+            ranges.withColumn("stop", F.least(start + step, size))
+            .repartition(tasks)
+            .mapInArrow(
+                partial(file_tasks.read_ranges, self._folder), "path string, lines array<binary>"
+            )
         )
-        kept = numbered.where((F.col("offset") > 0) | (F.col("no") >= skip))
-        return kept.select(self.file_path_of(F.col("uri")), "line")
+        named = runs.select(self._file_path(F.col("path")), "lines")
+        return named.select("file_path", F.explode("lines").alias("line"))
 
     def copy(self, copies: DataFrame) -> DataFrame:
         """Copy each ``source_path`` to its ``target_path``; add ``size_bytes`` and ``sha256``."""
         paths = {end: self._path(F.col(f"{end}_path")) for end in ("source", "target")}
-        tasks = self._spread(copies.withColumns(paths), "target")
-        schema = f"{tasks.schema.toDDL()}, size_bytes bigint, sha256 string"
-        done = tasks.mapInArrow(partial(file_tasks.copy_files, self._folder), schema)
-        return pin(done.drop(*paths))
+        return self._write(partial(file_tasks.copy_files, self._folder), copies, paths)
+
+    def merge(self, merges: DataFrame, charset: str, header: str) -> DataFrame:
+        """Write ``header`` and the data lines of ``source_paths`` to each ``target_path`` as UTF-8.
+
+        Adds ``size_bytes`` and ``sha256``, which are null for a row without sources.
+        """
+        paths = {
+            "sources": F.transform("source_paths", lambda path: self._path(path)),
+            "target": self._path(F.col("target_path")),
+        }
+        task = partial(file_tasks.merge_files, self._folder, charset, header)
+        return self._write(task, merges, paths)
 
     def file_path_of(self, uri: Column) -> Column:
         """The ``file_path`` of a file whose URI comes from one of Spark's readers."""
@@ -126,6 +137,11 @@ class LandingZone:
         root = str(self.root).partition(":")[2].strip("/") + "/"
         return self._file_path(F.substr(full, F.instr(full, root) + len(root)))
 
+    def _write(self, task, orders: DataFrame, paths: dict[str, Column]) -> DataFrame:
+        tasks = self._spread(orders.withColumns(paths), "target")
+        schema = f"{tasks.schema.toDDL()}, size_bytes bigint, sha256 string"
+        return pin(tasks.mapInArrow(task, schema).drop(*paths))
+
     def _path(self, file_path: Column) -> Column:
         """Where below the root a file lies."""
         return file_path
@@ -179,6 +195,10 @@ class WorkingCopy(LandingZone):
         parent = Location(spark, shared_folder(spark))
         self._own_folder = file_tasks.NewFolder(parent.uri)
         super().__init__(spark, str(parent / self._own_folder.name))
+        self.add(archive)
+
+    def add(self, archive: LandingArchive) -> None:
+        """Let further archived files land in the copy."""
         files = archive.contents.select(self._path(F.col("file_path")).alias("path"), "file_bytes")
         self._run(file_tasks.write_files, files)
 

@@ -42,6 +42,11 @@ class Location:
         """Whether a file or folder lies here."""
         return self._files.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names of what lies in this folder; none if it does not exist."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def touch(self) -> None:
         """Create an empty file here, and the folders above it, unless it exists."""
         self._files.createNewFile(self._path)

@@ -60,14 +60,14 @@ def file_key() -> Column:
     return F.when(name.rlike(r"\A[a-z0-9_.]{1,64}\z"), name).otherwise(digest)
 
 
-def text_month() -> Column:
-    """The month of a raw row's date as the number yyyyMM, and 0 if the date is unreadable."""
-    digits = F.trim("base_date").substr(1, 6)
-    return F.when(read_date("base_date").isNotNull(), digits.cast("int")).otherwise(0)
+def text_day() -> Column:
+    """A raw row's date as the number yyyyMMdd, and 0 if it is unreadable."""
+    return F.when(read_date("base_date").isNotNull(), F.trim("base_date").cast("int")).otherwise(0)
 
 
 MONTH = Partition("month", "int", month_of)
-TEXT_MONTH = Partition("month", "int", text_month)
+DAY = Partition("day", "int", lambda: month_of() * 100 + F.dayofmonth("base_date"))
+TEXT_DAY = Partition("day", "int", text_day)
 FILE = Partition("file_key", "string", file_key)
 PERIOD = Partition("period", "string", lambda: F.col("period"))
 LOAD = Partition("load", "string")
@@ -75,6 +75,7 @@ BATCH = Partition("batch_id", "bigint")
 
 _STATION = "station_id string, station_name string, lat double, lon double"
 _DELIVERY = all_text(DELIVERY_COLUMNS)
+_INFO = all_text("station_id station_no station_name district lat lon docks".split())
 _REFUSED = "file_path string, status string"
 _ENRICHED = (
     "base_date date, base_time int, hour bigint, agg_basis string, "
@@ -110,11 +111,8 @@ OD_LANDED = Table("bronze", "od_landed", all_text(("file_path", *OD_COLUMNS)), (
 REFUSED_FILES = Table("bronze", "refused_files", _REFUSED, (LOAD,))
 EXPIRED_FILES = Table("bronze", "expired_files", "file_path string, period string, deleted boolean")
 STATION_MASTER = Table("bronze", "station_master", all_text(("file_path", *MASTER_COLUMNS)))
-STATION_INFO = Table(
-    "bronze",
-    "station_info",
-    all_text("file_path station_id station_no station_name district lat lon docks".split()),
-)
+STATION_INFO = Table("bronze", "station_info", f"file_path string, {_INFO}")
+WORKBOOK_INFO = Table("bronze", "workbook_info", f"file_path string, row_no bigint, {_INFO}")
 OD_ENRICHED = Table("silver", "od_enriched", _ENRICHED, (MONTH,))
 OD_REJECTS = Table("silver", "od_rejects", f"{_DELIVERY}, reason string")
 STATION_NET_FLOW = Table("gold", "station_net_flow", _NET_FLOW, (MONTH,))
@@ -138,25 +136,26 @@ FILE_FLOW_LEDGER = Table(
     "silver", "file_flow_ledger", f"{_FLOW_SUMS}, source_file string", (MONTH, FILE, LOAD)
 )
 OD_KEYED = Table("silver", "od_keyed", _KEYED, (MONTH,))
-OD_KEYED_STAGED = Table("silver", "od_keyed_staged", _KEYED)
 NEW_DAYS_FORECAST = Table(
     "gold", "new_days_forecast", f"{_DEMAND}, known_station boolean, predicted_outflow bigint"
 )
 
-# Tables of the streams. A ledger holds each micro-batch's own sums.
+# Tables of the streams. A ledger holds a day's sums as they stood after a micro-batch.
 OD_PERIODS = Table(
     "bronze", "od_periods", all_text(("file_path", "period", *OD_COLUMNS)), (PERIOD, BATCH)
 )
 REFUSED_PERIOD_FILES = Table("bronze", "refused_period_files", _REFUSED, (BATCH,))
-OD_UNIQUE = Table("bronze", "od_unique", all_text(OD_COLUMNS), (TEXT_MONTH, BATCH))
+PERIOD_OD_ENRICHED = Table("silver", "period_od_enriched", _ENRICHED, (MONTH, BATCH))
+PERIOD_OD_REJECTS = Table("silver", "period_od_rejects", OD_REJECTS.schema, (BATCH,))
+OD_UNIQUE = Table("bronze", "od_unique", all_text(OD_COLUMNS), (TEXT_DAY, BATCH))
 LIVE_OD_ENRICHED = Table("silver", "live_od_enriched", _ENRICHED, (MONTH, BATCH))
 LIVE_OD_REJECTS = Table("silver", "live_od_rejects", OD_REJECTS.schema, (BATCH,))
-NET_FLOW_LEDGER = Table("silver", "net_flow_ledger", _FLOW_SUMS, (MONTH, BATCH))
-RUSH_LEDGER = Table("silver", "rush_ledger", _FLOW_SUMS, (MONTH, BATCH))
-OUTFLOW_LEDGER = Table("silver", "outflow_ledger", _OUTFLOW, (MONTH, BATCH))
-LIVE_NET_FLOW = Table("gold", "live_net_flow", _NET_FLOW, (MONTH,))
-LIVE_RUSH_PRIORITY = Table("gold", "live_rush_priority", f"priority int, {_RUSH}", (MONTH,))
-DEMAND_ALERTS = Table("gold", "demand_alerts", f"{_OUTFLOW}, usual_outflow double", (MONTH,))
+NET_FLOW_LEDGER = Table("silver", "net_flow_ledger", _FLOW_SUMS, (DAY, BATCH))
+RUSH_LEDGER = Table("silver", "rush_ledger", _FLOW_SUMS, (DAY, BATCH))
+OUTFLOW_LEDGER = Table("silver", "outflow_ledger", _OUTFLOW, (DAY, BATCH))
+LIVE_NET_FLOW = Table("gold", "live_net_flow", _NET_FLOW, (DAY,))
+LIVE_RUSH_PRIORITY = Table("gold", "live_rush_priority", f"priority int, {_RUSH}", (DAY,))
+DEMAND_ALERTS = Table("gold", "demand_alerts", f"{_OUTFLOW}, usual_outflow double", (DAY,))
 
 
 def all_tables() -> list[Table]:

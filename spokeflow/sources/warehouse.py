@@ -31,6 +31,15 @@ class Written:
     rows: int
     partitions: list[PartitionValues]
 
+    def left_out(self, partitions: Iterable[PartitionValues]) -> list[PartitionValues]:
+        """Those of some partitions that this write did not go to."""
+        own = set(map(_identity, self.partitions))
+        return [values for values in partitions if _identity(values) not in own]
+
+
+def _identity(values: PartitionValues) -> frozenset:
+    return frozenset(values.items())
+
 
 def months_of(partitions: Iterable[PartitionValues]) -> set[int]:
     """The months (yyyyMM) of some partitions of a table kept by month."""
@@ -115,10 +124,11 @@ class Warehouse:
 
         They take the place of any rows under the same label, so a repeated append doubles nothing.
         """
-        own = {key: str(value) for key, value in label.items()}.items()
-        if not own:
+        if not label:
             raise ValueError("an append needs a label")
-        return self.replace_partitions(table, rows, lambda values: own <= values.items(), **label)
+        own = set(map(_identity, self.partitions(table, **label)))
+        covers = (lambda values: _identity(values) in own) if own else None
+        return self.replace_partitions(table, rows, covers, **label)
 
     def replace_months(self, table: Table, rows: DataFrame, months: Iterable[int]) -> Written:
         """Make ``rows`` the whole content of some months (yyyyMM) of a table kept by month."""
@@ -129,7 +139,7 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        covers: Callable[[PartitionValues], bool],
+        covers: Callable[[PartitionValues], bool] | None = None,
         **label: object,
     ) -> Written:
         """Replace the partitions that ``rows`` fall in or that ``covers`` picks, and no others.
@@ -140,36 +150,39 @@ class Warehouse:
         require_columns(rows, table.columns, str(table), exact=True)
         if set(label) != {key.name for key in table.partitions if not key.derive}:
             raise ValueError(f"{table} is not labelled by {sorted(label)}")
-        covered = list(filter(covers, self.partitions(table)))
+        covered = list(filter(covers, self.partitions(table))) if covers else []
         keys = {
             key.name: key.derive() if key.derive else F.lit(label[key.name]).cast(key.type)
             for key in table.partitions
         }
         written = self._overwrite(table, rows.withColumns(keys).select(*table.stored_columns))
-        for values in covered:
-            if values not in written.partitions:
-                self._overwrite_with_nothing(table, values)
+        self.drop_partitions(table, written.left_out(covered))
         log.info("%s: wrote %d rows", table, written.rows)
         return written
 
-    def partitions(self, table: Table) -> list[PartitionValues]:
-        """The table's partitions according to the catalog, with their values as text."""
-        return list(self._partition_folders(self.name(table)).values())
+    def partitions(self, table: Table, **label: object) -> list[PartitionValues]:
+        """The catalog's partitions of a table, or those with some values, which come as text."""
+        return list(self._partition_folders(self.name(table), label).values())
 
     def drop_partitions(self, table: Table, partitions: Iterable[PartitionValues]) -> None:
-        """Take partitions out of a table without reading or writing any row."""
+        """Take any number of partitions out of a table in one statement, without reading a row."""
         name, partitions = self.name(table), list(partitions)
-        for path, values in self._partition_folders(name).items():
-            if values in partitions:
-                (self._folder(table) / f"{path}/{DROPPED_MARK}").touch()
+        if partitions and not self.owns_files:
+            dropped, folder = set(map(_identity, partitions)), self._folder(table)
+            for path, values in self._partition_folders(name).items():
+                if _identity(values) in dropped:
+                    (folder / f"{path}/{DROPPED_MARK}").touch()
         self._unregister(name, partitions)
 
     def _folder(self, table: Table) -> Location:
         return self.location / f"{table.layer}/{table.name}"
 
-    def _partition_folders(self, name: str) -> dict[str, PartitionValues]:
+    def _partition_folders(
+        self, name: str, label: PartitionValues | None = None
+    ) -> dict[str, PartitionValues]:
         """Each partition's folder, relative to the table's, and the values that it stands for."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        only = _partition_clause(label) if label else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {name} {only}").collect()
         return {path: _partition_values(path) for (path,) in listed}
 
     def _unregister(self, name: str, partitions: Iterable[PartitionValues]) -> None:
@@ -205,13 +218,6 @@ class Warehouse:
         ]
         return Written(seen["rows"], partitions)
 
-    def _overwrite_with_nothing(self, table: Table, values: PartitionValues) -> None:
-        nulls = ", ".join("NULL" for column in table.stored_columns if column not in values)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name(table)} {_partition_clause(values)} "
-            f"SELECT {nulls} WHERE false"
-        )
-
 
 class ScratchWarehouse(Warehouse):
     """A warehouse in a new folder of its own making, under namespaces that no one else uses.

@@ -6,18 +6,31 @@ The module imports nothing from the package, so that it can travel to the execut
 from __future__ import annotations
 
 import posixpath
+import zlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from io import BytesIO
-from itertools import islice
 from string import digits
-from xml.etree.ElementTree import Element, fromstring, iterparse
-from zipfile import ZipFile
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
 _SHARED_TEXTS = "xl/sharedStrings.xml"
-_BATCH_ROWS = 10_000
+# What unpacking and parsing raise for a file that is cut off, encrypted or of another format.
+_DAMAGE = (
+    AttributeError,
+    BadZipFile,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    ParseError,
+    RuntimeError,
+    TypeError,
+    ValueError,
+    zlib.error,
+)
 
 
 def _text(holder: Element) -> str:
@@ -34,13 +47,14 @@ def _first_sheet(book: ZipFile) -> str:
 
 
 def _cells(row: Element, shared: Sequence[str]) -> Iterator[tuple[int, str | None]]:
-    """(column from 1, text) of a row's cells. A cell without an address follows the one before."""
+    """(column from 1, text) of a row's cells but for errors. One without an address comes next."""
     column = 0
     for cell in row.iterfind("{*}c"):
         letters = cell.get("r", "").rstrip(digits)
         column = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0) or column + 1
-        value = _text(cell.find("{*}is")) if cell.get("t") == "inlineStr" else cell.findtext("{*}v")
-        yield column, (shared[int(value)] if value and cell.get("t") == "s" else value) or None
+        value = cell.findtext("{*}v") or "".join(map(_text, cell.findall("{*}is")))
+        if cell.get("t") != "e":
+            yield column, (shared[int(value)] if value and cell.get("t") == "s" else value) or None
 
 
 def _rows(path: str, content: bytes, width: int) -> Iterator[tuple]:
@@ -56,14 +70,16 @@ def _rows(path: str, content: bytes, width: int) -> Iterator[tuple]:
 
 
 def sheet_rows(cells: Sequence[str], files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(path, content) to (workbook, row_no, *cells) for the rows of each file's first sheet."""
+    """(file_path, file_bytes) to (workbook, row_no, *cells) for the rows of each first sheet.
+
+    A file that is no readable workbook gives a single row of nulls instead.
+    """
     texts = [(cell, pa.string()) for cell in cells]
-    schema = pa.schema([("workbook", pa.string()), ("row_no", pa.int64()), *texts])
+    row = pa.struct([("workbook", pa.string()), ("row_no", pa.int64()), *texts])
     for batch in files:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows = _rows(path, content.as_py(), len(cells))
+        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
             try:
-                while chunk := list(islice(rows, _BATCH_ROWS)):
-                    yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
-            except Exception as error:
-                raise ValueError(f"{path} is not a readable XLSX workbook") from error
+                rows = pa.array(_rows(path, content.as_py(), len(cells)), row)
+            except _DAMAGE:
+                rows = pa.array([{"workbook": path}], row)
+            yield pa.RecordBatch.from_struct_array(rows)

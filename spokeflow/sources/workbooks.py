@@ -15,15 +15,21 @@ from spokeflow.sources.storage import escape_glob
 cloudpickle.register_pickle_by_value(workbook_tasks)
 
 
-def read_workbooks(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """The first sheet of each XLSX file at or below ``path``, in the form of ``station_sheet``.
-
-    The files are shared out among tasks. ``row_no`` counts from 0 and includes blank rows. A cell
-    gives the value that is stored, not the one that is displayed; an empty one gives null.
-    """
+def workbook_files(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """(file_path, file_bytes) of the XLSX files at or below ``path``."""
     reader = spark.read.format("binaryFile")
     files = reader.load(escape_glob(path), recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-    return files.select("path", "content").mapInArrow(
+    return files.select("path", "content").toDF("file_path", "file_bytes")
+
+
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """The first sheet of each of some (file_path, file_bytes), in the form of ``station_sheet``.
+
+    ``row_no`` counts from 0 and includes blank rows; it is null in the one row of an unreadable
+    file. A cell gives the value that is stored, not the one displayed; an empty one or an error
+    gives null.
+    """
+    return files.select("file_path", "file_bytes").mapInArrow(
         partial(workbook_tasks.sheet_rows, SHEET_CELLS),
         f"workbook string, row_no bigint, {all_text(SHEET_CELLS)}",
     )

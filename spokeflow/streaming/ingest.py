@@ -21,6 +21,7 @@ from spokeflow.sources.warehouse import Warehouse
 from spokeflow.streaming.runner import run_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BEFORE_ANY_BATCH = -1
 
 
 def ingest_period_files(
@@ -49,17 +50,13 @@ def ingest_period_files(
         rows, refused = read_checked(landing, files.distinct(), "period", OD_HEADER)
         rows = rows.withColumn("period", period_of(name_of("file_path")))
         warehouse.append(tables.OD_PERIODS, rows, batch_id=batch_id)
-        refused = refused.unionByName(_new_empty_files(landing, warehouse, batch_id))
         warehouse.append(tables.REFUSED_PERIOD_FILES, refused, batch_id=batch_id)
 
-    run_stream(arrivals, warehouse, tables.OD_PERIODS, load, every)
-
-
-def _new_empty_files(landing: LandingZone, warehouse: Warehouse, batch_id: int) -> DataFrame:
-    """The period files of 0 bytes that no earlier batch has refused. Spark's scans skip them."""
+    # Spark's scans skip files of 0 bytes, so those are looked for once, at each start.
     empty = of_kind(inventory(landing), "period").where(F.col("size_bytes") == 0)
-    reported = warehouse.read(tables.REFUSED_PERIOD_FILES, F.col("batch_id") < batch_id)
-    return empty.select("file_path", F.lit("empty").alias("status")).subtract(reported)
+    refused = empty.select("file_path", F.lit("empty").alias("status"))
+    warehouse.append(tables.REFUSED_PERIOD_FILES, refused, batch_id=_BEFORE_ANY_BATCH)
+    run_stream(arrivals, warehouse, tables.OD_PERIODS, load, every)
 
 
 def enrich_deliveries(
@@ -85,14 +82,14 @@ def deduplicate_deliveries(
     """Append the OD lines that have not been seen before, in whichever file.
 
     A copy may come after any length of time, so a state store could never forget a row. The table
-    itself is the memory instead, and a batch is compared only with the months that it mentions.
+    itself is the memory instead, and a batch is compared only with the days that it mentions.
     """
 
     def append_unseen(raw: DataFrame, batch_id: int) -> None:
         seen = _possible_copies(warehouse, raw, batch_id).withColumn("is_new", F.lit(False))
         lines = raw.select(*OD_COLUMNS, F.lit(True).alias("is_new")).unionByName(seen)
         distinct = lines.groupBy(*OD_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
-        unseen = distinct.where("is_new").drop("is_new")
+        unseen = distinct.where("is_new").drop("is_new").hint("rebalance", "base_date")
         warehouse.append(tables.OD_UNIQUE, unseen, batch_id=batch_id)
 
     run_stream(deliveries, warehouse, tables.OD_UNIQUE, append_unseen, every)
@@ -100,9 +97,9 @@ def deduplicate_deliveries(
 
 def _possible_copies(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> DataFrame:
     """The lines of earlier batches that could equal one of this batch's."""
-    if not warehouse.partitions(tables.OD_UNIQUE):
+    if batch_id == 0:
         return warehouse.read(tables.OD_UNIQUE, F.lit(False))
-    months = raw.select("base_date").distinct().select(tables.text_month()).distinct().collect()
-    mentioned = F.col("month").isin([month for (month,) in months])
+    days = raw.select("base_date").distinct().select(tables.text_day()).distinct().collect()
+    mentioned = F.col("day").isin([day for (day,) in days])
     earlier = warehouse.read(tables.OD_UNIQUE, mentioned & (F.col("batch_id") < batch_id))
     return split_by_keys(earlier, raw, OD_COLUMNS)[0]

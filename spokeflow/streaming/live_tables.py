@@ -1,8 +1,9 @@
 """Streams that keep gold tables current, however late a row arrives.
 
 No watermark can be set when every late row counts, so a streaming aggregation would hold all
-station-hours in its state for ever. Instead each micro-batch adds its own sums to a *ledger* table,
-and the months that it touched are derived again from the ledger. Raw rows are read only once.
+station-hours in its state for ever. Instead a *ledger* table holds each day's running sums. A
+micro-batch adds its rows to the days that it mentions, and derives only those again. A day's sums
+from before the batch stay until its next one, so a repeated batch starts from the same sums.
 """
 
 from __future__ import annotations
@@ -14,18 +15,46 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import in_morning_rush
 from spokeflow.operators.alerts import FACTOR, demand_alerts, hourly_outflow, usual_outflow
-from spokeflow.operators.flows import add_flow_sums, flow_sums, hourly_net_flow
+from spokeflow.operators.flows import FLOWS, flow_sums, hourly_net_flow
 from spokeflow.operators.rides import valid_rides
 from spokeflow.operators.shortages import daily_priorities, rush_flows
 from spokeflow.operators.stations import station_positions
-from spokeflow.session import pin
+from spokeflow.plans.rewrites import finish_rewrites
+from spokeflow.session import pin, pin_and_measure
 from spokeflow.sources import tables
-from spokeflow.sources.warehouse import Warehouse, months_of
+from spokeflow.sources.warehouse import Warehouse
 from spokeflow.streaming.runner import run_stream
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _add_to_ledger(
+    warehouse: Warehouse, ledger: tables.Table, sums: DataFrame, batch_id: int
+) -> set[int]:
+    """Store the running sums of the days in ``sums`` under the batch's id, and return the days."""
+    sums, seen = pin_and_measure(sums, days=F.collect_set(tables.DAY.derive()))
+    days = set(seen["days"])
+    earlier = [
+        values
+        for values in warehouse.partitions(ledger)
+        if int(values["day"]) in days and int(values["batch_id"]) < batch_id
+    ]
+    earlier.sort(key=lambda values: int(values["batch_id"]))
+    latest = {values["day"]: values["batch_id"] for values in earlier}
+    is_latest = F.concat_ws("/", "day", "batch_id").isin(*map("/".join, latest.items()))
+    flows = [column for column in ledger.columns if column in FLOWS]
+    running = (
+        warehouse.read(ledger, is_latest)
+        .unionByName(sums)
+        .groupBy(*[column for column in ledger.columns if column not in flows])
+        .agg(*[F.sum(flow).alias(flow) for flow in flows])
+    )
+    warehouse.append(ledger, running.hint("rebalance", "base_date"), batch_id=batch_id)
+    superseded = [values for values in earlier if values["batch_id"] != latest[values["day"]]]
+    warehouse.drop_partitions(ledger, superseded)
+    return days
+
+
 def _keep_current(
     deliveries: DataFrame,
     warehouse: Warehouse,
@@ -37,11 +66,12 @@ def _keep_current(
     target: tables.Table,
 ) -> None:
     def update(raw: DataFrame, batch_id: int) -> None:
-        written = warehouse.append(ledger, summarise(valid_rides(raw)), batch_id=batch_id)
-        months = months_of(written.partitions)
-        entries = warehouse.read(ledger, F.col("month").isin(*months))
-        warehouse.replace_months(target, derive(entries), months)
+        days = _add_to_ledger(warehouse, ledger, summarise(valid_rides(raw)), batch_id)
+        rows = derive(warehouse.read(ledger, F.col("batch_id") == batch_id))
+        by_day = rows.hint("rebalance", "base_date")
+        warehouse.replace_partitions(target, by_day, lambda values: int(values["day"]) in days)
 
+    finish_rewrites(warehouse)
     run_stream(deliveries, warehouse, target, update, every)
 
 
@@ -56,7 +86,7 @@ def keep_net_flow_current(
         every,
         summarise=flow_sums,
         ledger=tables.NET_FLOW_LEDGER,
-        derive=lambda entries: hourly_net_flow(add_flow_sums(entries), positions),
+        derive=lambda entries: hourly_net_flow(entries, positions),
         target=tables.LIVE_NET_FLOW,
     )
 
@@ -72,7 +102,7 @@ def keep_rush_priority_current(
     positions = pin(station_positions(master))
 
     def priorities(entries: DataFrame) -> DataFrame:
-        net_flow = hourly_net_flow(add_flow_sums(entries), positions)
+        net_flow = hourly_net_flow(entries, positions)
         return daily_priorities(rush_flows(net_flow), count)
 
     _keep_current(

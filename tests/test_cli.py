@@ -12,7 +12,7 @@ from spokeflow.session import unique_name
 from spokeflow.sources import tables
 from spokeflow.sources.warehouse import Warehouse
 from tests.awkward_data import LANDING_FILES
-from tests.helpers import bag, od, text_table, write_files
+from tests.helpers import bag, files_below, od, text_table, write_files
 
 FILES = {path: content for path, content in LANDING_FILES.items() if path.startswith("raw/a/")}
 MASTER = [{"station_id": "A", "lat": "37.5", "lon": "127"}]
@@ -58,6 +58,31 @@ def test_tables_are_built_from_plain_folders(run, stored, source, tmp_path):
         run("deliver", "--source", source([od()]), "--load", "daily")
 
 
+def test_the_stored_tables_are_reviewed_without_the_landing_files(run, stored, tmp_path, capsys):
+    run("monthly", "--landing", write_files(tmp_path / "landing", FILES), "--trees", "1")
+    forecast = stored(tables.DEMAND_FORECAST)
+    for report in (["audit"], ["errors"], ["review", "--multiplier", "1.25", "--trees", "1"]):
+        run(*report)
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|ST-3|0|0|2|neither|" in shown and "|error_rank|" in shown and "|all|4|" in shown
+    assert "|ST-1|역앞|37.5|127.0|2|7.0|7.5|false|" in shown and "|1|8.0|7.5|true|" in shown
+    assert set(stored(tables.MODEL_RUNS, "run_name")) == {("all_stations",), ("outlier_removed",)}
+    assert stored(tables.DEMAND_FORECAST) == forecast
+
+
+def test_period_files_reach_gold_and_outlast_a_purge(run, stored, tmp_path):
+    landing = write_files(tmp_path / "landing", FILES)
+    purge = ("purge", "--landing", landing, "--run-date", "2026-06-11")
+    run("periods-to-gold", "--landing", landing)
+    run(*purge)
+    assert stored(tables.OD_PERIODS).total() == 11
+    run(*purge, "--apply")
+    assert not stored(tables.OD_PERIODS) and files_below(landing) == FILES
+    assert set(stored(tables.EXPIRED_FILES, "period")) == {("000001",), ("202511",)}
+    rush = stored(tables.RUSH_HOUR_REBALANCING, "station_id", "rush_net_flow")
+    assert set(rush) == {("ST-1", -5), ("ST-2", 5), ("ST-3", -4)}
+
+
 def test_a_history_is_kept_up_delivery_by_delivery(run, stored, source, capsys):
     april = {"day": "20260401", "source_file": "od_202604.csv"}
     run("stations", "--source", source(MASTER, MASTER_COLUMNS))

@@ -149,3 +149,21 @@ def test_a_new_master_moves_the_stored_silver_rows(spark, warehouse):
     refreshed = bag(warehouse.read(tables.OD_ENRICHED))
     layers.build_enriched(warehouse, raw, new)
     assert refreshed == bag(warehouse.read(tables.OD_ENRICHED))
+
+
+def test_a_master_refresh_stopped_in_the_swap_loses_no_row(spark, warehouse, master, monkeypatch):
+    layers.build_enriched(warehouse, raw_frame(spark, [od(), od(day="20260401")]), master)
+    moved = master_frame(spark, [("A", "5", "6")])
+    stop_at_write(monkeypatch, warehouse, tables.OD_ENRICHED)
+    with pytest.raises(Stopped):
+        refresh.take_in_master(warehouse, moved)
+    warehouse.drop_partitions(tables.OD_ENRICHED, [{"month": "202603"}])
+    refresh.take_in_master(warehouse, moved)
+    assert bag(warehouse.read(tables.OD_ENRICHED), "origin_lat") == {(5.0,): 2}
+
+
+def test_after_a_new_master_gold_equals_a_full_rebuild(spark, loaded):
+    moved = master_frame(spark, [("A", "5", None)])
+    refresh.take_in_master(loaded, moved)
+    rebuilt = layers.net_flow_rows(rides_frame(spark, HISTORY), moved)
+    assert bag(loaded.read(tables.STATION_NET_FLOW)) == bag(rebuilt)

@@ -1,7 +1,7 @@
 from datetime import date
+from io import BytesIO
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from spokeflow.operators.landing_reports import check_od_files
@@ -10,7 +10,7 @@ from spokeflow.plans.landing_upkeep import expire_period_files, stage_previous_m
 from spokeflow.queries import landing as queries
 from spokeflow.session import temporary_settings
 from spokeflow.sources import tables
-from spokeflow.sources.file_tasks import positions_in_runs
+from spokeflow.sources.file_tasks import lines_in_range
 from spokeflow.sources.landing import LandingArchive, LandingZone, WorkingCopy
 from tests import brute_force
 from tests.awkward_data import LANDING_FILES, OD_HEADER_LINE, OD_LINES, csv_bytes, landing_table
@@ -76,6 +76,13 @@ def test_a_damaged_line_spoils_no_other(land, warehouse):
     assert bag(warehouse.read(tables.OD_LANDED), "origin_name", "meters")["역 앞", "1500"] == 5
 
 
+def test_a_rare_character_spoils_no_line(land, warehouse):
+    lines = [OD_HEADER_LINE, "1,a\uffffb,2", OD_LINES[0], '3,"c,\uffff",\uffff', OD_LINES[2]]
+    files = {"od_merged_3months.csv": csv_bytes(lines, "utf-8")}
+    bronze.append_merged(warehouse, land(files))
+    assert bag(warehouse.read(tables.OD_LANDED)) == brute_force.bronze_od_rows(files)
+
+
 def test_a_file_read_in_splits_loses_only_its_first_line(spark, tmp_path, warehouse):
     files = {"od_merged_3months.csv": csv_bytes([OD_HEADER_LINE, *OD_LINES * 100], "utf-8", "\r\n")}
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
@@ -85,10 +92,13 @@ def test_a_file_read_in_splits_loses_only_its_first_line(spark, tmp_path, wareho
     assert bag(stored) == brute_force.bronze_od_rows(files)
 
 
-def test_positions_run_on_across_batches():
-    batches = [pa.array(keys, pa.int64()) for keys in ([7, 7], [], [7, 3, 3], [3], [7])]
-    positions = [batch.to_pylist() for batch in positions_in_runs(iter(batches))]
-    assert positions == [[0, 1], [], [2, 0, 1], [2], [0]]
+@pytest.mark.parametrize("end", [b"", b"\n"])
+def test_ranges_of_any_size_give_each_line_once(end):
+    lines = [b"", b"a", b"", b"", b"a much longer line\r", b"bc"]
+    content = b"\n".join(lines) + end
+    for step in range(1, len(content) + 1):
+        ranges = [(at, min(at + step, len(content))) for at in range(0, len(content), step)]
+        assert [line for at in ranges for line in lines_in_range(BytesIO(content), *at)] == lines
 
 
 def test_repeated_loads_double_nothing_and_leave_the_session_as_it_was(spark, warehouse):

@@ -124,6 +124,21 @@ def test_a_station_leaves_the_priority_list_and_returns(spark, tmp_path, warehou
         assert set(bag(stored, "station_id", "rush_net_flow")) == listed
 
 
+def test_a_batch_rewrites_only_its_dates_and_the_ledger_stays_small(spark, tmp_path, warehouse):
+    def deliver(batches):
+        for name, rows in batches.items():
+            pq.write_table(text_table(rows, DELIVERY_COLUMNS), tmp_path / f"{name}.parquet")
+        deliveries = stream_deliveries(spark, str(tmp_path), files_per_batch=1)
+        live_tables.keep_net_flow_current(deliveries, master_frame(spark, []), warehouse)
+        return data_files(warehouse, tables.LIVE_NET_FLOW)
+
+    before = deliver({"first": [od(day="20260302"), od(day="20260303")]})
+    after = deliver({number: [od(day="20260303")] for number in range(4)})
+    assert {path.split("/")[0] for path in before & after} == {"day=20260302"}
+    assert bag(warehouse.read(tables.LIVE_NET_FLOW), "outflow") == {(1,): 1, (5,): 1}
+    assert len(warehouse.partitions(tables.NET_FLOW_LEDGER)) == 3
+
+
 def test_each_period_file_is_loaded_once(spark, tmp_path, warehouse, monkeypatch):
     watched = [path for path in LANDING_FILES if ".." not in path and "/_" not in path]
     files = {path: LANDING_FILES[path] for path in watched}

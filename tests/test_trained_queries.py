@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from spokeflow.forecasting.features import FEATURE_KEY
-from spokeflow.queries import forecasts, monthly
+from spokeflow.queries import forecasts, monthly, warehouse
 from spokeflow.queries.common_sql import LAYERS, layers
-from spokeflow.queries.features_sql import FEATURES_WITHOUT_OUTLIERS
+from spokeflow.queries.features_sql import FEATURES_WITHOUT_OUTLIERS, OUTLIER_STATIONS
 from spokeflow.queries.landing_sql import COLLECT_PREVIOUS_MONTH, LANDING_CLEAN_UP
 from spokeflow.queries.silver_sql import LAYER_ROW_COUNTS
 from spokeflow.schemas import MASTER_COLUMNS, OD_COLUMNS
@@ -29,6 +29,7 @@ TRAINED = [
     forecasts.forecast_run_comparison,
     forecasts.forecast_new_days,
     forecasts.forecast_monthly_backtest,
+    warehouse.warehouse_outlier_review,
 ]
 FEATURES = f"{LAYERS} FROM departures"
 
@@ -191,6 +192,19 @@ def test_the_monthly_batch_stores_the_flows_of_the_landing_files(results, landed
     assert root_mean_square(predicted - actual) < actual.std()
 
 
+def test_the_review_judges_the_batchs_stored_forecast(results, landed_dir):
+    review, expected = results["warehouse_outlier_review"], run_sql(landed_dir, OUTLIER_STATIONS)
+    assert_same_rows(review.select(expected.column_names), expected)
+    rush = [row for row in results["monthly_batch"].to_pylist() if 7 <= row["hour"] <= 9]
+    for station in review.to_pylist():
+        own = [row for row in rush if row["station_id"] == station["station_id"]]
+        misses = [abs(row["outflow"] - row["predicted_outflow"]) for row in own]
+        assert station["worst_rush_error"] == max(misses, default=None)
+        assert (station["rmse_before"] is None) == (station["test_rows"] == 0)
+        is_untested = station["is_outlier"] or station["test_rows"] == 0
+        assert (station["rmse_after"] is None) == is_untested
+
+
 def test_a_twice_stopped_batch_stores_what_an_unbroken_one_does(results, landed_dir, sample_dir):
     layer_counts = run_sql(landed_dir, LAYER_ROW_COUNTS).to_pydict()
     counts = dict(zip(layer_counts["table_name"], layer_counts["row_count"]))

@@ -1,11 +1,13 @@
 import logging
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.schemas import SchemaError
 from spokeflow.session import CHECKPOINT_SETTING, shared_folder, unique_name
-from spokeflow.sources.tables import LOAD, Table
+from spokeflow.sources.tables import LOAD, Partition, Table
 from spokeflow.sources.warehouse import Warehouse
 from tests.helpers import bag, frame
 
@@ -42,6 +44,20 @@ def test_an_append_matches_columns_by_name_and_can_be_repeated(spark, warehouse,
     assert bag(warehouse.read(NOTES)) == {("a", "b"): 1}
 
 
+def test_stale_partitions_go_in_one_statement_and_for_good(spark, tmp_path, monkeypatch):
+    by_id = Partition("no", "bigint", lambda: F.col("id"))
+    table = Table("bronze", "numbers", "id bigint", (by_id,))
+    warehouse, sql, statements = open_warehouse(spark, tmp_path), spark.sql, {}
+    for stale in (1, 200):
+        warehouse.replace(table, spark.range(stale + 1))
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", counted := Mock(side_effect=sql))
+            warehouse.replace(table, spark.range(1))
+        statements[stale] = counted.call_count
+    assert statements[200] == statements[1]
+    assert open_warehouse(spark, tmp_path).partitions(table) == [{"no": "0"}]
+
+
 def test_rows_with_other_columns_are_refused(spark, warehouse):
     rows = notes(spark, ("a", "b"))
     for wrong in (rows.drop("left"), rows.withColumn("extra", rows.left)):

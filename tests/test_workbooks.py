@@ -2,12 +2,14 @@
 
 from zipfile import ZipFile
 
-import pytest
-from pyspark.errors import PythonException
+import pyarrow.parquet as pq
 
-from spokeflow.plans.bronze import load_station_workbooks
+from spokeflow.plans.bronze import load_station_info, load_station_workbooks
+from spokeflow.queries.landing import bronze_workbook_ingest
 from spokeflow.sources import tables
-from spokeflow.sources.workbooks import read_workbooks
+from spokeflow.sources.landing import LandingZone
+from spokeflow.sources.workbooks import read_workbooks, workbook_files
+from tests.awkward_data import landing_table
 from tests.helpers import bag
 
 # The XML namespaces of the XLSX format.
@@ -21,7 +23,8 @@ ROWS = """
 <row r="5"><c r="A5"><v>998</v></c></row>
 <row r="6">
   <c r="A6"><v>102</v></c><c r="B6" t="s"><v>0</v></c><c r="C6" t="s"><v>1</v></c>
-  <c r="E6"><v>37.5</v></c><c r="F6" s="3"/><c r="I6"><f>G6+H6</f><v>10</v></c>
+  <c r="E6"><v>37.5</v></c><c r="F6" t="e"><v>#N/A</v></c><c r="G6" s="3"/>
+  <c r="I6"><f>G6+H6</f><v>10</v></c>
   <c r="AA6"><v>7</v></c>
 </row>
 <row><c t="str"><v> 7.0 </v></c><c t="inlineStr"><is><t>시장</t></is></c></row>
@@ -54,7 +57,8 @@ def test_stations_are_read_from_the_first_sheet_below_its_titles(spark, tmp_path
     write_workbook(tmp_path / "blank.xlsx", "")
     (tmp_path / "notes.txt").write_text("not a workbook")
 
-    assert set(bag(read_workbooks(spark, tmp_path), "row_no", "c0")) == {
+    files = workbook_files(spark, tmp_path)
+    assert set(bag(read_workbooks(files), "row_no", "c0")) == {
         (0, "999"),
         (4, "998"),
         (5, "102"),
@@ -62,19 +66,32 @@ def test_stations_are_read_from_the_first_sheet_below_its_titles(spark, tmp_path
         (8, None),
         (69_999, "3"),
     }
-    assert load_station_workbooks(warehouse, tmp_path) == 3
-    assert set(bag(warehouse.read(tables.STATION_INFO).drop("file_path"))) == {
+    assert load_station_workbooks(warehouse, files) == 3
+    assert load_station_info(warehouse, LandingZone(spark, tmp_path)) == 0
+    assert set(bag(warehouse.read(tables.WORKBOOK_INFO).drop("file_path", "row_no"))) == {
         ("ST-102", "102", "역 & 앞", "동구", "37.5", None, "10"),
         ("ST-7", "7", "시장", None, None, None, None),
         ("ST-3", "3", None, None, None, None, None),
     }
 
 
-def test_a_broken_workbook_is_named_and_leaves_the_table_as_it_was(tmp_path, warehouse):
+def test_broken_workbooks_are_named_and_give_no_rows(spark, tmp_path, warehouse):
     write_workbook(tmp_path / "good.xlsx", ROWS, TEXTS)
-    assert load_station_workbooks(warehouse, tmp_path / "good.xlsx") == 2
-    # The damage is made up: an upload that was cut off halfway.
+    # The damage is made up: an upload that was cut off halfway, and a sheet that breaks off.
     (tmp_path / "cut.xlsx").write_bytes((tmp_path / "good.xlsx").read_bytes()[:500])
-    with pytest.raises(PythonException, match="cut.xlsx is not a readable"):
-        load_station_workbooks(warehouse, tmp_path)
-    assert warehouse.read(tables.STATION_INFO).count() == 2
+    write_workbook(tmp_path / "open.xlsx", f"{ROWS}<row>", TEXTS)
+    assert load_station_workbooks(warehouse, workbook_files(spark, tmp_path)) == 2
+    refused = bag(warehouse.read(tables.REFUSED_FILES), "file_path")
+    assert {path.split("/")[-1] for (path,) in refused} == {"cut.xlsx", "open.xlsx"}
+
+
+def test_the_query_loads_only_files_of_the_right_name(spark, tmp_path):
+    write_workbook(tmp_path / "book", ROWS, TEXTS)
+    names = ("a/station_info.xlsx", "a/~$station_info.xlsx", "b/STATION_INFO.XLSX")
+    files = dict.fromkeys(names, (tmp_path / "book").read_bytes()) | {"c/station_info.xlsx": b""}
+    pq.write_table(landing_table(files), tmp_path / "landing_workbooks.parquet")
+    loaded = bronze_workbook_ingest(spark, str(tmp_path))
+    assert bag(loaded, "file_path", "row_no", "station_id") == {
+        (names[0], 5, "ST-102"): 1,
+        (names[0], 6, "ST-7"): 1,
+    }
