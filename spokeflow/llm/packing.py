@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokeflow.llm.documents import ids_and_texts
-from spokeflow.llm.texts import chunks
+from spokeflow.llm.texts import bound_batches, chunks
 from spokeflow.llm.vocabulary import Encoder, Vocabulary
 from spokeflow.session import pin_as_table
 
@@ -178,6 +178,7 @@ def pack(
     """
     if sequence_tokens < 1 or open_windows < 1:
         raise ValueError("packing needs at least one window of at least one token")
+    bound_batches(docs.sparkSession)
     texts = ids_and_texts(docs, id_column, text_column)
     schema = StructType.fromDDL(
         f"id {texts.schema['id'].dataType.simpleString()}, start bigint, doc_tokens bigint,"

@@ -9,10 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 1024
 # Every ASCII byte but the lower-case letters becomes a space.
 _KEEP_LETTERS = bytes(code if code > 127 or chr(code).islower() else 32 for code in range(256))
@@ -23,6 +24,16 @@ def text_or_empty(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let a session send Python batches of a few chunks, unless it has a limit of its own.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap. The setting
+    has to stay, since it is read only when the caller runs the query.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of about ``CHUNK_BYTES``, which bound the memory that a task works in."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -39,7 +50,10 @@ def map_texts(
         function = prepare()
         for batch in batches:
             yield from (function(batch[chunk]) for chunk in chunks(batch))
+        # The worker lives on, idle, beside those of other stages.
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(SparkSession.active())
     # The mark keeps Spark from repeating the call for each use of its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
 

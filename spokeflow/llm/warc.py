@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.functions.lookup import Lookup
-from spokeflow.llm.texts import CHUNK_BYTES, chunks, text_or_empty
+from spokeflow.llm.texts import CHUNK_BYTES, bound_batches, chunks, text_or_empty
 from spokeflow.llm.warc_records import Archive, NoRecord, describe, format_record, jump_to_ends
 from spokeflow.session import pin, pin_and_measure, pin_as_table
 from spokeflow.sources import file_tasks
@@ -93,6 +93,7 @@ def write_archives(
     location = Location(pages.sparkSession, folder)
     if location.exists():
         raise FileExistsError(f"{location} exists already")
+    bound_batches(pages.sparkSession)
     payload = text_or_empty(html_column).cast("binary")
     rows = pages.select(id_column, F.col(url_column).cast("string"), payload)
     rows = rows.toDF("id", "url", "payload").withColumn("key", F.sha2("payload", 256))
