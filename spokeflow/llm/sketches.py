@@ -169,7 +169,7 @@ class Similarity:
             alike = np.bincount(owners[marked_by[shingles] == row], minlength=rows)
             different = departures + departures[row] - 2 * alike
             shared = (sizes + sizes[row] - different) // 2
-            met = np.zeros(rows, bool)
+            met = np.arange(rows) == labels[row]
             met[labels[self.reached(shared, shared + different)]] = True
             labels[met[labels]] = met.argmax()
         moved = np.flatnonzero(labels != np.arange(rows))

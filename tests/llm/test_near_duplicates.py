@@ -83,6 +83,16 @@ def test_a_block_is_linked_like_all_its_pairs():
     assert links.num_rows < len(rows)
 
 
+def test_small_blocks_of_unequal_texts_are_linked_in_any_order():
+    rng = random.Random(3)
+    for _ in range(200):
+        base = prose(rng, 60)
+        rows = [(n, f"{base} {prose(rng, rng.randint(0, 18), 'bb')}") for n in range(4)]
+        links = Similarity(0.8).link(pa.table(list(zip(*rows)), ["id", "text"]))
+        expected = {doc: label for doc, _, label, _ in compare_all_pairs(rows, 80)}
+        assert components(expected, zip(*links.to_pydict().values())) == expected
+
+
 def test_buckets_larger_than_a_block_lose_no_link(spark):
     rows = crowded_corpus()
     found = find_near_duplicates(documents(spark, rows), Similarity(0.85), block_rows=16)
