@@ -106,7 +106,7 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been used here. Asking does not create it."""
-        return self._folder(table).exists()
+        return table in self._tables or self._folder(table).exists()
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The stored rows. ``where`` may use the partition columns, to read only some folders."""
