@@ -60,13 +60,14 @@ class LabelModel:
         """Fit to different rows of ``votes``, given how many texts got each.
 
         ``unlabelled`` has one count per row, and ``labelled`` one for each class. Where labels say
-        nothing, the first guess takes a text for positive if it has over half as many votes as the
-        most accused texts have.
+        nothing, the first guess takes a text with several votes for positive. With no labels at all
+        to correct it, a text needs over half as many votes as the most accused texts have.
         """
-        cast = votes.sum(axis=1)
-        accused = (unlabelled + labelled.sum(axis=1)) * (cast > 0)
-        many = accused.any() and np.quantile(cast, 0.95, weights=accused, method="inverted_cdf")
-        positive = (labelled[:, 1] + (2 * cast > many)) / (labelled.sum(axis=1) + 1)
+        cast, too_few = votes.sum(axis=1), 1
+        accused = unlabelled * (cast > 0)
+        if accused.any() and not labelled.any():
+            too_few = np.quantile(cast, 0.95, weights=accused, method="inverted_cdf") / 2
+        positive = (labelled[:, 1] + (cast > too_few)) / (labelled.sum(axis=1) + 1)
         for _ in range(_MAX_ITERATIONS):
             expected = unlabelled[:, None] * np.column_stack([1 - positive, positive])
             model = cls._most_likely(votes, labelled + expected)

@@ -161,8 +161,11 @@ class Voters:
         pooled = []
         for vocabulary in (_SEED_TERMS, self.mined):
             found = hits.only(vocabulary)
-            density, varied = found.density(), found.variety() > 1
-            clustered = (found.peak() - 1).clip(0, 2) / 2
+            peak, varied = found.peak(), found.variety() > 1
+            clustered = (peak - 1).clip(0, 2) / 2
+            # An abusive passage counts as densely as if it stood alone.
+            in_passage = peak * _WORDS_PER_HIT / (_PASSAGE_WORDS + _WORDS_PER_HIT)
+            density = np.maximum(found.density(), in_passage * (varied & (peak > 2)))
             pooled += [density.clip(max=1.5), varied * density.clip(max=1), varied * clustered]
         return np.column_stack([*pooled, np.minimum(hits.term_densities(terms), 0.5)])
 
