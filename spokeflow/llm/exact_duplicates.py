@@ -28,8 +28,10 @@ def _shared(rows: DataFrame, *keys: str) -> KeyFilter:
     return KeyFilter(rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count"))
 
 
-def _refine(texts: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
-    """The (id) of the rows that are surely alone, and the verdicts on all others."""
+def _refine(
+    texts: DataFrame, prefix_chars: int, with_digests: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The id, and if asked the digest, of the rows that are surely alone; verdicts on the rest."""
     prefix = F.xxhash64(lower_ascii(F.substring("text", 1, prefix_chars)))
     shaped = texts.withColumns({"length": F.octet_length("text"), "prefix": prefix})
     shapes = pin_as_table(shaped.drop("text"))
@@ -46,7 +48,11 @@ def _refine(texts: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
         hashed, "digest", keep_id="id", keep_version="version", group_size="size"
     )
     kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("version") == F.col("keep_version"))
-    return same_start.impossible(shapes).select("id"), grouped.withColumn("kept", kept)
+    if with_digests:
+        alone = same_start.impossible(shaped).select("id", digest)
+    else:
+        alone = same_start.impossible(shapes).select("id")
+    return alone, grouped.withColumn("kept", kept)
 
 
 def find_exact_duplicates(
@@ -55,17 +61,22 @@ def find_exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
     prefix_chars: int = PREFIX_CHARS,
+    with_digests: bool = False,
 ) -> DataFrame:
     """Each row's id, ``keep_id``, ``group_size`` and ``kept``. The largest id of a text stays.
 
     A null text is empty, and a null id is smaller than any other. Repeated rows all count towards
     the group's size and get the same verdict. Other columns are ignored, and no rows give no rows.
-    ``prefix_chars`` changes only how many texts are hashed whole.
+    ``prefix_chars`` changes only how many texts are hashed whole. ``with_digests`` adds each
+    row's :func:`text_digest` as ``text_sha256``, for which a third scan hashes the remaining texts.
     """
-    alone, verdicts = _refine(ids_and_texts(docs, id_column, text_column), prefix_chars)
-    singles = alone.select("id", "id", F.lit(1), F.lit(True))
-    columns = ("keep_id", "group_size", "kept")
-    return verdicts.select("id", *columns).union(singles).toDF(id_column, *columns)
+    texts = ids_and_texts(docs, id_column, text_column)
+    alone, verdicts = _refine(texts, prefix_chars, with_digests)
+    own_group = {"keep_id": F.col("id"), "group_size": F.lit(1), "kept": F.lit(True)}
+    singles = alone.withColumns(own_group)
+    digests = [F.lower(F.hex("digest")).alias("text_sha256")] if with_digests else []
+    rows = verdicts.select(*singles.columns).union(singles)
+    return rows.select(F.col("id").alias(id_column), *own_group, *digests)
 
 
 def drop_exact_duplicates(

@@ -20,14 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.llm import bpe, warc
-from spokeflow.llm.exact_duplicates import find_exact_duplicates, text_digest
+from spokeflow.llm.exact_duplicates import find_exact_duplicates
 from spokeflow.llm.html_text import extract_main_text
 from spokeflow.llm.language import LanguageModel, fit_language_model
 from spokeflow.llm.near_duplicates import Similarity, find_near_duplicates
 from spokeflow.llm.neighbours import ProjectionIndex
 from spokeflow.llm.packing import pack
 from spokeflow.llm.quality import fit_quality_model
-from spokeflow.llm.texts import text_or_empty
 from spokeflow.llm.toxicity import ToxicityModel, fit_toxicity_model
 from spokeflow.llm.vocabulary import Vocabulary
 from spokeflow.session import scratch_path
@@ -43,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text is divisible by 5."""
+    """Whether the CRC-32 of ``doc_id`` as text is divisible by 5; null for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
 
 
@@ -149,6 +148,4 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the SHA-256 of its normalised text."""
-    docs = read_table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", text_digest(text_or_empty("text")).alias("text_sha256"))
-    return find_exact_duplicates(docs).join(digests, "doc_id")
+    return find_exact_duplicates(read_table(spark, data_dir, "documents"), with_digests=True)

@@ -11,7 +11,7 @@ EXACT_DUPLICATE_GROUPS = f"""
 SELECT doc_id,
        max(doc_id) OVER equal AS keep_id,
        count(*) OVER equal AS group_size,
-       doc_id = max(doc_id) OVER equal AS kept,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER equal AS kept,
        sha256(text) AS text_sha256
 FROM ({_LOWERED})
 WINDOW equal AS (PARTITION BY text)

@@ -34,5 +34,9 @@ def with_clashes(rows):
     return rows.select("*", *(F.lit("other").alias(name) for name in CLASHING))
 
 
+def write_table(data_dir, table, rows):
+    pq.write_table(rows.toArrow(), f"{data_dir}/{table}.parquet")
+
+
 def read_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
