@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spokeflow.llm.documents import ids_and_texts, labelled_sample
 from spokeflow.llm.label_model import LabelModel, unpack_votes
 from spokeflow.llm.texts import map_texts, text_or_empty
-from spokeflow.llm.voters import TERMS_TYPE, Voters, list_terms
+from spokeflow.llm.voters import TERMS_TYPE, Voters, list_terms, wider_stems
 from spokeflow.session import pin, pin_and_measure, pin_as_table
 
 ROWS_PER_LABEL = 2000
@@ -77,6 +77,27 @@ def _evidence(toxic, clean, toxic_total: float, clean_total: float, log):
     )
 
 
+def _leans_toxic(toxic, clean, toxic_total: float, clean_total: float):
+    """Whether a term in so many toxic and clean texts is far more common in the toxic ones."""
+    return toxic * clean_total >= _MIN_LIFT * clean * toxic_total
+
+
+def _without_idle_stems(found: pa.Table, toxic_total: int, clean_total: int) -> pa.Table:
+    """Drop each stem that tells nothing beyond one narrower term.
+
+    In a sample with no other such word, ``path*`` is as telling as ``pathetic``. In other texts it
+    would accuse every path. So the texts that a stem adds must lean to the toxic side themselves.
+    """
+    counts = {row["term"]: (len(row["places"]), row["clean"]) for row in found.to_pylist()}
+    idle = set()
+    for term, narrow in counts.items():
+        for stem in wider_stems(term) & counts.keys():
+            toxic, clean = np.subtract(counts[stem], narrow)
+            if toxic <= 1 or not _leans_toxic(toxic, clean, toxic_total, clean_total):
+                idle.add(stem)
+    return found.filter(pa.array([term not in idle for term in counts], pa.bool_()))
+
+
 def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
     """The terms that lean most to a sample's toxic texts, and its numbers of toxic and clean texts.
 
@@ -95,7 +116,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     best = (
-        counted.where((toxic > 1) & (toxic * clean_total >= _MIN_LIFT * clean * toxic_total))
+        counted.where((toxic > 1) & _leans_toxic(toxic, clean, toxic_total, clean_total))
         .withColumn("evidence", _evidence(toxic, clean, toxic_total, clean_total, F.log))
         .orderBy(F.desc("evidence"), "term")
         .limit(limit)
@@ -108,7 +129,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
     )
     # Of terms with equal evidence, the one that claims least comes first.
     order = [F.desc("evidence"), F.col("term").endswith("*"), -F.length("term"), "term"]
-    return placed.orderBy(*order).limit(limit).toArrow(), toxic_total, clean_total
+    found = placed.orderBy(*order).limit(limit).toArrow()
+    return _without_idle_stems(found, toxic_total, clean_total), toxic_total, clean_total
 
 
 def _mine_lexicon(known: DataFrame, max_terms: int) -> tuple[str, ...]:
@@ -126,7 +148,7 @@ def _mine_lexicon(known: DataFrame, max_terms: int) -> tuple[str, ...]:
         toxic = np.bincount(held, weights[holders], len(terms))
         unexplained = toxic_total - (1 - weights).sum()
         evidence = _evidence(toxic, clean, unexplained, clean_total, np.log)
-        evidence *= is_open & (toxic * clean_total >= _MIN_LIFT * clean * unexplained)
+        evidence *= is_open & _leans_toxic(toxic, clean, unexplained, clean_total)
         best = evidence.argmax()
         if evidence[best] < _MIN_EVIDENCE:
             break

@@ -115,6 +115,12 @@ class _Hits:
         return np.stack([pc.index_in(form, wanted).fill_null(-1).to_numpy() for form in self.forms])
 
 
+def wider_stems(term: str) -> set[str]:
+    """The other terms that match every word that this one matches."""
+    letters = term.removesuffix("*")
+    return {f"{letters[:length]}*" for length in STEM_LENGTHS if length <= len(letters)} - {term}
+
+
 def list_terms(texts: pa.Array) -> pa.StructArray:
     """Each text's different terms, and a ``family`` hash that most of its near copies share."""
     hits = _Hits.of(texts)

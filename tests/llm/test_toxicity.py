@@ -68,6 +68,7 @@ def test_the_voters_alone_train_a_classifier(spark):
     toxic = [laced(rng, 10, INSULTS), f"{prose(rng, 200_000)} {laced(rng, 100, INSULTS)}"]
     clean = [prose(rng, 100), f"{prose(rng, 2000)} clown", "", None]
     assert verdicts(spark, model, toxic + clean) == [True] * 2 + [False] * 4
+    assert not {"path*", "wort*", "lose*"} & set(model.terms)
     assert INVENTED_SLURS[0] in model.terms
     accuracies = {row["voter"]: row["accuracy"] for row in model.voter_report()}
     assert accuracies["built_in_dense"] > accuracies["dehumanising"] > accuracies["threat"]
@@ -86,6 +87,18 @@ def test_labels_teach_abuse_that_no_lexicon_knows_but_not_the_words_of_a_copied_
     assert verdicts(spark, model, texts) == [True, False, False]
 
 
+def test_a_stem_is_learned_only_if_several_of_its_words_are_abuse(spark):
+    rng = random.Random(3)
+    inflected = [f"zorg{first}{last}" for first in "aeiou" for last in "lmnrst"]
+    toxic = [laced(rng, 100, abuse) for abuse in (INSULTS, inflected) for _ in range(60)]
+    rows = list(enumerate(toxic + [prose(rng, 100) for _ in range(400)]))
+    labels = frame(spark, [(n, int(n < len(toxic))) for n, _ in rows], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    harmless = "The path to Morocco is worth it, though you lose the idiom of Vermicelli."
+    unseen_forms = laced(rng, 50, ["zorgab", "zorgek", "zorgipp"])
+    assert verdicts(spark, model, [harmless, unseen_forms]) == [False, True]
+
+
 def test_a_model_of_no_documents_flags_nothing(spark):
     model = fit_toxicity_model(documents(spark, []))
     assert verdicts(spark, model, ["any text", None]) == [False, False]
