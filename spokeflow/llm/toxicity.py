@@ -35,6 +35,7 @@ _CANDIDATES_PER_TERM = 10
 _MIN_LIFT = 5
 # Chance alone gives such a log-likelihood ratio to about one term in 100,000.
 _MIN_EVIDENCE = 9.0
+_IDLE_STEM_SHARE = 0.8
 _REGULARISATION = 1e-4
 _MAX_ITERATIONS = 30
 _TRAINING_ROWS_PER_TASK = 2000
@@ -82,20 +83,20 @@ def _leans_toxic(toxic, clean, toxic_total: float, clean_total: float):
     return toxic * clean_total >= _MIN_LIFT * clean * toxic_total
 
 
-def _without_idle_stems(found: pa.Table, toxic_total: int, clean_total: int) -> pa.Table:
-    """Drop each stem that tells nothing beyond one narrower term.
+def _without_idle_stems(found: pa.Table) -> pa.Table:
+    """Drop each stem that owes nearly all its toxic texts to one narrower term.
 
     In a sample with no other such word, ``path*`` is as telling as ``pathetic``. In other texts it
-    would accuse every path. So the texts that a stem adds must lean to the toxic side themselves.
+    would accuse every path.
     """
-    counts = {row["term"]: (len(row["places"]), row["clean"]) for row in found.to_pylist()}
-    idle = set()
-    for term, narrow in counts.items():
-        for stem in wider_stems(term) & counts.keys():
-            toxic, clean = np.subtract(counts[stem], narrow)
-            if toxic <= 1 or not _leans_toxic(toxic, clean, toxic_total, clean_total):
-                idle.add(stem)
-    return found.filter(pa.array([term not in idle for term in counts], pa.bool_()))
+    toxic = {row["term"]: len(row["places"]) for row in found.to_pylist()}
+    idle = {
+        stem
+        for term in toxic
+        for stem in wider_stems(term) & toxic.keys()
+        if toxic[term] >= _IDLE_STEM_SHARE * toxic[stem]
+    }
+    return found.filter(pa.array([term not in idle for term in toxic], pa.bool_()))
 
 
 def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
@@ -130,7 +131,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
     # Of terms with equal evidence, the one that claims least comes first.
     order = [F.desc("evidence"), F.col("term").endswith("*"), -F.length("term"), "term"]
     found = placed.orderBy(*order).limit(limit).toArrow()
-    return _without_idle_stems(found, toxic_total, clean_total), toxic_total, clean_total
+    return _without_idle_stems(found), toxic_total, clean_total
 
 
 def _mine_lexicon(known: DataFrame, max_terms: int) -> tuple[str, ...]:
