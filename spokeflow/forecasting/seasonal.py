@@ -53,24 +53,32 @@ def _weekday_balances(past: DataFrame, first_day: date, prior_weeks: float) -> D
     return weekdays.select("station_id", "ahead", F.zeroifnull(blended).alias("predicted_balance"))
 
 
-def rush_balance_forecast(
+def expected_balances(
     balances: DataFrame, first_day: date, days: int = 14, prior_weeks: float = PRIOR_WEEKS
 ) -> DataFrame:
-    """Predict and rank every known station's rush balance on ``days`` mornings from ``first_day``.
+    """Every known station's ``predicted_balance`` on ``days`` mornings from ``first_day``.
 
     The prediction is the station's mean balance on that weekday since it was first used, counting
     mornings without rides as 0. While few weeks are known, it leans on the station's mean for
-    working days or weekends. Only earlier balances enter; later ones give ``actual_balance``.
+    working days or weekends. Only earlier balances enter.
     """
-    balances = pin(balances)
-    past = F.col("base_date") < first_day
     weeks = F.explode(F.lit(list(range(0, days, 7)))).alias("start")
-    mornings = (
-        _weekday_balances(balances.where(past), first_day, prior_weeks)
+    return (
+        _weekday_balances(balances.where(F.col("base_date") < first_day), first_day, prior_weeks)
         .select("*", weeks)
         .withColumn("base_date", F.date_add(F.lit(first_day), F.col("start") + F.col("ahead")))
         .where(F.col("base_date") < first_day + timedelta(days))
-        .join(balances.where(~past), ["station_id", "base_date"], "left")
+        .select("station_id", "base_date", "predicted_balance")
+    )
+
+
+def rush_balance_forecast(
+    balances: DataFrame, first_day: date, days: int = 14, prior_weeks: float = PRIOR_WEEKS
+) -> DataFrame:
+    """The :func:`expected_balances`, ranked within each morning, beside the ``actual_balance``."""
+    balances = pin(balances)
+    mornings = expected_balances(balances, first_day, days, prior_weeks).join(
+        balances.where(F.col("base_date") >= first_day), ["station_id", "base_date"], "left"
     )
     ranked = number_rows(mornings, ascending("base_date", "predicted_balance", "station_id"), "no")
     firsts = ranked.groupBy("base_date").agg(F.min("no").alias("first_no"))

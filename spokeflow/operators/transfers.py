@@ -112,6 +112,31 @@ def plan_transfers(
     return reduce(DataFrame.unionByName, moves)
 
 
+def plan_outcomes(moves: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per date, what ``moves`` made beforehand would have done to the shortages in ``balances``.
+
+    Bikes brought to a station count as relieved up to its shortage. Bikes fetched from one that
+    turns out not to have them to spare count as caused. A station without a balance has 0.
+    """
+    ends = F.stack(F.lit(2), "from_id", -F.col("bikes"), "to_id", "bikes")
+    stations = (
+        moves.select("base_date", ends.alias("station_id", "brought"))
+        .unionByName(balances.select(*_STATION_DAY, "balance"), allowMissingColumns=True)
+        .groupBy(*_STATION_DAY)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("brought", "balance")])
+    )
+    brought, none = F.col("brought"), F.lit(0)
+    before = F.greatest(-F.col("balance"), none)
+    after = F.greatest(-F.col("balance") - brought, none)
+    return stations.groupBy("base_date").agg(
+        F.sum(F.greatest(brought, none)).alias("moved_bikes"),
+        F.sum(before).alias("shortage_bikes"),
+        F.sum(F.greatest(before - after, none)).alias("relieved_bikes"),
+        F.sum(F.greatest(after - before, none)).alias("caused_bikes"),
+        F.sum(after).alias("remaining_bikes"),
+    )
+
+
 def _settle_tiles(stations: DataFrame, radius_m: int, tile_m: int, shift: float) -> DataFrame:
     """One pass: send each tile its own stations and those that lie within reach of it."""
     placed = stations.withColumn("home", grid_cell("lat", "lon", tile_m, shift))

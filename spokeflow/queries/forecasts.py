@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.forecasting import day_ahead, errors, profiles, seasonal
+from spokeflow.operators import transfers
+from spokeflow.operators.flows import once_per_side
 from spokeflow.operators.shortages import rush_balances
 from spokeflow.plans import training
-from spokeflow.queries.common import read_demand, read_rides
+from spokeflow.queries.common import read_demand, read_positions, read_rides
+from spokeflow.session import pin
 from spokeflow.sources import tables
 from spokeflow.sources.warehouse import ScratchWarehouse
 
@@ -19,6 +22,7 @@ FIRST_HISTORY_DAY = date(2026, 3, 1)
 FIRST_FORECAST_DAY = date(2026, 5, 18)
 LAST_FORECAST_DAY = date(2026, 5, 31)
 FIRST_NEW_DAY = date(2026, 6, 1)
+PLANNED_DAYS = 14
 BACKTEST_MONTHS = ("202604", "202605")
 TRIAL_STATION = "ST-1645"
 
@@ -172,7 +176,44 @@ def forecast_rush_shortage(
 
     It lets the trucks be planned ahead. Only days before ``first_day`` enter the predictions.
     """
-    return seasonal.rush_balance_forecast(rush_balances(read_rides(spark, data_dir)), first_day, 14)
+    balances = rush_balances(read_rides(spark, data_dir))
+    return seasonal.rush_balance_forecast(balances, first_day, PLANNED_DAYS)
+
+
+def _coming_mornings(
+    spark: SparkSession, data_dir: str, first_day: date
+) -> tuple[DataFrame, DataFrame]:
+    """The expected and the actual rush balances of fourteen mornings, in whole, real bikes."""
+    balances = rush_balances(once_per_side(read_rides(spark, data_dir)))
+    balances = pin(balances.where(F.col("base_date") < first_day + timedelta(PLANNED_DAYS)))
+    forecast = seasonal.expected_balances(balances, first_day, PLANNED_DAYS)
+    whole = F.rint("predicted_balance").cast("bigint").alias("balance")
+    actual = balances.where(F.col("base_date") >= first_day)
+    return forecast.select("station_id", "base_date", whole), actual
+
+
+def forecast_transfer_plan(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
+) -> DataFrame:
+    """The moves for the trucks to make before each of the next fourteen mornings.
+
+    They even out the predicted balances, shortest first and within a kilometre. Only days before
+    ``first_day`` enter the plan, and each ride counts once per side.
+    """
+    expected, _ = _coming_mornings(spark, data_dir, first_day)
+    return transfers.plan_transfers(expected, read_positions(spark, data_dir))
+
+
+def forecast_transfer_outcomes(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
+) -> DataFrame:
+    """How much of each morning's real shortage the moves planned ahead relieve, or cause.
+
+    It tells whether the forecast is good enough to send trucks by.
+    """
+    expected, actual = _coming_mornings(spark, data_dir, first_day)
+    moves = transfers.plan_transfers(expected, read_positions(spark, data_dir))
+    return transfers.plan_outcomes(moves, actual)
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
