@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.lookup import broadcast_if_small
+from spokeflow.functions.lookup import Lookup
 from spokeflow.functions.ranking import top_rows_per_group
 from spokeflow.llm.texts import text_or_empty
-from spokeflow.session import pin, pin_and_measure
+from spokeflow.session import pin
 
 FILTER_WORDS = 2**21
 MAX_LABELS = 256
@@ -49,29 +50,47 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame):
         self._keys = keys.columns
-        word, bit = self._slot()
+        word, bit = self._slot(keys, self._keys)
         self._words = pin(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
 
-    def possible(self, rows: DataFrame) -> DataFrame:
-        """All rows that have one of the keys, and perhaps a few more."""
-        return self._join(rows, "left_semi")
+    def possible(self, rows: DataFrame, *on: str) -> DataFrame:
+        """All rows that have one of the keys, and perhaps a few more.
 
-    def impossible(self, rows: DataFrame) -> DataFrame:
+        ``on`` names their key columns, if those of the keys themselves are called otherwise.
+        """
+        return self._join(rows, on, "left_semi")
+
+    def impossible(self, rows: DataFrame, *on: str) -> DataFrame:
         """The rows that are not :meth:`possible`."""
-        return self._join(rows, "left_anti")
+        return self._join(rows, on, "left_anti")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        word, bit = self._slot()
-        is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-        return rows.join(F.broadcast(self._words), is_set, how)
+    def _join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        word, bit = self._slot(rows, on or self._keys)
+        words = F.broadcast(self._words)
+        return rows.join(words, (word == words["word"]) & (bit.bitwiseAND(words["bits"]) != 0), how)
 
-    def _slot(self) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*self._keys)
+    @staticmethod
+    def _slot(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*(rows[key] for key in keys))
         place = F.shiftrightunsigned(hashed, 58).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
         return F.pmod(hashed, F.lit(FILTER_WORDS)), bit
 
 
+def split_for_lookup(
+    rows: DataFrame, on: str, lookup: Lookup, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have to be joined to a lookup by its ``key``, and those that surely need not.
+
+    A table too large to broadcast would have every text shuffled to it. A second scan costs less,
+    and leaves nearly all texts without an entry where they are.
+    """
+    if lookup.is_broadcast:
+        return rows, rows.where(F.lit(False))
+    listed = KeyFilter(lookup.table.select(key))
+    return listed.possible(rows, on), listed.impossible(rows, on)
+
+
 def labelled_sample(
     texts: DataFrame, labels: DataFrame, rows_per_label: int, excerpt_chars: int | None = None
 ) -> tuple[DataFrame, dict]:
@@ -113,18 +132,17 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column:
     A row needs no verdict to stay. Of a kept row that has several, one copy stays.
     """
     counted = verdicts.groupBy("id", "version", "kept").count()
-    changes, measured = pin_and_measure(
-        counted.where(~F.col("kept") | (F.col("count") > 1)), repeated=F.count_if("kept")
-    )
+    changes = Lookup(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "id")
+    suspects, others = split_for_lookup(docs, id_column, changes, "id")
     version = version_of(text_or_empty(text_column))
 
     def join(rows: DataFrame, how: str) -> DataFrame:
-        keys = broadcast_if_small(rows.select("id", "version"))
-        same_row = docs[id_column].eqNullSafe(keys["id"]) & (version == keys["version"])
-        return docs.join(keys, same_row, how)
+        keys = rows.select("id", "version").hint("broadcast" if changes.is_broadcast else "merge")
+        same_row = suspects[id_column].eqNullSafe(keys["id"]) & (version == keys["version"])
+        return suspects.join(keys, same_row, how)
 
-    unchanged = join(changes, "left_anti")
-    if not measured["repeated"]:
+    unchanged = join(changes.table, "left_anti").union(others)
+    repeated = changes.table.where("kept")
+    if repeated.isEmpty():
         return unchanged
-    repeated = join(changes.where("kept"), "left_semi")
-    return unchanged.union(repeated.dropDuplicates([id_column, text_column]))
+    return unchanged.union(join(repeated, "left_semi").dropDuplicates([id_column, text_column]))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokeflow.functions.lookup import Lookup
+from spokeflow.llm.documents import split_for_lookup
 from spokeflow.llm.texts import CHUNK_BYTES, bound_batches, chunks, text_or_empty
 from spokeflow.llm.warc_records import Archive, NoRecord, describe, format_record, jump_to_ends
 from spokeflow.session import pin, pin_and_measure, pin_as_table
@@ -99,7 +100,9 @@ def write_archives(
     rows = rows.toDF("id", "url", "payload").withColumn("key", F.sha2("payload", 256))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("key")
     repeated = groups.agg(F.min("id").alias("id"), F.count("*").alias("size")).where("size > 1")
-    marked = Lookup(repeated.drop("size"), "key").attach(rows, "key", first="id")
+    firsts = Lookup(repeated.drop("size"), "key")
+    copies, unique = split_for_lookup(rows, "key", firsts, "key")
+    marked = firsts.attach(copies, "key", first="id").unionByName(unique, allowMissingColumns=True)
     refers_to = F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first").cast("string"))
     records = marked.select(
         F.col("id").cast("string"), "url", "payload", refers_to.alias("refers_to")

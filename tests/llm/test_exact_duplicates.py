@@ -1,6 +1,9 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from spokeflow.functions.lookup import BROADCAST_LIMIT_BYTES, Lookup
 from spokeflow.llm import documents as shared
 from spokeflow.llm import exact_duplicates, queries, queries_sql
 from spokeflow.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
@@ -43,7 +46,9 @@ def test_the_largest_id_of_equal_texts_stays(spark, monkeypatch, filter_words):
     } | {(n, n, 1, True): 1 for n, _ in others}
 
 
-def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 0])
+def test_dropping_leaves_one_unchanged_row_of_each_text(spark, monkeypatch, limit):
+    monkeypatch.setattr(shared, "Lookup", partial(Lookup, broadcast_limit=limit))
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
@@ -52,6 +57,19 @@ def test_dropping_leaves_one_unchanged_row_of_each_text(spark):
     }
 
 
+@pytest.mark.parametrize("filter_words, most_suspects", [(shared.FILTER_WORDS, 10), (1, 250)])
+def test_few_texts_travel_to_a_list_too_large_to_broadcast(
+    spark, monkeypatch, filter_words, most_suspects
+):
+    monkeypatch.setattr(shared, "FILTER_WORDS", filter_words)
+    docs = documents(spark, [(n, "text") for n in range(1000)])
+    listed = Lookup(spark.range(10), "id", broadcast_limit=0)
+    parts = shared.split_for_lookup(docs, "doc_id", listed, "id")
+    suspects, others = (bag(part, "doc_id") for part in parts)
+    assert suspects + others == bag(docs, "doc_id")
+    assert suspects >= bag(listed.table) and len(suspects) <= most_suspects
+
+
 def test_only_texts_of_equal_length_and_start_are_hashed_whole(spark, monkeypatch):
     def digest(text):
         return F.when(text.startswith("same"), F.sha2(text, 256)).otherwise(F.raise_error(text))

@@ -3,12 +3,14 @@
 import base64
 import gzip
 import hashlib
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
-from spokeflow.llm import queries
+from spokeflow.functions.lookup import Lookup
+from spokeflow.llm import queries, warc
 from spokeflow.llm.warc import index_pages, read_archives, write_archives
 from spokeflow.llm.warc_records import Archive, jump_to_ends
 from tests.helpers import bag, frame, write_files
@@ -110,3 +112,17 @@ def test_the_query_reads_back_every_page(spark, sample_dir):
         expected[page["page_id"], len(payload), digest(payload), *kind] = 1
         first.setdefault(payload, page["page_id"])
     assert bag(queries.archived_pages(spark, sample_dir)) == expected
+
+
+def test_revisits_are_found_when_their_list_cannot_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "Lookup", partial(Lookup, broadcast_limit=0))
+    rows = [(1, "a", "same"), (2, "b", "alone"), (3, "c", "same"), (4, "d", None), (5, "e", "")]
+    write_archives(pages(spark, rows), tmp_path / "out")
+    found = index_pages(read_archives(spark, tmp_path / "out"))
+    assert bag(found, "page_id", "record_type", "refers_to", "payload_bytes") == {
+        ("1", "response", None, 4): 1,
+        ("2", "response", None, 5): 1,
+        ("3", "revisit", "1", 4): 1,
+        ("4", "response", None, 0): 1,
+        ("5", "revisit", "4", 0): 1,
+    }
