@@ -8,12 +8,16 @@ those rows with their columns unchanged, whatever these are called, and no rows
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.llm import queries
 from spokeflow.llm.exact_duplicates import drop_exact_duplicates
 from spokeflow.llm.near_duplicates import drop_near_duplicates
-from spokeflow.session import pin_as_table
+from spokeflow.llm.stages import read_folder, run_stages
+from spokeflow.session import build_session, scratch_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +59,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each to the Parquet files of the one before."""
-    rows = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = pin_as_table(stage(spark, rows, sf_dir))
-    return rows
+    *_, last = run_stages(spark, STAGES, sf_dir, scratch_path(spark, "corpus")).values()
+    return read_folder(spark, last)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages into a lasting folder, or carry on there, and print each one's result."""
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="gets a folder for each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    for name, folder in run_stages(spark, STAGES, options.data, options.output).items():
+        print(f"{name:<12} {read_folder(spark, folder).count():>15,} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()
