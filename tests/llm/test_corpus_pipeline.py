@@ -45,3 +45,15 @@ def test_empty_tables_pass_all_stages(spark, sample_dir, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{sample_dir}/{table}").limit(0).write.parquet(str(tmp_path / table))
     assert not bag(corpus_pipeline.run(spark, str(tmp_path)))
+
+
+def test_the_command_reports_each_stage_and_repeats_none(spark, sample_dir, tmp_path, capsys):
+    reports = []
+    for _ in range(2):
+        corpus_pipeline.main(["--data", sample_dir, "--output", str(tmp_path)])
+        reports.append([line.split() for line in capsys.readouterr().out.splitlines()])
+    assert reports[0] == reports[1]
+    assert [line[0] for line in reports[0]] == [name for name, _ in corpus_pipeline.STAGES]
+    *kept, pieces = (int(line[1].replace(",", "")) for line in reports[0])
+    assert len(read_rows(sample_dir, "documents")) > kept[0]
+    assert kept == sorted(kept, reverse=True) and 0 < kept[-1] <= pieces
