@@ -84,26 +84,27 @@ def _leans_toxic(toxic, clean, toxic_total: float, clean_total: float):
 
 
 def _without_idle_stems(found: pa.Table) -> pa.Table:
-    """Drop each stem that owes nearly all its toxic texts to one narrower term.
+    """Drop each stem that owes nearly all its ``matches`` in toxic texts to one narrower term.
 
     In a sample with no other such word, ``path*`` is as telling as ``pathetic``. In other texts it
-    would accuse every path.
+    would accuse every path. A stem of many abusive words stays, even if one is in all its texts.
     """
-    toxic = {row["term"]: len(row["places"]) for row in found.to_pylist()}
+    matches = dict(zip(found["term"].to_pylist(), found["matches"].to_pylist()))
     idle = {
         stem
-        for term in toxic
-        for stem in wider_stems(term) & toxic.keys()
-        if toxic[term] >= _IDLE_STEM_SHARE * toxic[stem]
+        for term in matches
+        for stem in wider_stems(term) & matches.keys()
+        if matches[term] >= _IDLE_STEM_SHARE * matches[stem]
     }
-    return found.filter(pa.array([term not in idle for term in toxic], pa.bool_()))
+    return found.filter(pa.array([term not in idle for term in matches], pa.bool_()))
 
 
 def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
     """The terms that lean most to a sample's toxic texts, and its numbers of toxic and clean texts.
 
-    Each term has its ``evidence``, the ``places`` of its toxic texts and its number of ``clean``
-    ones. Near copies count once, or every rare word of a much-copied text would look telling.
+    Each term has its ``evidence``, the ``places`` of its toxic texts, its ``matches`` of different
+    words there, and its number of ``clean`` texts. Near copies count once, or every rare word of a
+    much-copied text would look telling.
     """
     listed = sample.withColumn("found", map_texts(F.col("text"), lambda: list_terms, TERMS_TYPE))
     first = F.min(F.struct("place", "found.terms")).alias("first")
@@ -111,7 +112,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
     families, totals = pin_and_measure(families, toxic=F.count_if("label"), all=F.count("*"))
     toxic_total, clean_total = totals["toxic"], max(totals["all"] - totals["toxic"], 1)
     counted = (
-        families.select("label", "place", F.explode("terms").alias("term"))
+        families.select("label", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
     )
@@ -126,7 +127,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> tuple[pa.Table, int, int]:
     placed = (
         holders.join(F.broadcast(best), "term")
         .groupBy("term", "clean", "evidence")
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .agg(F.sort_array(F.collect_set("place")).alias("places"), F.count("*").alias("matches"))
     )
     # Of terms with equal evidence, the one that claims least comes first.
     order = [F.desc("evidence"), F.col("term").endswith("*"), -F.length("term"), "term"]

@@ -122,12 +122,15 @@ def wider_stems(term: str) -> set[str]:
 
 
 def list_terms(texts: pa.Array) -> pa.StructArray:
-    """Each text's different terms, and a ``family`` hash that most of its near copies share."""
+    """Each text's terms, and a ``family`` hash that most of its near copies share.
+
+    A term is listed once for each different word of the text that it matches.
+    """
     hits = _Hits.of(texts)
     terms = pa.concat_arrays(hits.forms).dictionary_encode()
-    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(hits.forms), -1)[:, hits.codes]
-    owners = np.broadcast_to(hits.owners, codes.shape)
-    owners, codes = distinct_pairs(owners[codes >= 0], codes[codes >= 0])
+    owners, words = distinct_pairs(hits.owners, hits.codes)
+    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(hits.forms), -1).T[words]
+    owners, codes = np.repeat(owners, (codes >= 0).sum(axis=1)), codes[codes >= 0]
     offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
     hashes, counts = shingle_hashes(texts, _FAMILY_SHINGLE_WORDS)
     families = np.zeros(len(texts), np.uint64)

@@ -9,7 +9,7 @@ import pytest
 from spokeflow.llm import queries
 from spokeflow.llm.label_model import LabelModel
 from spokeflow.llm.toxicity import fit_toxicity_model
-from spokeflow.llm.voters import Voters
+from spokeflow.llm.voters import Voters, list_terms
 from tests.helpers import bag, frame, records
 from tests.llm.corpus import documents, prose, read_rows
 
@@ -60,6 +60,15 @@ def test_who_votes_for_a_text(text, voters):
     assert {name for bit, name in enumerate(panel.names()) if votes >> bit & 1} == voters
 
 
+def test_a_stem_is_listed_once_for_each_different_word_of_a_text():
+    texts = pa.array(["Moron, moron!", "zorga zorge so", ""])
+    assert [sorted(found["terms"]) for found in list_terms(texts).to_pylist()] == [
+        ["moro*", "moron"],
+        ["so", "zorg*", "zorg*", "zorga", "zorge"],
+        [],
+    ]
+
+
 def test_the_voters_alone_train_a_classifier(spark):
     rng = random.Random(1)
     texts = [laced(rng, 100, INSULTS + INVENTED_SLURS[:1]) for _ in range(80)]
@@ -99,6 +108,17 @@ def test_a_stem_is_learned_only_if_several_of_its_words_are_abuse(spark):
     assert verdicts(spark, model, [harmless, unseen_forms]) == [False, True]
 
 
+def test_a_stem_is_learned_although_one_of_its_words_is_in_every_toxic_text(spark):
+    rng = random.Random(4)
+    inflected = [f"zorg{first}{last}" for first in "aeiou" for last in "lmnrst"]
+    toxic = [f"{laced(rng, 100, inflected)} zorgal" for _ in range(12)]
+    rows = list(enumerate(toxic + [prose(rng, 100) for _ in range(200)]))
+    labels = frame(spark, [(n, int(n < len(toxic))) for n, _ in rows], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents(spark, rows), labels)
+    unseen_forms = laced(rng, 50, ["zorgab", "zorgek", "zorgipp"])
+    assert verdicts(spark, model, [prose(rng, 50), unseen_forms]) == [False, True]
+
+
 def test_a_model_of_no_documents_flags_nothing(spark):
     model = fit_toxicity_model(documents(spark, []))
     assert verdicts(spark, model, ["any text", None]) == [False, False]
