@@ -50,9 +50,14 @@ def sibling_of(path: Column | str, name: str) -> Column:
     return F.concat(F.left(path, F.length(path) - F.length(name_of(path))), F.lit(name))
 
 
+def is_of_kind(name: Column, *kinds: str) -> Column:
+    """Whether a name stands for one of some kinds of file."""
+    return name.rlike("|".join(map(_whole, kinds)))
+
+
 def kind_of(name: Column) -> Column:
     """The kind of file that a name stands for."""
-    kinds = [F.when(name.rlike(_whole(kind)), kind) for kind in KIND_PATTERNS]
+    kinds = [F.when(is_of_kind(name, kind), kind) for kind in KIND_PATTERNS]
     return F.coalesce(*kinds, F.lit("other"))
 
 

@@ -17,7 +17,7 @@ from spokeflow.operators.flows import STATION_HOUR, add_flow_sums, flow_sums, ho
 from spokeflow.operators.rides import valid_rides
 from spokeflow.operators.shortages import rush_flows
 from spokeflow.operators.stations import station_positions
-from spokeflow.plans.history import WHOLE_FILES, check_load_name
+from spokeflow.plans.history import WHOLE_FILES, check_load_name, file_keys, write_whole_files
 from spokeflow.plans.journal import Journal
 from spokeflow.plans.rewrites import finish_rewrites
 from spokeflow.sources.tables import (
@@ -25,7 +25,6 @@ from spokeflow.sources.tables import (
     OD_LANDED,
     RUSH_HOUR_REBALANCING,
     STATION_NET_FLOW,
-    file_key,
 )
 from spokeflow.sources.warehouse import PartitionValues, Warehouse, months_of
 
@@ -37,13 +36,8 @@ def replace_files(warehouse: Warehouse, files: DataFrame, master: DataFrame) ->
 
     Returns the rewritten months.
     """
-
-    @cache
-    def keys() -> set[str]:
-        """Looked for only if there is a ledger already. A file without valid rows counts too."""
-        names = files.select("source_file").distinct()
-        return {key for (key,) in names.select(file_key()).collect()}
-
+    # Looked for only if there is a ledger already. A file without valid rows counts too.
+    keys = cache(lambda: file_keys(files))
     return _take_in(warehouse, files, master, WHOLE_FILES, lambda sums: sums["file_key"] in keys())
 
 
@@ -74,11 +68,16 @@ def _take_in(
             f"{STATION_NET_FLOW} is built whole here, from rows that a refresh would lose; "
             "take deliveries into a warehouse of their own"
         )
-    withdrawn = months_of(filter(supersedes, entries))
+    superseded = list(filter(supersedes, entries))
+    withdrawn = months_of(superseded)
     for month in withdrawn:
         journal.mark(str(month))
     sums = flow_sums(valid_rides(raw), ("source_file", *STATION_HOUR))
-    written = warehouse.replace_partitions(FILE_FLOW_LEDGER, sums, supersedes, load=load)
+    if load == WHOLE_FILES:
+        written = write_whole_files(warehouse, FILE_FLOW_LEDGER, sums, raw)
+    else:
+        written = warehouse.replace_partitions(FILE_FLOW_LEDGER, sums, load=load)
+    warehouse.drop_partitions(FILE_FLOW_LEDGER, written.left_out(superseded))
     months = months_of(written.partitions) | withdrawn | pending
     touched = F.col("month").isin(*months)
     totals = add_flow_sums(warehouse.read(FILE_FLOW_LEDGER, touched))

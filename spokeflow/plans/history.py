@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.file_names import KIND_PATTERNS, period_of
+from spokeflow.functions.lookup import broadcast_if_small
 from spokeflow.functions.periods import RETENTION_DAYS, retention_cutoff
+from spokeflow.plans.rewrites import finish_rewrites, rewrite, with_labels
 from spokeflow.session import pin
-from spokeflow.sources.tables import OD_HISTORY
-from spokeflow.sources.warehouse import Warehouse
+from spokeflow.sources.tables import OD_HISTORY, SHARED_KEY, Table, file_key
+from spokeflow.sources.warehouse import Warehouse, Written
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,7 @@ WHOLE_FILES = "whole"
 
 def store_history(warehouse: Warehouse, raw: DataFrame) -> int:
     """Start the history afresh from ``raw``. Returns the number of rows."""
+    finish_rewrites(warehouse)
     return warehouse.replace(OD_HISTORY, raw, load=WHOLE_FILES).rows
 
 
@@ -35,12 +38,44 @@ def check_load_name(load: str) -> None:
 def append_delivery(warehouse: Warehouse, delivery: DataFrame, load: str) -> int:
     """Add rows under a ``load`` name; appending under that name again doubles nothing."""
     check_load_name(load)
+    finish_rewrites(warehouse)
     return warehouse.append(OD_HISTORY, delivery, load=load).rows
 
 
+def file_keys(files: DataFrame) -> set[str]:
+    """The partitions that some rows' files belong in. The calendar bounds their number."""
+    names = files.select("source_file").distinct()
+    return {key for (key,) in names.select(file_key()).distinct().collect()}
+
+
+def write_whole_files(
+    warehouse: Warehouse, table: Table, rows: DataFrame, files: DataFrame
+) -> Written:
+    """Write the ``rows`` that come of whole ``files`` to a table that is kept by file.
+
+    Other files that share a key with these are written again beside them, by way of a staged copy.
+    So every partition of the files' keys that is not written holds only superseded rows.
+    """
+    finish_rewrites(warehouse)
+    stored = {values["file_key"] for values in warehouse.partitions(table)}
+    if shared := {key for key in stored if key.startswith(SHARED_KEY)}:
+        shared &= file_keys(files)
+    if not shared:
+        return warehouse.replace_partitions(table, rows, load=WHOLE_FILES)
+    names = broadcast_if_small(files.select(F.col("source_file").alias("name")).distinct())
+    others = warehouse.read(with_labels(table), F.col("file_key").isin(*shared)).join(
+        names, F.col("source_file").eqNullSafe(F.col("name")), "left_anti"
+    )
+    labelled = rows.withColumn("load", F.lit(WHOLE_FILES))
+    return rewrite(warehouse, table, labelled.unionByName(others))
+
+
 def replace_files(warehouse: Warehouse, reissue: DataFrame) -> int:
-    """Let each re-delivered file replace all stored rows of that ``source_file``, and no others."""
-    written = warehouse.replace_partitions(OD_HISTORY, reissue, load=WHOLE_FILES)
+    """Let each re-delivered file replace all stored rows of that ``source_file``, and no others.
+
+    Returns the number of rows written, with those of files that share the same partitions.
+    """
+    written = write_whole_files(warehouse, OD_HISTORY, reissue, reissue)
     keys = {values["file_key"] for values in written.partitions}
     others = written.left_out(warehouse.partitions(OD_HISTORY))
     warehouse.drop_partitions(OD_HISTORY, [load for load in others if load["file_key"] in keys])
@@ -58,6 +93,7 @@ def drop_expired_periods(
     def rows_per_file(name: str) -> DataFrame:
         return pin(warehouse.read(OD_HISTORY).groupBy("source_file").agg(F.count("*").alias(name)))
 
+    finish_rewrites(warehouse)
     cutoff = retention_cutoff(run_date, retention_days)
     before = rows_per_file("rows_before")
     expired = [

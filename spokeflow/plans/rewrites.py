@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.plans.journal import Journal
 from spokeflow.sources.tables import Partition, Table, all_tables
-from spokeflow.sources.warehouse import Warehouse
+from spokeflow.sources.warehouse import Warehouse, Written
 
 _JOB = "staged_rewrite"
 
@@ -35,11 +35,19 @@ def _staging(table: Table) -> Table:
     return Table(table.layer, f"{table.name}_staged", with_labels(table).schema)
 
 
-def rewrite(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+def _publish(warehouse: Warehouse, table: Table, journal: Journal) -> Written:
+    written = warehouse.replace_partitions(with_labels(table), warehouse.read(_staging(table)))
+    journal.close()
+    warehouse.drop_partitions(_staging(table), warehouse.partitions(_staging(table)))
+    return written
+
+
+def rewrite(warehouse: Warehouse, table: Table, rows: DataFrame) -> Written:
     """Replace the partitions that ``rows`` fall in. The rows carry their labels as columns."""
     warehouse.replace(_staging(table), rows)
-    Journal(warehouse, _JOB).mark(str(table))
-    finish_rewrites(warehouse)
+    journal = Journal(warehouse, _JOB)
+    journal.mark(str(table))
+    return _publish(warehouse, table, journal)
 
 
 def finish_rewrites(warehouse: Warehouse) -> None:
@@ -47,6 +55,4 @@ def finish_rewrites(warehouse: Warehouse) -> None:
     journal = Journal(warehouse, _JOB)
     staged = journal.steps()
     for table in (table for table in all_tables() if str(table) in staged):
-        warehouse.replace_partitions(with_labels(table), warehouse.read(_staging(table)))
-        journal.close()
-        warehouse.drop_partitions(_staging(table), warehouse.partitions(_staging(table)))
+        _publish(warehouse, table, journal)

@@ -9,10 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import month_of
+from spokeflow.functions.file_names import is_of_kind
 from spokeflow.functions.readings import read_date
 from spokeflow.schemas import DELIVERY_COLUMNS, MASTER_COLUMNS, OD_COLUMNS, all_text
 
 LAYERS = ("bronze", "silver", "gold")
+# How the keys of the partitions that several files share begin, and how many there are.
+SHARED_KEY = "other-"
+SHARED_KEYS = 16
 
 
 @dataclass(frozen=True)
@@ -54,10 +58,13 @@ class Table:
 
 
 def file_key() -> Column:
-    """A folder name for any ``source_file``, even null: itself where safe, else its digest."""
+    """The partition of a ``source_file``. A period's or a day's file has one, under its own name.
+
+    All other names, and null, share a few. So the calendar bounds the number of partitions.
+    """
     name = F.col("source_file")
-    digest = F.concat_ws("", F.lit("sha-"), F.sha2(name, 256))
-    return F.when(name.rlike(r"\A[a-z0-9_.]{1,64}\z"), name).otherwise(digest)
+    shared = F.concat(F.lit(SHARED_KEY), F.pmod(F.hash(name), F.lit(SHARED_KEYS)))
+    return F.when(is_of_kind(name, "period", "snapshot"), name).otherwise(shared)
 
 
 def text_day() -> Column:

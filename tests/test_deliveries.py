@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from spokeflow.plans import history, layers, refresh
+from spokeflow.plans.rewrites import with_labels
 from spokeflow.sources import tables
 from tests.helpers import (
     Stopped,
@@ -65,6 +66,37 @@ def test_rows_without_a_source_file_survive_a_repeated_append(spark, warehouse):
     assert bag(warehouse.read(tables.OD_HISTORY), "source_file") == {(None,): 1}
 
 
+def test_stray_file_names_share_a_few_partitions_and_are_replaced_singly(spark, warehouse, master):
+    strays = [od(source_file=f"upload {n}.csv") for n in range(200)] + [od(source_file=None)]
+    refresh.take_in_reissue(warehouse, raw_frame(spark, strays), master)
+    for table in (tables.OD_HISTORY, tables.FILE_FLOW_LEDGER):
+        assert len(warehouse.partitions(table)) == tables.SHARED_KEYS
+    late = [od(day="20260401", source_file=f"upload {n}.csv") for n in (7, 9)]
+    refresh.take_in_delivery(warehouse, raw_frame(spark, late), master, "late")
+    reissue = [
+        od(trips=1000, source_file="upload 7.csv"),
+        od(day="unreadable", source_file="upload 8.csv"),
+        od(trips=50, source_file=None),
+    ]
+    refresh.take_in_reissue(warehouse, raw_frame(spark, reissue), master)
+    expected = strays[:7] + strays[9:200] + late[1:] + reissue
+    assert bag(warehouse.read(tables.OD_HISTORY)) == bag(raw_frame(spark, expected))
+    assert outflow_by_month(warehouse) == [(3, 198 + 1000 + 50), (4, 1)]
+
+
+def test_a_stop_while_a_shared_partition_is_swapped_loses_no_file(spark, warehouse, monkeypatch):
+    strays = [od(source_file=f"upload {n}.csv") for n in range(100)]
+    history.store_history(warehouse, raw_frame(spark, strays))
+    reissue = raw_frame(spark, [od(trips=5, source_file="upload 0.csv")])
+    stop_at_write(monkeypatch, warehouse, with_labels(tables.OD_HISTORY))
+    with pytest.raises(Stopped):
+        history.replace_files(warehouse, reissue)
+    (key,) = history.file_keys(reissue)
+    warehouse.drop_partitions(tables.OD_HISTORY, [{"file_key": key, "load": history.WHOLE_FILES}])
+    history.replace_files(warehouse, reissue)
+    assert bag(warehouse.read(tables.OD_HISTORY), "trips") == {("1",): 99, ("5",): 1}
+
+
 def test_retention_removes_the_expired_files_only(loaded):
     before = data_files(loaded, tables.OD_HISTORY)
     history.drop_expired_periods(loaded, date(2026, 10, 1))
