@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ MODEL_INPUTS = ("station_code", "dow", "hour", "day_part_code")
 _CELLS_PER_TASK = 16_000
 # Every task carries the trees since the last checkpoint, and each tree takes a job per level.
 _TREES_PER_CHECKPOINT = 4
+_DEEPEST_TREE = 30
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,68 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return assembler.transform(rows)
 
 
+def _bin_ends(cells: DataFrame, name: str, boosting: Boosting) -> DataFrame:
+    """Each value of an input with the ``ends`` of its bin: the least and the greatest value there.
+
+    MLlib chooses the bins. A tree that predicts the input from itself splits wherever MLlib allows
+    a split, so its leaves are the bins.
+    """
+    values = pin(cells.groupBy(name).agg(F.sum("weight").alias("weight")))
+    vectors = VectorAssembler(inputCols=[name], outputCol="features").transform(values)
+    learner = DecisionTreeRegressor(
+        labelCol=name,
+        weightCol="weight",
+        maxDepth=_DEEPEST_TREE,
+        maxBins=boosting.max_bins,
+        seed=boosting.seed,
+    )
+    binned = learner.fit(vectors).transform(vectors).select(name, "prediction")
+    ends = F.array_distinct(F.array(F.min(name), F.max(name))).alias("ends")
+    return binned.join(binned.groupBy("prediction").agg(ends), "prediction").drop("prediction")
+
+
+def _summed_by_bin(cells: DataFrame, name: str, boosting: Boosting) -> DataFrame:
+    """Add up the cells that no split of the input ``name`` can part, and that agree in the others.
+
+    Half of each sum is put at either end of its bin, so the trees split the input's own values at
+    the same places as before. A split between two equal halves never beats one beside them.
+    """
+    others = [other for other in MODEL_INPUTS if other != name]
+    sums = ("weight", "total")
+    return (
+        cells.join(_bin_ends(cells, name, boosting), name)
+        .groupBy("ends", *others)
+        .agg(*[(F.sum(column) / F.size("ends")).alias(column) for column in sums])
+        .select(F.explode("ends").alias(name), *others, *sums)
+    )
+
+
+def _boost(cells: DataFrame, boosting: Boosting) -> GBTRegressionModel | None:
+    """Fit the trees to cells of ``MODEL_INPUTS``, ``weight`` and ``total``, if there are any."""
+    cells, counts = pin_and_measure(cells, cells=F.count("*"))
+    if counts["cells"] == 0:
+        return None
+    inputs = cells.unpivot([], list(MODEL_INPUTS), "name", "value").distinct().groupBy("name")
+    crowded = inputs.count().where(F.col("count") > boosting.max_bins).collect()
+    for name, _ in sorted(crowded):
+        cells, counts = pin_and_measure(_summed_by_bin(cells, name, boosting), cells=F.count("*"))
+    ends_per_bin = 2 if crowded else 1
+    tasks = math.ceil(counts["cells"] / (_CELLS_PER_TASK * ends_per_bin))
+    means = cells.select(*MODEL_INPUTS, "weight", (F.col("total") / F.col("weight")).alias("label"))
+    arranged = means.repartition(tasks, *MODEL_INPUTS).sortWithinPartitions(*MODEL_INPUTS)
+    learner = GBTRegressor(
+        lossType="squared",
+        weightCol="weight",
+        maxIter=boosting.n_estimators,
+        maxDepth=boosting.max_depth,
+        stepSize=boosting.learning_rate,
+        maxBins=boosting.max_bins * ends_per_bin,
+        seed=boosting.seed,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
+    )
+    return learner.fit(pin(_with_vector(arranged)))
+
+
 @dataclass(frozen=True)
 class DemandModel:
     """The station codes and the trees over them. Without training rows there are no trees."""
@@ -51,8 +114,9 @@ class DemandModel:
         """Give all stations of ``features`` a code and learn from the rows that aren't ``is_test``.
 
         Under squared error, the rows of one station, weekday and hour act like their mean, weighted
-        by their number. So the rows are reduced to such cells in one pass. The cells and the tasks
-        that boost over them grow with the stations, but not with the length of the history.
+        by their number. So the rows are reduced to such cells in one pass. MLlib would add these up
+        by bin for each level of each tree; that is done once instead, which gives the same trees.
+        So boosting grows neither with the history nor, beyond ``max_bins``, with the stations.
         """
         known = F.when(~F.col("is_test"), F.col("outflow"))
         slots = pin(
@@ -61,26 +125,8 @@ class DemandModel:
             )
         )
         codes = station_codes(slots)
-        cells = encode(slots.where(F.col("weight") > 0), codes).select(
-            *MODEL_INPUTS, "weight", (F.col("total") / F.col("weight")).alias("label")
-        )
-        cells, counts = pin_and_measure(cells, cells=F.count("*"))
-        if counts["cells"] == 0:
-            return cls(codes, None)
-        tasks = math.ceil(counts["cells"] / _CELLS_PER_TASK)
-        arranged = cells.repartition(tasks, *MODEL_INPUTS).sortWithinPartitions(*MODEL_INPUTS)
-        examples = pin(_with_vector(arranged))
-        learner = GBTRegressor(
-            lossType="squared",
-            weightCol="weight",
-            maxIter=boosting.n_estimators,
-            maxDepth=boosting.max_depth,
-            stepSize=boosting.learning_rate,
-            maxBins=boosting.max_bins,
-            seed=boosting.seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
-        return cls(codes, learner.fit(examples))
+        cells = encode(slots.where(F.col("weight") > 0), codes)
+        return cls(codes, _boost(cells.select(*MODEL_INPUTS, "weight", "total"), boosting))
 
     @cached_property
     def _joinable_codes(self) -> DataFrame:

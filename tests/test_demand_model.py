@@ -1,5 +1,7 @@
 """How models are trained, saved and logged, shown with a few shallow trees."""
 
+import random
+
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -38,6 +40,36 @@ def test_training_on_weighted_cells_equals_training_on_rows(split, run):
     assert_same_rows(predictions(run.model.predict(rows)), predictions(on_rows))
 
 
+@pytest.mark.parametrize("stations, hours, examples", [(60, 3, 48), (300, 3, 48), (60, 24, 352)])
+def test_more_stations_add_no_examples_and_leave_the_trees_as_on_rows(
+    spark, monkeypatch, stations, hours, examples
+):
+    trips = random.Random(stations).randint
+    rows = [
+        od(f"ST-{number:03d}", trips=trips(1, 9999), time=100 * hour, day=day)
+        for number in range(stations)
+        for hour in range(hours)
+        for day in ("20260302", "20260309", "20260316")[: trips(1, 3)]
+    ]
+    features = demand_rows(rides_frame(spark, rows)).withColumn("is_test", F.lit(False))
+    fit, sizes = GBTRegressor.fit, []
+
+    def counted_fit(learner, cells):
+        sizes.append(cells.count())
+        return fit(learner, cells)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted_fit)
+    model = DemandModel.train(features, Boosting(n_estimators=3, max_depth=3, max_bins=8))
+    # Each bin has two ends. The day parts cut the 8 bins of 24 hours into 11 pieces.
+    assert sizes == [examples]
+
+    assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features")
+    vectors = assembler.transform(encode(features, model.codes))
+    learner = GBTRegressor(labelCol="outflow", maxIter=3, maxDepth=3, stepSize=0.1, maxBins=8)
+    on_rows = fit(learner, vectors).transform(vectors)
+    assert_same_rows(predictions(model.predict(features)), predictions(on_rows))
+
+
 def test_held_out_outflows_never_reach_the_model(split, run):
     absurd = F.when(F.col("is_test"), 10**6).otherwise(F.col("outflow"))
     spoiled = split.withColumn("outflow", absurd)
