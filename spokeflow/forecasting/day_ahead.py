@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import is_working_day
 from spokeflow.operators.alerts import hourly_outflow
-from spokeflow.session import pin, pin_as_table
+from spokeflow.session import pin, pin_and_measure, pin_as_table, tasks_for
 
 TRAINING_DAYS = 42
 FEATURES = ("weekday_mean", "kind_mean", "recent_mean", "at_weeks_level", "at_days_level")
@@ -30,13 +30,22 @@ def _every_hour(rides: DataFrame, history_from: date, first_day: date, last_day:
     counted = rides.where(F.col("hour").between(0, 23) & (F.col("base_date") <= last_day))
     busy = pin(hourly_outflow(counted))
     known = busy.where(F.col("base_date") < first_day).select("station_id").distinct()
-    idle = (
-        known.withColumn("base_date", F.explode(F.sequence(F.lit(history_from), F.lit(last_day))))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)).cast("array<bigint>")))
-        .withColumn("outflow", F.lit(0))
-    )
+    known, counts = pin_and_measure(known, stations=F.count("*"))
+    rows = counts["stations"] * ((last_day - history_from).days + 1) * 24
+    tasks = tasks_for(rides.sparkSession, rows)
+
+    def own_or_each(name: str, first: Column, last: Column) -> Column:
+        return F.explode(F.when(F.isnull(name), F.sequence(first, last)).otherwise(F.array(name)))
+
     # A station's rows are bounded by the calendar, and one shuffle serves the sum and all windows.
-    hours = idle.unionByName(busy).repartition("station_id").groupBy(*idle.columns[:-1])
+    # Its idle hours go through that shuffle as a single row without date and hour.
+    hours = (
+        busy.unionByName(known.withColumn("outflow", F.lit(0)), allowMissingColumns=True)
+        .repartition(tasks, "station_id")
+        .withColumn("base_date", own_or_each("base_date", F.lit(history_from), F.lit(last_day)))
+        .withColumn("hour", own_or_each("hour", F.lit(0), F.lit(23).cast("bigint")))
+        .groupBy("station_id", "base_date", "hour")
+    )
     summed = hours.agg(F.sum("outflow").alias("outflow"), F.min("outflow").alias("least"))
     return summed.where(F.col("least") == 0).drop("least")
 

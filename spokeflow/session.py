@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 import tempfile
 import threading
 import uuid
@@ -37,6 +38,9 @@ SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+MAX_TASK_ROWS = 500_000
+_MIN_TASK_ROWS = 20_000
+
 T = TypeVar("T")
 _settings_lock = threading.Lock()
 _settings_in_use: dict[tuple, tuple[dict[str, str | None], int]] = {}
@@ -65,6 +69,15 @@ def task_bytes(spark: SparkSession) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that can each sum and sort their share of ``rows`` in memory.
+
+    Adaptive execution goes by compressed bytes, and never adds to an aggregate's partitions.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)
+    return max(math.ceil(rows / MAX_TASK_ROWS), busy_cores, 1)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the caller's own back afterwards.

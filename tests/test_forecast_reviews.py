@@ -4,8 +4,9 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from spokeflow.forecasting.day_ahead import forecast_day_ahead
+from spokeflow.forecasting.day_ahead import _every_hour, forecast_day_ahead
 from spokeflow.forecasting.errors import model_skill, station_bias
 from spokeflow.queries import forecasts
 from tests.helpers import bag, frame, od, records, rides_frame, root_mean_square
@@ -73,6 +74,14 @@ def test_a_history_with_little_to_learn_still_gives_a_forecast(spark, days):
     assert all(0 <= row["predicted_outflow"] < 1.5 for row in rows)
 
 
+def test_the_hours_of_more_stations_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("spokeflow.session.MAX_TASK_ROWS", 480, raising=False)
+    rides = rides_frame(spark, [od(f"ST-{number}") for number in range(300)])
+    hours = _every_hour(rides, date(2026, 3, 2), date(2026, 3, 3), date(2026, 3, 3))
+    task_rows = bag(hours, F.spark_partition_id())
+    assert task_rows.total() == 300 * 48 and max(task_rows.values()) <= 2.5 * 480
+
+
 def test_the_day_ahead_forecast_beats_the_weekday_mean(spark, sample_dir):
     rows = forecasts.forecast_day_ahead(spark, sample_dir).toArrow()
     actual, baseline, predicted = (column.to_numpy() for column in rows.columns[-3:])
