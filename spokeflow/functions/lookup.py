@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.session import pin_and_measure
+from spokeflow.session import pin, pin_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 256
@@ -15,6 +15,10 @@ MAX_HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 _FIELD_OVERHEAD_BYTES = 24
+_BLOCK_WORDS = 8
+_BLOCK_BYTES = 8 * (_BLOCK_WORDS + 1) + _FIELD_OVERHEAD_BYTES
+# A key filter needs at most this share of the bytes of the hashes that it stands for.
+_FILTER_SHARE = 0.125
 
 
 def _pin_with_size(table: DataFrame) -> tuple[DataFrame, int]:
@@ -36,6 +40,26 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(pinned) if size <= limit else pinned.hint("merge")
 
 
+def _split_by_filter(
+    rows: DataFrame, key_hash: Column, hashes: DataFrame, blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter of ``hashes``, and the others.
+
+    The filter is a table of ``blocks`` rows. A hash picks one, and a bit in each of its words.
+    """
+    block = F.pmod("key_hash", F.lit(blocks))
+    bits = {
+        f"key_word_{n}": F.expr(f"shiftleft(1L, int(shiftright(xxhash64(key_hash), {6 * n}) & 63))")
+        for n in range(_BLOCK_WORDS)
+    }
+    by_block = hashes.withColumn("key_block", block).repartition("key_block").groupBy("key_block")
+    words = pin(by_block.agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()]))
+    hashed = rows.withColumn("key_hash", key_hash).withColumn("key_block", block)
+    probed = hashed.join(F.broadcast(words), "key_block", "left")
+    passes = F.least(*[F.zeroifnull(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def split_by_keys(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], limit: int = BROADCAST_LIMIT_BYTES
 ) -> tuple[DataFrame, DataFrame]:
@@ -43,11 +67,14 @@ def split_by_keys(
 
     Null equals null. Only the first part has to be shuffled to meet ``others``, which for a small
     delivery spares nearly all of a stored table. The keys' hashes are broadcast to tell the parts
-    apart; if they exceed ``limit`` bytes, all rows are in the first part.
+    apart. If they exceed ``limit`` bytes, a Bloom filter within that limit stands in for them; the
+    fuller it is, the more rows without a match are in the first part.
     """
     key_hash = F.xxhash64(*keys)
     hashes, size = _pin_with_size(others.select(key_hash.alias("key_hash")).distinct())
     if size > limit:
+        if blocks := int(min(size * _FILTER_SHARE, limit) // _BLOCK_BYTES):
+            return _split_by_filter(rows, key_hash, hashes, blocks)
         return rows, rows.where(F.lit(False))
     known, same = F.broadcast(hashes), key_hash == F.col("key_hash")
     return rows.join(known, same, "left_semi"), rows.join(known, same, "left_anti")

@@ -156,6 +156,16 @@ def test_a_split_by_keys_never_sets_a_matching_row_aside(spark):
     assert possible == bag(rows) and not apart
 
 
+def test_keys_too_many_to_broadcast_still_set_most_other_rows_aside(spark):
+    keys = [(f"ST-{number}", number % 3 or None) for number in range(5000)]
+    matching = keys[:1000] * 2 + [(None, None)]
+    rows = frame(spark, matching + keys[1000:], "id string, no int")
+    others = frame(spark, matching, "id string, no int")
+    possible, apart = map(bag, split_by_keys(rows, others, ["id", "no"], limit=2400))
+    assert possible + apart == bag(rows) and not set(matching) & set(apart)
+    assert apart.total() > 3800
+
+
 def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
     rows = spark.range(100)
     for _ in range(4):
