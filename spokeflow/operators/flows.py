@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import with_calendar
 from spokeflow.functions.ranking import sort_hash
+from spokeflow.session import tasks_for
 
 STATION_HOUR = ("base_date", "hour")
 FLOWS = ("outflow", "inflow", "net_flow")
@@ -62,9 +63,18 @@ def inflow(rides: DataFrame, by: Sequence[str] = STATION_HOUR) -> DataFrame:
     return rides.groupBy(station, *by).agg(F.sum("trips").alias("inflow"))
 
 
-def balance(rides: DataFrame, by: Sequence[str] = STATION_HOUR) -> DataFrame:
-    """The flows of each non-null station id whenever it has a departure or an arrival."""
+def balance(
+    rides: DataFrame, by: Sequence[str] = STATION_HOUR, *, together: Sequence[str] = ()
+) -> DataFrame:
+    """The flows of each non-null station id whenever it has a departure or an arrival.
+
+    If ``by`` is nearly as fine as the rides, summing before the shuffle only fills the memory. Then
+    name the keys whose rows belong ``together``: they are shuffled first, to as many tasks as their
+    number calls for, and later windows and sums over those keys need no further shuffle.
+    """
     legs = _legs(rides.drop("origin_name"), by).where(F.col("station_id").isNotNull())
+    if together:
+        legs = legs.repartition(tasks_for(rides.sparkSession, 2 * rides.count()), *together)
     return _with_net_flow(_summed(legs, "station_id", *by))
 
 

@@ -19,14 +19,14 @@ _STATION_DAY = ("station_id", "base_date")
 def daily_drawdown(rides: DataFrame) -> DataFrame:
     """The bikes and the free docks that each station needed at the start of each day.
 
-    They are the lowest and highest points of a stock that starts at 0. Rides are summed per slot
-    first, so the running total sees one row per slot however busy the station is.
+    They are the lowest and highest points of a stock that starts at 0. A station's day is shuffled
+    once and summed as it arrives, so its task holds one row per slot however busy the station is.
     """
     day = ("day_hash", *_STATION_DAY)
     so_far = Window.partitionBy(*day).orderBy("base_time").rowsBetween(Window.unboundedPreceding, 0)
     stock = F.col("stock")
     return (
-        balance(rides, ["base_date", "base_time"])
+        balance(rides, ["base_date", "base_time"], together=_STATION_DAY)
         .withColumn("day_hash", sort_hash(*_STATION_DAY))
         .withColumn("stock", F.sum("net_flow").over(so_far))
         .groupBy(*day)

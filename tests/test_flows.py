@@ -10,7 +10,7 @@ from spokeflow.operators.rides import enrich, rejected_rows, valid_rides
 from spokeflow.operators.stations import station_positions
 from spokeflow.plans.layers import net_flow_rows, position_lookup
 from spokeflow.schemas import SchemaError
-from tests.helpers import bag, master_frame, od, raw_frame, records, rides_frame
+from tests.helpers import bag, final_plan, master_frame, od, raw_frame, records, rides_frame
 
 
 @pytest.fixture
@@ -134,3 +134,11 @@ def test_an_outflow_of_exactly_three_times_the_usual_is_no_alert(spark):
     usual = usual_outflow(rides_frame(spark, past))
     alerts = demand_alerts(hourly_outflow(rides_frame(spark, new)), usual)
     assert bag(alerts, "station_id", "usual_outflow") == {("B", 4 / 3): 1}
+
+
+def test_the_drawdown_shuffles_once_to_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr("spokeflow.session.MAX_TASK_ROWS", 10, raising=False)
+    drawdown = stock.daily_drawdown(rides_frame(spark, [od(f"ST-{n}") for n in range(100)]))
+    assert final_plan(drawdown).count("Exchange") == 1
+    assert drawdown.rdd.getNumPartitions() == 20
+    assert bag(drawdown, "bikes_needed", "docks_needed") == {(1, 0): 100, (0, 100): 1}
