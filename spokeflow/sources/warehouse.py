@@ -58,6 +58,22 @@ def _partition_values(path: str) -> PartitionValues:
     return {key: unquote(value) for key, value in (part.split("=") for part in path.split("/"))}
 
 
+def _keys_seen(table: Table, keys: dict[str, Column]) -> Column:
+    """The aggregate of the rows' distinct partition ``keys``, as an array of structs.
+
+    Building and hashing a struct for each row is slow. So if only one key varies, it is gathered
+    alone and the labels are added afterwards.
+    """
+    derived = [key.name for key in table.partitions if key.derive]
+    if len(derived) != 1:
+        return F.collect_set(F.struct(*keys))
+
+    def labelled(value: Column) -> Column:
+        return F.struct(*[key.alias(name) for name, key in (keys | {derived[0]: value}).items()])
+
+    return F.transform(F.collect_set(derived[0]), labelled)
+
+
 class Warehouse:
     """Tables under ``location``, in the namespaces ``<prefix>bronze``, ``silver`` and ``gold``.
 
@@ -155,7 +171,7 @@ class Warehouse:
             key.name: key.derive() if key.derive else F.lit(label[key.name]).cast(key.type)
             for key in table.partitions
         }
-        written = self._overwrite(table, rows.withColumns(keys).select(*table.stored_columns))
+        written = self._overwrite(table, rows, keys)
         self.drop_partitions(table, written.left_out(covered))
         log.info("%s: wrote %d rows", table, written.rows)
         return written
@@ -204,10 +220,10 @@ class Warehouse:
             dropped = [path for path in found if (folder / f"{path}/{DROPPED_MARK}").exists()]
             self._unregister(name, map(found.get, dropped))
 
-    def _overwrite(self, table: Table, rows: DataFrame) -> Written:
+    def _overwrite(self, table: Table, rows: DataFrame, keys: dict[str, Column]) -> Written:
         """Write rows, counting them and noting their partitions in the same pass."""
-        keys = F.struct(*[key.name for key in table.partitions])
-        measures = (F.count(F.lit(1)).alias("rows"), F.collect_set(keys).alias("partitions"))
+        rows = rows.withColumns(keys).select(*table.stored_columns)
+        measures = (F.count(F.lit(1)).alias("rows"), _keys_seen(table, keys).alias("partitions"))
         observation = Observation()
         with tuned(rows.sparkSession):
             rows.observe(observation, *measures).write.insertInto(self.name(table), overwrite=True)

@@ -109,3 +109,14 @@ def test_a_cluster_uses_the_folder_that_it_names():
 def test_a_cluster_never_gets_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({})[0])
+
+
+def test_a_write_notes_its_partitions_by_the_one_key_that_varies(spark, warehouse, monkeypatch):
+    parity = Partition("parity", "bigint", lambda: F.col("id") % 2)
+    table = Table("bronze", "parities", "id bigint", (parity, LOAD))
+    monkeypatch.setattr(F, "collect_set", gathered := Mock(side_effect=F.collect_set))
+    written = warehouse.replace(table, spark.range(5), load="first")
+    gathered.assert_called_once_with("parity")
+    assert written.rows == 5
+    assert sorted(written.partitions, key=str) == [{"parity": n, "load": "first"} for n in "01"]
+    assert warehouse.append(table, spark.range(0), load="second").partitions == []
