@@ -13,6 +13,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.functions.lookup import broadcast_if_small
 from spokeflow.operators.flows import STATION_HOUR, add_flow_sums, flow_sums, hourly_net_flow
 from spokeflow.operators.rides import valid_rides
 from spokeflow.operators.shortages import rush_flows
@@ -20,6 +21,7 @@ from spokeflow.operators.stations import station_positions
 from spokeflow.plans.history import WHOLE_FILES, check_load_name, file_keys, write_whole_files
 from spokeflow.plans.journal import Journal
 from spokeflow.plans.rewrites import finish_rewrites
+from spokeflow.session import tasks_for
 from spokeflow.sources.tables import (
     FILE_FLOW_LEDGER,
     OD_LANDED,
@@ -52,6 +54,17 @@ def append_delivery(
     return _take_in(warehouse, delivery, master, load, lambda entry: entry["load"] == load)
 
 
+def net_flow_of(ledger: DataFrame, master: DataFrame) -> DataFrame:
+    """The net-flow rows of some stored sums.
+
+    These are summed per file already, so they are shuffled as they are. That one shuffle serves
+    both the totals and the sharing of an id's inflow among its names.
+    """
+    tasks = tasks_for(ledger.sparkSession, ledger.count())
+    totals = add_flow_sums(ledger.repartition(tasks, "station_id", *STATION_HOUR))
+    return hourly_net_flow(totals, broadcast_if_small(station_positions(master)))
+
+
 def _take_in(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -80,8 +93,7 @@ def _take_in(
     warehouse.drop_partitions(FILE_FLOW_LEDGER, written.left_out(superseded))
     months = months_of(written.partitions) | withdrawn | pending
     touched = F.col("month").isin(*months)
-    totals = add_flow_sums(warehouse.read(FILE_FLOW_LEDGER, touched))
-    rows = hourly_net_flow(totals, station_positions(master))
+    rows = net_flow_of(warehouse.read(FILE_FLOW_LEDGER, touched), master)
     warehouse.replace_months(STATION_NET_FLOW, rows, months)
     if warehouse.holds(RUSH_HOUR_REBALANCING):
         rush = rush_flows(warehouse.read(STATION_NET_FLOW, touched))

@@ -11,6 +11,7 @@ from tests.helpers import (
     Stopped,
     bag,
     data_files,
+    final_plan,
     master_frame,
     od,
     raw_frame,
@@ -199,3 +200,18 @@ def test_after_a_new_master_gold_equals_a_full_rebuild(spark, loaded):
     refresh.take_in_master(loaded, moved)
     rebuilt = layers.net_flow_rows(rides_frame(spark, HISTORY), moved)
     assert bag(loaded.read(tables.STATION_NET_FLOW)) == bag(rebuilt)
+
+
+def test_a_refresh_shuffles_the_stored_sums_once(spark, warehouse, monkeypatch):
+    write, plans = warehouse.replace_months, []
+
+    def watched(table, rows, months):
+        plans.append(final_plan(rows))
+        return write(table, rows, months)
+
+    monkeypatch.setattr(warehouse, "replace_months", watched)
+    master = master_frame(spark, [("A", "37.5", "127.0")])
+    refresh.take_in_reissue(warehouse, raw_frame(spark, HISTORY), master)
+    assert [plan.count(" Exchange ") for plan in plans] == [1]
+    stored = bag(warehouse.read(tables.STATION_NET_FLOW), "lat", "outflow")
+    assert stored == {(37.5, 1): 3, (37.5, 11): 1}
