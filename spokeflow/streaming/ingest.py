@@ -86,15 +86,27 @@ def deduplicate_deliveries(
     """
 
     def append_unseen(raw: DataFrame, batch_id: int) -> None:
-        seen = _possible_copies(warehouse, raw, batch_id).withColumn("is_new", F.lit(False))
-        lines = raw.select(*OD_COLUMNS, F.lit(True).alias("is_new")).unionByName(seen)
-        distinct = lines.groupBy(*OD_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
-        unseen = distinct.where("is_new").drop("is_new").hint("rebalance", "base_date")
-        warehouse.append(tables.OD_UNIQUE, unseen, batch_id=batch_id)
+        unseen = unseen_lines(raw, _possible_copies(warehouse, raw, batch_id))
+        warehouse.append(tables.OD_UNIQUE, unseen.hint("rebalance", "base_date"), batch_id=batch_id)
 
     run_stream(deliveries, warehouse, tables.OD_UNIQUE, append_unseen, every)
 
 
+def unseen_lines(raw: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct OD lines of ``raw`` that are not among those ``seen``.
+
+    A line whose hash occurs once has no copy. So the hashes are counted first, and only the few
+    other lines are shuffled to be compared in full.
+    """
+    line = [*OD_COLUMNS, F.xxhash64(*OD_COLUMNS).alias("line_hash")]
+    new = raw.select(*line, F.lit(True).alias("is_new"))
+    old = seen.select(*line, F.lit(False).alias("is_new"))
+    repeated = new.union(old).groupBy("line_hash").count().where(F.col("count") > 1)
+    doubtful, single = split_by_keys(new, repeated, ["line_hash"])
+    compared = doubtful.union(old).groupBy(*OD_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+    return single.select(*OD_COLUMNS).union(compared.where("is_new").drop("is_new"))
+
+
 def _possible_copies(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> DataFrame:
     """The lines of earlier batches that could equal one of this batch's."""
     if batch_id == 0:

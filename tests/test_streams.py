@@ -25,6 +25,7 @@ from tests.helpers import (
     data_files,
     master_frame,
     od,
+    raw_frame,
     run_sql,
     stop_at_write,
     text_table,
@@ -168,3 +169,22 @@ def test_the_period_stream_matches_a_plain_reading_of_the_files(spark, request,
     data_dir = request.getfixturevalue(data)
     files = archived_files(data_dir)
     assert bag(stream_period_file_ingest(spark, data_dir)) == brute_force.period_rows(files)
+
+
+def test_only_lines_with_a_repeated_hash_are_compared_in_full(spark, monkeypatch):
+    split, compared = ingest.split_by_keys, []
+
+    def watched(*args):
+        parts = split(*args)
+        compared.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(ingest, "split_by_keys", watched)
+    # Spark's hash skips nulls, so these two different lines share one.
+    alike = [od() | {"ride_minutes": "7", "meters": None}]
+    alike += [od() | {"ride_minutes": None, "meters": "7"}]
+    unseen = [od(f"ST-{number}") for number in range(50)] + alike
+    arriving = raw_frame(spark, [*unseen, od("ST-0", source_file="again.csv"), od("old")])
+    found = ingest.unseen_lines(arriving, raw_frame(spark, [od("old"), od("older")]))
+    assert bag(found) == bag(raw_frame(spark, unseen).drop("source_file"))
+    assert compared == [5]
