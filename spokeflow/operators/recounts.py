@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.lookup import split_by_keys
 from spokeflow.functions.ranking import sort_hash
+from spokeflow.session import pin_as_table
 
 OD_KEY = ("base_date", "base_time", "agg_basis", "origin_id", "dest_id")
 MEASURES = ("trips", "ride_minutes", "meters")
@@ -27,6 +28,21 @@ def deduplicate(rides: DataFrame) -> DataFrame:
     return keyed.select(*OD_KEY, *_WINNER, "copies")
 
 
+def without_repeats(rides: DataFrame) -> DataFrame:
+    """The rows of :func:`deduplicate` without ``copies``, for rides whose keys seldom repeat.
+
+    A row whose key's hash occurs once has no rival. So the hashes are counted first, and only the
+    few other rows are shuffled to be compared in full. That takes three passes, which read a
+    compact copy so that the rides are computed only once.
+    """
+    compact = pin_as_table(rides.select(*OD_KEY, *_PRECEDENCE))
+    hashed = compact.withColumn("od_hash", F.xxhash64(*OD_KEY))
+    repeated = hashed.groupBy("od_hash").count().where(F.col("count") > 1)
+    doubtful, single = split_by_keys(hashed, repeated, ["od_hash"])
+    winners = deduplicate(doubtful).drop("copies")
+    return single.select(*winners.columns).unionByName(winners)
+
+
 def _stacked(history: DataFrame, delivery: DataFrame, *columns: str) -> DataFrame:
     old = history.select(*columns, F.lit(False).alias("delivered"))
     return old.unionByName(delivery.select(*columns, F.lit(True).alias("delivered")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.clock import month_of
 from spokeflow.functions.lookup import Lookup
-from spokeflow.operators.recounts import deduplicate, upsert
+from spokeflow.operators.recounts import deduplicate, upsert, without_repeats
 from spokeflow.operators.rides import with_coordinates
 from spokeflow.operators.stations import edition_changes, rows_per_station
 from spokeflow.plans import flow_ledger, history
@@ -91,7 +91,7 @@ def take_in_master(warehouse: Warehouse, edition: DataFrame) -> DataFrame:
 def store_keyed_history(warehouse: Warehouse, rides: DataFrame) -> int:
     """Start the table of one row per OD key afresh."""
     finish_rewrites(warehouse)
-    rows = deduplicate(rides).drop("copies").withColumn("outcome", F.lit("kept"))
+    rows = without_repeats(rides).withColumn("outcome", F.lit("kept"))
     return warehouse.replace(tables.OD_KEYED, rows).rows
 
 

@@ -1,7 +1,13 @@
-"""Deliveries with more keys than can be broadcast."""
+"""Storing and merging the keyed history without shuffling all of it."""
 
-from spokeflow.functions.lookup import split_by_keys
+from functools import partial
+
+import pytest
+
+from spokeflow.functions.lookup import BROADCAST_LIMIT_BYTES, split_by_keys
 from spokeflow.operators import recounts
+from spokeflow.plans import refresh
+from spokeflow.sources import tables
 from tests.helpers import bag, od, rides_frame
 
 
@@ -19,3 +25,26 @@ def test_a_large_delivery_is_merged_without_shuffling_the_whole_history(spark, m
     merged = bag(recounts.upsert(history, rides_frame(spark, delivery)), "outcome", "trips")
     assert merged == {("kept", 1): 900, ("updated", 2): 101, ("inserted", 2): 200}
     assert 101 <= shuffled[0] < 150
+
+
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 1000])
+def test_only_rows_whose_key_repeats_are_compared_when_the_history_is_stored(
+    spark, warehouse, monkeypatch, limit
+):
+    single = [od(f"ST-{n}") for n in range(1000)]
+    recounted = [od(f"ST-{n}", trips=2) for n in range(100)]
+    later = od(None, ride_minutes=None, source_file="od_202604.csv")
+    rides = rides_frame(spark, [*single, *recounted, od(None, trips=9), later, later])
+    deduplicate, compared = recounts.deduplicate, []
+
+    def counted(rows):
+        compared.append(rows.count())
+        return deduplicate(rows)
+
+    for module in (recounts, refresh):
+        monkeypatch.setattr(module, "deduplicate", counted)
+    monkeypatch.setattr(recounts, "split_by_keys", partial(split_by_keys, limit=limit))
+    assert refresh.store_keyed_history(warehouse, rides) == 1001
+    stored = warehouse.read(tables.OD_KEYED).drop("outcome")
+    assert bag(stored) == bag(deduplicate(rides), *stored.columns)
+    assert 203 <= sum(compared) < 250
